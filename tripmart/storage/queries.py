@@ -1,0 +1,33 @@
+"""Ready-made queries for exports."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripmart.schemas import YELLOW
+from tripmart.sources.csv_files import scan_csv
+from tripmart.sources.inputs import Inputs
+from tripmart.storage.exports import export_folder
+from tripmart.storage.warehouse import Warehouse
+
+EXPORTED_COLUMNS = {
+    "file_name": "string",
+    "pulocationid": "bigint",
+    "tpep_pickup_datetime": "timestamp_ntz",
+    "total_amount": "double",
+    "store_and_fwd_flag": "string",
+    "dispatch_note": "string",
+}
+
+
+def csv_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Export landed trips with their free-text notes as CSV, and read them back unchanged.
+
+    Only empty text and NaN differ: they come back as null.
+    """
+    trips = Inputs(spark, data_dir).landing(YELLOW).select(*EXPORTED_COLUMNS)
+    trips = trips.withColumn("total_amount", F.nanvl("total_amount", F.lit(None)))
+    folder = export_folder(trips, Warehouse(spark, target).export_path("landed_trips"))
+
+    texts = [name for name, sql_type in EXPORTED_COLUMNS.items() if sql_type == "string"]
+    rows = scan_csv(spark, folder, fallback=EXPORTED_COLUMNS, text_columns=texts)
+    return rows.select(*(F.col(name).cast(kind) for name, kind in EXPORTED_COLUMNS.items()))
