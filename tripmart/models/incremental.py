@@ -1,0 +1,68 @@
+"""Bring the clustered fact up to date after monthly files were reloaded."""
+
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmart.ingest.bronze import bronze_table
+from tripmart.ingest.grid import FileMonth
+from tripmart.models.fact import build_fact
+from tripmart.models.layout import CLUSTERED_FACT, cluster_by_pickup, pickup_months
+from tripmart.models.silver import clean_trips
+from tripmart.models.staging import stage, stage_all
+from tripmart.operators.joins import union_all
+from tripmart.schemas import SERVICES, Service
+from tripmart.sources.literals import literal_table
+from tripmart.storage.warehouse import Table, Warehouse
+
+# The pickup months that an update has begun to rebuild and not yet finished.
+PENDING_MONTHS = Table("fct_trips_pending", {"pickup_month": "int"})
+
+
+def merge_reloaded_months(
+    warehouse: Warehouse, reloaded: Collection[FileMonth], dim_zone: DataFrame
+) -> list[int]:
+    """Rebuild the pickup months that the reloaded files can affect, and return those months.
+
+    All copies of a trip share their pickup, so a pickup month can be rebuilt from bronze on its
+    own. That adds new trips, replaces corrected ones, removes withdrawn ones and lets a copy in
+    another file take a withdrawn trip's place. Other months' files are not touched.
+
+    The months are noted before the first is replaced, so a run that stops midway is completed by
+    the next one, even though the fact no longer shows which months held withdrawn trips.
+    """
+    warehouse.ensure(PENDING_MONTHS)
+    bronze = {service: warehouse.read(bronze_table(service)) for service in SERVICES}
+    fact = warehouse.read(CLUSTERED_FACT)
+    touched = union_all(_touched_pickups(fact, bronze[s], s, reloaded) for s in SERVICES)
+    pending = {month for (month,) in warehouse.read(PENDING_MONTHS).collect()}
+    months = sorted(pending.union(pickup_months(touched)))
+    if not months:
+        return []
+    _note_pending(warehouse, months)
+
+    in_months = F.col("pickup_month").isin(months)
+    cleaned = clean_trips(stage_all({key: rows.where(in_months) for key, rows in bronze.items()}))
+    warehouse.replace_partitions(CLUSTERED_FACT, cluster_by_pickup(build_fact(cleaned, dim_zone)))
+    warehouse.clear_partitions(CLUSTERED_FACT, set(months).difference(pickup_months(cleaned)))
+
+    _note_pending(warehouse, [])
+    return months
+
+
+def _touched_pickups(
+    fact: DataFrame, bronze: DataFrame, service: Service, reloaded: Collection[FileMonth]
+) -> DataFrame:
+    """The pickups of what a service's reloaded files gave the fact, and of what they hold."""
+    numbers = [month.number for month in reloaded if month.service == service]
+    before = fact.where(
+        (F.col("service_type") == service.name) & F.expr("year * 100L + month").isin(numbers)
+    )
+    now = clean_trips(stage(bronze.where(F.col("file_month").isin(numbers)), service))
+    return before.select("pickup_datetime").unionByName(now.select("pickup_datetime"))
+
+
+def _note_pending(warehouse: Warehouse, months: list[int]) -> None:
+    rows = literal_table(warehouse.spark, PENDING_MONTHS.columns, [[month] for month in months])
+    warehouse.replace(PENDING_MONTHS, rows.coalesce(1))
