@@ -1,0 +1,2 @@
+-- uses: zoned_trips
+SELECT pu_zone_id AS zone_id, count(*) AS trips FROM zoned_trips GROUP BY ALL
