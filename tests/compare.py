@@ -42,6 +42,11 @@ def expected(data_dir: str | Path, name: str, **replaced: pa.Table) -> pa.Table:
     return run_sql(data_dir, statements()[name], **replaced)
 
 
+def reloaded_inputs(data_dir: str | Path) -> dict[str, pa.Table]:
+    """The two bronze tables as they are after the landed files were loaded."""
+    return {f"{name}_trips": expected(data_dir, f"reloaded_{name}") for name in ("yellow", "green")}
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order; doubles may differ in their last digits."""
     actual, wanted = _canonical(actual), _canonical(wanted)

@@ -32,6 +32,7 @@ from tripmart.models.staging import stage_all
 from tripmart.operators.upsert import new_keys
 from tripmart.periods import RUN_CLOCK
 from tripmart.schemas import MONTH_KEY
+from tripmart.session import run_concurrently
 from tripmart.sources.csv_files import read_export
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
@@ -76,8 +77,11 @@ def audit_refresh_selected(
 ) -> DataFrame:
     """Audit bronze, reload it, and refresh the audit for some services and years only."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    publish_audit(warehouse, inputs.bronze(), RUN_CLOCK)
-    reload_bronze(inputs, warehouse)
+    run_concurrently(
+        spark,
+        lambda: publish_audit(warehouse, inputs.bronze(), RUN_CLOCK),
+        lambda: reload_bronze(inputs, warehouse),
+    )
     selection = MonthGrid.of(services, years)
     publish_audit(warehouse, read_bronze(warehouse), RUN_CLOCK, selection, keep_other_months=True)
     return warehouse.read(LOAD_AUDIT)

@@ -1,6 +1,6 @@
 """Ready-made queries for the loads. They store under ``target`` and never change their inputs."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,27 +22,23 @@ from tripmart.operators.conform import conform
 from tripmart.operators.joins import union_all
 from tripmart.periods import RUN_CLOCK
 from tripmart.schemas import GREEN, MONTH_KEY, SERVICES, YELLOW, Service
+from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
 
 ZONE_LISTS = ("zones_a.csv", "zones_b.csv", "zones_c.csv")
 
 
-def load_landing(
-    inputs: Inputs,
-    warehouse: Warehouse,
-    services: Sequence[Service] = SERVICES,
-    years: Collection[int] | None = None,
-) -> list[LoadResult]:
-    """Unpack the bundled monthly files and load those that the probes call available."""
-    loader = BronzeLoader(warehouse, inputs.unpack_landing(services), RUN_CLOCK)
-    return loader.load(available_files(build_manifest(inputs.probes()), years), services)
-
-
-def reload_bronze(inputs: Inputs, warehouse: Warehouse) -> list[LoadResult]:
+def reload_bronze(inputs: Inputs, warehouse: Warehouse, runs: int = 1) -> list[LoadResult]:
     """Copy the input's bronze trips into the warehouse, then load the landed months over them."""
-    import_bronze(warehouse, inputs.bronze())
-    return load_landing(inputs, warehouse)
+    _, landing, urls = run_concurrently(
+        inputs.spark,
+        lambda: import_bronze(warehouse, inputs.bronze()),
+        inputs.unpack_landing,
+        lambda: available_files(build_manifest(inputs.probes())),
+    )
+    loader = BronzeLoader(warehouse, landing, RUN_CLOCK)
+    return [result for _ in range(runs) for result in loader.load(urls)]
 
 
 def unpack_zone_lists(inputs: Inputs) -> list[str]:
@@ -79,7 +75,12 @@ def bronze_backfill_green(
 def _backfill(
     inputs: Inputs, warehouse: Warehouse, service: Service, years: Collection[int] | None
 ) -> DataFrame:
-    load_landing(inputs, warehouse, [service], years)
+    landing, urls = run_concurrently(
+        inputs.spark,
+        lambda: inputs.unpack_landing([service]),
+        lambda: available_files(build_manifest(inputs.probes()), years),
+    )
+    BronzeLoader(warehouse, landing, RUN_CLOCK).load(urls, [service])
     return read_bronze(warehouse, [service])[service]
 
 
@@ -90,11 +91,8 @@ def bronze_reload_months(
 
     The load runs ``runs`` times, to show that a rerun replaces its months and adds nothing.
     """
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    import_bronze(warehouse, inputs.bronze())
-    loader = BronzeLoader(warehouse, inputs.unpack_landing(), RUN_CLOCK)
-    urls = available_files(build_manifest(inputs.probes()))
-    run_ids = [result.run_id for _ in range(runs) for result in loader.load(urls)]
+    warehouse = Warehouse(spark, target)
+    run_ids = [result.run_id for result in reload_bronze(Inputs(spark, data_dir), warehouse, runs)]
     months = summarize_months(read_bronze(warehouse), run_ids)
     return months.select(*MONTH_KEY, "row_count", "loaded_rows", "total_amount")
 

@@ -23,68 +23,88 @@ _REFITS = 2
 # Keeps the covariance invertible when a measure does not vary.
 _RIDGE = 1e-6
 
+_AXES = range(len(MEASURES))
+_COORDINATES = [f"_x{axis}" for axis in _AXES]
 
-@dataclass(frozen=True)
-class TripCloud:
-    """Mean and covariance of the measures' ``asinh``: a logarithm that also takes 0 and below."""
 
+def score_anomalies(fact: DataFrame) -> DataFrame:
+    """Score every trip, and for an anomaly name the measure that is most likely at fault."""
+    columns = ["trip_sk", "service_type", "vendor_id", "pickup_datetime", *MEASURES]
+    trips = _with_coordinates(materialize(fact.select(*columns)))
+    cloud = _Cloud.of(trips)
+    for _ in range(_REFITS):
+        cloud = _Cloud.of(cloud.score(trips).where(F.col("anomaly_score") <= _FIT_SCORE))
+    is_anomaly = F.col("anomaly_score") > ANOMALY_SCORE
+    return cloud.score(trips).select(
+        *columns,
+        "anomaly_score",
+        is_anomaly.alias("is_anomaly"),
+        F.when(is_anomaly, F.col("worst_measure")).alias("suspect_measure"),
+    )
+
+
+def _with_coordinates(trips: DataFrame) -> DataFrame:
+    """Add the ``asinh`` of each measure, a logarithm that also takes zero and negative values.
+
+    Measures are first divided by their typical size, so that no score depends on their units.
+    """
+    medians = trips.selectExpr(
+        *(f"percentile_approx(nullif(abs({name}), 0), 0.5, 1000)" for name in MEASURES)
+    ).first()
+    scaled = (F.asinh(F.col(name) / (size or 1)) for name, size in zip(MEASURES, medians))
+    return trips.withColumns(dict(zip(_COORDINATES, scaled)))
+
+
+@dataclass(frozen=True)
+class _Cloud:
     mean: np.ndarray
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, trips: DataFrame) -> "TripCloud":
+    def of(cls, trips: DataFrame) -> "_Cloud":
         """The cloud of the trips that have all measures; one scan that returns twelve numbers."""
-        scaled = [f"asinh({name})" for name in MEASURES]
-        moments = trips.dropna(subset=list(MEASURES)).selectExpr(
-            *(f"avg({x})" for x in scaled), *(f"covar_pop({x}, {y})" for x, y in product(scaled, scaled))
+        moments = trips.dropna(subset=_COORDINATES).selectExpr(
+            *(f"zeroifnull(avg({x}))" for x in _COORDINATES),
+            *(f"zeroifnull(covar_pop({x}, {y}))" for x, y in product(_COORDINATES, repeat=2)),
         )
-        values, size = np.nan_to_num(np.array(moments.first(), dtype=float)), len(MEASURES)
-        return cls(values[:size], values[size:].reshape(size, size) + _RIDGE * np.eye(size))
+        mean, *covariance = np.reshape(moments.first(), (-1, len(_AXES)))
+        return cls(mean, np.array(covariance) + _RIDGE * np.eye(len(_AXES)))
 
     def score(self, trips: DataFrame) -> DataFrame:
-        """Add ``anomaly_score`` and ``suspect_measure``, the one that the others predict worst.
+        """Add ``anomaly_score`` and ``worst_measure``, the one that the others predict worst.
 
         A trip is judged on the measures that it has, and scores 0 if it has none.
         """
-        axes = range(len(MEASURES))
-        offsets = [f"zeroifnull(asinh({name}) - {mean}D)" for name, mean in zip(MEASURES, self.mean)]
-        present = " + ".join(f"nvl2({name}, {1 << i}, 0)" for i, name in enumerate(MEASURES))
-        precisions = [self._precision([i for i in axes if mask >> i & 1]) for mask in range(8)]
-        weighed = trips.selectExpr(
-            "*",
-            *(f"{offsets[i]} AS _offset{i}" for i in axes),
-            f"{_array(precisions)}[{present}] AS _precision",
+        present = " + ".join(f"nvl2(_x{i}, {1 << i}, 0)" for i in _AXES)
+        precisions = [self._precision(mask) for mask in range(1 << len(_AXES))]
+        offsets = (f"zeroifnull(_x{i} - {self.mean[i]}D) AS _offset{i}" for i in _AXES)
+        pulls = (
+            " + ".join(f"_precision[{i}][{j}] * _offset{j}" for j in _AXES) + f" AS _pull{i}"
+            for i in _AXES
         )
-        pulls = (" + ".join(f"_precision[{i}][{j}] * _offset{j}" for j in axes) for i in axes)
-        pulled = weighed.selectExpr("*", *(f"{pull} AS _pull{i}" for i, pull in enumerate(pulls)))
-        surprises = (
+        squared_score = " + ".join(f"_pull{i} * _offset{i}" for i in _AXES)
+        surprises = ", ".join(
             f"struct(try_divide(pow(_pull{i}, 2), _precision[{i}][{i}]) AS size, '{name}' AS name)"
             for i, name in enumerate(MEASURES)
         )
-        return pulled.selectExpr(
-            *trips.columns,
-            f"sqrt(abs({' + '.join(f'_pull{i} * _offset{i}' for i in axes)})) AS anomaly_score",
-            f"greatest({', '.join(surprises)}).name AS suspect_measure",
+        return (
+            trips.selectExpr("*", *offsets, f"{_array(precisions)}[{present}] AS _precision")
+            .selectExpr("*", *pulls)
+            .selectExpr(
+                *trips.columns,
+                f"sqrt(abs({squared_score})) AS anomaly_score",
+                f"greatest({surprises}).name AS worst_measure",
+            )
         )
 
-    def _precision(self, present: list[int]) -> np.ndarray:
-        """The inverse covariance of some measures, with zeros for the others."""
+    def _precision(self, mask: int) -> np.ndarray:
+        """The inverse covariance of the measures whose bit is set, with zeros for the others."""
+        present = [axis for axis in _AXES if mask >> axis & 1]
         precision, block = np.zeros_like(self.covariance), np.ix_(present, present)
         precision[block] = np.linalg.inv(self.covariance[block])
         return precision
 
 
 def _array(values) -> str:
+    """Nested numbers as a SQL literal."""
     return f"array({', '.join(map(_array, values))})" if np.ndim(values) else f"{values}D"
-
-
-def score_anomalies(fact: DataFrame) -> DataFrame:
-    """Score every trip, and for an anomaly name the measure that is most likely at fault."""
-    trips = materialize(fact.select("trip_sk", "service_type", "vendor_id", "pickup_datetime", *MEASURES))
-    cloud = TripCloud.of(trips)
-    for _ in range(_REFITS):
-        cloud = TripCloud.of(cloud.score(trips).where(F.col("anomaly_score") <= _FIT_SCORE))
-    is_anomaly = F.col("anomaly_score") > ANOMALY_SCORE
-    return cloud.score(trips).withColumns(
-        {"is_anomaly": is_anomaly, "suspect_measure": F.when(is_anomaly, F.col("suspect_measure"))}
-    )

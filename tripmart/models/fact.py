@@ -1,5 +1,6 @@
 """The trip fact: each trip once, from its latest load, with the keys of its dimensions."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,20 +65,43 @@ def has_both_zones() -> Column:
     return F.expr("pu_zone_sk IS NOT NULL AND do_zone_sk IS NOT NULL")
 
 
-def surviving_trips(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """The fact's rows, still with the ``ingest_ts`` and ``run_id`` by which they won.
+def build_fact(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """Build the fact from `clean_trips` rows. Silver's labels are not needed, but do no harm.
 
-    Copies are merged on ids and codes, with the unlisted ones as null, and the 32-character keys
-    are attached afterwards. That gives the same trips, and keeps the one shuffle narrow.
+    Copies are merged on their ids and codes, and the 32-character keys are attached afterwards.
+    That gives the same trips as merging on the keys, and keeps the only shuffle narrow.
     """
-    zone_keys = dim_zone.groupBy("zone_id").agg(F.min("zone_sk"))
-    keys_by_end = {
-        end: zone_keys.toDF(f"{end}_location_id", f"{end}_zone_sk") for end in ("pu", "do")
+    zone_keys = _zone_keys(dim_zone)
+    # Spark sorts by the key, and with the pickup first the sort seldom has to look any further.
+    key = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
+    trips = keep_latest(_comparable_copies(cleaned, zone_keys), key, SURVIVOR_ORDER)
+    return _with_keys(trips, zone_keys).selectExpr(*FACT_COLUMNS)
+
+
+def fact_candidates(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """Every copy as a fact row, with the ``ingest_ts`` and ``run_id`` by which copies compete."""
+    zone_keys = _zone_keys(dim_zone)
+    keyed = _with_keys(_comparable_copies(cleaned, zone_keys), zone_keys)
+    return keyed.selectExpr(*FACT_COLUMNS, "ingest_ts", "run_id")
+
+
+def _zone_keys(dim_zone: DataFrame) -> dict[str, DataFrame]:
+    """For each id column of a trip, a table with one key per listed id."""
+    keys = dim_zone.groupBy("zone_id").agg(F.min("zone_sk"))
+    return {
+        "pu_location_id": keys.toDF("pu_location_id", "pu_zone_sk"),
+        "do_location_id": keys.toDF("do_location_id", "do_zone_sk"),
     }
 
-    copies = cleaned
-    for end, keys in keys_by_end.items():
-        copies = copies.join(keys, f"{end}_location_id", "left")
+
+def _join_zone_keys(trips: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
+    for id_column, keys in zone_keys.items():
+        trips = trips.join(keys, id_column, "left")
+    return trips
+
+
+def _comparable_copies(cleaned: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Trips with their cleaned measures, and with unlisted ids and codes as null."""
     comparable = {
         "pu_location_id": F.expr("if(pu_zone_sk IS NULL, NULL, pu_location_id)"),
         "do_location_id": F.expr("if(do_zone_sk IS NULL, NULL, do_location_id)"),
@@ -85,24 +109,17 @@ def surviving_trips(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
         "total_amount": F.col("total_amount_clean"),
         **{codes.column: codes.listed_code() for codes in CODE_SETS},
     }
-    copies = copies.withColumns(comparable).selectExpr(*TRIP_COLUMNS, *SURVIVOR_ORDER)
+    copies = _join_zone_keys(cleaned, zone_keys).withColumns(comparable)
+    return copies.selectExpr(*TRIP_COLUMNS, *SURVIVOR_ORDER)
 
-    # Spark sorts by the key, and with the pickup first the sort seldom has to look any further.
-    key = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
-    trips = keep_latest(copies, key, SURVIVOR_ORDER)
-    for end, keys in keys_by_end.items():
-        trips = trips.join(keys, f"{end}_location_id", "left")
+
+def _with_keys(trips: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
     derived = {
         "trip_sk": fingerprint(TRIP_COLUMNS),
         "trip_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
         **{codes.key_column: codes.key() for codes in CODE_SETS},
     }
-    return trips.withColumns(derived).selectExpr(*FACT_COLUMNS, "ingest_ts", "run_id")
-
-
-def build_fact(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """Build the fact from `clean_trips` rows. Silver's labels are not needed, but do no harm."""
-    return surviving_trips(cleaned, dim_zone).drop("ingest_ts", "run_id")
+    return _join_zone_keys(trips, zone_keys).withColumns(derived)
 
 
 def portable_keys(fact: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from tripmart.models.staging import stage, stage_all, staged_view_name
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.joins import union_all
 from tripmart.periods import WHOLE_YEAR, Period
+from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
 
@@ -128,7 +129,10 @@ def fact_incremental_merge(
     """Store the fact, reload the landed months into bronze, and update only what they affect."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     star = derive_star(spark, data_dir)
-    write_clustered(warehouse, star.fact)
-    results = reload_bronze(inputs, warehouse)
+    _, results = run_concurrently(
+        spark,
+        lambda: write_clustered(warehouse, star.fact),
+        lambda: reload_bronze(inputs, warehouse),
+    )
     merge_reloaded_months(warehouse, loaded_months(results), star.dim_zone)
     return without_helpers(warehouse.read(CLUSTERED_FACT))

@@ -1,7 +1,6 @@
 """Silver: plausible trips with cleaned measures, durations and readable labels."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmart.functions.times import minutes_between
 from tripmart.models.codes import CODE_SETS

@@ -1,17 +1,22 @@
 """Graph algorithms on a table of edges from ``source`` to ``target``.
 
-Each repeats a join and an aggregate until nothing changes. After a few steps the state is
-checkpointed, so plans stay short and a lost executor costs only those steps. The edges are read
-many times and should be stored.
+Each repeats a join and a grouping until nothing changes. The state is checkpointed on the way, so
+plans stay short and a lost executor costs only the last steps. The edges are read many times and
+should be stored.
 """
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.storage.scratch import checkpoint
 
-RANK_STEPS_PER_CHECKPOINT = 6
+# A block of this many vertices is a matrix of 8 MB.
+BLOCK_VERTICES = 1000
 HOPS_PER_CHECKPOINT = 3
 
 
@@ -20,56 +25,62 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def page_rank(
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    block_vertices: int = BLOCK_VERTICES,
+) -> DataFrame:
     """The ``score`` of each ``vertex``, for edges with a positive ``weight``; scores add up to 1.
 
     A vertex passes its score on in proportion to the weights, or to all alike if it has no edges.
-    The errors of all scores together are below ``tolerance``.
+    Up to a factor, the scores solve ``score = 1 + damping * received``. The vertices are hashed
+    into blocks of bounded size, and in each pass a task solves its block exactly, given what the
+    other blocks send it (block Jacobi). That takes far fewer passes than moving one edge at a time.
     """
-    shares = checkpoint(_shares(edges))
-    scores = shares.groupBy("source").agg(F.lit(1.0).alias("score"))
-    size = scores.count()
-    total, base = 1.0, 1 - damping
-    while size:
-        for _ in range(RANK_STEPS_PER_CHECKPOINT):
-            scores = _pass_scores(shares, broadcast_if_small(scores, size), base, damping)
-        scores = checkpoint(scores)
-        total, stranded, change = scores.selectExpr(
-            "sum(score)", "sum(if(is_dead_end, score, 0))", "sum(abs(score - previous))"
-        ).first()
-        if 2 * change * damping / (1 - damping) <= tolerance * total:
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    shares = edges.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
+    # A loop without a share keeps the vertices that no edge leads to.
+    loops = vertices(edges).selectExpr("vertex AS source", "vertex AS target", "0D AS share")
+    shares = checkpoint(shares.unionByName(loops))
+    scores = shares.where("share = 0").selectExpr("source", "1D AS score")
+    size, total = scores.count(), 1.0
+    blocks = math.ceil(size / block_vertices)
+    while blocks:
+        sent = shares.join(broadcast_if_small(scores, size), "source")
+        scores = checkpoint(_solve_blocks(sent, blocks, damping))
+        total, change = scores.selectExpr("sum(score)", "sum(abs(score - previous))").first()
+        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
             break
-        # Any base leads to the same scores up to a factor. This one keeps their sum steady, so no
-        # steps are spent on converging to that factor.
-        base = ((1 - damping) * total + damping * stranded) / size
     return scores.select(F.col("source").alias("vertex"), (F.col("score") / total).alias("score"))
 
 
-def _shares(edges: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source's weight, and on each vertex a loop with no share.
+def _solve_blocks(sent: DataFrame, blocks: int, damping: float) -> DataFrame:
+    """Each vertex's new ``score`` and its ``previous`` one, from edges with their source's score."""
 
-    The loops keep the vertices that no edge leads to, and tell each its previous score.
-    """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    weighted = edges.join(totals, "source").selectExpr(
-        "source", "target", "weight / total AS share", "false AS is_dead_end"
-    )
-    loops = vertices(edges).toDF("source").join(totals, "source", "left")
-    return weighted.unionByName(
-        loops.selectExpr("source", "source AS target", "0D AS share", "total IS NULL AS is_dead_end")
-    )
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        members, receivers = np.unique(block["target"], return_inverse=True)
+        system = np.eye(len(members))
+        system[receivers, np.searchsorted(members, block["source"])] -= damping * block["share"]
+        scores = np.linalg.solve(system, 1 + damping * np.bincount(receivers, block["inflow"]))
+        previous = np.bincount(receivers, block["previous"])
+        return pd.DataFrame({"source": members, "score": scores, "previous": previous})
 
-
-def _pass_scores(shares: DataFrame, scores: DataFrame, base: float, damping: float) -> DataFrame:
-    return (
-        shares.join(scores.select("source", "score"), "source")
-        .groupBy(F.expr("target AS source"))
+    # What a vertex gets from other blocks is summed into its loop before the shuffle.
+    cells = (
+        sent.selectExpr("*", f"pmod(xxhash64(target), {blocks}) AS block")
+        .selectExpr("*", f"pmod(xxhash64(source), {blocks}) = block AS is_inner")
+        .groupBy("block", "target", F.expr("if(is_inner, source, target) AS source"))
         .agg(
-            F.expr(f"{base!r}D + {damping!r}D * sum(score * share) AS score"),
+            F.expr("sum(if(is_inner, 0, score * share)) AS inflow"),
             F.expr("sum(if(share = 0, score, 0)) AS previous"),
-            F.expr("any(is_dead_end) AS is_dead_end"),
+            F.expr("sum(if(is_inner, share, 0)) AS share"),
         )
     )
+    vertex_type = dict(sent.dtypes)["source"]
+    return cells.groupBy("block").applyInPandas(
+        solve, f"source {vertex_type}, score double, previous double"
+    )
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -81,26 +92,32 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     size = edges.count()
     # No shortest path has more hops than there are edges, so one number orders by both.
     costs = edges.selectExpr("source", "target", f"bigint(length) * {size + 1} + 1 AS cost")
-    onward = broadcast_if_small(costs.toDF("target", "next", "step"), size)
+    stays = vertices(edges).selectExpr("vertex AS source", "vertex AS target", "0L AS cost")
+    moves = broadcast_if_small(costs.unionByName(stays).toDF("via", "next", "step"), 3 * size)
 
     paths = costs.withColumn("is_new", F.lit(True))
     while not paths.where("is_new").isEmpty():
+        # A path keeps its source, so the hops need no further shuffle of the paths.
+        paths = paths.repartition(edges.sparkSession.sparkContext.defaultParallelism, "source")
         for _ in range(HOPS_PER_CHECKPOINT):
-            paths = _extend_paths(paths, onward)
+            paths = _extend_paths(paths, moves)
         paths = checkpoint(paths)
     return paths.selectExpr(
         "source", "target", f"cost DIV {size + 1} AS length", f"int(cost % {size + 1}) AS hops"
     )
 
 
-def _extend_paths(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    longer = paths.where("is_new").join(onward, "target").where("source <> next")
-    candidates = longer.selectExpr("source", "next AS target", "cost + step AS cost", "NULL AS known")
+def _extend_paths(paths: DataFrame, moves: DataFrame) -> DataFrame:
+    """Let each new path make every move, staying included; the others match none and remain."""
     return (
-        paths.selectExpr("source", "target", "cost", "cost AS known")
-        .unionByName(candidates)
+        paths.join(moves, F.expr("if(is_new, target, NULL) = via"), "left")
+        .selectExpr("source", "coalesce(next, target) AS target", "cost", "zeroifnull(step) AS step")
+        .where("source <> target")
         .groupBy("source", "target")
-        .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(known) AS is_new"))
+        .agg(
+            F.expr("min(cost + step) AS cost"),
+            F.expr("NOT min(cost + step) <=> min(if(step = 0, cost, NULL)) AS is_new"),
+        )
     )
 
 

@@ -18,6 +18,7 @@ from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import MODELS, bronze_sources, build_models, dependents_of
 from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import MONTH_KEY
+from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
 
@@ -52,9 +53,13 @@ def warehouse_refresh(
     """Refresh a warehouse that starts with the input's bronze trips, and sum up its fact."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     grid = MonthGrid.of(services, years)
-    import_bronze(warehouse, inputs.bronze())
-    landing = inputs.unpack_landing(grid.services)
-    refresh_warehouse(warehouse, landing, unpack_zone_lists(inputs), clock, grid, inputs.probes())
+    _, landing, zone_lists = run_concurrently(
+        spark,
+        lambda: import_bronze(warehouse, inputs.bronze()),
+        lambda: inputs.unpack_landing(grid.services),
+        lambda: unpack_zone_lists(inputs),
+    )
+    refresh_warehouse(warehouse, landing, zone_lists, clock, grid, inputs.probes())
     return (
         warehouse.read(FCT_TRIPS)
         .groupBy(*MONTH_KEY)

@@ -3,26 +3,27 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import row_hash
 from tripmart.models.staging import TRIP_COLUMNS
 
 
 def repeated_trips(staged: DataFrame) -> DataFrame:
     """Each raw trip with ``n`` of at least two rows, and how many ``runs`` and ``files`` they span.
 
-    Counting two kinds of distinct values triples its input, so it is done only for the few trips
-    that turn out to be repeated. Both steps read the same shuffle.
+    Counting two kinds of distinct values triples its input, and few trips need it. So a narrow
+    pass finds the hashes that repeat, and only their rows go on to the exact count.
     """
+    trip_hash = row_hash(TRIP_COLUMNS).alias("trip_hash")
+    repeated = staged.groupBy(trip_hash).count().where("count > 1").select("trip_hash")
     sources = staged.groupBy(*TRIP_COLUMNS, "run_id", "year", "month").count()
-    repeated = sources.groupBy(*TRIP_COLUMNS).agg(F.sum("count").alias("n")).where("n > 1")
-    trip = F.struct(*TRIP_COLUMNS).alias("trip")
     return (
-        sources.select(trip, "run_id", "year", "month", "count")
-        .join(repeated.select(trip), "trip", "left_semi")
-        .groupBy("trip")
+        sources.select("*", trip_hash)
+        .join(repeated, "trip_hash", "left_semi")
+        .groupBy(*TRIP_COLUMNS)
         .agg(
             F.sum("count").alias("n"),
             F.count_distinct("run_id").alias("runs"),
             F.count_distinct("year", "month").alias("files"),
         )
-        .select("trip.*", "n", "runs", "files")
+        .where("n > 1")
     )

@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -32,13 +33,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to the items at once, so that their Spark jobs share the cluster.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Call independent actions at once, so that their Spark jobs share the cluster.
 
-    Results come in the order of the items, and the jobs stay in the caller's job group.
+    Results come in the order of the actions, and the jobs stay in the caller's job group.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply one action to each of the items, as `run_concurrently` does."""
+    return run_concurrently(spark, *(partial(action, item) for item in items))

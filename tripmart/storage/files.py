@@ -89,11 +89,16 @@ class Files:
         """Put a finished file in the place of ``target``, so that no reader sees half of it."""
         if self.is_folder(target):
             raise IsADirectoryError(target)
+        system, location = self._locate(self.absolute(target))
+        if location.toUri().getScheme() == "file":
+            # Leave Hadoop's checksum file behind; with it an edit by hand would count as damage.
+            if not system.getRawFileSystem().rename(self._path(source), location):
+                raise OSError(f"cannot move {source} to {target}")
+            return
         jvm = self._gateway.jvm
         rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        location = self._path(self.absolute(target))
         contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
         context = contexts.getFileContext(location.toUri(), self._settings)
         context.rename(self._path(self.absolute(source)), location, options)

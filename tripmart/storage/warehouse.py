@@ -1,6 +1,7 @@
 """Parquet tables in Spark's catalog, kept under one root folder."""
 
 import hashlib
+import json
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
@@ -76,12 +77,6 @@ class Warehouse:
         """
         with next_version(self.files, f"{self.root}/{table.name}") as location:
             _typed(rows, table.columns).write.parquet(location, "append", table.partition_by)
-        name = self.full_name(table)
-        if table.partition_by:
-            # Partitions keep their own locations, so the entry is made anew. No file is touched.
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        elif self.spark.catalog.tableExists(name):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
         self._register(table, location)
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -141,14 +136,31 @@ class Warehouse:
         rows.selectExpr(*values).write.insertInto(name, overwrite=overwrite)
 
     def _register(self, table: Table, location: str) -> None:
+        """Make the catalog's entry point at ``location`` and know all declared columns."""
         name = self.full_name(table)
-        if self.spark.catalog.tableExists(name):
-            self.spark.catalog.refreshTable(name)
-            known = set(self.spark.table(name).columns)
-            lacking = {c: sql_type for c, sql_type in table.columns.items() if c not in known}
-            if lacking:
-                self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(lacking)})")
+        if not self.spark.catalog.tableExists(name):
+            self._create_entry(table, location)
             return
+        ((description,),) = self.spark.sql(f"DESCRIBE EXTENDED {name} AS JSON").collect()
+        entry = json.loads(description)
+        if entry["type"] != "EXTERNAL":
+            raise ValueError(f"the catalog already has a {name} that belongs to no warehouse")
+        has_moved = self.files.absolute(entry["location"]) != location
+        if has_moved and table.partition_by:
+            # Partitions keep their own locations, so the entry is made anew. No file is touched.
+            self.spark.sql(f"DROP TABLE {name}")
+            self._create_entry(table, location)
+            return
+        if has_moved:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_text(location)}")
+        known = {column["name"] for column in entry["columns"]}
+        lacking = {column: kind for column, kind in table.columns.items() if column not in known}
+        if lacking:
+            self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({ddl(lacking)})")
+        self.spark.catalog.refreshTable(name)
+
+    def _create_entry(self, table: Table, location: str) -> None:
+        name = self.full_name(table)
         partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({ddl(table.columns)}) USING parquet"

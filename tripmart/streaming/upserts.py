@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_loads, within_grid
 from tripmart.functions.times import hour_start, month_number
 from tripmart.ingest.grid import BACKFILL, MonthGrid
-from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, surviving_trips
+from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, fact_candidates
 from tripmart.models.layout import pickup_months
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, stage_all
@@ -56,7 +56,7 @@ def upsert_fact(warehouse: Warehouse, bronze: Streams, dim_zone: DataFrame) -> l
 def merge_trips(warehouse: Warehouse, cleaned: DataFrame, dim_zone: DataFrame, batch_id: int) -> None:
     """Merge one batch into the streamed fact. Doing so again changes nothing."""
     in_months = F.col("pickup_month").isin(pickup_months(cleaned))
-    arrived = _with_month(surviving_trips(cleaned, dim_zone))
+    arrived = _with_month(fact_candidates(cleaned, dim_zone))
     copies = warehouse.read(STREAMED_FACT).where(in_months).unionByName(arrived)
     merged = keep_latest(copies, ["trip_sk"], SURVIVOR_ORDER)
     warehouse.rewrite_partitions(STREAMED_FACT, merged, change=f"batch-{batch_id}")
@@ -72,17 +72,16 @@ def count_hourly_demand(warehouse: Warehouse, bronze: Streams) -> list[DataStrea
 
 
 def merge_rides(warehouse: Warehouse, rides: DataFrame) -> None:
-    """Remember a batch's unseen rides and recount their months.
+    """Remember a batch's rides and count the distinct rides of their months anew.
 
-    Both steps follow from what is stored, so a batch that stopped anywhere can be run again.
+    A ride that is remembered twice still counts once, so a batch can be run again after any stop.
     """
     in_months = F.col("pickup_month").isin(pickup_months(rides))
-    unseen = _with_month(rides).distinct().subtract(warehouse.read(SEEN_RIDES).where(in_months))
-    warehouse.append(SEEN_RIDES, unseen.hint("rebalance", "pickup_month"))
-
+    warehouse.append(SEEN_RIDES, _with_month(rides.distinct()).hint("rebalance", "pickup_month"))
     counts = (
         warehouse.read(SEEN_RIDES)
         .where(in_months)
+        .distinct()
         .groupBy("pickup_month", hour_start("pickup_datetime").alias("hour_start"), "pu_location_id")
         .agg(*(F.expr(f"count_if(service_type = '{s.name}') AS {s.name}_count") for s in SERVICES))
     )
