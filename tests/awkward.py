@@ -79,10 +79,20 @@ def _added_rows(name: str, table: pa.Table, chance: random.Random) -> list[dict]
             "../elsewhere.parquet",
             "",
         ]
-        values = {**TRIP_VALUES, "passenger_count": COUNTS, "dispatch_note": NOTES, "file_name": names}
+        values = {
+            **TRIP_VALUES,
+            "passenger_count": COUNTS,
+            "dispatch_note": NOTES,
+            "file_name": names,
+        }
         return _variations(table.to_pylist(), values, chance)
     if name == "taxi_zones":
-        return [{"locationid": 117, "borough": "Ærø"}, {"locationid": 117}, {"locationid": 2**40}, {}]
+        return [
+            {"locationid": 117, "borough": "Ærø"},
+            {"locationid": 117},
+            {"locationid": 2**40},
+            {},
+        ]
     return []
 
 

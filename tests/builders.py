@@ -14,7 +14,11 @@ from tripmart.models.zones import build_dim_zone
 from tripmart.schemas import YELLOW, ZONE_COLUMNS
 from tripmart.sources.literals import literal_table
 
-ZONES = [(1, "North", "Alder", "Core"), (2, "North", "Birch", "Core"), (3, "South", "Cedar", "Outer")]
+ZONES = [
+    (1, "North", "Alder", "Core"),
+    (2, "North", "Birch", "Core"),
+    (3, "South", "Cedar", "Outer"),
+]
 
 
 def table(spark: SparkSession, columns: str, *rows: tuple) -> DataFrame:

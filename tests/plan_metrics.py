@@ -17,7 +17,9 @@ def metric(operator, name: str) -> int:
 
 def scanned_rows(rows: DataFrame) -> int:
     """The rows that the query's Parquet scans could not skip."""
-    scans = [node for node in executed_operators(rows) if node.nodeName().startswith("Scan parquet")]
+    scans = [
+        node for node in executed_operators(rows) if node.nodeName().startswith("Scan parquet")
+    ]
     return sum(metric(scan, "numOutputRows") for scan in scans)
 
 

@@ -11,12 +11,16 @@ from tripmart.analytics import queries, sketches
 
 def records(data_dir, statement, *columns):
     rows = expected(data_dir, statement)
-    return list(zip(*(rows[name].to_pylist() for name in columns or rows.column_names), strict=True))
+    return list(
+        zip(*(rows[name].to_pylist() for name in columns or rows.column_names), strict=True)
+    )
 
 
 def test_distinct_trips_are_estimated_within_five_percent(spark, larger_dir):
     exact = {row[:5]: row[5] for row in records(larger_dir, "distinct_rides")}
-    estimates = {row[:5]: row[5] for row in tuples(queries.approx_distinct_trips(spark, larger_dir))}
+    estimates = {
+        row[:5]: row[5] for row in tuples(queries.approx_distinct_trips(spark, larger_dir))
+    }
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
@@ -43,7 +47,9 @@ def test_a_reloaded_month_replaces_only_its_own_sketch(spark, warehouse):
 
 def test_frequent_routes_miss_none_and_list_no_rare_one(spark, larger_dir):
     exact = {row[:3]: row[3] for row in records(larger_dir, "route_hours")}
-    estimates = {row[:3]: row[3] for row in tuples(queries.approx_frequent_routes(spark, larger_dir))}
+    estimates = {
+        row[:3]: row[3] for row in tuples(queries.approx_frequent_routes(spark, larger_dir))
+    }
     support = sum(exact.values()) / 1000
     assert {item for item, trips in exact.items() if trips >= support} <= estimates.keys() != set()
     for item, estimate in estimates.items():
@@ -62,7 +68,9 @@ def test_zone_ranks_equal_power_iteration(spark, data_dir):
 
 def test_travel_times_equal_floyd_warshall(spark, data_dir):
     durations = defaultdict(list)
-    for *route, minutes in records(data_dir, "zoned_trips", "pu_zone_id", "do_zone_id", "trip_minutes"):
+    for *route, minutes in records(
+        data_dir, "zoned_trips", "pu_zone_id", "do_zone_id", "trip_minutes"
+    ):
         if None not in route and minutes in range(1, 240):
             durations[tuple(route)].append(minutes)
     links = {route: statistics.median(all) for route, all in durations.items() if len(all) >= 3}

@@ -51,14 +51,19 @@ def test_a_failed_request_keeps_the_known_status_in_the_matrix(spark, tmp_path):
     path.write_text("this is no matrix\n")
     update_coverage_matrix(str(path), probes(spark, february=200, january=200), months(1, 2, 3))
     matrix = update_coverage_matrix(str(path), probes(spark, january=None), months(1))
-    assert tuples(matrix, "month", "has_parquet", "http_status") == [(1, False, 200), (2, True, 200)]
+    assert tuples(matrix, "month", "has_parquet", "http_status") == [
+        (1, False, 200),
+        (2, True, 200),
+    ]
     assert [line.split(",")[2] for line in path.read_text().splitlines()] == ["month", "1", "2"]
 
 
 def test_the_status_sheet_keeps_its_latest_rows(spark, tmp_path):
     path = str(tmp_path / "status.csv")
     counts = count_bronze({YELLOW: bronze(spark, trip(month=1), trip(month=4))})
-    manifest = build_manifest(probes(spark, january=200, february=200, april=None), months(1, 2, 3, 4))
+    manifest = build_manifest(
+        probes(spark, january=200, february=200, april=None), months(1, 2, 3, 4)
+    )
     update_status_sheet(path, manifest, counts, TUESDAY)
     sheet = update_status_sheet(path, manifest, counts.limit(0), MONDAY)
     wanted = [(1, "ok"), (2, "pending"), (3, "missing"), (4, "error")]

@@ -48,7 +48,14 @@ def test_day_runs_from_six_to_ten_and_the_week_starts_on_sunday(spark):
 
 def test_load_times_are_read_as_utc_and_only_in_their_format(spark):
     instant = datetime(2025, 3, 9, 2, 30, tzinfo=UTC).timestamp()
-    bad = ["2025-03-09", "2025-03-09T02:30:00", "2025-02-30 00:00:00", "2025-03-09 24:00:00", "", None]
+    bad = [
+        "2025-03-09",
+        "2025-03-09T02:30:00",
+        "2025-02-30 00:00:00",
+        "2025-03-09 24:00:00",
+        "",
+        None,
+    ]
     cases = {"2025-03-09 02:30:00": instant, **dict.fromkeys(bad)}
     assert_maps(spark, F.unix_seconds(times.parse_utc("t")), "t string", cases)
 
@@ -117,7 +124,11 @@ def test_rounded_ratio_rounds_the_decimal_quotient(spark):
         ("date", "timestamp_ntz", {date(2019, 3, 10): datetime(2019, 3, 10)}),
         ("int", "timestamp_ntz", {5: None}),
         ("timestamp", "timestamp_ntz", {IN_CLOCK_GAP.replace(tzinfo=UTC): IN_CLOCK_GAP}),
-        ("timestamp_ntz", "timestamp_ntz", {IN_CLOCK_GAP.replace(microsecond=999999): IN_CLOCK_GAP}),
+        (
+            "timestamp_ntz",
+            "timestamp_ntz",
+            {IN_CLOCK_GAP.replace(microsecond=999999): IN_CLOCK_GAP},
+        ),
         ("string", "timestamp_ntz", {"2019-03-10T02:30:10.99": IN_CLOCK_GAP, "2019-03-10": None}),
     ],
 )

@@ -47,21 +47,36 @@ def load(warehouse, folder, day=1, **options):
 def test_grid_takes_pairs_over_years_and_normalises_services(spark):
     assert BACKFILL.table(spark).distinct().count() == BACKFILL.size == 264
     assert MonthGrid.of(["shuttle"]).services == SERVICES
-    assert list(MonthGrid.of([" GREEN"], pairs=[(2020, 2), (2020, 2)])) == [FileMonth(GREEN, 2020, 2)]
+    assert list(MonthGrid.of([" GREEN"], pairs=[(2020, 2), (2020, 2)])) == [
+        FileMonth(GREEN, 2020, 2)
+    ]
     with pytest.raises(ValueError):
         MonthGrid.of(months=[13])
 
 
 def test_strict_manifest_distrusts_empty_files_and_names_refusals(spark):
-    answers = [(1, 500, None, None), (1, 200, "n/a", None), (2, 200, "0", None), (3, 403, None, None)]
+    answers = [
+        (1, 500, None, None),
+        (1, 200, "n/a", None),
+        (2, 200, "0", None),
+        (3, 403, None, None),
+    ]
     log = probes(spark, *answers, (4, 429, None, None), (5, None, None, None))
 
     def findings(strict):
-        return [row[1:] for row in tuples(build_manifest(log, SPRING, strict), "month", "has_parquet", "notes")]
+        return [
+            row[1:]
+            for row in tuples(build_manifest(log, SPRING, strict), "month", "has_parquet", "notes")
+        ]
 
     rest = [(False, "unexpected_status_429"), (False, "error:"), (False, "missing")]
     assert findings(False) == [(True, None), (True, None), (False, "missing"), *rest]
-    assert findings(True) == [(True, None), (False, "unexpected_status_200"), (False, "forbidden"), *rest]
+    assert findings(True) == [
+        (True, None),
+        (False, "unexpected_status_200"),
+        (False, "forbidden"),
+        *rest,
+    ]
 
 
 def test_manifest_without_months_or_web_addresses_is_refused(spark):
@@ -90,8 +105,14 @@ def test_scan_unites_drifted_files_and_folders_of_parts(spark, tmp_path):
     landing = LandingFolder(spark, str(tmp_path))
     empty_scan = landing.scan(YELLOW)
     shapes = {
-        "yellow_tripdata_2018-01.parquet": {"PASSENGER_COUNT": [1.0, float("nan")], "Note": ["a", "b"]},
-        "yellow_tripdata_2025-01.parquet/part-0.parquet": {"Airport_fee": [1], "passenger_count": [2]},
+        "yellow_tripdata_2018-01.parquet": {
+            "PASSENGER_COUNT": [1.0, float("nan")],
+            "Note": ["a", "b"],
+        },
+        "yellow_tripdata_2025-01.parquet/part-0.parquet": {
+            "Airport_fee": [1],
+            "passenger_count": [2],
+        },
     }
     for name, columns in shapes.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
@@ -138,7 +159,12 @@ def test_resume_skips_finished_months_and_redoes_a_half_written_one(spark, wareh
     second = load(warehouse, tmp_path, day=2, resume=True)
     third = load(warehouse, tmp_path, day=3, resume=True)
 
-    assert [result.outcome for result in second + third] == ["skipped", "loaded", "skipped", "skipped"]
+    assert [result.outcome for result in second + third] == [
+        "skipped",
+        "loaded",
+        "skipped",
+        "skipped",
+    ]
     assert tuples(summarize_runs(read_bronze(warehouse, [YELLOW]))) == [
         ("yellow", 2019, 1, 1, 1, "2025-10-01 00:00:00"),
         ("yellow", 2019, 2, 3, 1, "2025-10-02 00:00:00"),

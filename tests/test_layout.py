@@ -1,3 +1,4 @@
+from datetime import datetime
 from itertools import combinations, pairwise
 
 import pytest
@@ -50,6 +51,18 @@ def test_a_scan_of_a_month_reads_only_that_month(layouts):
     assert scanned_rows(march) == plain.count()
 
 
+def test_a_scan_of_a_day_skips_most_of_its_month(spark, warehouse):
+    half_minutes = star(spark, trip("2019-03-01 00:00:00")).fact.selectExpr(
+        "* EXCEPT (pickup_datetime)",
+        "explode(sequence(pickup_datetime, TIMESTAMP_NTZ '2019-03-31', INTERVAL 30 SECONDS))"
+        " AS pickup_datetime",
+    )
+    clustered = write_clustered(warehouse, half_minutes)
+    day = scan_pickups(clustered, Period(datetime(2019, 3, 3), datetime(2019, 3, 4)))
+    assert day.count() == 2880
+    assert scanned_rows(day) < clustered.count() / 3
+
+
 @pytest.mark.parametrize("pushed_keys", [1000, 1])
 def test_zone_keys_select_the_same_trips_as_filter_or_join(layouts, monkeypatch, pushed_keys):
     monkeypatch.setattr(layout, "MAX_PUSHED_KEYS", pushed_keys)
@@ -77,7 +90,9 @@ def test_incremental_merge_equals_a_rebuild(spark, data_dir):
     assert_same_rows(merged, expected(data_dir, "fact_rows", **reloaded_inputs(data_dir)))
 
 
-def test_merge_inserts_updates_and_deletes_even_after_a_stop(spark, warehouse, tmp_path, monkeypatch):
+def test_merge_inserts_updates_and_deletes_even_after_a_stop(
+    spark, warehouse, tmp_path, monkeypatch
+):
     untouched = trip("2019-06-01 08:00:00")
     withdrawn = trip("2019-01-07 08:00:00", month=3)
     shadowed = trip("2019-02-07 08:00:00", tip_amount=2.0)
@@ -98,7 +113,12 @@ def test_merge_inserts_updates_and_deletes_even_after_a_stop(spark, warehouse, t
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(warehouse, "replace_partitions", lose_february_and_stop)
         merge_reloaded_months(warehouse, reloaded, old.dim_zone)
-    assert merge_reloaded_months(warehouse, reloaded, old.dim_zone) == [201901, 201902, 201903, 201904]
+    assert merge_reloaded_months(warehouse, reloaded, old.dim_zone) == [
+        201901,
+        201902,
+        201903,
+        201904,
+    ]
     assert merge_reloaded_months(warehouse, [], old.dim_zone) == []
 
     fact = warehouse.read(CLUSTERED_FACT)

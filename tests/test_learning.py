@@ -89,7 +89,9 @@ def test_each_zone_is_nearest_to_its_own_cluster(spark, sample):
         to_all = np.linalg.norm(profiles[:, None] - np.array(centres), axis=2)
         return to_all[range(len(profiles)), np.unique(clusters, return_inverse=True)[1]], to_all
 
-    zones, sizes, clusters, reported = np.array(tuples(queries.zone_demand_clusters(spark, folder))).T
+    zones, sizes, clusters, reported = np.array(
+        tuples(queries.zone_demand_clusters(spark, folder))
+    ).T
     own, to_all = distances(clusters)
     by_quarter, _ = distances(counts.to_numpy().reshape(-1, 4, 6).sum(axis=2).argmax(axis=1))
     assert dict(zip(zones, sizes, strict=True)) == counts.sum(axis=1).to_dict()

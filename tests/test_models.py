@@ -13,7 +13,12 @@ TWICE_NAMED = [*ZONES, (1, "West", "Aspen", "Core"), (None, "Nowhere", "No id",
 
 
 def test_cleaning_drops_implausible_pickups_and_nulls_invalid_measures(spark):
-    dropped = [trip(None), trip("2008-12-31 23:59:59"), trip("2025-12-31 00:00:01"), trip(year=None)]
+    dropped = [
+        trip(None),
+        trip("2008-12-31 23:59:59"),
+        trip("2025-12-31 00:00:01"),
+        trip(year=None),
+    ]
     on_bounds = trip("2025-12-31 00:00:00", trip_distance=0.0, total_amount=-50.0, tip_amount=0.0)
     below = trip("2009-01-01 00:00:00", trip_distance=-0.01, total_amount=-50.01, tip_amount=-1.0)
     rows = cleaned(spark, *dropped, on_bounds, below)
@@ -63,4 +68,6 @@ def test_trips_get_the_keys_and_labels_that_the_dimension_holds(spark, codes):
     dimension = codes.dimension(codes.lookup(spark))
     derived = dimension.select(codes.key(), codes.listed_code(), codes.description())
     assert tuples(derived) == tuples(dimension)
-    assert tuples(dimension.select(codes.column, codes.key_description())) == sorted(codes.labels.items())
+    assert tuples(dimension.select(codes.column, codes.key_description())) == sorted(
+        codes.labels.items()
+    )

@@ -13,6 +13,7 @@ from tripmart.operators.impute import impute_medians, upper_medians
 from tripmart.operators.joins import MAX_BROADCAST_ROWS, join_summary
 from tripmart.operators.kmeans import k_means
 from tripmart.operators.running import running_totals
+from tripmart.operators.spread import spread_by
 from tripmart.operators.upsert import new_keys, replace_by_keys, upsert_cells, upsert_latest
 
 
@@ -57,7 +58,9 @@ def test_differences_count_repeats_and_match_nulls(spark):
 def test_running_totals_carry_over_slices(spark, many_partitions):
     steps = [random.Random(position).randint(-5, 9) for position in range(300)]
     rows = [("busy", *pair) for pair in enumerate(steps)] + [("quiet", 0, 4)]
-    summed = running_totals(table(spark, "g string, at int, n int", *rows), ["g"], ["at"], {"s": "n"})
+    summed = running_totals(
+        table(spark, "g string, at int, n int", *rows), ["g"], ["at"], {"s": "n"}
+    )
     assert [row[-1] for row in tuples(summed)] == [*accumulate(steps), 4]
 
 
@@ -83,11 +86,20 @@ def test_summary_join_gives_the_same_rows_broadcast_or_salted(spark, bound):
     assert tuples(joined) == [(0, 0, 1), (1, 1, 1), *((2, value, 98) for value in range(2, 100))]
 
 
+def test_copies_of_one_row_are_spread_evenly(spark, many_partitions):
+    rows = spark.range(6000).selectExpr("if(id < 3000, 0, id DIV 100) AS month")
+    sizes = spread_by(rows, "month").groupBy(F.spark_partition_id()).count()
+    assert sum(size for _, size in tuples(sizes)) == 6000
+    assert max(size for _, size in tuples(sizes)) < 1500
+
+
 def test_k_means_finds_the_groups_that_its_start_lacks(spark):
     corners = np.array([(0, 0), (0, 9), (9, 0), (9, 9)]).repeat(5, axis=0)
     vectors = corners + np.random.default_rng(1).normal(0, 0.1, corners.shape)
     points = table(spark, "id int, v array<double>", *enumerate(vectors.tolist()))
-    clusters = [cluster for _, cluster in tuples(k_means(points, "v", F.lit(0), 4), "id", "cluster")]
+    clusters = [
+        cluster for _, cluster in tuples(k_means(points, "v", F.lit(0), 4), "id", "cluster")
+    ]
     assert sorted(clusters[::5]) == [0, 1, 2, 3]
     assert clusters == list(np.repeat(clusters[::5], 5))
 

@@ -91,7 +91,9 @@ def test_a_contract_reports_every_check(spark):
 def test_landed_files_break_the_bronze_contract_where_they_drift(spark, data_dir):
     results = check_contract(spark, data_dir)
     bad_urls = "SELECT count(*) FROM {}_trips WHERE NOT contains(coalesce(source_url, ''), 'http')"
-    green, yellow = (run_sql(data_dir, bad_urls.format(name))[0][0].as_py() for name in ("green", "yellow"))
+    green, yellow = (
+        run_sql(data_dir, bad_urls.format(name))[0][0].as_py() for name in ("green", "yellow")
+    )
     assert results.count() == 14
     assert tuples(results.where("NOT passed").drop("passed")) == [
         ("green_landing", "column_types", 6),

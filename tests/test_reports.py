@@ -46,7 +46,11 @@ def test_tip_share_is_null_without_tips_or_revenue(spark):
 
 
 def test_speed_is_a_ratio_of_sums(spark):
-    trips = [trip(minutes=10, trip_distance=1.0), trip(minutes=20, trip_distance=9.0), trip(minutes=0)]
+    trips = [
+        trip(minutes=10, trip_distance=1.0),
+        trip(minutes=20, trip_distance=9.0),
+        trip(minutes=0),
+    ]
     assert tuples(duration.borough_speed(star(spark, *trips))) == [("North", "day", 20.0)]
 
 
@@ -57,7 +61,7 @@ def test_equally_busy_zones_rank_by_id_with_the_unknown_last(spark):
 
 def test_exact_percentiles_interpolate_between_plausible_trips(spark):
     trips = star(spark, *(trip(minutes=minutes) for minutes in (0, 1, 2, 3, 4, 240)))
-    assert tuples(duration.zone_durations(trips, exact=True)) == [(1, 2.5, pytest.approx(3.7), 4)]
+    assert tuples(duration.zone_percentiles(trips)) == [(1, 2.5, pytest.approx(3.7), 4)]
 
 
 def test_peaks_span_midnight_and_a_handover_is_no_overlap(spark):
@@ -70,9 +74,11 @@ def test_peaks_span_midnight_and_a_handover_is_no_overlap(spark):
     ]
 
 
-def test_approximate_percentiles_stay_within_their_error(spark, larger_dir):
+def test_reported_percentiles_lie_at_their_positions(spark, larger_dir):
     zones = expected(larger_dir, "zone_minutes").group_by("pu_location_id")
-    minutes = dict(zip(*zones.aggregate([("trip_minutes", "list")]).to_pydict().values(), strict=True))
+    minutes = dict(
+        zip(*zones.aggregate([("trip_minutes", "list")]).to_pydict().values(), strict=True)
+    )
     report = duration_percentiles(spark, larger_dir).collect()
     assert {row[0]: row.trips for row in report} == {z: len(m) for z, m in minutes.items()}
     for zone, median, ninetieth, _ in report:
@@ -88,8 +94,13 @@ def test_each_report_is_exported_whole_and_in_order(spark, data_dir, tmp_path):
         total = pytest.approx(sum(wanted[report.control_column].drop_null().to_pylist()))
         assert summary[report.name][1:] == (",".join(wanted.column_names), wanted.num_rows, total)
 
-        order = {c.strip("-"): "descending" if "-" in c else "ascending" for c in REPORT_ORDER[report.name]}
+        order = {
+            c.strip("-"): "descending" if "-" in c else "ascending"
+            for c in REPORT_ORDER[report.name]
+        }
         keys = wanted.sort_by(list(order.items())).select(list(order)).to_pylist()
-        with open(tmp_path / "exports" / "reports" / f"{report.name}.csv", encoding="utf-8") as file:
+        with open(
+            tmp_path / "exports" / "reports" / f"{report.name}.csv", encoding="utf-8"
+        ) as file:
             written = [[line[name] for name in order] for line in csv.DictReader(file)]
         assert written == [["" if v is None else str(v) for v in key.values()] for key in keys]

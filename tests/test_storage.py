@@ -21,7 +21,9 @@ def numbers(spark, *rows):
 
 
 def failing(spark):
-    return spark.range(4).selectExpr("int(if(id = 3, raise_error('on purpose'), id)) AS v", "1 AS p")
+    return spark.range(4).selectExpr(
+        "int(if(id = 3, raise_error('on purpose'), id)) AS v", "1 AS p"
+    )
 
 
 def reopened(warehouse):
@@ -127,7 +129,22 @@ def test_an_exported_sheet_can_be_edited_by_hand(spark, tmp_path):
 
 
 def test_an_export_keeps_awkward_text_apart_from_null(spark, tmp_path):
-    texts = ["", None, " a ", '"', '""', "a,b", "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#", "\0", "é𝄞"]
+    texts = [
+        "",
+        None,
+        " a ",
+        '"',
+        '""',
+        "a,b",
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "\\",
+        '\\"',
+        "#",
+        "\0",
+        "é𝄞",
+    ]
     rows = table(spark, "text string, id int", *((text, id) for id, text in enumerate(texts)))
     export_file(rows, str(tmp_path / "texts.csv"))
     assert tuples(read_export(spark, str(tmp_path / "texts.csv"), dict(rows.dtypes))) == tuples(rows)
@@ -136,7 +153,9 @@ def test_an_export_keeps_awkward_text_apart_from_null(spark, tmp_path):
 def test_types_are_inferred_from_the_newest_export(spark, tmp_path):
     row = (2**40, 1e-7, datetime(2019, 3, 10, 2, 30, 0, 1), "007")
     export_folder(numbers(spark, (1, 1)), str(tmp_path))
-    export_folder(table(spark, "n bigint, x double, t timestamp_ntz, code string", row), str(tmp_path))
+    export_folder(
+        table(spark, "n bigint, x double, t timestamp_ntz, code string", row), str(tmp_path)
+    )
     rows = scan_csv(spark, current_export(spark, str(tmp_path)), text_columns=["code"])
     assert tuples(rows) == [row]
 

@@ -35,7 +35,9 @@ def stream_with_a_repeated_batch(spark, folder: Path, jobs) -> Warehouse:
         catch_up(jobs(warehouse, {YELLOW: read_arrivals(spark, inbox, columns)}))
 
     for batch in (FIRST_BATCH, SECOND_BATCH):
-        rows = bronze(spark, *batch).withColumn("file_name", F.lit("yellow_tripdata_2019-03.parquet"))
+        rows = bronze(spark, *batch).withColumn(
+            "file_name", F.lit("yellow_tripdata_2019-03.parquet")
+        )
         rows.write.parquet(inbox, mode="append")
         run(dict(rows.dtypes))
     # Without its commit record, a batch looks as if the job had died right after writing it.
@@ -58,7 +60,9 @@ def test_bronze_takes_each_landed_row_once_and_then_no_batch_rows(spark, tmp_pat
 
 
 def test_silver_takes_each_bronze_row_once(spark, tmp_path):
-    warehouse = stream_with_a_repeated_batch(spark, tmp_path, partial(append_silver, zones=zones(spark)))
+    warehouse = stream_with_a_repeated_batch(
+        spark, tmp_path, partial(append_silver, zones=zones(spark))
+    )
     assert tuples(warehouse.read(STREAMED_SILVER), "pu_zone") == [("Alder",)] * 5
 
 
@@ -81,7 +85,11 @@ def test_late_rides_revise_their_hour_and_resent_ones_count_once(spark, tmp_path
 def test_the_audit_counts_a_repeated_batch_once(spark, tmp_path):
     audit = stream_with_a_repeated_batch(spark, tmp_path, audit_arrivals).read(LOAD_AUDIT)
     assert audit.count() == 264
-    assert tuples(audit.where("status = 'OK'"), "year", "row_count") == [(2015, 1), (2019, 3), (2025, 1)]
+    assert tuples(audit.where("status = 'OK'"), "year", "row_count") == [
+        (2015, 1),
+        (2019, 3),
+        (2025, 1),
+    ]
 
 
 def test_a_second_replay_delivers_nothing(spark, warehouse):

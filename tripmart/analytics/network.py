@@ -16,8 +16,12 @@ from tripmart.storage.scratch import materialize
 def rank_zones(star: Star, damping: float = 0.85) -> DataFrame:
     """Each zone's pickups, drop-offs and PageRank ``score`` in the flow of trips."""
     routes = _trip_counts(star, star.fact.where(has_both_zones()))
-    ends = routes.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (vertex, up, off)")
-    volumes = ends.groupBy("vertex").agg(F.sum("up").alias("pickups"), F.sum("off").alias("dropoffs"))
+    ends = routes.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (vertex, up, off)"
+    )
+    volumes = ends.groupBy("vertex").agg(
+        F.sum("up").alias("pickups"), F.sum("off").alias("dropoffs")
+    )
     return volumes.join(page_rank(routes, damping), "vertex").withColumnRenamed("vertex", "zone_id")
 
 
@@ -27,7 +31,7 @@ def travel_times(star: Star, least_trips: int = 3) -> DataFrame:
     A route with ``least_trips`` plausible trips is a link, as long as their median minutes.
     """
     trips = star.fact.where(F.expr("pu_zone_sk <> do_zone_sk") & has_plausible_duration())
-    medians = route_percentiles(trips, direct_minutes=0.5).where(F.col("trips") >= least_trips)
+    medians = route_percentiles(trips, least_trips, direct_minutes=0.5)
     links = _edges(star, medians, "direct_minutes")
     # A median of whole minutes is a whole number of half minutes.
     paths = shortest_paths(links.withColumn("length", F.col("direct_minutes") * 2))

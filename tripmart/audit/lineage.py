@@ -59,6 +59,26 @@ def trace_load_runs(staged: DataFrame) -> DataFrame:
     )
 
 
+def measure_completeness(staged: DataFrame) -> DataFrame:
+    """For each file, the days of its month that have no pickups or under a quarter of the mean.
+
+    A load that broke off halfway leaves rows, so the audit calls its month OK; its days show it.
+    """
+    is_own = "year(pickup_datetime) = year AND month(pickup_datetime) = month"
+    files = staged.where("year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12")
+    days = files.groupBy(*MONTH_KEY, F.expr(f"if({is_own}, day(pickup_datetime), NULL) AS day"))
+    # A file has at most 31 daily counts.
+    months = days.count().groupBy(*MONTH_KEY)
+    months = months.agg(F.expr("collect_list(nvl2(day, count, NULL)) AS daily"))
+    return months.selectExpr(
+        *MONTH_KEY,
+        "aggregate(daily, 0L, (total, count) -> total + count) AS trips",
+        "day(last_day(make_date(year, month, 1))) AS days",
+        "days - size(daily) AS empty_days",
+        "size(filter(daily, count -> count * 4 * days < trips)) AS thin_days",
+    )
+
+
 def measure_lateness(staged: DataFrame) -> DataFrame:
     """Count each file's trips by how many months before the file's own they were picked up."""
     months_late = F.expr(

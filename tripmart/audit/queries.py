@@ -13,7 +13,13 @@ from tripmart.audit.coverage import (
     update_coverage_matrix,
     update_status_sheet,
 )
-from tripmart.audit.lineage import count_fact, measure_lateness, reconcile_layers, trace_load_runs
+from tripmart.audit.lineage import (
+    count_fact,
+    measure_completeness,
+    measure_lateness,
+    reconcile_layers,
+    trace_load_runs,
+)
 from tripmart.audit.loads import (
     LOAD_AUDIT,
     LOADED_COVERAGE,
@@ -136,6 +142,11 @@ def load_run_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_load_runs(stage_all(Inputs(spark, data_dir).bronze()))
 
 
+def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's empty and thin days, which give away a month that was loaded only in part."""
+    return measure_completeness(stage_all(Inputs(spark, data_dir).bronze()))
+
+
 def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pickups in each file lie from the month that it is named for."""
     return measure_lateness(stage_all(Inputs(spark, data_dir).bronze()))

@@ -11,7 +11,9 @@ _USES = "-- uses:"
 
 def crosscheck_sql(*more_folders: Path) -> dict[str, str]:
     """Every statement by its name, made complete by the statements that it uses."""
-    paths = [path for root in (Path(__file__).parent, *more_folders) for path in root.rglob("*.sql")]
+    paths = [
+        path for root in (Path(__file__).parent, *more_folders) for path in root.rglob("*.sql")
+    ]
     texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(paths)}
 
     def with_dependencies(name: str) -> list[str]:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 DAY_HOURS = (6, 21)
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
+
 
 def wall_clock(moment: datetime) -> Column:
     """A literal wall-clock time."""
@@ -33,15 +36,12 @@ def hour_start(column: str) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """A wall-clock time as microseconds since 1970-01-01 00:00:00 on the same clock."""
-    return F.expr(
-        f"(unix_date(date({column})) * 1440L + hour({column}) * 60 + minute({column})) * 60000000"
-        f" + bigint(extract(SECOND FROM {column}) * 1000000)"
-    )
+    return F.expr(f"({column} - {_EPOCH}) DIV {_MICROSECOND}")
 
 
 def from_epoch_micros(column: str) -> Column:
     """The inverse of `epoch_micros`."""
-    return F.expr(f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL '0.000001' SECOND * ({column})")
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * ({column})")
 
 
 def day_of_week(column: str) -> Column:

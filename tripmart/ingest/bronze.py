@@ -9,6 +9,7 @@ import logging
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_number
 from tripmart.ingest.grid import FileMonth
+from tripmart.operators.spread import spread_by
 from tripmart.schemas import LINEAGE_COLUMNS, MONTH_KEY, SERVICES, Service
 from tripmart.session import map_concurrently
 from tripmart.sources.errors import UnreadableFile, reading
@@ -83,10 +85,13 @@ def _file_month(service: Service) -> Column:
     return F.expr(f"if({is_labelled}, year * 100 + month, {STRAY_ROWS})")
 
 
+def sort_for_storage(trips: DataFrame) -> DataFrame:
+    return trips.sortWithinPartitions("file_month", "pickup_month")
+
+
 def arrange_for_storage(trips: DataFrame, service: Service) -> DataFrame:
-    """Lay bronze rows out for writing: small months share a task and large ones are split."""
-    arranged = with_helper_columns(trips, service).hint("rebalance", "file_month")
-    return arranged.sortWithinPartitions("file_month", "pickup_month")
+    """Lay out scanned rows of mixed months so that each month gets few files of even size."""
+    return sort_for_storage(spread_by(with_helper_columns(trips, service), "file_month"))
 
 
 def import_bronze(warehouse: Warehouse, bronze: Mapping[Service, DataFrame]) -> None:
@@ -123,6 +128,7 @@ class _Delivery:
     url: str
     run_id: str
     file: LandedFile
+    marker: str
 
 
 @dataclass(frozen=True)
@@ -145,28 +151,29 @@ class BronzeLoader:
         as failed and keeps the old rows, and a file without rows clears its month. With ``resume``,
         months that an earlier run finished are skipped, while half-written ones are loaded again.
         """
-        by_service = map_concurrently(
-            self.warehouse.spark, lambda service: self._load_service(service, urls, resume), services
-        )
+        load_service = partial(self._load_service, urls=urls, resume=resume)
+        by_service = map_concurrently(self.warehouse.spark, load_service, services)
         return [result for results in by_service for result in results]
 
     def _load_service(
         self, service: Service, urls: Mapping[FileMonth, str], resume: bool
     ) -> list[LoadResult]:
         self.warehouse.ensure(bronze_table(service))
+        location = self.warehouse.location(bronze_table(service))
         landed = set(self.landing.file_names(service))
         months = sorted((m for m in urls if m.file_name in landed), key=lambda m: m.number)
         # Run ids rise with the month, so of a trip in two files the later file's copy survives.
         run_ids = dict(zip(months, sorted(str(uuid4()) for _ in months), strict=True))
 
         def open_file(month: FileMonth) -> _Delivery | LoadResult:
-            if resume and self.warehouse.files.exists(self._marker(month)):
+            marker = f"{location}/file_month={month.number}/{LOADED_MARKER}"
+            if resume and self.warehouse.files.exists(marker):
                 return LoadResult(month, SKIPPED)
             try:
                 file = self.landing.inspect(month.file_name)
             except UnreadableFile as error:
                 return _failure(month, error)
-            return _Delivery(month, urls[month], run_ids[month], file)
+            return _Delivery(month, urls[month], run_ids[month], file, marker)
 
         opened = map_concurrently(self.warehouse.spark, open_file, months)
         results = [item for item in opened if isinstance(item, LoadResult)]
@@ -193,15 +200,18 @@ class BronzeLoader:
         stamped = trips.join(F.broadcast(self._lineage(deliveries)), "file_name")
         with reading(self.landing.path):
             sizes = dict(trips.groupBy("file_name").count().collect())
-            self.warehouse.replace_partitions(table, arrange_for_storage(stamped, service))
-
-        months = [delivery.month for delivery in deliveries]
-        self.warehouse.clear_partitions(table, [m.number for m in months if m.file_name not in sizes])
-        for month in months:
-            self.warehouse.files.touch(self._marker(month))
-        return [
-            LoadResult(d.month, LOADED, d.run_id, sizes.get(d.month.file_name, 0)) for d in deliveries
-        ]
+            # The files already are the months, so the trips need no shuffle.
+            stored = sort_for_storage(with_helper_columns(stamped, service))
+            self.warehouse.replace_partitions(table, stored)
+
+        results = []
+        for delivery in deliveries:
+            month, rows = delivery.month, sizes.get(delivery.month.file_name, 0)
+            if rows == 0:
+                self.warehouse.clear_partitions(table, [month.number])
+            self.warehouse.files.touch(delivery.marker)
+            results.append(LoadResult(month, LOADED, delivery.run_id, rows))
+        return results
 
     def _lineage(self, deliveries: Sequence[_Delivery]) -> DataFrame:
         """One row per file, so a few hundred at most."""
@@ -215,10 +225,6 @@ class BronzeLoader:
         columns = {"file_name": "string", **LINEAGE_COLUMNS}
         return literal_table(self.warehouse.spark, columns, map(row, deliveries))
 
-    def _marker(self, month: FileMonth) -> str:
-        location = self.warehouse.location(bronze_table(month.service))
-        return f"{location}/file_month={month.number}/{LOADED_MARKER}"
-
 
 def _failure(month: FileMonth, error: UnreadableFile) -> LoadResult:
     log.error("%s was not loaded and its month keeps its rows: %s", month.file_name, error)

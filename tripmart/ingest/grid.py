@@ -1,5 +1,6 @@
 """The services and months that a job covers."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import product
@@ -74,6 +75,18 @@ class MonthGrid:
 BACKFILL = MonthGrid.of()
 
 
+def in_file_months(months: Iterable[FileMonth]) -> Column:
+    """Whether a row is labelled with one of the months, as a filter that Parquet can skip by."""
+    months_by_year = defaultdict(list)
+    for month in months:
+        months_by_year[month.service.name, month.year].append(str(month.month))
+    terms = (
+        f"(year = {year} AND service_type = '{service}' AND month IN ({', '.join(numbers)}))"
+        for (service, year), numbers in months_by_year.items()
+    )
+    return F.expr(" OR ".join(terms) or "false")
+
+
 def file_name() -> Column:
     """The name of a grid row's monthly file."""
     return F.format_string(_FILE_NAME, "service_type", "year", "month")

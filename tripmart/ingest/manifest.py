@@ -61,7 +61,9 @@ def build_manifest(
     manifest = (
         grid.table(probes.sparkSession)
         .join(latest, MONTH_KEY, "left")
-        .withColumns({"url": file_url(publisher), "has_parquet": is_available(strict), "notes": notes})
+        .withColumns(
+            {"url": file_url(publisher), "has_parquet": is_available(strict), "notes": notes}
+        )
         .selectExpr(*MANIFEST_COLUMNS)
     )
     enforce_contract("manifest", manifest, Contract(MANIFEST_COLUMNS, "url", row_count=grid.size))
@@ -75,7 +77,9 @@ def list_landed_files(landing: LandingFolder, grid: MonthGrid = BACKFILL) -> Dat
     """
     landed = {name for service in grid.services for name in landing.file_names(service)}
     sizes = [(name, landing.size(name)) for name in landed & {cell.file_name for cell in grid}]
-    listing = literal_table(landing.spark, {"file_name": "string", "content_length": "bigint"}, sizes)
+    listing = literal_table(
+        landing.spark, {"file_name": "string", "content_length": "bigint"}, sizes
+    )
     return (
         grid.table(landing.spark)
         .withColumn("file_name", file_name())

@@ -15,10 +15,10 @@ from tripmart.ingest.code_maps import code_map_file, load_code_maps
 from tripmart.ingest.grid import BACKFILL, MonthGrid
 from tripmart.ingest.manifest import build_manifest
 from tripmart.ingest.summaries import preview_reload, summarize_months
-from tripmart.ingest.zones import load_zones
+from tripmart.ingest.zones import compare_zone_lists, count_affected_trips, load_zones, read_zones
 from tripmart.models.codes import CODE_SETS, count_lookup_usage, extend_lookups
 from tripmart.models.staging import stage_all
-from tripmart.operators.conform import conform
+from tripmart.operators.conform import conform, count_losses
 from tripmart.operators.joins import union_all
 from tripmart.periods import RUN_CLOCK
 from tripmart.schemas import GREEN, MONTH_KEY, SERVICES, YELLOW, Service
@@ -109,6 +109,20 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(preview, SERVICES))
 
 
+def conformance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a load, the columns of each file in which values would be lost as unreadable."""
+    inputs = Inputs(spark, data_dir)
+    losses = (count_losses(inputs.landing(s), s.data_columns, ["file_name"]) for s in SERVICES)
+    return union_all(losses).where("lost_values > 0")
+
+
+def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a new zone list is loaded, which zones it changes and how many trips touch them."""
+    inputs = Inputs(spark, data_dir)
+    changes = compare_zone_lists(inputs.zones(), read_zones(spark, unpack_zone_lists(inputs)))
+    return count_affected_trips(changes, stage_all(inputs.bronze()))
+
+
 def load_zones_csv(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the zone table from the first candidate CSV file that exists."""
     return load_zones(Warehouse(spark, target), unpack_zone_lists(Inputs(spark, data_dir)))

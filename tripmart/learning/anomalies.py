@@ -20,8 +20,9 @@ ANOMALY_SCORE = 6.0
 # The cloud is fitted again without the trips beyond this score, so that faults do not widen it.
 _FIT_SCORE = 4.0
 _REFITS = 2
-# Keeps the covariance invertible when a measure does not vary.
-_RIDGE = 1e-6
+_CELLS_PER_UNIT = 50
+# The cloud is never thinner than a cell, even if a measure does not vary.
+_BLUR = _CELLS_PER_UNIT**-2
 
 _AXES = range(len(MEASURES))
 _COORDINATES = [f"_x{axis}" for axis in _AXES]
@@ -31,9 +32,13 @@ def score_anomalies(fact: DataFrame) -> DataFrame:
     """Score every trip, and for an anomaly name the measure that is most likely at fault."""
     columns = ["trip_sk", "service_type", "vendor_id", "pickup_datetime", *MEASURES]
     trips = _with_coordinates(materialize(fact.select(*columns)))
-    cloud = _Cloud.of(trips)
+    # The cloud is fitted to a fine grid of counts, so the refits do not scan the trips again.
+    rounded = (f"rint({x} * {_CELLS_PER_UNIT}) / {_CELLS_PER_UNIT} AS {x}" for x in _COORDINATES)
+    complete = trips.dropna(subset=list(MEASURES))
+    cells = materialize(complete.selectExpr(*rounded).groupBy(*_COORDINATES).count())
+    cloud = _Cloud.of(cells)
     for _ in range(_REFITS):
-        cloud = _Cloud.of(cloud.score(trips).where(F.col("anomaly_score") <= _FIT_SCORE))
+        cloud = _Cloud.of(cloud.score(cells).where(F.col("anomaly_score") <= _FIT_SCORE))
     is_anomaly = F.col("anomaly_score") > ANOMALY_SCORE
     return cloud.score(trips).select(
         *columns,
@@ -61,14 +66,12 @@ class _Cloud:
     covariance: np.ndarray
 
     @classmethod
-    def of(cls, trips: DataFrame) -> "_Cloud":
-        """The cloud of the trips that have all measures; one scan that returns twelve numbers."""
-        moments = trips.dropna(subset=_COORDINATES).selectExpr(
-            *(f"zeroifnull(avg({x}))" for x in _COORDINATES),
-            *(f"zeroifnull(covar_pop({x}, {y}))" for x, y in product(_COORDINATES, repeat=2)),
-        )
-        mean, *covariance = np.reshape(moments.first(), (-1, len(_AXES)))
-        return cls(mean, np.array(covariance) + _RIDGE * np.eye(len(_AXES)))
+    def of(cls, cells: DataFrame) -> "_Cloud":
+        """The mean and covariance of coordinates that each stand for ``count`` trips."""
+        terms = [*_COORDINATES, *(f"{x} * {y}" for x, y in product(_COORDINATES, repeat=2))]
+        moments = cells.selectExpr(*(f"zeroifnull(sum(count * {x}) / sum(count))" for x in terms))
+        mean, *products = np.reshape(moments.first(), (-1, len(_AXES)))
+        return cls(mean, products - np.outer(mean, mean) + _BLUR * np.eye(len(_AXES)))
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add ``anomaly_score`` and ``worst_measure``, the one that the others predict worst.

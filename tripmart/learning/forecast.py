@@ -25,8 +25,9 @@ def weekday_rates(star: Star, history: Period = HISTORY) -> DataFrame:
     drawn towards the rhythm of the whole city.
     """
     counts = count_pickups(star, F.weekday("pickup_datetime").alias("weekday"), period=history)
-    week = counts.selectExpr("zone_id", "trips", "weekday AS seen", "explode(sequence(0, 6)) AS weekday")
-    cells = week.groupBy("zone_id", "weekday").agg(F.expr("sum(if(weekday = seen, trips, 0)) AS trips"))
+    by_weekday = ", ".join(f"sum(if(weekday = {weekday}, trips, 0))" for weekday in range(7))
+    weeks = counts.groupBy("zone_id").agg(F.expr(f"array({by_weekday}) AS week"))
+    cells = weeks.select("zone_id", F.posexplode("week").alias("weekday", "trips"))
 
     city_trips = F.sum("trips").over(Window.partitionBy("weekday"))
     zone_trips = F.sum("trips").over(Window.partitionBy("zone_id"))
@@ -40,7 +41,9 @@ def weekday_rates(star: Star, history: Period = HISTORY) -> DataFrame:
     )
 
 
-def backtest_forecast(star: Star, history: Period = HISTORY, horizon: Period = HORIZON) -> DataFrame:
+def backtest_forecast(
+    star: Star, history: Period = HISTORY, horizon: Period = HORIZON
+) -> DataFrame:
     """Forecast each day of ``horizon`` from ``history`` alone, beside the ``trips`` that came."""
     forecast = (
         weekday_rates(star, history)

@@ -4,12 +4,11 @@ Both models are linear in the logarithm of their target. That estimates a typica
 few extreme trips cannot drag away, and it is solved from sums in a fixed number of scans.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,19 +33,34 @@ class TripRegression:
     ceiling: float
     trips: str
     inputs: tuple[str, ...]
-    features: Mapping[str, str]
+    features: tuple[str, ...]
 
     def train(self, fact: DataFrame, path: str) -> None:
-        """Fit the model to the fact's eligible trips and save it, features included, at ``path``."""
-        examples = materialize(fact.where(self.trips).select(self.target, *self.inputs))
-        if examples.isEmpty():
+        """Fit the model to the fact's eligible trips and save it at ``path``.
+
+        It is saved as one SQL formula with its features, so scoring needs no vectors and cannot
+        compute a feature differently.
+        """
+        trips = materialize(fact.where(self.trips).select(self.target, *self.inputs))
+        if trips.isEmpty():
             raise ValueError(f"there are no trips to learn {self.target} from")
-        label = F.log1p(F.least(self.target, F.lit(self.ceiling)))
-        self._pipeline().fit(examples.withColumn("label", label)).save(path)
+        features = [f"coalesce(double({feature}), 0)" for feature in self.features]
+        examples = trips.select(
+            array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
+            F.log1p(F.least(self.target, F.lit(self.ceiling))).alias("label"),
+        )
+        fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
+
+        terms = (
+            f"{weight}D * {x}" for weight, x in zip(fitted.coefficients, features, strict=True)
+        )
+        estimate = f"expm1({fitted.intercept}D + {' + '.join(terms)})"
+        formula = f"least(greatest({estimate}, 0), {self.ceiling}) AS {self.prediction}"
+        SQLTransformer(statement=f"SELECT *, {formula} FROM __THIS__").save(path)
 
     def score(self, fact: DataFrame, path: str) -> DataFrame:
         """The fact's eligible trips with their true value and the saved model's prediction."""
-        scored = PipelineModel.load(path).transform(fact.where(self.trips))
+        scored = SQLTransformer.load(path).transform(fact.where(self.trips))
         return scored.select(*BUSINESS_KEY, self.target, self.prediction)
 
     def backtest(self, fact: DataFrame, path: str, split: datetime = TRAINING_END) -> DataFrame:
@@ -55,38 +69,20 @@ class TripRegression:
         self.train(fact.where(is_earlier), path)
         return self.score(fact.where(~is_earlier), path)
 
-    def _pipeline(self) -> Pipeline:
-        features = ", ".join(
-            f"coalesce(double({value}), 0) AS {name}" for name, value in self.features.items()
-        )
-        predicted = f"least(greatest(expm1(prediction), 0), {self.ceiling}) AS {self.prediction}"
-        return Pipeline(
-            stages=[
-                SQLTransformer(statement=f"SELECT *, {features} FROM __THIS__"),
-                VectorAssembler(inputCols=list(self.features), outputCol="features"),
-                LinearRegression(solver="normal", regParam=1e-3),
-                SQLTransformer(statement=f"SELECT *, {predicted} FROM __THIS__"),
-            ]
-        )
-
 
-def _curve(name: str, column: str, greatest: float) -> dict[str, str]:
+def _curve(column: str, greatest: float) -> list[str]:
     """A bent line in the logarithm of a measure, and a flag for when the measure is unusable."""
     logarithm = f"if({column} > 0 AND {column} <= {greatest}, log1p({column}), NULL)"
-    return {
-        f"{name}_unknown": f"isnull({logarithm})",
-        f"{name}_log": logarithm,
-        f"{name}_log_squared": f"pow({logarithm}, 2)",
-    }
+    return [logarithm, f"{logarithm} * {logarithm}", f"isnull({logarithm})"]
 
 
-def _daily_waves(count: int) -> dict[str, str]:
+def _daily_waves(count: int) -> list[str]:
     """Waves of one to ``count`` periods a day, which together trace the rush hours."""
-    return {
-        f"{wave}_{periods}": f"{wave}(hour(pickup_datetime) * {periods} * pi() / 12)"
+    return [
+        f"{wave}(hour(pickup_datetime) * {periods} * pi() / 12)"
         for periods in range(1, count + 1)
         for wave in ("sin", "cos")
-    }
+    ]
 
 
 DURATION_MODEL = TripRegression(
@@ -95,13 +91,13 @@ DURATION_MODEL = TripRegression(
     ceiling=PLAUSIBLE_MINUTES[1],
     trips="trip_minutes BETWEEN {} AND {} AND trip_distance > 0".format(*PLAUSIBLE_MINUTES),
     inputs=("trip_distance", "pickup_datetime", "pu_zone_sk", "do_zone_sk", "service_type"),
-    features={
-        **_curve("miles", "trip_distance", MAX_MILES),
-        **_daily_waves(4),
-        "is_weekend": "weekday(pickup_datetime) >= 5",
-        "stays_in_zone": "pu_zone_sk = do_zone_sk",
-        "is_green": "service_type = 'green'",
-    },
+    features=(
+        *_curve("trip_distance", MAX_MILES),
+        *_daily_waves(4),
+        "weekday(pickup_datetime) >= 5",
+        "pu_zone_sk = do_zone_sk",
+        "service_type = 'green'",
+    ),
 )
 
 # Only card tips are recorded. The total is no input, as it includes the tip.
@@ -111,10 +107,10 @@ TIP_MODEL = TripRegression(
     ceiling=200,
     trips=f"payment_type_sk = {key_expression(CARD_PAYMENT)} AND tip_amount >= 0",
     inputs=("trip_distance", "trip_minutes", "ratecode_sk", "service_type"),
-    features={
-        **_curve("miles", "trip_distance", MAX_MILES),
-        **_curve("minutes", "trip_minutes", PLAUSIBLE_MINUTES[1]),
-        "has_airport_rate": f"ratecode_sk = {key_expression(AIRPORT_RATE)}",
-        "is_green": "service_type = 'green'",
-    },
+    features=(
+        *_curve("trip_distance", MAX_MILES),
+        *_curve("trip_minutes", PLAUSIBLE_MINUTES[1]),
+        f"ratecode_sk = {key_expression(AIRPORT_RATE)}",
+        "service_type = 'green'",
+    ),
 )

@@ -35,7 +35,9 @@ class CodeSet:
 
     @property
     def dimension_table(self) -> Table:
-        return Table(f"dim_{self.subject}", {self.key_column: "string", **self.lookup_table.columns})
+        return Table(
+            f"dim_{self.subject}", {self.key_column: "string", **self.lookup_table.columns}
+        )
 
     def lookup(self, spark: SparkSession) -> DataFrame:
         """One row per code, with its description."""

@@ -66,7 +66,12 @@ def has_both_zones() -> Column:
 
 
 def build_fact(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """Build the fact from `clean_trips` rows. Silver's labels are not needed, but do no harm.
+    """Build the fact from `clean_trips` rows. Silver's labels are not needed, but do no harm."""
+    return surviving_trips(cleaned, dim_zone).selectExpr(*FACT_COLUMNS)
+
+
+def surviving_trips(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
+    """The fact's rows, still with their ids and codes and with the lineage by which they won.
 
     Copies are merged on their ids and codes, and the 32-character keys are attached afterwards.
     That gives the same trips as merging on the keys, and keeps the only shuffle narrow.
@@ -75,14 +80,12 @@ def build_fact(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
     # Spark sorts by the key, and with the pickup first the sort seldom has to look any further.
     key = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
     trips = keep_latest(_comparable_copies(cleaned, zone_keys), key, SURVIVOR_ORDER)
-    return _with_keys(trips, zone_keys).selectExpr(*FACT_COLUMNS)
-
-
-def fact_candidates(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
-    """Every copy as a fact row, with the ``ingest_ts`` and ``run_id`` by which copies compete."""
-    zone_keys = _zone_keys(dim_zone)
-    keyed = _with_keys(_comparable_copies(cleaned, zone_keys), zone_keys)
-    return keyed.selectExpr(*FACT_COLUMNS, "ingest_ts", "run_id")
+    derived = {
+        "trip_sk": fingerprint(TRIP_COLUMNS),
+        "trip_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
+        **{codes.key_column: codes.key() for codes in CODE_SETS},
+    }
+    return _join_zone_keys(trips, zone_keys).withColumns(derived)
 
 
 def _zone_keys(dim_zone: DataFrame) -> dict[str, DataFrame]:
@@ -113,15 +116,6 @@ def _comparable_copies(cleaned: DataFrame, zone_keys: Mapping[str, DataFrame]) -
     return copies.selectExpr(*TRIP_COLUMNS, *SURVIVOR_ORDER)
 
 
-def _with_keys(trips: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
-    derived = {
-        "trip_sk": fingerprint(TRIP_COLUMNS),
-        "trip_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
-        **{codes.key_column: codes.key() for codes in CODE_SETS},
-    }
-    return _join_zone_keys(trips, zone_keys).withColumns(derived)
-
-
 def portable_keys(fact: DataFrame) -> DataFrame:
     """Each trip's business key with a ``trip_key`` that another engine can reproduce from it."""
     key = surrogate_key({name: FACT_COLUMNS[name] for name in BUSINESS_KEY})

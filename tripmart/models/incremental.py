@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.ingest.bronze import bronze_table
-from tripmart.ingest.grid import FileMonth
+from tripmart.ingest.grid import FileMonth, in_file_months
 from tripmart.models.fact import build_fact
 from tripmart.models.layout import CLUSTERED_FACT, cluster_by_pickup, pickup_months
 from tripmart.models.silver import clean_trips
@@ -55,10 +55,9 @@ def _touched_pickups(
     fact: DataFrame, bronze: DataFrame, service: Service, reloaded: Collection[FileMonth]
 ) -> DataFrame:
     """The pickups of what a service's reloaded files gave the fact, and of what they hold."""
-    numbers = [month.number for month in reloaded if month.service == service]
-    before = fact.where(
-        (F.col("service_type") == service.name) & F.expr("year * 100L + month").isin(numbers)
-    )
+    own = [month for month in reloaded if month.service == service]
+    numbers = [month.number for month in own]
+    before = fact.where(in_file_months(own))
     now = clean_trips(stage(bronze.where(F.col("file_month").isin(numbers)), service))
     return before.select("pickup_datetime").unionByName(now.select("pickup_datetime"))
 

@@ -18,6 +18,7 @@ from tripmart.storage.warehouse import Table, Warehouse
 
 HELPER_COLUMNS = {"pickup_date": "date", "pickup_month": "int"}
 CLUSTERED_FACT = Table("fct_trips_clustered", {**FACT_COLUMNS, **HELPER_COLUMNS}, "pickup_month")
+CLUSTER_KEY = ["pickup_month", "pickup_date", "pu_zone_sk", "pickup_datetime", "trip_sk"]
 
 MAX_PUSHED_KEYS = 1000
 
@@ -40,8 +41,7 @@ def cluster_by_pickup(fact: DataFrame) -> DataFrame:
             "pickup_month": month_number("pickup_datetime"),
         }
     )
-    order = ["pickup_date", "pu_zone_sk", "pickup_datetime"]
-    return dated.repartitionByRange(*order, "trip_sk").sortWithinPartitions("pickup_month", *order)
+    return dated.repartitionByRange(*CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
 
 
 def write_clustered(warehouse: Warehouse, fact: DataFrame) -> DataFrame:

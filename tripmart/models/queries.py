@@ -62,7 +62,9 @@ def dim_ratecode(spark: SparkSession, data_dir: str, target: str | None = None)
 def _code_dimension(inputs: Inputs, warehouse: Warehouse, codes: CodeSet) -> DataFrame:
     warehouse.replace(codes.lookup_table, codes.lookup(warehouse.spark))
     warehouse.replace(codes.dimension_table, codes.dimension(warehouse.read(codes.lookup_table)))
-    return count_code_usage(warehouse.read(codes.dimension_table), stage_all(inputs.bronze()), codes)
+    return count_code_usage(
+        warehouse.read(codes.dimension_table), stage_all(inputs.bronze()), codes
+    )
 
 
 def fct_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ def with_zone_labels(rows: DataFrame, dim_zone: DataFrame, end: str = "pu") -> D
 
     A row appears once under each label of its zone, and once with nulls if it has no zone.
     """
-    return rows.join(dim_zone.withColumnRenamed("zone_sk", f"{end}_zone_sk"), f"{end}_zone_sk", "left")
+    return rows.join(
+        dim_zone.withColumnRenamed("zone_sk", f"{end}_zone_sk"), f"{end}_zone_sk", "left"
+    )
 
 
 def with_zone_once(rows: DataFrame, dim_zone: DataFrame, *ends: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Bring rows of any shape into a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.casts import lenient_cast
-from tripmart.schemas import Columns
+from tripmart.schemas import Columns, quoted
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -13,12 +15,35 @@ def conform(rows: DataFrame, columns: Columns) -> DataFrame:
     Names match whatever their case or padding. Absent columns are null, unknown ones are dropped,
     and values are cast by the rules of `lenient_cast`.
     """
-    present: dict[str, tuple[str, str]] = {}
-    for name, sql_type in rows.dtypes:
-        present.setdefault(name.strip().lower(), (name, sql_type))
+    sources = _match_columns(rows, columns)
+    values = (
+        lenient_cast(*sources[name], sql_type) if name in sources else F.lit(None).cast(sql_type)
+        for name, sql_type in columns.items()
+    )
+    return rows.select(*values).toDF(*columns)
+
+
+def count_losses(rows: DataFrame, columns: Columns, groups: Sequence[str]) -> DataFrame:
+    """Per group and declared column, the values that come in and those that `conform` nulls."""
+    sources = _match_columns(rows, columns)
+
+    def counts(name: str, sql_type: str) -> Column:
+        present = kept = F.lit(0).cast("bigint")
+        if name in sources:
+            present = F.count(quoted(sources[name][0]))
+            kept = F.count(lenient_cast(*sources[name], sql_type))
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            present.alias("present_values"),
+            (present - kept).alias("lost_values"),
+        )
+
+    by_column = F.array(*(counts(*column) for column in columns.items())).alias("columns")
+    counted = rows.groupBy(*groups).agg(F.count("*").alias("row_count"), by_column)
+    return counted.select(*groups, "row_count", F.inline("columns"))
 
-    def value(name: str, sql_type: str) -> Column:
-        source = present.get(name.lower())
-        return lenient_cast(*source, sql_type) if source else F.lit(None).cast(sql_type)
 
-    return rows.select(*(value(*column) for column in columns.items())).toDF(*columns)
+def _match_columns(rows: DataFrame, columns: Columns) -> dict[str, tuple[str, str]]:
+    """For each declared column that the rows have, the name and type under which they have it."""
+    present = {name.strip().lower(): (name, sql_type) for name, sql_type in reversed(rows.dtypes)}
+    return {name: present[name.lower()] for name in columns if name.lower() in present}

@@ -111,7 +111,9 @@ def _extend_paths(paths: DataFrame, moves: DataFrame) -> DataFrame:
     """Let each new path make every move, staying included; the others match none and remain."""
     return (
         paths.join(moves, F.expr("if(is_new, target, NULL) = via"), "left")
-        .selectExpr("source", "coalesce(next, target) AS target", "cost", "zeroifnull(step) AS step")
+        .selectExpr(
+            "source", "coalesce(next, target) AS target", "cost", "zeroifnull(step) AS step"
+        )
         .where("source <> target")
         .groupBy("source", "target")
         .agg(

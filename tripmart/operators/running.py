@@ -30,5 +30,7 @@ def running_totals(
     offsets = sliced.groupBy(*slice_key).agg(
         *(F.sum(F.sum(column)).over(earlier).alias(name) for name, column in totals.items())
     )
-    sums = {name: F.zeroifnull(name) + F.sum(column).over(within) for name, column in totals.items()}
+    sums = {
+        name: F.zeroifnull(name) + F.sum(column).over(within) for name, column in totals.items()
+    }
     return sliced.join(offsets, slice_key).withColumns(sums).select(*rows.columns, *totals)

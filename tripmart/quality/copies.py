@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.functions.amounts import decimal_sum
 from tripmart.functions.keys import row_hash
 from tripmart.models.staging import TRIP_COLUMNS
 
@@ -27,3 +28,26 @@ def repeated_trips(staged: DataFrame) -> DataFrame:
         )
         .where("n > 1")
     )
+
+
+def conflicting_copies(staged: DataFrame) -> DataFrame:
+    """Per service and pickup year, the repeated trips whose copies disagree in tip or passengers.
+
+    Only for these does it matter which copy survives, and ``tip_spread_usd`` is the most by which
+    another choice could move the tips. A missing tip counts as zero, a missing count as unknown.
+    """
+    trips = staged.groupBy(*TRIP_COLUMNS).agg(
+        F.count("*").alias("copies"),
+        F.expr("max(zeroifnull(tip_amount)) - min(zeroifnull(tip_amount)) AS tip_spread"),
+        F.expr("max(passenger_count) <> min(passenger_count) AS passengers_differ"),
+    )
+    return (
+        trips.where("copies > 1")
+        .groupBy("service_type", F.year("pickup_datetime").alias("pickup_year"))
+        .agg(
+            F.count("*").alias("repeated_trips"),
+            F.expr("count_if(tip_spread > 0) AS tip_conflicts"),
+            F.count_if("passengers_differ").alias("passenger_conflicts"),
+            decimal_sum("tip_spread").alias("tip_spread_usd"),
+        )
+    )

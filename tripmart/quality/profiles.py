@@ -9,7 +9,12 @@ from tripmart.quality.checks import Thresholds
 from tripmart.quality.quarantine import is_below_bound
 from tripmart.schemas import MONTH_KEY
 
-WATCHED_COLUMNS = ("dropoff_datetime", "passenger_count", "trip_distance_clean", "total_amount_clean")
+WATCHED_COLUMNS = (
+    "dropoff_datetime",
+    "passenger_count",
+    "trip_distance_clean",
+    "total_amount_clean",
+)
 MISSING_SHARE = Thresholds(warn=0.2, error=0.5, relative=True)
 
 
@@ -29,7 +34,9 @@ def missing_values_by_month(
 ) -> DataFrame:
     """Per monthly file and column, the share of nulls and whether it is cause for alarm."""
     counts = silver.groupBy(*MONTH_KEY).agg(
-        F.count("*").alias("row_count"), *(F.count_if(F.isnull(name)).alias(name) for name in columns)
+        F.count("*").alias("row_count"), *(
+            F.count_if(F.isnull(name)).alias(name) for name in columns
+        )
     )
     return counts.unpivot([*MONTH_KEY, "row_count"], list(columns), "column_name", "failures").select(
         *MONTH_KEY,

@@ -15,7 +15,7 @@ from tripmart.quality import suites
 from tripmart.quality.billing import CHARGES, match_refunds, total_gaps
 from tripmart.quality.checks import AcceptedRange, AcceptedValues, Check, Models
 from tripmart.quality.contracts import Contract, evaluate_contract
-from tripmart.quality.copies import repeated_trips
+from tripmart.quality.copies import conflicting_copies, repeated_trips
 from tripmart.quality.evaluation import failing_rows, failing_values, run_checks
 from tripmart.quality.profiles import discard_rates, missing_values_by_month, profile_columns
 from tripmart.quality.quarantine import QUARANTINED_TRIPS, quarantine_trips
@@ -105,6 +105,11 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_trips(_staged(spark, data_dir))
 
 
+def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the copies of a trip disagree, and how many tip dollars hang on the survivor."""
+    return conflicting_copies(_staged(spark, data_dir))
+
+
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold the bronze tables and the landed files to the contract of their service."""
     contracts = {}

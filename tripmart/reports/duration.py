@@ -7,14 +7,12 @@ from tripmart.functions.amounts import decimal_sum, rounded_ratio
 from tripmart.functions.times import day_band, epoch_micros, from_epoch_micros
 from tripmart.models.fact import Star, has_plausible_duration
 from tripmart.models.zones import with_zone_labels
+from tripmart.operators.percentiles import histogram_percentiles
 from tripmart.operators.ranking import nulls_last
 from tripmart.periods import REPORT_YEAR, Period
 
 _HOUR_MICROS = 3_600_000_000
 
-# The sketch's estimate is off by at most one in this many positions.
-_SKETCH_ACCURACY = 1000
-
 
 def borough_speed(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
     """Miles per hour by pickup borough, by day and by night: all miles over all minutes."""
@@ -33,42 +31,35 @@ def borough_speed(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
     )
 
 
-def zone_durations(star: Star, period: Period = REPORT_YEAR, exact: bool = False) -> DataFrame:
-    """The median and 90th percentile of plausible trips' minutes per pickup zone.
+def zone_percentiles(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
+    """The interpolated median and 90th percentile of plausible trips' minutes per pickup zone.
 
-    By default they are whole minutes from a sketch; ``exact`` ones are interpolated between
-    neighbours. Either way a zone needs little memory, as there are only 239 plausible values.
+    With only 239 plausible values, the exact figures cost less than a sketch's estimates would.
     """
-    shares = [0.5, 0.9]
-    if exact:
-        minutes = F.percentile("trip_minutes", shares)
-    else:
-        minutes = F.percentile_approx("trip_minutes", shares, _SKETCH_ACCURACY)
     trips = star.fact.where(period.contains() & has_plausible_duration())
-    return (
-        with_zone_labels(trips, star.dim_zone)
-        .groupBy("zone_id")
-        .agg(minutes.alias("minutes"), F.count("*").alias("trips"))
-        .selectExpr(
-            "zone_id AS pu_location_id",
-            "double(minutes[0]) AS p50_minutes",
-            "double(minutes[1]) AS p90_minutes",
-            "trips",
-        )
-        .orderBy(F.desc("trips"), *nulls_last("pu_location_id"))
+    histogram = with_zone_labels(trips.groupBy("pu_zone_sk", "trip_minutes").count(), star.dim_zone)
+    zones = histogram_percentiles(
+        histogram, ["zone_id"], "trip_minutes", p50_minutes=0.5, p90_minutes=0.9
     )
+    return zones.withColumnsRenamed({"zone_id": "pu_location_id", "count": "trips"})
+
+
+def zone_durations(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
+    """`zone_percentiles` as a report, with the busiest zone first."""
+    return zone_percentiles(star, period).orderBy(F.desc("trips"), *nulls_last("pu_location_id"))
 
 
 def daily_peaks(star: Star) -> DataFrame:
     """Per service and day, the most plausible trips under way at once, and when that first was."""
     changes = _hourly_changes(star.fact.where(has_plausible_duration()))
-    hour_so_far = Window.partitionBy("service_type", "hour").orderBy("at")
-    levels = changes.select(
-        "service_type", "at", F.sum("change").over(hour_so_far).alias("under_way")
-    )
+    so_far = Window.partitionBy("hour", "service_type").orderBy("at")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        levels.groupBy("service_type", F.to_date(from_epoch_micros("at")).alias("trip_date"))
+        changes.withColumn("under_way", F.sum("change").over(so_far))
+        .groupBy("hour", "service_type")
         .agg(F.expr("max(struct(under_way, -at AS earliness)) AS peak"))
+        .groupBy("service_type", F.to_date(from_epoch_micros("hour")).alias("trip_date"))
+        .agg(F.max("peak").alias("peak"))
         .select(
             "service_type",
             "trip_date",

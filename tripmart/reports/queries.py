@@ -67,13 +67,13 @@ def speed_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The approximate median and 90th percentile of trip minutes per pickup zone in 2019."""
+    """The standard report of typical and long trip minutes per pickup zone in 2019."""
     return duration.zone_durations(derive_star(spark, data_dir))
 
 
 def duration_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact median and 90th percentile of trip minutes per pickup zone in 2019."""
-    return duration.zone_durations(derive_star(spark, data_dir), exact=True)
+    return duration.zone_percentiles(derive_star(spark, data_dir))
 
 
 def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from tripmart.functions.amounts import decimal_sum
 from tripmart.models.fact import BUSINESS_KEY, Star, has_both_zones, has_plausible_duration
 from tripmart.models.zones import with_zone_once
 from tripmart.operators.joins import join_summary
+from tripmart.operators.percentiles import histogram_percentiles
 from tripmart.operators.ranking import share_of_group, top_per_group
 from tripmart.schemas import MONTH_KEY
 
@@ -21,8 +22,8 @@ def busiest_routes(star: Star, count: int = 10) -> DataFrame:
         .agg(F.count("*").alias("trips"), decimal_sum("total_amount").alias("revenue_usd"))
     )
     order = [F.desc("trips"), F.asc("pu_zone_id"), F.asc("do_zone_id")]
-    busiest = top_per_group(with_zone_once(routes, star.dim_zone, "pu", "do"), MONTH_KEY, order, count)
-    return busiest.selectExpr(
+    zoned = with_zone_once(routes, star.dim_zone, "pu", "do")
+    return top_per_group(zoned, MONTH_KEY, order, count).selectExpr(
         *MONTH_KEY, "rank AS route_rank", "pu_zone_id", "do_zone_id", "trips", "revenue_usd"
     )
 
@@ -48,25 +49,18 @@ def borough_flows(star: Star) -> DataFrame:
     )
 
 
-def route_percentiles(trips: DataFrame, **shares: float) -> DataFrame:
-    """``trips`` and exact percentiles of minutes per route, each named by its keyword.
-
-    The trips are first counted per minute, so a route is a short histogram however busy it is.
-    """
+def route_percentiles(trips: DataFrame, least_trips: int, **shares: float) -> DataFrame:
+    """Exact percentiles of plausible trips' minutes, for each route with ``least_trips``."""
     histogram = trips.groupBy(*ROUTE, "trip_minutes").count()
-    routes = histogram.groupBy(*ROUTE).agg(
-        F.sum("count").alias("trips"),
-        F.percentile("trip_minutes", list(shares.values()), F.col("count")).alias("minutes"),
-    )
-    named = (f"minutes[{position}] AS {name}" for position, name in enumerate(shares))
-    return routes.selectExpr(*ROUTE, "trips", *named)
+    routes = histogram_percentiles(histogram, ROUTE, "trip_minutes", **shares)
+    return routes.where(F.col("count") >= least_trips).drop("count")
 
 
 def duration_outliers(star: Star, least_trips: int = 10, reach: float = 1.5) -> DataFrame:
     """The trips more than ``reach`` interquartile ranges beyond the quartiles of their route."""
     trips = star.fact.where(has_both_zones() & has_plausible_duration())
     trips = trips.select(*BUSINESS_KEY, "trip_minutes")
-    quartiles = route_percentiles(trips, q1=0.25, q3=0.75).where(F.col("trips") >= least_trips)
+    quartiles = route_percentiles(trips, least_trips, q1=0.25, q3=0.75)
     judged = join_summary(trips, quartiles, ROUTE, max_summary_rows=star.dim_zone.count() ** 2)
     margin = (F.col("q3") - F.col("q1")) * reach
     is_usual = F.col("trip_minutes").between(F.col("q1") - margin, F.col("q3") + margin)

@@ -6,15 +6,16 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmart.operators.spread import spread_by
 from tripmart.storage.files import Files
 
 
 def unpack_parquet(bundle: DataFrame, name_pattern: str, folder: str) -> None:
     """Write the Parquet files whose whole name matches the pattern into ``folder``.
 
-    A file too large for one task is written by several, and becomes a folder of parts.
+    All tasks write equal shares; a file that several of them share becomes a folder of parts.
     """
-    _write_files(_named(bundle, name_pattern).hint("rebalance", "file_name"), "parquet", folder)
+    _write_files(spread_by(_named(bundle, name_pattern), "file_name"), "parquet", folder)
 
 
 def unpack_text(lines: DataFrame, names: Iterable[str], folder: str) -> None:

@@ -53,7 +53,9 @@ class LandingFolder:
         """Learn a file's schema from its footer, or raise `UnreadableFile`."""
         path = f"{self.path}/{name}"
         with reading(path):
-            return LandedFile(path, self._reader().parquet(path).schema, self._files.is_folder(path))
+            return LandedFile(
+                path, self._reader().parquet(path).schema, self._files.is_folder(path)
+            )
 
     def scan(self, service: Service, files: Iterable[LandedFile] | None = None) -> DataFrame:
         """The trips of some or all monthly files: ``file_name`` and the service's data columns.

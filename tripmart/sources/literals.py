@@ -10,7 +10,9 @@ from pyspark.sql.types import StructType
 from tripmart.schemas import Columns, ddl
 
 
-def literal_table(spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()) -> DataFrame:
+def literal_table(
+    spark: SparkSession, columns: Columns, rows: Iterable[Sequence] = ()
+) -> DataFrame:
     """A table of the given rows, or an empty one.
 
     Handed over through Arrow, the rows become part of the plan: Spark knows their size and starts

@@ -99,8 +99,7 @@ class Warehouse:
         if not interrupted:
             with next_version(self.files, aside) as folder:
                 _typed(rows, table.columns).write.parquet(folder, "append")
-        copy = self.spark.read.schema(ddl(table.columns)).parquet(folder)
-        self.replace_partitions(table, copy.hint("rebalance", table.partition_by))
+        self.replace_partitions(table, self.spark.read.schema(ddl(table.columns)).parquet(folder))
         if not interrupted:
             discard_version(self.files, folder)
 

@@ -53,7 +53,9 @@ def _as_bronze(rows: DataFrame, service: Service, clock: datetime | None) -> Dat
     return named.where("month BETWEEN 1 AND 12").withColumn("source_url", file_url())
 
 
-def append_silver(warehouse: Warehouse, bronze: Streams, zones: DataFrame) -> list[DataStreamWriter]:
+def append_silver(
+    warehouse: Warehouse, bronze: Streams, zones: DataFrame
+) -> list[DataStreamWriter]:
     """A job that cleans and labels arriving bronze trips and appends them to the silver table."""
     writer = warehouse.stream_writer(STREAMED_SILVER, build_silver(stage_all(bronze), zones))
     return [with_progress(writer, warehouse, STREAMED_SILVER.name)]

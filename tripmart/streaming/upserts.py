@@ -9,24 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_loads, within_grid
+from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_loads
 from tripmart.functions.times import hour_start, month_number
-from tripmart.ingest.grid import BACKFILL, MonthGrid
-from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, fact_candidates
-from tripmart.models.layout import pickup_months
+from tripmart.ingest.grid import BACKFILL, MonthGrid, in_file_months
+from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, surviving_trips
+from tripmart.models.layout import CLUSTER_KEY, HELPER_COLUMNS, cluster_by_pickup, pickup_months
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, stage_all
 from tripmart.operators.dedup import keep_latest
+from tripmart.operators.joins import union_all
 from tripmart.schemas import SERVICES
 from tripmart.sources.literals import literal_table
 from tripmart.storage.warehouse import Table, Warehouse
 from tripmart.streaming.arrivals import Streams, with_progress
 
-STREAMED_FACT = Table(
-    "fct_trips_streamed",
-    {**FACT_COLUMNS, "ingest_ts": "timestamp", "run_id": "string", "pickup_month": "int"},
-    partition_by="pickup_month",
-)
+# A stored trip keeps the lineage by which it competes with later copies.
+_RANKED_COLUMNS = {**FACT_COLUMNS, "ingest_ts": "timestamp", "run_id": "string"}
+STREAMED_FACT = Table("fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_month")
 SEEN_RIDES = Table(
     "seen_rides",
     {**{name: STAGED_COLUMNS[name] for name in RIDE_COLUMNS}, "pickup_month": "int"},
@@ -44,7 +43,9 @@ HOURLY_DEMAND = Table(
 )
 
 
-def upsert_fact(warehouse: Warehouse, bronze: Streams, dim_zone: DataFrame) -> list[DataStreamWriter]:
+def upsert_fact(
+    warehouse: Warehouse, bronze: Streams, dim_zone: DataFrame
+) -> list[DataStreamWriter]:
     """A job that keeps one row per trip, from its latest load whatever the order of arrival."""
     warehouse.ensure(STREAMED_FACT)
     writer = clean_trips(stage_all(bronze)).writeStream.foreachBatch(
@@ -53,12 +54,15 @@ def upsert_fact(warehouse: Warehouse, bronze: Streams, dim_zone: DataFrame) -> l
     return [with_progress(writer, warehouse, STREAMED_FACT.name)]
 
 
-def merge_trips(warehouse: Warehouse, cleaned: DataFrame, dim_zone: DataFrame, batch_id: int) -> None:
+def merge_trips(
+    warehouse: Warehouse, cleaned: DataFrame, dim_zone: DataFrame, batch_id: int
+) -> None:
     """Merge one batch into the streamed fact. Doing so again changes nothing."""
     in_months = F.col("pickup_month").isin(pickup_months(cleaned))
-    arrived = _with_month(fact_candidates(cleaned, dim_zone))
-    copies = warehouse.read(STREAMED_FACT).where(in_months).unionByName(arrived)
-    merged = keep_latest(copies, ["trip_sk"], SURVIVOR_ORDER)
+    sides = warehouse.read(STREAMED_FACT).where(in_months), surviving_trips(cleaned, dim_zone)
+    copies = cluster_by_pickup(union_all(side.selectExpr(*_RANKED_COLUMNS) for side in sides))
+    # A trip is now there at most twice, side by side, so this needs no further shuffle.
+    merged = keep_latest(copies, CLUSTER_KEY, SURVIVOR_ORDER)
     warehouse.rewrite_partitions(STREAMED_FACT, merged, change=f"batch-{batch_id}")
 
 
@@ -77,21 +81,20 @@ def merge_rides(warehouse: Warehouse, rides: DataFrame) -> None:
     A ride that is remembered twice still counts once, so a batch can be run again after any stop.
     """
     in_months = F.col("pickup_month").isin(pickup_months(rides))
-    warehouse.append(SEEN_RIDES, _with_month(rides.distinct()).hint("rebalance", "pickup_month"))
+    arrived = rides.distinct().withColumn("pickup_month", month_number("pickup_datetime"))
+    warehouse.append(SEEN_RIDES, arrived.repartitionByRange("pickup_month", *RIDE_COLUMNS))
     counts = (
         warehouse.read(SEEN_RIDES)
         .where(in_months)
         .distinct()
-        .groupBy("pickup_month", hour_start("pickup_datetime").alias("hour_start"), "pu_location_id")
+        .groupBy(
+            "pickup_month", hour_start("pickup_datetime").alias("hour_start"), "pu_location_id"
+        )
         .agg(*(F.expr(f"count_if(service_type = '{s.name}') AS {s.name}_count") for s in SERVICES))
     )
     warehouse.replace_partitions(HOURLY_DEMAND, counts.hint("rebalance", "pickup_month"))
 
 
-def _with_month(trips: DataFrame) -> DataFrame:
-    return trips.withColumn("pickup_month", month_number("pickup_datetime"))
-
-
 def audit_arrivals(
     warehouse: Warehouse, bronze: Streams, grid: MonthGrid = BACKFILL
 ) -> list[DataStreamWriter]:
@@ -100,7 +103,7 @@ def audit_arrivals(
     def store(loads: DataFrame) -> None:
         warehouse.replace(LOAD_AUDIT, audit_grid(loads, grid))
 
-    loads = count_loads(within_grid(bronze_labels(bronze), grid))
+    loads = count_loads(bronze_labels(bronze).where(in_file_months(grid)))
     if not warehouse.location(LOAD_AUDIT):
         store(literal_table(warehouse.spark, dict(loads.dtypes)))
     writer = loads.writeStream.outputMode("complete").foreachBatch(lambda totals, _: store(totals))
