@@ -7,6 +7,9 @@ from tests.awkward import write_awkward_inputs
 from tripmart.session import build_session
 from tripmart.storage.warehouse import Warehouse
 
+# Tiny inputs never repay the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -22,8 +25,7 @@ def spark(tmp_path_factory):
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
             "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
-            # Tiny inputs never repay the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
         },
     )
     session.sparkContext.setLogLevel("OFF")

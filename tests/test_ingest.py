@@ -5,12 +5,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.builders import bronze, table, trip, tuples, write_monthly_file
+from tests.plan_metrics import scanned_rows
 from tripmart.ingest.bronze import (
     BronzeLoader,
     append_bronze,
     available_files,
+    bronze_table,
     import_bronze,
     read_bronze,
+    require_loaded,
 )
 from tripmart.ingest.code_maps import load_code_maps
 from tripmart.ingest.grid import BACKFILL, FileMonth, MonthGrid
@@ -139,7 +142,8 @@ def test_bad_files_keep_their_months_and_an_empty_file_clears_its_own(spark, war
     results = load(warehouse, tmp_path)
 
     after = count_stored_months(warehouse, YELLOW)
-    assert tuples(compare_reload(before, after, results, SPRING), "month", "outcome", "rows_after") == [
+    report = compare_reload(before, after, results, SPRING)
+    assert tuples(report, "month", "outcome", "rows_after") == [
         (1, "failed", 1),
         (2, "failed", 1),
         (3, "loaded", 0),
@@ -148,6 +152,8 @@ def test_bad_files_keep_their_months_and_an_empty_file_clears_its_own(spark, war
         (6, "untouched", 0),
     ]
     assert ("YELLOW", 2019, 3, 1) in tuples(after)
+    with pytest.raises(UnreadableFile, match=f"{cut_off.name}, {garbled.name}"):
+        require_loaded(results)
 
 
 def test_resume_skips_finished_months_and_redoes_a_half_written_one(spark, warehouse, tmp_path):
@@ -171,6 +177,15 @@ def test_resume_skips_finished_months_and_redoes_a_half_written_one(spark, wareh
     ]
 
 
+def test_a_reader_of_stray_pickups_skips_most_of_their_file(spark, warehouse, tmp_path):
+    trips = ([trip()] * 9999 + [trip("2019-02-28 23:00:00")]) * 8
+    write_monthly_file(tmp_path, "2019-03", *trips)
+    load(warehouse, tmp_path)
+    february = warehouse.read(bronze_table(YELLOW)).where("pickup_month = 201902")
+    assert february.count() == 8
+    assert scanned_rows(february) < len(trips) / 3
+
+
 def test_a_load_without_files_only_creates_the_table(warehouse, tmp_path):
     assert load(warehouse, tmp_path / "nothing landed") == []
     assert read_bronze(warehouse, [YELLOW])[YELLOW].count() == 0

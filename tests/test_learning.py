@@ -62,7 +62,8 @@ def test_training_needs_trips(spark, tmp_path):
 def test_forecast_is_as_good_as_weekday_means(spark, sample):
     folder, trips = sample
     days = pd.date_range("2019-01-01", "2019-12-28")
-    counts = pd.crosstab(trips.pickup_datetime.dt.normalize(), trips.pu_zone_id).reindex(days).fillna(0)
+    counts = pd.crosstab(trips.pickup_datetime.dt.normalize(), trips.pu_zone_id)
+    counts = counts.reindex(days, fill_value=0)
     counts = counts.loc[:, counts[:"2019-11-30"].sum() > 0]
     history, future = counts[:"2019-11-30"], counts["2019-12-01":]
     baseline = history.groupby(history.index.weekday).mean().loc[future.index.weekday]

@@ -56,7 +56,8 @@ def test_speed_is_a_ratio_of_sums(spark):
 
 def test_equally_busy_zones_rank_by_id_with_the_unknown_last(spark):
     trips = star(spark, *(trip(pulocationid=zone) for zone in (None, 3, 2, 1)))
-    assert [row.zone_id for row in demand.busiest_zones(trips, "pu", count=3).collect()] == [1, 2, 3]
+    busiest = demand.busiest_zones(trips, "pu", count=3)
+    assert [row.zone_id for row in busiest.collect()] == [1, 2, 3]
 
 
 def test_exact_percentiles_interpolate_between_plausible_trips(spark):

@@ -121,6 +121,16 @@ def test_a_csv_file_is_ordered_and_replaced_only_when_complete(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir() if entry.is_dir()] == []
 
 
+def test_tables_and_files_can_lie_on_another_file_system(spark, tmp_path):
+    mounted = spark.newSession()
+    mounted.conf.set("fs.viewfs.mounttable.shared.link./data", tmp_path.as_uri())
+    warehouse = Warehouse(mounted, "viewfs://shared/data/warehouse")
+    for value in (1, 2):
+        warehouse.replace_partitions(PARTED, numbers(mounted, (value, 1)))
+        export_file(warehouse.read(PARTED), warehouse.export_path("sheet.csv"))
+    assert (tmp_path / "warehouse" / "exports" / "sheet.csv").read_text() == "v,p\n2,1\n"
+
+
 def test_an_exported_sheet_can_be_edited_by_hand(spark, tmp_path):
     path = tmp_path / "sheet.csv"
     export_file(numbers(spark, (1, 7)), str(path))
@@ -147,7 +157,8 @@ def test_an_export_keeps_awkward_text_apart_from_null(spark, tmp_path):
     ]
     rows = table(spark, "text string, id int", *((text, id) for id, text in enumerate(texts)))
     export_file(rows, str(tmp_path / "texts.csv"))
-    assert tuples(read_export(spark, str(tmp_path / "texts.csv"), dict(rows.dtypes))) == tuples(rows)
+    restored = read_export(spark, str(tmp_path / "texts.csv"), dict(rows.dtypes))
+    assert tuples(restored) == tuples(rows)
 
 
 def test_types_are_inferred_from_the_newest_export(spark, tmp_path):

@@ -12,7 +12,7 @@ from tripmart.storage.warehouse import Warehouse
 def approx_distinct_trips(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store a sketch per month, and estimate distinct trips per month, year and service from them."""
+    """Store monthly sketches and estimate from them distinct trips per month, year and service."""
     months = sketches.sketch_rides(stage_all(Inputs(spark, data_dir).bronze()))
     stored = sketches.store_sketches(Warehouse(spark, target), sketches.RIDE_SKETCHES, months)
     return sketches.estimate_distinct_rides(stored)

@@ -94,7 +94,10 @@ def audit_refresh_selected(
 
 
 def coverage_matrix_upsert(
-    spark: SparkSession, data_dir: str, target: str | None = None, grid: MonthGrid = RECHECKED_MONTHS
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    grid: MonthGrid = RECHECKED_MONTHS,
 ) -> DataFrame:
     """Merge the latest probes of some months cell by cell into the stored coverage matrix."""
     inputs = Inputs(spark, data_dir)

@@ -1,7 +1,8 @@
 -- uses: bronze_labels, gold_coverage
 WITH fates AS (
     SELECT *, CASE WHEN year IS NULL OR month IS NULL THEN 'unlabelled'
-                   WHEN pickup BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2025-12-31' THEN 'silver'
+                   WHEN pickup BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2025-12-31'
+                       THEN 'silver'
                    ELSE 'out_of_window'
               END AS fate
     FROM bronze_labels

@@ -5,14 +5,31 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Row
-
+from pyspark.sql import DataFrame, Row
+
+from tripmart.audit.coverage import (
+    COVERAGE_FILE,
+    STATUS_FILE,
+    update_coverage_matrix,
+    update_status_sheet,
+)
+from tripmart.audit.loads import count_bronze
+from tripmart.ingest.bronze import read_bronze
 from tripmart.ingest.grid import ALL_MONTHS, BACKFILL_YEARS, MonthGrid
-from tripmart.models.fact import Star
-from tripmart.models.layout import write_clustered
-from tripmart.periods import Period
+from tripmart.ingest.manifest import build_manifest
+from tripmart.models.fact import Star, build_fact
+from tripmart.models.layout import clustered_star, write_clustered
+from tripmart.models.silver import clean_trips
+from tripmart.models.staging import stage_all
+from tripmart.models.zones import DIM_ZONE
+from tripmart.periods import WHOLE_YEAR, Period
 from tripmart.plans.build import MODELS, build_models
-from tripmart.plans.refresh import check_warehouse, refresh_warehouse
+from tripmart.plans.refresh import (
+    RefreshReport,
+    check_warehouse,
+    refresh_warehouse,
+    update_warehouse,
+)
 from tripmart.reports.export import export_reports
 from tripmart.schemas import SERVICES
 from tripmart.session import build_session
@@ -24,20 +41,27 @@ Command = Callable[[Warehouse, argparse.Namespace], bool]
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Load landed files and the zone list, then audit, build and test. Fails on a bad file."""
-    spark = warehouse.spark
+    landing, probes = LandingFolder(warehouse.spark, options.landing), _probes(warehouse, options)
     outcome = refresh_warehouse(
-        warehouse,
-        LandingFolder(spark, options.landing),
-        options.zones,
-        clock=datetime.now(UTC).replace(tzinfo=None, microsecond=0),
-        grid=MonthGrid.of(options.services, options.years, options.months),
-        probes=spark.read.parquet(options.probes) if options.probes else None,
-        resume=options.resume,
+        warehouse, landing, options.zones, _now(), _grid(options), probes, options.resume
     )
-    for load in outcome.loads:
-        print(load.month.file_name, load.outcome, load.error or "")
-    _print_checks(outcome.checks)
-    return not outcome.failed_loads
+    return _print_outcome(outcome)
+
+
+def update(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Reload some months and merge them into the clustered fact. Fails on a bad file."""
+    landing, probes = LandingFolder(warehouse.spark, options.landing), _probes(warehouse, options)
+    return _print_outcome(update_warehouse(warehouse, landing, _now(), _grid(options), probes))
+
+
+def coverage(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Bring the coverage matrix and the status sheet up to date with the probes and with bronze."""
+    probes, grid = _probes(warehouse, options), _grid(options)
+    update_coverage_matrix(warehouse.export_path(COVERAGE_FILE), probes, grid)
+    manifest, counts = build_manifest(probes, grid), count_bronze(read_bronze(warehouse))
+    sheet = update_status_sheet(warehouse.export_path(STATUS_FILE), manifest, counts, _now())
+    sheet.groupBy("service_type", "load_status").count().show()
+    return True
 
 
 def build(warehouse: Warehouse, options: argparse.Namespace) -> bool:
@@ -54,19 +78,43 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def cluster(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Store the fact clustered by pickup, for range scans and incremental updates."""
-    write_clustered(warehouse, Star.read(warehouse).fact)
+    """Build the fact clustered by pickup from bronze, for range scans and for updates."""
+    trips = clean_trips(stage_all(read_bronze(warehouse)))
+    write_clustered(warehouse, build_fact(trips, warehouse.read(DIM_ZONE)))
     return True
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Export the standard reports from the stored star schema as CSV files."""
     period = Period.of_year(options.year) if options.year else None
+    if options.clustered:
+        star = clustered_star(warehouse, period or WHOLE_YEAR)
+    else:
+        star = Star.read(warehouse)
     folder = options.output or warehouse.export_path("reports")
-    export_reports(Star.read(warehouse), folder, period).drop("header").show(truncate=False)
+    export_reports(star, folder, period).drop("header").show(truncate=False)
     return True
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
+def _grid(options: argparse.Namespace) -> MonthGrid:
+    return MonthGrid.of(options.services, options.years, options.months)
+
+
+def _probes(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | None:
+    return warehouse.spark.read.parquet(options.probes) if options.probes else None
+
+
+def _print_outcome(outcome: RefreshReport) -> bool:
+    for load in outcome.loads:
+        print(load.month.file_name, load.outcome, load.error or "")
+    _print_checks(outcome.checks)
+    return not outcome.failed_loads
+
+
 def _print_checks(results: Sequence[Row]) -> None:
     for model, column, name, failures, status in results:
         print(f"{status:5} {model}.{column} {name}: {failures} failures")
@@ -76,27 +124,29 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripmart", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="root folder of the tables")
     parser.add_argument("--database", help="their database in the catalog")
-    commands = parser.add_subparsers(required=True)
-
-    def add(command: Command) -> argparse.ArgumentParser:
-        options = commands.add_parser(command.__name__, help=command.__doc__)
-        options.set_defaults(command=command)
-        return options
-
-    loading = add(refresh)
-    loading.add_argument("--landing", required=True, help="folder of the monthly Parquet files")
-    loading.add_argument("--zones", required=True, nargs="+", help="zone lists to try, in order")
-    loading.add_argument("--probes", help="log of availability requests, as Parquet")
-    loading.add_argument("--services", nargs="+", default=(), choices=[s.name for s in SERVICES])
-    loading.add_argument("--years", nargs="+", type=int, default=BACKFILL_YEARS)
-    loading.add_argument("--months", nargs="+", type=int, default=ALL_MONTHS)
-    loading.add_argument("--resume", action="store_true", help="skip months already loaded")
-    for command in (build, check):
-        add(command).add_argument("--select", nargs="+", choices=[m.name for m in MODELS])
-    add(cluster)
-    reporting = add(report)
-    reporting.add_argument("--year", type=int, help="pickup year to report on, instead of 2019")
-    reporting.add_argument("--output", help="folder for the CSV files")
+    subparsers = parser.add_subparsers(required=True)
+    commands = {}
+    for command in (refresh, update, coverage, build, check, cluster, report):
+        commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
+        commands[command].set_defaults(command=command)
+
+    def option(name: str, *of: Command, **settings) -> None:
+        for command in of:
+            commands[command].add_argument(name, **settings)
+
+    monthly = (refresh, update, coverage)
+    option("--services", *monthly, nargs="+", default=(), choices=[s.name for s in SERVICES])
+    option("--years", *monthly, nargs="+", type=int, default=BACKFILL_YEARS)
+    option("--months", *monthly, nargs="+", type=int, default=ALL_MONTHS)
+    option("--landing", refresh, update, required=True, help="folder of the monthly Parquet files")
+    option("--probes", refresh, update, help="load only what this log of requests calls available")
+    option("--probes", coverage, required=True, help="log of availability requests, as Parquet")
+    option("--zones", refresh, required=True, nargs="+", help="zone lists to try, in order")
+    option("--resume", refresh, action="store_true", help="skip months that are already loaded")
+    option("--select", build, check, nargs="+", choices=[model.name for model in MODELS])
+    option("--year", report, type=int, help="pickup year to report on, instead of 2019")
+    option("--clustered", report, action="store_true", help="read the year from the clustered fact")
+    option("--output", report, help="folder for the CSV files")
     return parser
 
 

@@ -52,6 +52,14 @@ def loaded_months(results: Iterable[LoadResult]) -> list[FileMonth]:
     return [result.month for result in results if result.outcome == LOADED]
 
 
+def require_loaded(results: Sequence[LoadResult]) -> Sequence[LoadResult]:
+    """Raise if any file failed, for callers that have no other way to report it."""
+    failed = [result.month.file_name for result in results if result.outcome == FAILED]
+    if failed:
+        raise UnreadableFile(f"could not load {', '.join(failed)}")
+    return results
+
+
 def ingest_stamp(clock: datetime) -> str:
     """A UTC time as the text that bronze keeps in ``ingest_ts``."""
     return f"{clock:%Y-%m-%d %H:%M:%S}"

@@ -10,6 +10,7 @@ from tripmart.ingest.bronze import (
     available_files,
     import_bronze,
     read_bronze,
+    require_loaded,
 )
 from tripmart.ingest.code_maps import code_map_file, load_code_maps
 from tripmart.ingest.grid import BACKFILL, MonthGrid
@@ -38,7 +39,7 @@ def reload_bronze(inputs: Inputs, warehouse: Warehouse, runs: int = 1) -> list[L
         lambda: available_files(build_manifest(inputs.probes())),
     )
     loader = BronzeLoader(warehouse, landing, RUN_CLOCK)
-    return [result for _ in range(runs) for result in loader.load(urls)]
+    return [result for _ in range(runs) for result in require_loaded(loader.load(urls))]
 
 
 def unpack_zone_lists(inputs: Inputs) -> list[str]:
@@ -80,7 +81,7 @@ def _backfill(
         lambda: inputs.unpack_landing([service]),
         lambda: available_files(build_manifest(inputs.probes()), years),
     )
-    BronzeLoader(warehouse, landing, RUN_CLOCK).load(urls, [service])
+    require_loaded(BronzeLoader(warehouse, landing, RUN_CLOCK).load(urls, [service]))
     return read_bronze(warehouse, [service])[service]
 
 

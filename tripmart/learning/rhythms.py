@@ -12,7 +12,7 @@ KINDS = 4
 
 
 def hourly_profiles(star: Star, least_trips: int = 10) -> DataFrame:
-    """Each zone's ``trips``, their ``counts`` by hour of day, and those as shares in ``profile``."""
+    """Each zone's ``trips``, their ``counts`` by hour of day, and as shares in ``profile``."""
     counts = count_pickups(star, F.hour("pickup_datetime").alias("hh"))
     by_hour = ", ".join(f"sum(if(hh = {hour}, trips, 0))" for hour in range(24))
     return (

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_number, month_number_of, wall_clock
-from tripmart.models.fact import FACT_COLUMNS
+from tripmart.models.fact import FACT_COLUMNS, Star
+from tripmart.models.zones import DIM_ZONE
 from tripmart.operators.joins import union_all
 from tripmart.operators.running import running_totals
 from tripmart.periods import Period
@@ -70,6 +71,11 @@ def scan_pickups(
     return without_helpers(trips if zone_keys is None else _from_zones(trips, zone_keys))
 
 
+def clustered_star(warehouse: Warehouse, period: Period) -> Star:
+    """The stored star for reports on one period, which then read no other period's files."""
+    return Star(scan_pickups(warehouse.read(CLUSTERED_FACT), period), warehouse.read(DIM_ZONE))
+
+
 def _from_zones(trips: DataFrame, zone_keys: Collection[str] | DataFrame) -> DataFrame:
     if isinstance(zone_keys, DataFrame):
         # A short list becomes a filter that reaches the Parquet reader; a long one is joined.

@@ -78,7 +78,8 @@ def rename_bronze(trips: DataFrame, service: Service) -> DataFrame:
             return parse_utc(name)
         return finite(name) if sql_type == "double" else F.expr(sources[name])
 
-    return trips.select(*(value(*column) for column in STAGED_COLUMNS.items())).toDF(*STAGED_COLUMNS)
+    values = (value(name, sql_type) for name, sql_type in STAGED_COLUMNS.items())
+    return trips.select(*values).toDF(*STAGED_COLUMNS)
 
 
 def stage(trips: DataFrame, service: Service) -> DataFrame:

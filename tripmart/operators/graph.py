@@ -56,7 +56,7 @@ def page_rank(
 
 
 def _solve_blocks(sent: DataFrame, blocks: int, damping: float) -> DataFrame:
-    """Each vertex's new ``score`` and its ``previous`` one, from edges with their source's score."""
+    """Each vertex's new and ``previous`` ``score``, from edges with their source's score."""
 
     def solve(block: pd.DataFrame) -> pd.DataFrame:
         members, receivers = np.unique(block["target"], return_inverse=True)

@@ -38,7 +38,8 @@ def missing_values_by_month(
             F.count_if(F.isnull(name)).alias(name) for name in columns
         )
     )
-    return counts.unpivot([*MONTH_KEY, "row_count"], list(columns), "column_name", "failures").select(
+    by_column = counts.unpivot([*MONTH_KEY, "row_count"], list(columns), "column_name", "failures")
+    return by_column.select(
         *MONTH_KEY,
         "column_name",
         "row_count",

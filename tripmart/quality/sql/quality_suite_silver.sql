@@ -7,7 +7,8 @@ WITH results (model, column_name, check_name, failures) AS (
     UNION ALL
     SELECT 'silver_trips', name, 'relationships',
            (SELECT count(*) FROM check_relationships WHERE column_name = name)
-    FROM unnest(['payment_type', 'ratecode_id', 'pu_location_id', 'do_location_id']) AS tested (name)
+    FROM unnest(['payment_type', 'ratecode_id', 'pu_location_id', 'do_location_id'])
+        AS tested (name)
     UNION ALL
     SELECT 'payment_type_lookup', 'payment_type', 'not_null', count(*)
     FROM payment_codes WHERE payment_type IS NULL

@@ -15,7 +15,8 @@ series AS (
     GROUP BY ALL
 )
 SELECT *,
-       if(pickup_date >= DATE '2019-01-07', avg(trips) OVER (days ROWS 6 PRECEDING), NULL) AS avg_7d,
+       if(pickup_date >= DATE '2019-01-07', avg(trips) OVER (days ROWS 6 PRECEDING), NULL)
+           AS avg_7d,
        (sum(trips) OVER days)::BIGINT AS trips_to_date
 FROM series
 WINDOW days AS (PARTITION BY zone_id ORDER BY pickup_date)

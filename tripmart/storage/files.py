@@ -42,7 +42,7 @@ class Files:
         return system.getContentSummary(location).getLength()
 
     def names(self, folder: str) -> list[str]:
-        """What a folder holds, sorted, without markers and hidden files; nothing if it is absent."""
+        """What a folder holds, sorted, without markers and hidden files; nothing if absent."""
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
@@ -99,9 +99,7 @@ class Files:
         rename = getattr(jvm, "org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
-        contexts = getattr(jvm, "org.apache.hadoop.fs.FileContext")
-        context = contexts.getFileContext(location.toUri(), self._settings)
-        context.rename(self._path(self.absolute(source)), location, options)
+        jvm.org.apache.hadoop.fs.FileUtil.rename(system, self._path(source), location, options)
 
     @contextmanager
     def staging_folder(self, parent: str) -> Iterator[str]:

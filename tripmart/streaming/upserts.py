@@ -5,6 +5,8 @@ could bound a state store of trips. What was seen is kept in tables instead, par
 month, and a batch reads and rewrites only the months that it has pickups in.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -28,7 +30,11 @@ _RANKED_COLUMNS = {**FACT_COLUMNS, "ingest_ts": "timestamp", "run_id": "string"}
 STREAMED_FACT = Table("fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_month")
 SEEN_RIDES = Table(
     "seen_rides",
-    {**{name: STAGED_COLUMNS[name] for name in RIDE_COLUMNS}, "pickup_month": "int"},
+    {
+        **{name: STAGED_COLUMNS[name] for name in RIDE_COLUMNS},
+        "hour_start": "timestamp_ntz",
+        "pickup_month": "int",
+    },
     partition_by="pickup_month",
 )
 HOURLY_DEMAND = Table(
@@ -37,9 +43,9 @@ HOURLY_DEMAND = Table(
         "hour_start": "timestamp_ntz",
         "pu_location_id": "bigint",
         **{f"{service.name}_count": "bigint" for service in SERVICES},
-        "pickup_month": "int",
+        "pickup_year": "int",
     },
-    partition_by="pickup_month",
+    partition_by="pickup_year",
 )
 
 
@@ -71,28 +77,39 @@ def count_hourly_demand(warehouse: Warehouse, bronze: Streams) -> list[DataStrea
     warehouse.ensure(SEEN_RIDES)
     warehouse.ensure(HOURLY_DEMAND)
     rides = clean_trips(stage_all(bronze)).select(*RIDE_COLUMNS)
-    writer = rides.writeStream.foreachBatch(lambda batch, _: merge_rides(warehouse, batch))
+    writer = rides.writeStream.foreachBatch(partial(merge_rides, warehouse))
     return [with_progress(writer, warehouse, HOURLY_DEMAND.name)]
 
 
-def merge_rides(warehouse: Warehouse, rides: DataFrame) -> None:
-    """Remember a batch's rides and count the distinct rides of their months anew.
+def merge_rides(warehouse: Warehouse, rides: DataFrame, batch_id: int) -> None:
+    """Remember a batch's rides, and count the distinct rides of the hours that it touches anew.
 
     A ride that is remembered twice still counts once, so a batch can be run again after any stop.
     """
-    in_months = F.col("pickup_month").isin(pickup_months(rides))
-    arrived = rides.distinct().withColumn("pickup_month", month_number("pickup_datetime"))
+    months = pickup_months(rides)
+    arrived = rides.distinct().withColumns(
+        {
+            "hour_start": hour_start("pickup_datetime"),
+            "pickup_month": month_number("pickup_datetime"),
+        }
+    )
     warehouse.append(SEEN_RIDES, arrived.repartitionByRange("pickup_month", *RIDE_COLUMNS))
-    counts = (
+
+    # Plausible pickups span fewer than 150,000 hours.
+    hours = F.broadcast(arrived.select("hour_start").distinct())
+    recounted = (
         warehouse.read(SEEN_RIDES)
-        .where(in_months)
+        .where(F.col("pickup_month").isin(months))
+        .join(hours, "hour_start", "left_semi")
         .distinct()
-        .groupBy(
-            "pickup_month", hour_start("pickup_datetime").alias("hour_start"), "pu_location_id"
-        )
+        .groupBy("hour_start", "pu_location_id")
         .agg(*(F.expr(f"count_if(service_type = '{s.name}') AS {s.name}_count") for s in SERVICES))
+        .withColumn("pickup_year", F.year("hour_start"))
     )
-    warehouse.replace_partitions(HOURLY_DEMAND, counts.hint("rebalance", "pickup_month"))
+    in_years = F.col("pickup_year").isin(list({month // 100 for month in months}))
+    kept = warehouse.read(HOURLY_DEMAND).where(in_years).join(hours, "hour_start", "left_anti")
+    counts = kept.unionByName(recounted).hint("rebalance", "pickup_year")
+    warehouse.rewrite_partitions(HOURLY_DEMAND, counts, change=f"batch-{batch_id}")
 
 
 def audit_arrivals(
