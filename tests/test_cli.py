@@ -26,6 +26,11 @@ def test_commands_go_from_files_to_reports(spark, tmp_path, monkeypatch, capsys)
     assert run("check", "--select", "dim_ratecode") == 1
     assert peak_hours() == "hh,trips\n7,1\n"
 
+    capsys.readouterr()
+    assert run("outdated") == 0
+    listed = capsys.readouterr().out
+    assert "fct_trips/v000001" in listed and "fct_trips/v000002" not in listed
+
     assert run("cluster") == 0
     write_monthly_file(landing, "2021-04", trip("2021-04-01 09:00:00"))
     assert run("update", "--landing", landing, "--years", 2021, "--months", 4) == 0

@@ -213,6 +213,6 @@ def test_zones_come_from_the_first_readable_list_or_stay(warehouse, tmp_path):
 
 
 def test_an_absent_code_map_gives_no_rows(warehouse, tmp_path):
-    (tmp_path / "rate_map.csv").write_text("code,text\n7, Night ,surplus\n7.5,Half\n8\n")
-    wanted = [("rate", 7, " Night "), ("rate", 8, None), ("rate", None, "Half")]
-    assert tuples(load_code_maps(warehouse, str(tmp_path))) == wanted
+    (tmp_path / "rate_map.csv").write_text("code,text\n7, Night ,surplus\n7.5,Half\n8\n\n  \n")
+    wanted = [(7, " Night "), (8, None), (None, "Half"), (None, None)]
+    assert tuples(load_code_maps(warehouse, str(tmp_path))) == [("rate", *row) for row in wanted]

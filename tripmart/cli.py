@@ -96,6 +96,13 @@ def report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return True
 
 
+def outdated(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """List the folders of superseded table versions, for a retention job; nothing is removed."""
+    for folder in warehouse.outdated_locations():
+        print(folder)
+    return True
+
+
 def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
@@ -126,7 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", help="their database in the catalog")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (refresh, update, coverage, build, check, cluster, report):
+    for command in (refresh, update, coverage, build, check, cluster, report, outdated):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
 

@@ -3,6 +3,7 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmart.ingest.bronze import (
     BronzeLoader,
@@ -112,9 +113,13 @@ def reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conformance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a load, the columns of each file in which values would be lost as unreadable."""
-    inputs = Inputs(spark, data_dir)
-    losses = (count_losses(inputs.landing(s), s.data_columns, ["file_name"]) for s in SERVICES)
-    return union_all(losses).where("lost_values > 0")
+
+    def losses(service: Service) -> DataFrame:
+        landed = Inputs(spark, data_dir).landing(service)
+        counts = count_losses(landed, service.data_columns, ["file_name"])
+        return counts.select(F.lit(service.name).alias("service_type"), "*")
+
+    return union_all(map(losses, SERVICES)).where("lost_values > 0")
 
 
 def zone_list_changes(spark: SparkSession, data_dir: str) -> DataFrame:

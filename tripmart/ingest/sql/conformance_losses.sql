@@ -1,16 +1,20 @@
 -- uses: conformed_yellow, conformed_green
-WITH present AS (
-    SELECT file_name, count(*) AS row_count, count(COLUMNS(* EXCLUDE (file_name)))
-    FROM (FROM yellow_landing UNION ALL BY NAME FROM green_landing)
-    GROUP BY file_name
-),
-kept AS (
-    SELECT file_name, count(COLUMNS(* EXCLUDE (file_name)))
-    FROM (FROM conformed_yellow UNION ALL BY NAME FROM conformed_green)
-    GROUP BY file_name
+WITH counts AS (
+    SELECT service_type, stage, file_name, count(*) AS row_count,
+           count(COLUMNS(* EXCLUDE (service_type, stage, file_name, dispatch_note)))
+    FROM (
+        SELECT 'yellow' AS service_type, 'landed' AS stage, * FROM yellow_landing
+        UNION ALL BY NAME
+        SELECT 'green' AS service_type, 'landed' AS stage, * FROM green_landing
+        UNION ALL BY NAME
+        SELECT 'yellow' AS service_type, 'conformed' AS stage, * FROM conformed_yellow
+        UNION ALL BY NAME
+        SELECT 'green' AS service_type, 'conformed' AS stage, * FROM conformed_green
+    )
+    GROUP BY service_type, stage, file_name
 )
-SELECT file_name, row_count, name AS column_name,
-       before.value AS present_values, before.value - after.value AS lost_values
-FROM (UNPIVOT present ON COLUMNS(* EXCLUDE (file_name, row_count))) AS before
-JOIN (UNPIVOT kept ON COLUMNS(* EXCLUDE (file_name))) AS after USING (file_name, name)
-WHERE before.value > after.value
+SELECT service_type, file_name, row_count, name AS column_name,
+       max(value) AS present_values, max(value) - min(value) AS lost_values
+FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (service_type, stage, file_name, row_count)))
+GROUP BY ALL
+HAVING max(value) > min(value)

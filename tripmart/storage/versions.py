@@ -20,6 +20,13 @@ def current_version(files: Files, parent: str) -> str | None:
     return next((folder for folder in folders if files.exists(f"{folder}/{COMPLETE_MARKER}")), None)
 
 
+def outdated_versions(files: Files, parent: str) -> list[str]:
+    """The folders, complete or not, that the current version below ``parent`` has superseded."""
+    current = current_version(files, parent)
+    folders = [_folder(parent, number) for number in _numbers(files, parent)]
+    return folders[: folders.index(current)] if current else []
+
+
 @contextmanager
 def next_version(files: Files, parent: str) -> Iterator[str]:
     """Yield a new, empty folder, which becomes the current version if the block succeeds.

@@ -12,7 +12,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmart.schemas import Columns, ddl, quoted
 from tripmart.storage.files import Files
 from tripmart.storage.scratch import scratch_folder
-from tripmart.storage.versions import current_version, discard_version, next_version
+from tripmart.storage.versions import (
+    current_version,
+    discard_version,
+    next_version,
+    outdated_versions,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +56,11 @@ class Warehouse:
         """The folder with the table's current files, or None if it was never stored."""
         return current_version(self.files, f"{self.root}/{table.name}")
 
+    def outdated_locations(self) -> list[str]:
+        """The folders of all tables' earlier versions, which new readers no longer use."""
+        tables = (f"{self.root}/{name}" for name in self.files.names(self.root))
+        return [folder for table in tables for folder in outdated_versions(self.files, table)]
+
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
 

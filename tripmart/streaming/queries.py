@@ -62,4 +62,4 @@ def stream_hourly_zone_demand(
     """Keep hourly pickup counts per zone from trip streams, and return them."""
     warehouse = Warehouse(spark, target)
     replay(warehouse, "demand", Inputs(spark, data_dir).bronze(), count_hourly_demand)
-    return warehouse.read(HOURLY_DEMAND).drop("pickup_month")
+    return warehouse.read(HOURLY_DEMAND).drop(HOURLY_DEMAND.partition_by)
