@@ -1,3 +1,4 @@
+import os
 from datetime import UTC, datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,8 @@ from tripmart.models.layout import without_helpers
 from tripmart.schemas import YELLOW
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.appends import STREAMED_SILVER, append_silver, ingest_bronze
-from tripmart.streaming.arrivals import catch_up, read_arrivals, replay
+from tripmart.streaming.arrivals import catch_up, read_arrivals, run_one_batch, with_progress
+from tripmart.streaming.replay import History, replay
 from tripmart.streaming.upserts import (
     HOURLY_DEMAND,
     STREAMED_FACT,
@@ -92,8 +94,31 @@ def test_the_audit_counts_a_repeated_batch_once(spark, tmp_path):
     ]
 
 
-def test_a_second_replay_delivers_nothing(spark, warehouse):
-    jobs = partial(append_silver, zones=zones(spark))
+@pytest.mark.parametrize("files", [1, 6])
+def test_a_replay_comes_in_batches_and_only_once(spark, warehouse, tmp_path, files):
+    history = History(str(tmp_path / "history"), {"id": "bigint"})
+    spark.range(6, numPartitions=files).write.parquet(history.path)
+    for age, path in enumerate(Path(history.path).glob("*.parquet")):
+        os.utime(path, (0, datetime(2020 - age, 1, 1).timestamp()))
+    batches = []
+
+    def jobs(warehouse, streams):
+        writer = with_progress(streams[YELLOW].writeStream, warehouse, "numbers")
+        return [writer.foreachBatch(lambda rows, _: batches.append(tuples(rows)))]
+
     for _ in range(2):
-        replay(warehouse, "history", {YELLOW: bronze(spark, *SECOND_BATCH)}, jobs, deliveries=2)
-    assert warehouse.read(STREAMED_SILVER).count() == 3
+        replay(warehouse, "numbers", {YELLOW: history}, jobs)
+    assert [len(batch) for batch in batches] == [2, 2, 2]
+    assert sorted(id for batch in batches for (id,) in batch) == list(range(6))
+    assert warehouse.files.exists(f"{warehouse.root}/replays") == (files == 1)
+
+
+def test_a_job_can_be_run_batch_by_batch(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    bronze(spark, *SECOND_BATCH).write.option("maxRecordsPerFile", 1).parquet(inbox)
+    arrivals = read_arrivals(spark, inbox, YELLOW.bronze_columns, files_per_batch=2)
+    writers = append_silver(warehouse, {YELLOW: arrivals}, zones(spark))
+    for stored in (2, 3):
+        run_one_batch(writers)
+        assert warehouse.read(STREAMED_SILVER).count() == stored
+    assert spark.streams.active == []

@@ -54,24 +54,30 @@ RIDE_COLUMNS = [
 TRIP_COLUMNS = [*RIDE_COLUMNS, "payment_type", "ratecode_id", "trip_distance", "total_amount"]
 
 
-def rename_bronze(trips: DataFrame, service: Service) -> DataFrame:
-    """Give all of a service's bronze rows the staged columns.
-
-    The table decides the service, whatever a row's label says. Columns of the other service are
-    null, and so are numbers that are not finite and load times that cannot be read.
-    """
-    sources = {
-        **{name: name for name in service.bronze_columns},
+def bronze_names(service: Service) -> dict[str, str]:
+    """For each staged column that the service has, its name in bronze."""
+    return {
+        **{name: name for name in service.bronze_columns if name in STAGED_COLUMNS},
         "vendor_id": "vendorid",
         "pickup_datetime": service.pickup,
         "dropoff_datetime": service.dropoff,
         "ratecode_id": "ratecodeid",
         "pu_location_id": "pulocationid",
         "do_location_id": "dolocationid",
-        "service_type": f"'{service.name}'",
     }
 
+
+def rename_bronze(trips: DataFrame, service: Service) -> DataFrame:
+    """Give all of a service's bronze rows the staged columns.
+
+    The table decides the service, whatever a row's label says. Columns of the other service are
+    null, and so are numbers that are not finite and load times that cannot be read.
+    """
+    sources = bronze_names(service)
+
     def value(name: str, sql_type: str) -> Column:
+        if name == "service_type":
+            return F.lit(service.name)
         if name not in sources:
             return F.expr(f"cast(NULL AS {sql_type})")
         if name == "ingest_ts":

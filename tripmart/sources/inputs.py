@@ -34,15 +34,18 @@ class Inputs:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def table(self, name: str, columns: Columns | None = None) -> DataFrame:
         """A table by name. Declaring its columns saves Spark a look at the files."""
         reader = self.spark.read.schema(ddl(columns)) if columns else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return reader.parquet(self.path(name))
 
     def table_or_empty(self, name: str, columns: Columns) -> DataFrame:
         """Stored state that a job can do without: absent or unreadable, it has no rows."""
         try:
-            with reading(f"{self.folder}/{name}.parquet"):
+            with reading(self.path(name)):
                 return self.table(name).select(*columns)
         except UnreadableFile as error:
             log.warning("starting from an empty table: %s", error)

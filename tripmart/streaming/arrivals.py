@@ -1,27 +1,28 @@
-"""Streams of arriving Parquet files, and the replay of stored tables as such streams."""
+"""Streams of arriving Parquet files, and ways to run the jobs that read them."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmart.functions.keys import row_hash
 from tripmart.schemas import Columns, Service, ddl
-from tripmart.session import map_concurrently
-from tripmart.storage.versions import current_version, next_version
 from tripmart.storage.warehouse import Warehouse
 
 Streams = Mapping[Service, DataFrame]
 
+_POLL_SECONDS = 0.05
+
 
 def read_arrivals(
-    spark: SparkSession, folder: str, columns: Columns, max_batch_bytes: int | None = None
+    spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below ``folder``."""
-    reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
-    if max_batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", max_batch_bytes)
+    # Downloads may keep their publisher's date, and by default Spark ignores files a week old.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(ddl(columns)).options(**options)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
@@ -32,49 +33,26 @@ def with_progress(writer: DataStreamWriter, warehouse: Warehouse, job: str) -> D
 
 def catch_up(writers: Iterable[DataStreamWriter]) -> None:
     """Run the jobs side by side until they have processed all that has arrived, then stop them."""
-    running = [writer.trigger(availableNow=True).start() for writer in writers]
-    try:
-        for query in running:
+    with _running(writer.trigger(availableNow=True) for writer in writers) as queries:
+        for query in queries:
             query.awaitTermination()
-    finally:
-        for query in running:
-            query.stop()
-
-
-def replay(
-    warehouse: Warehouse,
-    name: str,
-    tables: Mapping[Service, DataFrame],
-    jobs: Callable[[Warehouse, Streams], Iterable[DataStreamWriter]],
-    deliveries: int = 3,
-) -> None:
-    """Feed stored history to streaming jobs, to fill their tables before live files arrive.
-
-    All rows come in ``deliveries`` portions of even size, which bounds the work of a batch. After
-    each the jobs catch up and stop, and for the next they resume from their saved progress. The
-    portions are kept under ``name``, so a replay that is run again delivers nothing twice.
-    """
-    files, root = warehouse.files, f"{warehouse.root}/_replay/{name}"
 
-    def split(service: Service) -> str:
-        folder = f"{root}/{service.name}"
-        files.ensure_folder(f"{folder}/inbox")
-        if not current_version(files, folder):
-            with next_version(files, folder) as portions:
-                rows = tables[service]
-                numbered = rows.withColumn("delivery", F.pmod(row_hash(rows.columns), deliveries))
-                numbered.write.parquet(portions, mode="append", partitionBy="delivery")
-        return folder
 
-    folders = dict(zip(tables, map_concurrently(warehouse.spark, split, tables), strict=True))
-    streams = {
-        service: read_arrivals(warehouse.spark, f"{folder}/inbox", dict(tables[service].dtypes))
-        for service, folder in folders.items()
-    }
-    writers = list(jobs(warehouse, streams))
-    for delivery in range(deliveries):
-        for folder in folders.values():
-            portion = f"{current_version(files, folder)}/delivery={delivery}"
-            if files.exists(portion):
-                files.move(portion, f"{folder}/inbox/{delivery}")
-        catch_up(writers)
+def run_one_batch(writers: Iterable[DataStreamWriter]) -> None:
+    """Let each job process and commit its next batch, and stop it before the one after."""
+    # Spark runs the first batch at once and would wait out the interval before the second.
+    with _running(writer.trigger(processingTime="3650 days") for writer in writers) as queries:
+        for query in queries:
+            while not query.awaitTermination(_POLL_SECONDS):
+                if query.lastProgress is not None:
+                    break
+
+
+@contextmanager
+def _running(writers: Iterable[DataStreamWriter]) -> Iterator[list[StreamingQuery]]:
+    with ExitStack() as stopping:
+        queries = []
+        for writer in writers:
+            queries.append(writer.start())
+            stopping.callback(queries[-1].stop)
+        yield queries

@@ -1,5 +1,6 @@
-"""Ready-made queries that replay the input tables through the streaming jobs, with restarts."""
+"""Ready-made queries that replay the input tables through the streaming jobs, with a restart."""
 
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.audit.loads import LOAD_AUDIT
 from tripmart.ingest.bronze import read_bronze
 from tripmart.ingest.summaries import summarize_months
+from tripmart.models.fact import SURVIVOR_ORDER
 from tripmart.models.layout import without_helpers
+from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, TRIP_COLUMNS, bronze_names
 from tripmart.models.zones import build_dim_zone
 from tripmart.periods import RUN_CLOCK
-from tripmart.schemas import SERVICES
+from tripmart.schemas import GREEN, SERVICES, YELLOW, Service
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.appends import STREAMED_SILVER, append_silver, ingest_bronze
-from tripmart.streaming.arrivals import replay
+from tripmart.streaming.replay import History, replay
 from tripmart.streaming.upserts import (
     HOURLY_DEMAND,
     STREAMED_FACT,
@@ -23,21 +26,30 @@ from tripmart.streaming.upserts import (
     upsert_fact,
 )
 
+# A stream needs its schema in advance. These are the types in which landed rows differ from bronze.
+_LANDED_TYPES = {
+    YELLOW: dict.fromkeys(["passenger_count", "ratecodeid"], "double"),
+    GREEN: {
+        **dict.fromkeys(["passenger_count", "ratecodeid", "payment_type", "trip_type"], "double"),
+        **dict.fromkeys([GREEN.pickup, GREEN.dropoff], "string"),
+    },
+}
+
 
 def stream_bronze_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Load the landed trips into bronze as a stream, exactly once, and sum up each month."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    landing = {service: inputs.landing(service) for service in SERVICES}
-    replay(warehouse, "bronze", landing, partial(ingest_bronze, clock=RUN_CLOCK))
+    replay(warehouse, "bronze", _landed(inputs), partial(ingest_bronze, clock=RUN_CLOCK))
     return summarize_months(read_bronze(warehouse)).drop("loaded_rows")
 
 
 def stream_silver_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean and label bronze trips as they arrive, and return the silver table."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    replay(warehouse, "silver", inputs.bronze(), partial(append_silver, zones=inputs.zones()))
+    job = partial(append_silver, zones=inputs.zones())
+    replay(warehouse, "silver", _bronze(inputs, STAGED_COLUMNS), job)
     return warehouse.read(STREAMED_SILVER)
 
 
@@ -45,14 +57,14 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str, target: str | None =
     """Keep the fact current from streams of bronze trips, and return it."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     job = partial(upsert_fact, dim_zone=build_dim_zone(inputs.zones()))
-    replay(warehouse, "fact", inputs.bronze(), job)
+    replay(warehouse, "fact", _bronze(inputs, [*TRIP_COLUMNS, *SURVIVOR_ORDER]), job)
     return without_helpers(warehouse.read(STREAMED_FACT))
 
 
 def stream_load_audit(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the load audit current while bronze rows arrive, and return it."""
-    warehouse = Warehouse(spark, target)
-    replay(warehouse, "audit", Inputs(spark, data_dir).bronze(), audit_arrivals)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
+    replay(warehouse, "audit", _bronze(inputs, ["year", "month", "ingest_ts"]), audit_arrivals)
     return warehouse.read(LOAD_AUDIT)
 
 
@@ -60,6 +72,28 @@ def stream_hourly_zone_demand(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Keep hourly pickup counts per zone from trip streams, and return them."""
-    warehouse = Warehouse(spark, target)
-    replay(warehouse, "demand", Inputs(spark, data_dir).bronze(), count_hourly_demand)
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
+    rides = _bronze(inputs, [*RIDE_COLUMNS, "year", "month"])
+    replay(warehouse, "demand", rides, count_hourly_demand)
     return warehouse.read(HOURLY_DEMAND).drop(HOURLY_DEMAND.partition_by)
+
+
+def _landed(inputs: Inputs) -> dict[Service, History]:
+    return {
+        service: History(
+            inputs.path(f"{service.name}_landing"),
+            {"file_name": "string", **service.data_columns, **_LANDED_TYPES[service]},
+        )
+        for service in SERVICES
+    }
+
+
+def _bronze(inputs: Inputs, staged_columns: Collection[str]) -> dict[Service, History]:
+    return {
+        service: History(
+            inputs.path(f"{service.name}_trips"),
+            service.bronze_columns,
+            [source for name, source in bronze_names(service).items() if name in staged_columns],
+        )
+        for service in SERVICES
+    }
