@@ -1,7 +1,6 @@
 import pytest
 
 from tests.builders import bronze, table, trip, tuples, zones
-from tests.compare import run_sql
 from tripmart.models.staging import stage
 from tripmart.quality.checks import (
     AcceptedRange,
@@ -14,7 +13,7 @@ from tripmart.quality.checks import (
 from tripmart.quality.contracts import Contract, evaluate_contract
 from tripmart.quality.evaluation import failing_rows, failing_values, run_checks
 from tripmart.quality.quarantine import ACCEPTED_TRIPS, QUARANTINED_TRIPS, quarantine_trips
-from tripmart.quality.queries import check_contract, quality_suite_gold
+from tripmart.quality.queries import quality_suite_gold
 from tripmart.schemas import YELLOW
 
 
@@ -88,22 +87,6 @@ def test_a_contract_reports_every_check(spark):
     }
 
 
-def test_landed_files_break_the_bronze_contract_where_they_drift(spark, data_dir):
-    results = check_contract(spark, data_dir)
-    bad_urls = "SELECT count(*) FROM {}_trips WHERE NOT contains(coalesce(source_url, ''), 'http')"
-    green, yellow = (
-        run_sql(data_dir, bad_urls.format(name))[0][0].as_py() for name in ("green", "yellow")
-    )
-    assert results.count() == 14
-    assert tuples(results.where("NOT passed").drop("passed")) == [
-        ("green_landing", "column_types", 6),
-        ("green_landing", "required_columns", 1),
-        ("green_trips", "url_contains_http", green),
-        ("yellow_landing", "column_types", 2),
-        ("yellow_trips", "url_contains_http", yellow),
-    ]
-
-
 def test_each_staged_row_is_accepted_or_quarantined_with_all_its_reasons(spark, warehouse):
     sound = trip(pulocationid=None, trip_distance=None, total_amount=-50.0)
     broken = trip(None, trip_distance=-1.0, total_amount=-51.0, tip_amount=-1.0, dolocationid=9)

@@ -5,9 +5,8 @@ import pytest
 
 from tests.brute_force import is_near_percentile
 from tests.builders import star, trip, tuples
-from tests.compare import expected
+from tests.compare import assert_same_rows, expected
 from tripmart.reports import demand, duration, revenue
-from tripmart.reports.export import STANDARD_REPORTS
 from tripmart.reports.queries import duration_percentiles, report_export
 
 # The columns by which each exported report is sorted; a minus sign means descending.
@@ -88,20 +87,11 @@ def test_reported_percentiles_lie_at_their_positions(spark, larger_dir):
 
 
 def test_each_report_is_exported_whole_and_in_order(spark, data_dir, tmp_path):
-    summary = {row.report: row for row in report_export(spark, data_dir, str(tmp_path)).collect()}
-    assert summary.keys() == REPORT_ORDER.keys()
-    for report in STANDARD_REPORTS:
-        wanted = expected(data_dir, report.name.replace("percentiles", "percentiles_exact"))
-        total = pytest.approx(sum(wanted[report.control_column].drop_null().to_pylist()))
-        assert summary[report.name][1:] == (",".join(wanted.column_names), wanted.num_rows, total)
-
-        order = {
-            c.strip("-"): "descending" if "-" in c else "ascending"
-            for c in REPORT_ORDER[report.name]
-        }
-        keys = wanted.sort_by(list(order.items())).select(list(order)).to_pylist()
-        with open(
-            tmp_path / "exports" / "reports" / f"{report.name}.csv", encoding="utf-8"
-        ) as file:
+    summary = report_export(spark, data_dir, str(tmp_path))
+    assert_same_rows(summary, expected(data_dir, "report_export"))
+    for report, sort_keys in REPORT_ORDER.items():
+        order = {key.strip("-"): "descending" if "-" in key else "ascending" for key in sort_keys}
+        wanted = expected(data_dir, report).sort_by(list(order.items())).to_pylist()
+        with open(tmp_path / "exports" / "reports" / f"{report}.csv", encoding="utf-8") as file:
             written = [[line[name] for name in order] for line in csv.DictReader(file)]
-        assert written == [["" if v is None else str(v) for v in key.values()] for key in keys]
+        assert written == [["" if row[c] is None else str(row[c]) for c in order] for row in wanted]

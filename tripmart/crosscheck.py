@@ -1,20 +1,21 @@
-"""Plain DuckDB statements of what the queries return, written independently of the Spark code.
+"""Plain DuckDB statements of what the queries return, which share no code with the Spark jobs.
 
 Each lies in the ``sql`` folder of its query's package and reads the input tables by name. A first
-line ``-- uses: a, b`` names other statements that it reads as if they were tables.
+line ``-- uses: a, b`` names other statements that it reads as if they were tables. ``${a}`` stands
+for the whole statement ``a``, which then sees any input table that was redefined around it.
 """
 
 from pathlib import Path
+from string import Template
 
 _USES = "-- uses:"
 
 
 def crosscheck_sql(*more_folders: Path) -> dict[str, str]:
     """Every statement by its name, made complete by the statements that it uses."""
-    paths = [
-        path for root in (Path(__file__).parent, *more_folders) for path in root.rglob("*.sql")
-    ]
-    texts = {path.stem: path.read_text(encoding="utf-8") for path in sorted(paths)}
+    folders = (Path(__file__).parent, *more_folders)
+    paths = sorted(path for folder in folders for path in folder.rglob("*.sql"))
+    texts = {path.stem: path.read_text(encoding="utf-8") for path in paths}
 
     def with_dependencies(name: str) -> list[str]:
         header = texts[name].partition("\n")[0]
@@ -25,4 +26,5 @@ def crosscheck_sql(*more_folders: Path) -> dict[str, str]:
         parts = (f"{part} AS (\n{texts[part]})" for part in dict.fromkeys(with_dependencies(name)))
         return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
-    return {name: statement(name) for name in texts}
+    statements = {name: statement(name) for name in texts}
+    return {name: Template(text).safe_substitute(statements) for name, text in statements.items()}

@@ -38,10 +38,14 @@ def zone_percentiles(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
     """
     trips = star.fact.where(period.contains() & has_plausible_duration())
     histogram = with_zone_labels(trips.groupBy("pu_zone_sk", "trip_minutes").count(), star.dim_zone)
-    zones = histogram_percentiles(
-        histogram, ["zone_id"], "trip_minutes", p50_minutes=0.5, p90_minutes=0.9
+    zones = histogram_percentiles(histogram, ["zone_id"], "trip_minutes", p50=0.5, p90=0.9)
+    # Both are whole tenths of a minute, so rounding takes away only binary noise.
+    return zones.selectExpr(
+        "zone_id AS pu_location_id",
+        "round(p50, 1) AS p50_minutes",
+        "round(p90, 1) AS p90_minutes",
+        "count AS trips",
     )
-    return zones.withColumnsRenamed({"zone_id": "pu_location_id", "count": "trips"})
 
 
 def zone_durations(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
