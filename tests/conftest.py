@@ -8,7 +8,7 @@ from tripmart.session import build_session
 from tripmart.storage.warehouse import Warehouse
 
 # Tiny inputs never repay the optimising compiler.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")

@@ -4,19 +4,14 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze, star, trip, tuples, write_monthly_file
-from tests.compare import assert_same_rows, expected, reloaded_inputs
+from tests.builders import star, trip, tuples
+from tests.compare import assert_same_rows
 from tests.plan_metrics import scanned_rows
-from tripmart.ingest.bronze import BronzeLoader, import_bronze, loaded_months
-from tripmart.ingest.grid import FileMonth
 from tripmart.models import layout
 from tripmart.models.fact import FCT_TRIPS
-from tripmart.models.incremental import merge_reloaded_months
 from tripmart.models.layout import CLUSTERED_FACT, scan_pickups, write_clustered
-from tripmart.models.queries import fact_incremental_merge, layout_report
-from tripmart.periods import RUN_CLOCK, Period
-from tripmart.schemas import YELLOW
-from tripmart.sources.landing import LandingFolder
+from tripmart.models.queries import layout_report, pickup_range_scan
+from tripmart.periods import Period
 from tripmart.storage.warehouse import Warehouse
 
 MARCH = Period.of_month(2019, 3)
@@ -51,6 +46,11 @@ def test_a_scan_of_a_month_reads_only_that_month(layouts):
     assert scanned_rows(march) == plain.count()
 
 
+def test_a_ready_made_scan_uses_the_table_that_its_target_holds(spark, warehouse):
+    write_clustered(warehouse, star(spark, trip(), trip("2019-04-01 00:00:00")).fact)
+    assert pickup_range_scan(spark, "no inputs needed", warehouse.root, MARCH).count() == 1
+
+
 def test_a_scan_of_a_day_skips_most_of_its_month(spark, warehouse):
     half_minutes = star(spark, trip("2019-03-01 00:00:00")).fact.selectExpr(
         "* EXCEPT (pickup_datetime)",
@@ -83,46 +83,3 @@ def test_layout_report_equals_a_comparison_of_all_files(layouts):
         assert (figures[name].files, figures[name].files_touched) == (len(ranges), touched)
         assert figures[name].mean_overlap_depth == pytest.approx(1 + 2 * overlaps / len(ranges))
     assert figures["clustered"].bytes_touched < figures["unclustered"].bytes_touched / 5
-
-
-def test_incremental_merge_equals_a_rebuild(spark, data_dir):
-    merged = fact_incremental_merge(spark, data_dir).drop("trip_sk")
-    assert_same_rows(merged, expected(data_dir, "fact_rows", **reloaded_inputs(data_dir)))
-
-
-def test_merge_inserts_updates_and_deletes_even_after_a_stop(
-    spark, warehouse, tmp_path, monkeypatch
-):
-    untouched = trip("2019-06-01 08:00:00")
-    withdrawn = trip("2019-01-07 08:00:00", month=3)
-    shadowed = trip("2019-02-07 08:00:00", tip_amount=2.0)
-    shadowing = trip("2019-02-07 08:00:00", month=3)
-    before = [untouched, withdrawn, shadowed, shadowing, trip()]
-    old = star(spark, *before)
-    import_bronze(warehouse, {YELLOW: bronze(spark, *before)})
-    old_files = set(write_clustered(warehouse, old.fact).inputFiles())
-
-    write_monthly_file(tmp_path, "2019-03", trip(tip_amount=3.0), trip("2019-04-01 08:00:00"))
-    loader = BronzeLoader(warehouse, LandingFolder(spark, str(tmp_path)), RUN_CLOCK)
-    reloaded = loaded_months(loader.load({FileMonth(YELLOW, 2019, 3): "https://trips.example"}))
-
-    def lose_february_and_stop(*_):
-        warehouse.clear_partitions(CLUSTERED_FACT, [201902])
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(warehouse, "replace_partitions", lose_february_and_stop)
-        merge_reloaded_months(warehouse, reloaded, old.dim_zone)
-    assert merge_reloaded_months(warehouse, reloaded, old.dim_zone) == [
-        201901,
-        201902,
-        201903,
-        201904,
-    ]
-    assert merge_reloaded_months(warehouse, [], old.dim_zone) == []
-
-    fact = warehouse.read(CLUSTERED_FACT)
-    wanted = [(201902, 2, 2.0), (201903, 3, 3.0), (201904, 3, 1.0), (201906, 6, 1.0)]
-    assert tuples(fact, "pickup_month", "month", "tip_amount") == wanted
-    assert len(old_files & set(fact.inputFiles())) == 1
-    assert len(set(tuples(old.fact, "trip_sk")) & set(tuples(fact, "trip_sk"))) == 3

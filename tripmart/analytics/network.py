@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from tripmart.models.fact import Star, has_both_zones, has_plausible_duration
 from tripmart.models.zones import with_zone_once
-from tripmart.operators.graph import page_rank, shortest_paths, successor_components, vertices
+from tripmart.operators.graph import (
+    page_rank,
+    shortest_paths,
+    successor_components,
+    vertices,
+    weighted_degrees,
+)
 from tripmart.reports.routes import ROUTE, route_percentiles
 from tripmart.storage.scratch import materialize
 
@@ -16,12 +22,7 @@ from tripmart.storage.scratch import materialize
 def rank_zones(star: Star, damping: float = 0.85) -> DataFrame:
     """Each zone's pickups, drop-offs and PageRank ``score`` in the flow of trips."""
     routes = _trip_counts(star, star.fact.where(has_both_zones()))
-    ends = routes.selectExpr(
-        "stack(2, source, weight, 0L, target, 0L, weight) AS (vertex, up, off)"
-    )
-    volumes = ends.groupBy("vertex").agg(
-        F.sum("up").alias("pickups"), F.sum("off").alias("dropoffs")
-    )
+    volumes = weighted_degrees(routes).toDF("vertex", "pickups", "dropoffs")
     return volumes.join(page_rank(routes, damping), "vertex").withColumnRenamed("vertex", "zone_id")
 
 

@@ -14,16 +14,15 @@ from tripmart.audit.coverage import (
     update_status_sheet,
 )
 from tripmart.audit.loads import count_bronze
-from tripmart.ingest.bronze import read_bronze
+from tripmart.ingest.bronze import bronze_table, read_bronze
 from tripmart.ingest.grid import ALL_MONTHS, BACKFILL_YEARS, MonthGrid
 from tripmart.ingest.manifest import build_manifest
-from tripmart.models.fact import Star, build_fact
-from tripmart.models.layout import clustered_star, write_clustered
-from tripmart.models.silver import clean_trips
-from tripmart.models.staging import stage_all
+from tripmart.models.fact import Star
+from tripmart.models.layout import clustered_star
 from tripmart.models.zones import DIM_ZONE
 from tripmart.periods import WHOLE_YEAR, Period
 from tripmart.plans.build import MODELS, build_models
+from tripmart.plans.incremental import all_pickup_months, rebuild_months
 from tripmart.plans.refresh import (
     RefreshReport,
     check_warehouse,
@@ -32,7 +31,7 @@ from tripmart.plans.refresh import (
 )
 from tripmart.reports.export import export_reports
 from tripmart.schemas import SERVICES
-from tripmart.session import build_session
+from tripmart.session import build_session, size_shuffles
 from tripmart.sources.landing import LandingFolder
 from tripmart.storage.warehouse import Warehouse
 
@@ -79,8 +78,9 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 def cluster(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Build the fact clustered by pickup from bronze, for range scans and for updates."""
-    trips = clean_trips(stage_all(read_bronze(warehouse)))
-    write_clustered(warehouse, build_fact(trips, warehouse.read(DIM_ZONE)))
+    months = [] if options.resume else all_pickup_months(warehouse)
+    rebuilt = rebuild_months(warehouse, months, warehouse.read(DIM_ZONE), options.months_per_job)
+    print("rebuilt", len(rebuilt), "pickup months")
     return True
 
 
@@ -115,6 +115,13 @@ def _probes(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame | No
     return warehouse.spark.read.parquet(options.probes) if options.probes else None
 
 
+def _trip_bytes(warehouse: Warehouse, options: argparse.Namespace) -> int:
+    """The size of bronze and of the files that the command may add to it."""
+    bronze = [warehouse.location(bronze_table(service)) for service in SERVICES]
+    folders = filter(None, [*bronze, vars(options).get("landing")])
+    return sum(warehouse.files.size(path) for path in folders if warehouse.files.exists(path))
+
+
 def _print_outcome(outcome: RefreshReport) -> bool:
     for load in outcome.loads:
         print(load.month.file_name, load.outcome, load.error or "")
@@ -149,7 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--probes", refresh, update, help="load only what this log of requests calls available")
     option("--probes", coverage, required=True, help="log of availability requests, as Parquet")
     option("--zones", refresh, required=True, nargs="+", help="zone lists to try, in order")
-    option("--resume", refresh, action="store_true", help="skip months that are already loaded")
+    option("--resume", refresh, cluster, action="store_true", help="skip the finished months")
+    option("--months-per-job", cluster, type=int, default=12, help="pickup months per shuffle")
     option("--select", build, check, nargs="+", choices=[model.name for model in MODELS])
     option("--year", report, type=int, help="pickup year to report on, instead of 2019")
     option("--clustered", report, action="store_true", help="read the year from the clustered fact")
@@ -162,4 +170,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     warehouse = Warehouse(build_session(), options.warehouse, options.database)
+    size_shuffles(warehouse.spark, _trip_bytes(warehouse, options))
     return 0 if options.command(warehouse, options) else 1

@@ -47,8 +47,8 @@ def build_manifest(
 ) -> DataFrame:
     """Judge each month of the grid by its latest probe; a month without one is missing.
 
-    The manifest is checked before it is returned: one row per month of the grid, all columns in
-    their types, and a web address in every row.
+    The manifest is checked before it is returned: one row per month of the grid, so 264 by default,
+    all columns in their types, and a web address in every row.
     """
     answers = probes.withColumns(
         {

@@ -1 +1 @@
-"""Staging, silver and the star schema, and how the fact table is laid out and kept current."""
+"""Staging, silver and the star schema, and how the fact table is laid out."""

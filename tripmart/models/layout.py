@@ -24,9 +24,11 @@ CLUSTER_KEY = ["pickup_month", "pickup_date", "pu_zone_sk", "pickup_datetime", "
 MAX_PUSHED_KEYS = 1000
 
 
-def pickup_months(cleaned: DataFrame) -> list[int]:
+def pickup_months(*cleaned: DataFrame) -> list[int]:
     """The months in which cleaned trips begin. Plausible pickups span about two hundred."""
-    months = cleaned.select(month_number("pickup_datetime")).distinct()
+    months = union_all(
+        rows.select(month_number("pickup_datetime").alias("month")) for rows in cleaned
+    )
     return sorted(month for (month,) in months.collect())
 
 

@@ -3,11 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.ingest.bronze import loaded_months
-from tripmart.ingest.queries import reload_bronze
 from tripmart.models.codes import PAYMENT, RATE, CodeSet, count_code_usage
 from tripmart.models.fact import FCT_TRIPS, derive_star, portable_keys
-from tripmart.models.incremental import merge_reloaded_months
 from tripmart.models.layout import (
     CLUSTERED_FACT,
     compare_layouts,
@@ -20,7 +17,6 @@ from tripmart.models.staging import stage, stage_all, staged_view_name
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.joins import union_all
 from tripmart.periods import WHOLE_YEAR, Period
-from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Warehouse
 
@@ -81,13 +77,14 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact clustered by pickup time and zone, and read it back."""
-    return without_helpers(_clustered_fact(spark, data_dir, target))
+    fact = derive_star(spark, data_dir).fact
+    return without_helpers(write_clustered(Warehouse(spark, target), fact))
 
 
 def pickup_range_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, period: Period = WHOLE_YEAR
 ) -> DataFrame:
-    """Store the clustered fact and fetch the trips of a period from it."""
+    """Fetch the trips of a period from the clustered fact."""
     return scan_pickups(_clustered_fact(spark, data_dir, target), period)
 
 
@@ -98,7 +95,7 @@ def pickup_zone_scan(
     period: Period = WHOLE_YEAR,
     service_zone: str = "Airfield",
 ) -> DataFrame:
-    """Store the clustered fact and fetch a period's pickups in the zones of one service zone."""
+    """Fetch a period's pickups in the zones of one service zone from the clustered fact."""
     zones = Inputs(spark, data_dir).zones().where(F.col("service_zone") == service_zone)
     keys = build_dim_zone(zones.where(F.isnotnull("locationid"))).select("zone_sk")
     return scan_pickups(_clustered_fact(spark, data_dir, target), period, keys)
@@ -107,13 +104,17 @@ def pickup_zone_scan(
 def monthly_trips_scan(
     spark: SparkSession, data_dir: str, target: str | None = None, period: Period = WHOLE_YEAR
 ) -> DataFrame:
-    """Store the clustered fact and count a period's pickups per file month and service."""
+    """Count a period's pickups in the clustered fact per file month and service."""
     trips = pickup_range_scan(spark, data_dir, target, period)
     return trips.groupBy("year", "month", "service_type").agg(F.count("*").alias("trips"))
 
 
 def _clustered_fact(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
-    return write_clustered(Warehouse(spark, target), derive_star(spark, data_dir).fact)
+    """The clustered fact under ``target``, which is written first if it is not there yet."""
+    warehouse = Warehouse(spark, target)
+    if warehouse.location(CLUSTERED_FACT):
+        return warehouse.read(CLUSTERED_FACT)
+    return write_clustered(warehouse, derive_star(spark, data_dir).fact)
 
 
 def layout_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -123,18 +124,3 @@ def layout_report(spark: SparkSession, data_dir: str, target: str | None = None)
     tables = {"unclustered": fact, "clustered": write_clustered(warehouse, fact)}
     periods = {"2019": WHOLE_YEAR, "2019-03": Period.of_month(2019, 3)}
     return compare_layouts(tables, periods).orderBy("pickup_range", F.desc("layout"))
-
-
-def fact_incremental_merge(
-    spark: SparkSession, data_dir: str, target: str | None = None
-) -> DataFrame:
-    """Store the fact, reload the landed months into bronze, and update only what they affect."""
-    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    star = derive_star(spark, data_dir)
-    _, results = run_concurrently(
-        spark,
-        lambda: write_clustered(warehouse, star.fact),
-        lambda: reload_bronze(inputs, warehouse),
-    )
-    merge_reloaded_months(warehouse, loaded_months(results), star.dim_zone)
-    return without_helpers(warehouse.read(CLUSTERED_FACT))

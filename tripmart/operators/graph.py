@@ -25,6 +25,14 @@ def vertices(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(source, target)) AS vertex").distinct()
 
 
+def weighted_degrees(edges: DataFrame) -> DataFrame:
+    """Each ``vertex`` with the summed ``weight`` of the edges that leave it and that reach it."""
+    ends = edges.selectExpr(
+        "stack(2, source, weight, 0L, target, 0L, weight) AS (vertex, outgoing, incoming)"
+    )
+    return ends.groupBy("vertex").sum("outgoing", "incoming").toDF(*ends.columns)
+
+
 def page_rank(
     edges: DataFrame,
     damping: float = 0.85,

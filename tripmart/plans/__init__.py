@@ -1 +1 @@
-"""Jobs that run many steps in order: the model build and the whole refresh."""
+"""Jobs that run many steps in order: the model build, the refresh and the update."""

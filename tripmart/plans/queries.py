@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import decimal_sum
-from tripmart.ingest.bronze import import_bronze
+from tripmart.ingest.bronze import import_bronze, loaded_months
 from tripmart.ingest.grid import BACKFILL_YEARS, MonthGrid
-from tripmart.ingest.queries import unpack_zone_lists
+from tripmart.ingest.queries import reload_bronze, unpack_zone_lists
 from tripmart.ingest.zones import TAXI_ZONES, load_zones
-from tripmart.models.fact import FCT_TRIPS, Star
+from tripmart.models.fact import FCT_TRIPS, Star, derive_star
+from tripmart.models.layout import CLUSTERED_FACT, without_helpers, write_clustered
 from tripmart.models.zones import with_zone_once
 from tripmart.operators.joins import union_all
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import MODELS, bronze_sources, build_models, dependents_of
+from tripmart.plans.incremental import merge_reloaded_months
 from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import MONTH_KEY
 from tripmart.session import run_concurrently
@@ -72,6 +74,21 @@ def warehouse_refresh(
     )
 
 
+def fact_incremental_merge(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Store the fact, reload the landed months into bronze, and update only what they affect."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
+    star = derive_star(spark, data_dir)
+    _, results = run_concurrently(
+        spark,
+        lambda: write_clustered(warehouse, star.fact),
+        lambda: reload_bronze(inputs, warehouse),
+    )
+    merge_reloaded_months(warehouse, loaded_months(results), star.dim_zone)
+    return without_helpers(warehouse.read(CLUSTERED_FACT))
+
+
 def rebuild_after_zone_change(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -13,6 +13,10 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A trip takes about ten times its Parquet size in memory, so a task sorts some 600 MB.
+PARQUET_BYTES_PER_PARTITION = 64 << 20
+MAX_SHUFFLE_PARTITIONS = 100_000
+
 # No result depends on these settings, so the jobs may as well run in a session made elsewhere.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,6 +37,16 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit trips of this size; never lower it.
+
+    Adaptive execution merges partitions that turn out small, but it splits none of an aggregate.
+    """
+    needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", needed)
+
+
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Call independent actions at once, so that their Spark jobs share the cluster.
 
