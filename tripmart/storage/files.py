@@ -44,7 +44,7 @@ class Files:
     def count(self, path: str) -> int:
         """The files at or below a path, not counting the markers directly in it."""
         system, location = self._locate(path)
-        markers = system.globStatus(self._path(location, "_*")) if self.is_folder(path) else []
+        markers = system.globStatus(self._path(location, "[_.]*")) if self.is_folder(path) else []
         return system.getContentSummary(location).getFileCount() - len(markers)
 
     def names(self, folder: str) -> list[str]:

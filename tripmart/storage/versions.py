@@ -11,7 +11,7 @@ from contextlib import contextmanager
 
 from tripmart.storage.files import Files
 
-COMPLETE_MARKER = "_COMPLETE"
+COMPLETE_MARKER = ".complete"
 
 
 def current_version(files: Files, parent: str) -> str | None:
