@@ -1,9 +1,12 @@
+import inspect
 import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.awkward import write_awkward_inputs
+from tripmart.ingest.grid import BACKFILL
 from tripmart.session import build_session
 from tripmart.storage.warehouse import Warehouse
 
@@ -34,6 +37,20 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def bounded_collects(monkeypatch):
+    """Fail any test in which the library collects more rows than a control table has."""
+    collect = DataFrame.collect
+
+    def checked_collect(rows):
+        collected = collect(rows)
+        caller = inspect.currentframe().f_back.f_globals["__name__"]
+        assert not caller.startswith("tripmart") or len(collected) <= BACKFILL.size, caller
+        return collected
+
+    monkeypatch.setattr(DataFrame, "collect", checked_collect)
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -4,7 +4,7 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import star, trip, tuples
+from tests.builders import cleaned, star, trip, tuples
 from tests.compare import assert_same_rows
 from tests.plan_metrics import scanned_rows
 from tripmart.models import layout
@@ -33,6 +33,11 @@ def file_ranges(stored):
     return tuples(ranges, "a", "b")
 
 
+def test_each_pickup_month_is_listed_once(spark):
+    trips = cleaned(spark, trip(), trip(), trip("2018-12-31 23:59:59"))
+    assert layout.pickup_months(trips, trips) == [201812, 201903]
+
+
 def test_clustered_files_share_at_most_one_day(layouts):
     days = sorted((first.date(), last.date()) for first, last in file_ranges(layouts[2]))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(days))

@@ -26,9 +26,8 @@ MAX_PUSHED_KEYS = 1000
 
 def pickup_months(*cleaned: DataFrame) -> list[int]:
     """The months in which cleaned trips begin. Plausible pickups span about two hundred."""
-    months = union_all(
-        rows.select(month_number("pickup_datetime").alias("month")) for rows in cleaned
-    )
+    pickups = union_all(trips.select("pickup_datetime") for trips in cleaned)
+    months = pickups.select(month_number("pickup_datetime")).distinct()
     return sorted(month for (month,) in months.collect())
 
 
