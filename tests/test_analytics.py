@@ -4,9 +4,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests import brute_force
-from tests.builders import star, trip, tuples
+from tests.builders import TWICE_NAMED, bronze, star, trip, tuples
 from tests.compare import expected
-from tripmart.analytics import queries, sketches
+from tripmart.analytics import network, queries, sketches
+from tripmart.models.staging import stage
+from tripmart.schemas import YELLOW
 
 
 def records(data_dir, statement, *columns):
@@ -24,13 +26,25 @@ def test_distinct_trips_are_estimated_within_five_percent(spark, larger_dir):
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
+def test_a_ride_in_two_files_counts_once_and_nulls_keep_their_place(spark):
+    resent = [trip(), trip(total_amount=99.0), trip(month=4)]
+    incomplete = [trip(pulocationid=None), trip(pulocationid=2, dolocationid=None), trip(None)]
+    months = sketches.sketch_rides(stage(bronze(spark, *resent, *incomplete), YELLOW))
+    assert tuples(sketches.estimate_distinct_rides(months).drop("service_type")) == [
+        (1, None, None, 6, 4),
+        (2, 2019, None, 6, 4),
+        (3, 2019, 3, 5, 4),
+        (3, 2019, 4, 1, 1),
+    ]
+
+
 def test_total_percentiles_stay_within_their_error(spark, larger_dir):
     totals = defaultdict(list)
     for *year, total in records(larger_dir, "fact_rows", "service_type", "year", "total_amount"):
         if total is not None:
             totals[tuple(year)].append(total)
     report = tuples(queries.approx_fare_percentiles(spark, larger_dir))
-    assert {row[:2]: row[2] for row in report} == {year: len(all) for year, all in totals.items()}
+    assert {row[:2]: row[2] for row in report} == {key: len(rows) for key, rows in totals.items()}
     for row in report:
         for estimate, share in zip(row[3:], (0.5, 0.9, 0.95), strict=True):
             assert brute_force.is_near_percentile(estimate, totals[row[:2]], share)
@@ -57,6 +71,31 @@ def test_frequent_routes_miss_none_and_list_no_rare_one(spark, larger_dir):
         assert abs(estimate - exact[item]) <= support / 4
 
 
+def test_frequent_routes_stand_out_of_more_routes_than_a_sketch_holds(spark):
+    trips = spark.range(20_000).selectExpr(
+        "CASE WHEN id % 20 = 0 THEN -1 WHEN id % 50 = 1 THEN -2 WHEN id % 10 <> 7 THEN id END"
+        " AS pu_location_id",
+        "999L AS do_location_id",
+        "TIMESTAMP_NTZ '2019-03-10 02:30:00' AS pickup_datetime",
+    )
+    found = tuples(sketches.frequent_routes(trips, support=0.05))
+    assert found == [(-1, 999, 2, pytest.approx(1000, abs=18_000 * 0.05 / 4))]
+
+
+def test_a_detour_can_beat_a_link_and_a_rare_route_is_none(spark):
+    durations = {(1, 2): [4, 5, 6, 7], (2, 3): [3, 3, 9], (1, 3): [20] * 3, (3, 1): [1, 1, 240]}
+    trips = [
+        trip(minutes=minutes, vendorid=copy, pulocationid=origin, dolocationid=destination)
+        for (origin, destination), route in {**durations, (3, 9): [1] * 3}.items()
+        for copy, minutes in enumerate(route)
+    ]
+    assert tuples(network.travel_times(star(spark, *trips, zone_rows=TWICE_NAMED))) == [
+        (1, 2, 5.5, 1, 5.5),
+        (1, 3, 8.5, 2, 20),
+        (2, 3, 3, 1, 3),
+    ]
+
+
 def test_zone_ranks_equal_power_iteration(spark, data_dir):
     ends = records(data_dir, "zoned_trips", "pu_zone_id", "do_zone_id")
     routes = [route for route in ends if None not in route]
@@ -73,7 +112,7 @@ def test_travel_times_equal_floyd_warshall(spark, data_dir):
     ):
         if None not in route and minutes in range(1, 240):
             durations[tuple(route)].append(minutes)
-    links = {route: statistics.median(all) for route, all in durations.items() if len(all) >= 3}
+    links = {route: statistics.median(seen) for route, seen in durations.items() if len(seen) >= 3}
     paths = brute_force.shortest_paths([(*route, minutes) for route, minutes in links.items()])
     wanted = [(*path, links.get(path[:2])) for path in paths]
     assert tuples(queries.zone_travel_times(spark, data_dir)) == wanted != []

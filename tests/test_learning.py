@@ -1,14 +1,18 @@
 import random
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import star, trip, tuples
+from tests.builders import TWICE_NAMED, star, trip, tuples
 from tests.compare import expected
 from tripmart.learning import queries
 from tripmart.learning.anomalies import score_anomalies
-from tripmart.learning.regression import DURATION_MODEL, TRAINING_END
+from tripmart.learning.forecast import backtest_forecast
+from tripmart.learning.regression import DURATION_MODEL, TIP_MODEL, TRAINING_END
+from tripmart.learning.rhythms import cluster_zones
+from tripmart.periods import Period
 
 CARD_KEY = "c4ca4238a0b923820dcc509a6f75849b"
 
@@ -54,6 +58,19 @@ def test_later_trips_teach_nothing_and_odd_ones_are_scored(spark, tmp_path):
     assert 0 <= predictions[1e300] <= 239
 
 
+def test_tips_are_learned_from_cards_and_never_from_the_total(spark, tmp_path):
+    card = [trip(trip_distance=float(miles), tip_amount=float(miles)) for miles in range(1, 20)]
+    cash = [trip(vendorid=copy, payment_type=2, tip_amount=0.0) for copy in range(50)]
+    later = [trip("2020-03-03 10:00:00", total_amount=total) for total in (5.0, 5000.0)]
+    odd = trip("2020-03-03 10:00:00", minutes=-9, trip_distance=None, ratecodeid=None)
+    refund = trip("2020-03-03 11:00:00", tip_amount=-1.0)
+    fact = star(spark, *card, *cash, *later, odd, refund).fact
+    scored = TIP_MODEL.backtest(fact, str(tmp_path / "model"))
+    cheap, dear, unknown = (tip for _, tip in tuples(scored, "trip_distance", "predicted_tip"))
+    assert cheap == dear == pytest.approx(2, abs=0.1)
+    assert 0 <= unknown <= TIP_MODEL.ceiling
+
+
 def test_training_needs_trips(spark, tmp_path):
     with pytest.raises(ValueError, match="no trips"):
         DURATION_MODEL.train(star(spark, trip(minutes=0)).fact, str(tmp_path / "model"))
@@ -79,6 +96,27 @@ def test_forecast_is_as_good_as_weekday_means(spark, sample):
     assert error(forecast.forecast_trips) <= 1.1 * error(baseline)
 
 
+def test_a_steady_week_is_forecast_whatever_the_horizon_holds(spark):
+    tuesdays = [trip(f"2019-03-{day} 10:00:00") for day in ("05", "12")]
+    rush = [trip("2019-03-20 10:00:00", vendorid=copy) for copy in range(9)]
+    elsewhere = [trip(pulocationid=None), trip("2019-03-19 10:00:00", pulocationid=3)]
+    trips = star(spark, *tuesdays, *rush, *elsewhere, zone_rows=TWICE_NAMED)
+    start, split, end = (datetime(2019, 3, day) for day in (5, 19, 21))
+    forecast = backtest_forecast(trips, Period(start, split), Period(split, end))
+    assert tuples(forecast) == [(1, date(2019, 3, 19), 0, 1.0), (1, date(2019, 3, 20), 9, 0.0)]
+
+
+def test_zones_with_one_rhythm_share_a_cluster_and_quiet_ones_get_none(spark):
+    pickups = {(1, "08"): 10, (2, "08"): 30, (3, "23"): 9, (None, "23"): 10}
+    trips = [
+        trip(f"2019-03-05 {hour}:00:00", vendorid=copy, pulocationid=zone)
+        for (zone, hour), count in pickups.items()
+        for copy in range(count)
+    ]
+    clusters = cluster_zones(star(spark, *trips, zone_rows=TWICE_NAMED))
+    assert tuples(clusters) == [(1, 10, 0, 0.0), (2, 30, 0, 0.0)]
+
+
 def test_each_zone_is_nearest_to_its_own_cluster(spark, sample):
     folder, trips = sample
     counts = pd.crosstab(trips.pu_zone_id, trips.pickup_datetime.dt.hour)

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import ZONES, bronze, cleaned, star, trip, tuples, zones
+from tests.builders import TWICE_NAMED, bronze, cleaned, star, trip, tuples, zones
 from tests.compare import assert_same_rows
 from tripmart.models.codes import CODE_SETS
 from tripmart.models.fact import build_fact
@@ -9,8 +9,6 @@ from tripmart.models.silver import build_silver
 from tripmart.models.staging import stage
 from tripmart.schemas import YELLOW
 
-TWICE_NAMED = [*ZONES, (1, "West", "Aspen", "Core"), (None, "Nowhere", "No id", None)]
-
 
 def test_cleaning_drops_implausible_pickups_and_nulls_invalid_measures(spark):
     dropped = [
