@@ -86,8 +86,8 @@ def test_summary_join_gives_the_same_rows_broadcast_or_salted(spark, bound):
     assert tuples(joined) == [(0, 0, 1), (1, 1, 1), *((2, value, 98) for value in range(2, 100))]
 
 
-def test_copies_of_one_row_are_spread_evenly(spark, many_partitions):
-    rows = spark.range(6000).selectExpr("if(id < 3000, 0, id DIV 100) AS month")
+def test_copies_of_one_row_are_spread_evenly(spark):
+    rows = spark.range(0, 6000, 1, 8).selectExpr("if(id < 3000, 0, id DIV 100) AS month")
     sizes = spread_by(rows, "month").groupBy(F.spark_partition_id()).count()
     assert sum(size for _, size in tuples(sizes)) == 6000
     assert max(size for _, size in tuples(sizes)) < 1500

@@ -99,7 +99,9 @@ def sort_for_storage(trips: DataFrame) -> DataFrame:
 
 def arrange_for_storage(trips: DataFrame, service: Service) -> DataFrame:
     """Lay out scanned rows of mixed months so that each month gets few files of even size."""
-    return sort_for_storage(spread_by(with_helper_columns(trips, service), "file_month"))
+    # Even a small table has a hundred months, and so a hundred files to write.
+    spread = spread_by(with_helper_columns(trips, service), "file_month", least_tasks=8)
+    return sort_for_storage(spread)
 
 
 def import_bronze(warehouse: Warehouse, bronze: Mapping[Service, DataFrame]) -> None:

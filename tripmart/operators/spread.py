@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_by(scanned: DataFrame, column: str) -> DataFrame:
+def spread_by(scanned: DataFrame, column: str, least_tasks: int = 1) -> DataFrame:
     """Give each task as many rows as the others, and as few values of ``column`` as possible.
 
     Rare values share a task, and a common one is split even if its rows are all copies. The split
     goes by position, so the rows must come from files, where a retried task finds the same order.
     """
+    # With a fixed number, Spark does not merge the tasks of copies because they compress well.
+    tasks = max(scanned.rdd.getNumPartitions(), least_tasks)
     numbered = scanned.withColumn("_position", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(column, "_position").drop("_position")
+    return numbered.repartitionByRange(tasks, column, "_position").drop("_position")
