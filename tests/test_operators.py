@@ -93,6 +93,15 @@ def test_copies_of_one_row_are_spread_evenly(spark):
     assert max(size for _, size in tuples(sizes)) < 1500
 
 
+def test_a_lost_shuffle_is_redone_with_each_row_in_its_old_place(spark):
+    rows = spark.range(0, 2000, 1, 4).selectExpr("id", "0 AS month")
+    placed = spread_by(rows, "month").select("id", F.spark_partition_id())
+    before = tuples(placed)
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tuples(placed) == before
+
+
 def test_k_means_finds_the_groups_that_its_start_lacks(spark):
     corners = np.array([(0, 0), (0, 9), (9, 0), (9, 9)]).repeat(5, axis=0)
     vectors = corners + np.random.default_rng(1).normal(0, 0.1, corners.shape)

@@ -58,14 +58,9 @@ def build_manifest(
     )
     latest = keep_latest(answers, MONTH_KEY, ["checked_at", "probe_id"])
     notes = F.when(F.isnull("probe_id"), "missing").otherwise(availability_notes(strict))
-    manifest = (
-        grid.table(probes.sparkSession)
-        .join(latest, MONTH_KEY, "left")
-        .withColumns(
-            {"url": file_url(publisher), "has_parquet": is_available(strict), "notes": notes}
-        )
-        .selectExpr(*MANIFEST_COLUMNS)
-    )
+    findings = {"url": file_url(publisher), "has_parquet": is_available(strict), "notes": notes}
+    months = grid.table(probes.sparkSession).join(latest, MONTH_KEY, "left")
+    manifest = months.withColumns(findings).selectExpr(*MANIFEST_COLUMNS)
     enforce_contract("manifest", manifest, Contract(MANIFEST_COLUMNS, "url", row_count=grid.size))
     return manifest
 
@@ -77,9 +72,8 @@ def list_landed_files(landing: LandingFolder, grid: MonthGrid = BACKFILL) -> Dat
     """
     landed = {name for service in grid.services for name in landing.file_names(service)}
     sizes = [(name, landing.size(name)) for name in landed & {cell.file_name for cell in grid}]
-    listing = literal_table(
-        landing.spark, {"file_name": "string", "content_length": "bigint"}, sizes
-    )
+    columns = {"file_name": "string", "content_length": "bigint"}
+    listing = literal_table(landing.spark, columns, sizes)
     return (
         grid.table(landing.spark)
         .withColumn("file_name", file_name())

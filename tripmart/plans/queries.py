@@ -16,7 +16,7 @@ from tripmart.models.layout import CLUSTERED_FACT, without_helpers, write_cluste
 from tripmart.models.zones import with_zone_once
 from tripmart.operators.joins import union_all
 from tripmart.periods import RUN_CLOCK
-from tripmart.plans.build import MODELS, bronze_sources, build_models, dependents_of
+from tripmart.plans.build import MODELS, bronze_sources, build_models, dependents_of, read_models
 from tripmart.plans.incremental import merge_reloaded_months
 from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import MONTH_KEY
@@ -31,16 +31,15 @@ def model_build(
     target: str | None = None,
     selection: Collection[str] | None = None,
 ) -> DataFrame:
-    """Build all models, or a selection, and list each with its kind and its rows."""
-    inputs = Inputs(spark, data_dir)
+    """Build all models or a selection, then list every model there is with its kind and rows."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     sources = bronze_sources(inputs.bronze(), inputs.zones())
-    built = build_models(Warehouse(spark, target), selection, sources)
+    built = build_models(warehouse, selection, sources)
+    kinds = {m.name: m.kind for m in MODELS if not m.table or warehouse.location(m.table)}
+    models = {**built, **read_models(warehouse, kinds.keys() - built.keys(), sources)}
     return union_all(
-        built[model.name].selectExpr(
-            f"'{model.name}' AS model", f"'{model.kind}' AS kind", "count(*) AS row_count"
-        )
-        for model in MODELS
-        if model.name in built
+        models[name].selectExpr(f"'{name}' AS model", f"'{kind}' AS kind", "count(*) AS row_count")
+        for name, kind in kinds.items()
     )
 
 
