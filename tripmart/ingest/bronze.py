@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_number
 from tripmart.ingest.grid import FileMonth
+from tripmart.operators.joins import as_lookup
 from tripmart.operators.spread import spread_by
 from tripmart.schemas import LINEAGE_COLUMNS, MONTH_KEY, SERVICES, Service
 from tripmart.session import map_concurrently
@@ -207,7 +208,7 @@ class BronzeLoader:
     def _replace(self, service: Service, deliveries: Sequence[_Delivery]) -> list[LoadResult]:
         table = bronze_table(service)
         trips = self.landing.scan(service, [delivery.file for delivery in deliveries])
-        stamped = trips.join(F.broadcast(self._lineage(deliveries)), "file_name")
+        stamped = trips.join(as_lookup(self._lineage(deliveries)), "file_name")
         with reading(self.landing.path):
             sizes = dict(trips.groupBy("file_name").count().collect())
             # The files already are the months, so the trips need no shuffle.
@@ -224,7 +225,7 @@ class BronzeLoader:
         return results
 
     def _lineage(self, deliveries: Sequence[_Delivery]) -> DataFrame:
-        """One row per file, so a few hundred at most."""
+        """One row per file, with what its trips are stamped with."""
         stamp = ingest_stamp(self.clock)
 
         def row(delivery: _Delivery) -> tuple:

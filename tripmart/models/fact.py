@@ -13,6 +13,7 @@ from tripmart.models.silver import clean_trips
 from tripmart.models.staging import TRIP_COLUMNS, stage_all
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.dedup import keep_latest
+from tripmart.operators.joins import as_lookup
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.warehouse import Table, Warehouse
 
@@ -90,7 +91,7 @@ def surviving_trips(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
 
 def _zone_keys(dim_zone: DataFrame) -> dict[str, DataFrame]:
     """For each id column of a trip, a table with one key per listed id."""
-    keys = dim_zone.groupBy("zone_id").agg(F.min("zone_sk"))
+    keys = as_lookup(dim_zone.groupBy("zone_id").agg(F.min("zone_sk")))
     return {
         "pu_location_id": keys.toDF("pu_location_id", "pu_zone_sk"),
         "do_location_id": keys.toDF("do_location_id", "do_zone_sk"),

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tripmart.functions.times import minutes_between
 from tripmart.models.codes import CODE_SETS
 from tripmart.models.staging import STAGED_COLUMNS
+from tripmart.operators.joins import as_lookup
 from tripmart.periods import PLAUSIBLE_PICKUPS, Period
 
 SILVER_VIEW = "silver_trips"
@@ -42,13 +43,10 @@ def label_codes(trips: DataFrame) -> DataFrame:
 
 
 def label_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add borough and zone name at both ends. An id listed twice gives the trip twice.
-
-    Spark broadcasts the zone list while its files are under the broadcast threshold; beyond that
-    it shuffles, and adaptive execution splits the busy zones.
-    """
+    """Add borough and zone name at both ends. An id listed twice gives the trip twice."""
+    lookup = as_lookup(zones)
     for end in ("pu", "do"):
-        labels = zones.selectExpr(
+        labels = lookup.selectExpr(
             f"locationid AS {end}_location_id", f"borough AS {end}_borough", f"zone AS {end}_zone"
         )
         trips = trips.join(labels, f"{end}_location_id", "left")

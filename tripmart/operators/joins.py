@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import row_hash
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_LOOKUP_BYTES = 8 << 20
 SALTS = 32
 
 
@@ -22,6 +23,16 @@ def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
 
 
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if the size of its files allows it; no job is run to check.
+
+    This keeps trips from being shuffled by zone even where automatic broadcasts are switched off.
+    A larger table, or one of unknown size, is left to Spark's shuffled join.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(rows) if size <= MAX_LOOKUP_BYTES else rows
+
+
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], max_summary_rows: int
 ) -> DataFrame:
