@@ -1,0 +1,66 @@
+"""The filters of a Jaccard join, between one set and a bounded block of sets in a task."""
+
+from fractions import Fraction
+
+import numpy as np
+
+from tripmart.llm.arrays import offsets_of, owners_of
+from tripmart.llm.shingles import prefix_length
+
+SUFFIX_PARTS = 8
+
+
+class SetBlock:
+    """Sets, each given by its size and its ``shared`` elements in rare-first order.
+
+    The elements that are not given match nothing and come first in the order.
+    """
+
+    def __init__(self, sizes: np.ndarray, shared: list[np.ndarray], threshold: Fraction):
+        self.sizes, self.threshold = sizes, threshold
+        offsets = offsets_of([len(each) for each in shared])
+        owners = owners_of(offsets)
+        self.elements, ranks = np.unique(np.concatenate(shared), return_inverse=True)
+        # The extra last row stands for every element that the block lacks.
+        self.holds = np.zeros((len(self.elements) + 1, len(sizes)), bool)
+        self.holds[ranks, owners] = True
+        self.sorted_entries = owners * len(self.holds) + ranks
+        self.ends = offsets[1:]
+
+    def matches(self, size: int, shared: np.ndarray, among: int) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the first ``among`` sets are similar to a set, and their overlaps with it."""
+        part, whole = self.threshold.as_integer_ratio()
+        ranks = np.searchsorted(self.elements, shared)
+        rows = np.where(self.elements.take(ranks, mode="clip") == shared, ranks, -1)
+        needed = -(-part * (size + self.sizes) // (part + whole))
+
+        # Length filter: the overlap fits in the smaller set.
+        others = np.flatnonzero((np.minimum(size, self.sizes) >= needed)[:among])
+
+        # Prefix filter: the first common element is in the prefix.
+        in_prefix = prefix_length(size, self.threshold) - (size - len(shared))
+        common = self.holds[rows[:in_prefix]][:, others]
+        is_kept = common.any(axis=0)
+        others, first = others[is_kept], common.argmax(axis=0)[is_kept]
+        if not len(others):
+            return others, others
+
+        # Positional filter: both sets have enough left from that element on.
+        own_rest, other_rest = len(shared) - first, self._count_from(others, ranks[first])
+        is_kept = np.minimum(own_rest, other_rest) >= needed[others]
+        others, first = others[is_kept], first[is_kept]
+
+        # Suffix filter: cut at the same pivots, each part overlaps in its shorter side at most.
+        evenly = np.arange(SUFFIX_PARTS) * len(shared) // SUFFIX_PARTS
+        pivots = np.maximum(first[:, None], evenly)
+        own_parts = np.diff(pivots, append=len(shared))
+        other_parts = -np.diff(self._count_from(others[:, None], ranks[pivots]), append=0)
+        others = others[np.minimum(own_parts, other_parts).sum(axis=1) >= needed[others]]
+
+        overlaps = self.holds[rows].take(others, axis=1).sum(axis=0, dtype=np.int32)
+        is_kept = overlaps >= needed[others]
+        return others[is_kept], overlaps[is_kept]
+
+    def _count_from(self, sets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+        """How many elements of each set have at least the given rank."""
+        return self.ends[sets] - np.searchsorted(self.sorted_entries, sets * len(self.holds) + ranks)
