@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.llm.contamination import find_contamination
+from tripmart.llm.jaccard import jaccard_join
 from tripmart.llm.language import identify_language, train_language_model
+from tripmart.llm.lines import dedup_lines
+from tripmart.llm.mixing import cyclic_weights, plan_mix
 from tripmart.llm.pseudonyms import pseudonymize
+from tripmart.llm.secret_scan import BASE_RULES, scan_secrets
 from tripmart.llm.tokens import count_tokens
+from tripmart.llm.top_k import quantized, top_k
+from tripmart.llm.toxicity import score_toxicity, train_toxicity_model
 from tripmart.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -40,6 +46,18 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five best of all others by 8-bit inner product."""
+    embeddings = Inputs(spark, data_dir).table("embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding"), 256).alias("vector"))
+    return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of every document, linking those that share 90% of their three-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir), words=3, threshold=0.9).classes()
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, limit: int = 1024
 ) -> DataFrame:
@@ -63,6 +81,63 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of the four fifths not held out."""
+    docs, labels = read_documents(spark, data_dir), Inputs(spark, data_dir).table("labels")
+    model = train_toxicity_model(docs, labels.where(~_in_fold(0, of=5)))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _in_fold(0, of=5).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "evidence",
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that are within two edits of an earlier line of the corpus."""
+    deduplicated = dedup_lines(read_documents(spark, data_dir), edits=2)
+    return deduplicated.select("doc_id", "text", "n_lines", "n_removed")
+
+
+def standard_mix(docs: DataFrame) -> DataFrame:
+    """Plan 150% of the words, with sources weighing 5, 2 and 1 in turn and no text taken thrice."""
+    return plan_mix(docs, cyclic_weights(5, 2, 1), share=1.5, max_repeats=2)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that the `standard_mix` takes from every document."""
+    return standard_mix(read_documents(spark, data_dir)).selectExpr(
+        "doc_id", "size", "source_size", "target", "size * copies AS taken", "copies", "source"
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The secrets in every document, with its source as the owner and itself as the repository."""
+    scanned = scan_secrets(read_documents(spark, data_dir), owner="source", repository="doc_id")
+    base_kinds = [rule.kind for rule in BASE_RULES]
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("findings", lambda finding: finding[field].isin(*values))
+
+    def counted(field: str, value: str) -> Column:
+        return F.size(having(field, value)).cast("bigint").alias(f"n_{value}")
+
+    def listed(findings: Column) -> Column:
+        spans = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
+        return F.array_join(spans, ",")
+
+    return scanned.select(
+        "doc_id",
+        *(counted("kind", kind) for kind in base_kinds),
+        F.sha2(listed(having("kind", *base_kinds)), 256).alias("base_sha256"),
+        listed(F.col("findings")).alias("spans"),
+        counted("verdict", "live"),
+        counted("verdict", "example"),
+        listed(having("verdict", "live")).alias("live_spans"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold; a null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
