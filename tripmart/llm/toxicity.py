@@ -2,19 +2,20 @@
 
 A few words make a text toxic, and among all its words they would hardly move a cosine. So the
 vectors are over the terms that the labels single out, and the search among them is exact.
+A cosine ignores how much of a text those terms make up, so the calibration takes that density too.
 """
 
+import math
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import (
     ASCII_NON_ALPHANUMERIC,
-    Words,
     distinct,
     lists_by_owner,
     offsets_of,
@@ -26,10 +27,10 @@ from tripmart.llm.frames import store, with_fields
 from tripmart.llm.tasks import describe_texts
 from tripmart.operators.joins import broadcast_if_small, union_all
 
-# A term is kept if its link with the label has a chance below 1 in 1,000 of being an accident, and
-# it is several times as common among the toxic examples as among the others.
-LEAST_CHI_SQUARED = 10.83
-LEAST_LIFT = 8
+# A term must be this many times as common among the toxic examples as among the others.
+LEAST_LIFT = 4
+# A longer word also counts as its stem, so that its rare forms share their evidence.
+STEM_LENGTH = 5
 
 _EVIDENCE = "array<struct<doc_id: bigint, similarity: double, toxic: int>>"
 
@@ -41,28 +42,29 @@ class TfIdf:
     vocabulary: pa.Array
     idf: np.ndarray
 
-    def __call__(self, texts: pa.Array) -> SparseRows:
-        words = _words(texts)
-        terms = words.positions_in(self.vocabulary)
-        known = np.flatnonzero(terms >= 0)
-        rows = np.searchsorted(words.offsets, known, "right") - 1
-        base = len(self.vocabulary) + 1
-        cells, counts = np.unique(rows * base + terms[known], return_counts=True)
+    def __call__(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The vectors, and from 0 to 1 how heavy each was beside its text's number of words."""
+        spellings, owners, word_counts = _terms(texts)
+        terms = pc.index_in(spellings, self.vocabulary).fill_null(-1).to_numpy()
+        base, known = len(self.vocabulary) + 1, terms >= 0
+        cells, counts = np.unique(owners[known] * base + terms[known], return_counts=True)
         rows, terms = np.divmod(cells, base)
         weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(np.bincount(rows, weights**2))[rows]
-        return SparseRows(np.searchsorted(rows, np.arange(len(texts) + 1)), terms, weights)
+        squares = np.bincount(rows, weights**2, len(texts))
+        offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+        vectors = SparseRows(offsets, terms, weights / np.sqrt(squares)[rows])
+        return vectors, np.sqrt(squares / (squares + word_counts + 1))
 
     def of(self, docs: DataFrame) -> DataFrame:
-        """Add the ``terms`` and ``weights`` of each text."""
+        """Add the ``terms``, ``weights`` and ``density`` of each text."""
 
-        def as_lists(texts: pa.Array) -> list[pa.Array]:
-            offsets, terms, weights = self(texts)
+        def as_columns(texts: pa.Array) -> list:
+            (offsets, *entries), densities = self(texts)
             bounds = offsets.astype(np.int32)
-            return [pa.ListArray.from_arrays(bounds, values) for values in (terms, weights)]
+            return [*(pa.ListArray.from_arrays(bounds, values) for values in entries), densities]
 
-        fields = "terms array<bigint>, weights array<double>"
-        return with_fields(docs, describe_texts(docs.sparkSession, fields, as_lists))
+        fields = "terms array<bigint>, weights array<double>, density double"
+        return with_fields(docs, describe_texts(docs.sparkSession, fields, as_columns))
 
 
 @dataclass(frozen=True)
@@ -76,16 +78,24 @@ class ToxicityModel:
     neighbours: int
     calibration: np.ndarray
 
-    def votes(self, rows: np.ndarray, similarities: np.ndarray) -> np.ndarray:
-        """A constant, the toxic votes and the clean votes; the nearer, the heavier a vote."""
+    def votes(
+        self, rows: np.ndarray, similarities: np.ndarray, densities: np.ndarray
+    ) -> np.ndarray:
+        """A constant, and the toxic and the clean votes, both plain and scaled by the density.
+
+        The nearer an example, the heavier its vote.
+        """
         weights = similarities**2 / self.neighbours
         toxic = (weights * np.append(self.labels, 0)[rows]).sum(axis=1)
-        return np.column_stack((np.ones(len(rows)), toxic, weights.sum(axis=1) - toxic))
+        clean = weights.sum(axis=1) - toxic
+        votes = np.column_stack((toxic, clean))
+        return np.column_stack((np.ones(len(rows)), votes, votes * densities[:, None]))
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """The score and the evidence of each text."""
-        rows, similarities = self.index.nearest(self.vectorize(texts), self.neighbours)
-        scores = _logistic((self.votes(rows, similarities) * self.calibration).sum(axis=1))
+        vectors, densities = self.vectorize(texts)
+        rows, similarities = self.index.nearest(vectors, self.neighbours)
+        scores = _logistic((self.votes(rows, similarities, densities) * self.calibration).sum(1))
         found = rows >= 0
         evidence = pa.StructArray.from_arrays(
             [self.example_ids[rows[found]], similarities[found], self.labels[rows[found]]],
@@ -126,13 +136,14 @@ def train_toxicity_model(
     )
     index = BlockMaxIndex(vectors, len(vectorize.vocabulary))
     ids, toxic = table["doc_id"].to_numpy(), table["toxic"].to_numpy()
-    model = ToxicityModel(vectorize, index, ids, toxic, neighbours, np.array([-np.inf, 0, 0]))
+    model = ToxicityModel(vectorize, index, ids, toxic, neighbours, np.array([-np.inf, 0, 0, 0, 0]))
     if not toxic.any():
         return model
 
     rows, similarities = index.nearest(vectors, neighbours + 1)
     others = np.argsort(rows == np.arange(len(rows))[:, None], axis=1, kind="stable")[:, :-1]
-    votes = model.votes(*(np.take_along_axis(each, others, 1) for each in (rows, similarities)))
+    rows, similarities = (np.take_along_axis(each, others, 1) for each in (rows, similarities))
+    votes = model.votes(rows, similarities, table["density"].to_numpy())
     weights = class_sizes[toxic] / np.bincount(toxic)[toxic]
     return replace(model, calibration=_fit_logistic(votes, toxic, weights / weights.mean()))
 
@@ -148,8 +159,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, describe_texts(docs.sparkSession, fields, model.predict))
 
 
-def _words(texts: pa.Array) -> Words:
-    return split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
+def _terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All words and stems in lower case, the text that each is from, and each text's word count."""
+    words = split_words(pc.utf8_lower(texts), ASCII_NON_ALPHANUMERIC)
+    spellings, owners = words.values.view(pa.large_string()), owners_of(words.offsets)
+    is_long = pc.utf8_length(spellings).to_numpy() > STEM_LENGTH
+    stems = pc.utf8_replace_slice(spellings.filter(is_long), STEM_LENGTH, 2**31, "*")
+    terms = pa.concat_arrays([spellings, stems])
+    return terms, np.concatenate((owners, owners[is_long])), np.diff(words.offsets)
 
 
 def _examples(docs: DataFrame, marked: DataFrame, size: int) -> DataFrame:
@@ -164,38 +181,41 @@ def _examples(docs: DataFrame, marked: DataFrame, size: int) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> pa.Array:
-    """The words most clearly linked with the toxic label by the chi-squared test, best first."""
+    """The terms most clearly linked with the toxic label by their likelihood ratio, best first.
+
+    The ratio must exceed the number of terms tried, so that hardly one is kept by accident.
+    """
 
-    def distinct_words(texts: pa.Array) -> list[pa.Array]:
-        words = _words(texts)
-        coded = words.values.dictionary_encode()
+    def distinct_terms(texts: pa.Array) -> list[pa.Array]:
+        terms, owners, _ = _terms(texts)
+        coded = terms.dictionary_encode()
         base = len(coded.dictionary) + 1
-        cells = distinct(owners_of(words.offsets) * base + coded.indices.to_numpy())
+        cells = distinct(owners * base + coded.indices.to_numpy())
         spellings = coded.dictionary.take(cells % base).cast(pa.string())
         return [lists_by_owner(cells // base, spellings, len(texts))]
 
     toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    words = describe_texts(examples.sparkSession, "words array<string>", distinct_words)["words"]
-    counts = (
-        examples.select("toxic", words.alias("words"))
-        .select("toxic", F.explode_outer("words").alias("term"))
+    found = describe_texts(examples.sparkSession, "terms array<string>", distinct_terms)
+    counts = store(
+        examples.select("toxic", found["terms"].alias("terms"))
+        .select("toxic", F.explode_outer("terms").alias("term"))
         .groupBy("term")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
-    )
-    in_toxic, in_clean = F.col("in_toxic").cast("double"), F.col("in_clean").cast("double")
-    total, holders = toxic + clean, in_toxic + in_clean
-    chi_squared = F.try_divide(
-        total * (in_toxic * clean - in_clean * toxic) ** 2,
-        holders * (total - holders) * toxic * clean,
-    )
-    is_telling = (
-        F.col("term").isNotNull()
-        & (in_toxic > 1)
-        & (in_toxic * clean >= LEAST_LIFT * in_clean * toxic)
-        & (chi_squared >= LEAST_CHI_SQUARED)
+        .agg(F.sum("toxic").alias("in_toxic"), F.count("term").alias("holders"))
+        .where("holders > 1")
     )
-    best = counts.where(is_telling).orderBy(chi_squared.desc(), "term").limit(max_terms)
-    return best.toArrow()["term"].combine_chunks().cast(pa.large_binary())
+    in_toxic, holders = F.col("in_toxic"), F.col("holders")
+    in_clean = holders - in_toxic
+    log_ratio = _fit(in_toxic, toxic) + _fit(in_clean, clean) - _fit(holders, toxic + clean)
+    is_common = in_toxic * clean >= LEAST_LIFT * in_clean * toxic
+    telling = counts.where(is_common & (log_ratio > math.log1p(counts.count())))
+    best = telling.orderBy(log_ratio.desc(), "term").limit(max_terms)
+    return best.toArrow()["term"].combine_chunks().cast(pa.large_string())
+
+
+def _fit(holders: Column, texts: int) -> Column:
+    """The log-likelihood of so many holders among the texts, at the rate that suits them best."""
+    parts = (holders, texts - holders)
+    return sum(F.zeroifnull(part * F.log(part / max(1, texts))) for part in parts)
 
 
 def _fit_idf(docs: DataFrame, vocabulary: pa.Array) -> TfIdf:
