@@ -1,6 +1,7 @@
 import hashlib
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
+from math import isnan
 
 import pytest
 from hypothesis import given, settings
@@ -56,7 +57,9 @@ def test_load_times_are_read_as_utc_and_only_in_their_format(spark):
         "",
         None,
     ]
+    bad += [" 2025-9-01 10:00:05", "2025-09-01 10:00:5.", "2025-09-01 10:00:5Z"]
     cases = {"2025-03-09 02:30:00": instant, **dict.fromkeys(bad)}
+    assert_maps(spark, times.parse_wall_clock("t"), "t string", dict.fromkeys(bad))
     assert_maps(spark, F.unix_seconds(times.parse_utc("t")), "t string", cases)
 
 
@@ -89,13 +92,14 @@ def test_decimal_sum_equals_decimal_arithmetic(spark, values):
     assert Decimal(f"{total:.8f}") == sum(values)
 
 
-def test_decimal_sum_has_no_binary_noise_and_takes_any_size(spark):
+def test_decimal_sum_is_exact_in_any_order_or_else_not_a_number(spark):
     def total(*values):
         return evaluate(spark, amounts.decimal_sum("x"), "x double", *zip(values))[0]
 
     assert total(0.1, 0.2, None) == 0.3
     assert total(0.1, 0.2, -0.3) == 0
-    assert total(1e300, 5.0) == pytest.approx(1e300)
+    assert total(1e15, 0.01, -1e15) == total(1e15, -1e15, 0.01) == total(9e19, 0.01, -9e19) == 0.01
+    assert isnan(total(1e307, 5.0)) and isnan(total(9e19, 9e19)) and isnan(total(1e20, -1e20))
     assert total(None) is None
 
 
@@ -108,7 +112,8 @@ def test_whole_cents_round_halves_away_from_zero(spark, values):
 
 
 def test_rounded_ratio_rounds_the_decimal_quotient(spark):
-    cases = {(1.005, 100.0): 1.01, (-1.005, 100.0): -1.01, (1.0, 0.0): None, (1e30, 4e30): 25.0}
+    cases = {(1.005, 100.0): 1.01, (-1.005, 100.0): -1.01, (1.0, 0.0): None, (1e19, 4e19): 25.0}
+    cases |= {(1.005e16, 1e18): 1.01, (1004999999999999.0, 1e17): 1.0, (2.0, -3.0): -66.67}
     assert_maps(spark, amounts.rounded_ratio("a", "b", 100), "a double, b double", cases)
 
 

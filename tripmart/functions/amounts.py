@@ -1,48 +1,76 @@
-"""Arithmetic on amounts that are stored as doubles but meant as decimals."""
+"""Arithmetic on amounts that are stored as doubles but meant as decimals.
+
+All of it is exact to eight places, and none of it is ever done in doubles. An amount or a sum of
+10^20 or more is out of range: what is computed from it is NaN, whatever the order of the rows.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Small enough that Spark keeps eleven decimals in a quotient. Larger values stay doubles.
-_DECIMAL = "decimal(23, 8)"
+_AMOUNT = "decimal(28, 8)"
+# What a partial sum holds once it is out of range, so that any sum of it is out of range too.
+_OUT_OF_RANGE = f"{10**20}BD"
+_NAN = "double('NaN')"
+
+
+def finite_sql(column: str) -> str:
+    """`finite` as SQL."""
+    return f"if(abs({column}) < double('Infinity'), {column}, NULL)"
 
 
 def finite(column: str) -> Column:
     """The number, or null if it is NaN or infinite."""
-    return F.expr(f"if(abs({column}) < double('Infinity'), {column}, NULL)")
+    return F.expr(finite_sql(column))
 
 
-def decimal_sum(column: str) -> Column:
-    """Sum of amounts at their decimal value, to eight places, whatever the order of the rows.
+def exact_sum(column: str) -> Column:
+    """The sum of amounts as a decimal, for further arithmetic with the functions here."""
+    amount = _exact(column)
+    return F.expr(f"if(count({amount}) = count({column}), sum({amount}), {_OUT_OF_RANGE})")
 
-    Whole cents and millionths of a cent are summed apart. Both are whole numbers, which doubles
-    add exactly up to 2^53. That costs a fraction of a ``decimal`` sum and cannot overflow.
-    """
-    cents = f"rint({column} * 100)"
-    rest = f"if({cents} / 100 = {column}, 0, rint(({column} * 100 - {cents}) * 1e6))"
-    return F.expr(f"(sum({cents}) + sum({rest}) / 1e6) / 100")
+
+def as_double(amount: Column | str) -> Column:
+    """An exact amount as the nearest double, for a result."""
+    value = F.col(amount) if isinstance(amount, str) else amount
+    return F.when(F.abs(value) >= F.expr(_OUT_OF_RANGE), F.expr(_NAN)).otherwise(value)
+
+
+def decimal_sum(column: str) -> Column:
+    """The sum of amounts at their decimal value, as a double: 0.1 + 0.2 is 0.3."""
+    return as_double(exact_sum(column))
 
 
 def whole_cents(column: str) -> Column:
-    """An amount in whole cents, halves away from zero: 1.005 is 101."""
+    """An amount in whole cents, halves away from zero: 1.005 is 101. Null if out of range."""
+    # Most amounts are whole cents already, and testing for that is far cheaper than a cast.
     cents = f"rint({column} * 100)"
-    return F.expr(f"if({cents} / 100 = {column}, {cents}, rint(round({column}, 2) * 100))")
+    rounded = f"try_cast({column} AS decimal(22, 2)) * 100"
+    is_whole = f"abs({cents}) < 1e15 AND {cents} / 100 = {column}"
+    return F.expr(f"CAST(if({is_whole}, bigint({cents}), {rounded}) AS decimal(22, 0))")
 
 
 def decimal_difference(left: str, right: str) -> Column:
     """``left - right`` without binary noise: 0.3 - 0.1 is 0.2."""
-    exact = f"try_cast({left} AS {_DECIMAL}) - try_cast({right} AS {_DECIMAL})"
-    return F.expr(f"coalesce(double({exact}), {left} - {right})")
+    return _if_in_range(f"{_exact(left)} - {_exact(right)}", left, right)
 
 
 def rounded_ratio(numerator: str, denominator: str, factor: int = 1) -> Column:
     """``numerator / denominator * factor`` to two places, halves away from zero.
 
-    Null if the denominator is zero.
+    Null if the denominator is zero. A remainder makes the division come out even, because a
+    quotient that Spark has already rounded could be rounded the wrong way.
     """
-    exact = (
-        f"try_divide(try_cast({numerator} AS {_DECIMAL}) * {factor},"
-        f" try_cast({denominator} AS {_DECIMAL}))"
-    )
-    floating = f"try_divide({numerator}, {denominator}) * {factor}"
-    return F.expr(f"coalesce(double(round({exact}, 2)), round({floating}, 2))")
+    top, bottom = _exact(numerator), _exact(denominator)
+    raised, divisor = f"(abs({top}) * {200 * factor} + abs({bottom}))", f"(abs({bottom}) * 2)"
+    even = f"{raised} - try_mod({raised}, {divisor})"
+    ratio = f"double(try_divide({even}, {divisor} * 100)) * sign({top}) * sign({bottom}) + 0"
+    return _if_in_range(ratio, numerator, denominator)
+
+
+def _exact(column: str) -> str:
+    return f"try_cast({column} AS {_AMOUNT})"
+
+
+def _if_in_range(result: str, *columns: str) -> Column:
+    is_out = " OR ".join(f"({name} IS NOT NULL AND {_exact(name)} IS NULL)" for name in columns)
+    return F.expr(f"if({is_out}, {_NAN}, double({result}))")

@@ -23,7 +23,12 @@ def wall_clock(moment: datetime) -> Column:
 
 def minutes_between(start: str, end: str) -> Column:
     """Minute boundaries crossed from ``start`` to ``end``: 10:00:59 to 10:01:01 is one."""
-    return F.expr(
+    return F.expr(minutes_between_sql(start, end))
+
+
+def minutes_between_sql(start: str, end: str) -> str:
+    """`minutes_between` as SQL."""
+    return (
         f"datediff({end}, {start}) * 1440L"
         f" + (hour({end}) - hour({start})) * 60 + minute({end}) - minute({start})"
     )
@@ -71,14 +76,14 @@ def parse_wall_clock(column: str) -> Column:
 
 def parse_utc(column: str) -> Column:
     """``yyyy-MM-dd HH:mm:ss`` text as an instant in UTC; other text gives null."""
-    return F.expr(
-        f"if({_has_time_shape(column)}, try_cast({column} || 'Z' AS timestamp_ltz), NULL)"
-    )
+    return F.expr(parse_utc_sql(column))
+
+
+def parse_utc_sql(column: str) -> str:
+    """`parse_utc` as SQL."""
+    return f"if({_has_time_shape(column)}, try_cast({column} || 'Z' AS timestamp_ltz), NULL)"
 
 
 def _has_time_shape(column: str) -> str:
-    # A cast is several times faster than parsing by pattern, but alone it also takes bare dates.
-    return (
-        f"octet_length({column}) = 19"
-        f" AND substr({column}, 11, 1) = ' ' AND substr({column}, 17, 1) = ':'"
-    )
+    # A cast is several times faster than parsing by pattern, but alone it takes near misses too.
+    return rf"{column} RLIKE r'^\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z'"

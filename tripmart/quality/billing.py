@@ -20,8 +20,11 @@ CHARGES = (
 
 
 def total_gaps(staged: DataFrame) -> DataFrame:
-    """Per service, vendor and file year, how often a total lies above or below its charges."""
-    gap = whole_cents("total_amount") - sum(F.zeroifnull(whole_cents(name)) for name in CHARGES)
+    """Per service, vendor and file year, how often a total lies above or below its charges.
+
+    A trip with an amount that is out of range is neither, and makes its group's net gap null.
+    """
+    gap = whole_cents("total_amount") - sum(whole_cents(f"coalesce({name}, 0)") for name in CHARGES)
     return (
         staged.where(F.isnotnull("total_amount"))
         .withColumn("gap", gap)
@@ -30,7 +33,7 @@ def total_gaps(staged: DataFrame) -> DataFrame:
             F.count("*").alias("trips"),
             F.expr("count_if(gap > 0) AS above"),
             F.expr("count_if(gap < 0) AS below"),
-            F.expr("try_cast(sum(gap) AS bigint) AS net_gap_cents"),
+            F.expr("try_cast(if(any(gap IS NULL), NULL, sum(gap)) AS bigint) AS net_gap_cents"),
         )
     )
 

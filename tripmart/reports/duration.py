@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.functions.amounts import decimal_sum, rounded_ratio
+from tripmart.functions.amounts import exact_sum, rounded_ratio
 from tripmart.functions.times import day_band, epoch_micros, from_epoch_micros
 from tripmart.models.fact import Star, has_plausible_duration
 from tripmart.models.zones import with_zone_labels
@@ -20,12 +20,12 @@ def borough_speed(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
         star.fact.where(period.contains())
         .where("trip_distance IS NOT NULL AND trip_minutes > 0")
         .groupBy("pu_zone_sk", day_band("pickup_datetime").alias("band"))
-        .agg(decimal_sum("trip_distance").alias("miles"), F.sum("trip_minutes").alias("minutes"))
+        .agg(exact_sum("trip_distance").alias("miles"), F.sum("trip_minutes").alias("minutes"))
     )
     return (
         with_zone_labels(by_zone, star.dim_zone)
         .groupBy("borough", "band")
-        .agg(decimal_sum("miles").alias("miles"), F.sum("minutes").alias("minutes"))
+        .agg(exact_sum("miles").alias("miles"), F.sum("minutes").alias("minutes"))
         .select("borough", "band", rounded_ratio("miles", "minutes", factor=60).alias("avg_mph"))
         .orderBy(*nulls_last("borough", "band"))
     )

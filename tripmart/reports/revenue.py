@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.amounts import decimal_difference, decimal_sum, rounded_ratio
+from tripmart.functions.amounts import (
+    as_double,
+    decimal_difference,
+    decimal_sum,
+    exact_sum,
+    rounded_ratio,
+)
 from tripmart.models.codes import PAYMENT, RATE
 from tripmart.models.fact import Star
 from tripmart.models.zones import with_zone_labels, with_zone_once
@@ -28,7 +34,8 @@ REVENUE_ROLLUP = Table(
 def borough_revenue(star: Star, period: Period = REPORT_YEAR) -> DataFrame:
     """Revenue by pickup borough and file month."""
     sums = _sums_by_borough(star, period, revenue_usd="total_amount")
-    return sums.orderBy(*nulls_last("year", "month", "borough"))
+    revenue = sums.withColumn("revenue_usd", as_double("revenue_usd"))
+    return revenue.orderBy(*nulls_last("year", "month", "borough"))
 
 
 def borough_tips(star: Star, period: Period = WHOLE_YEAR) -> DataFrame:
@@ -39,6 +46,8 @@ def borough_tips(star: Star, period: Period = WHOLE_YEAR) -> DataFrame:
     sums = _sums_by_borough(star, period, revenue_gross_usd="total_amount", tips_usd="tip_amount")
     share = rounded_ratio("tips_usd", "revenue_gross_usd", factor=100)
     derived = {
+        "revenue_gross_usd": as_double("revenue_gross_usd"),
+        "tips_usd": as_double("tips_usd"),
         "revenue_net_ex_tip_usd": decimal_difference("revenue_gross_usd", "tips_usd"),
         "tip_pct": F.when(F.col("tips_usd") != 0, share),
     }
@@ -50,10 +59,10 @@ def _sums_by_borough(star: Star, period: Period, **amounts: str) -> DataFrame:
     by_zone = (
         star.fact.where(period.contains())
         .groupBy("pu_zone_sk", "year", "month")
-        .agg(*(decimal_sum(column).alias(name) for name, column in amounts.items()))
+        .agg(*(exact_sum(column).alias(name) for name, column in amounts.items()))
     )
     by_borough = with_zone_labels(by_zone, star.dim_zone).groupBy("borough", "year", "month")
-    return by_borough.agg(*(decimal_sum(name).alias(name) for name in amounts))
+    return by_borough.agg(*(exact_sum(name).alias(name) for name in amounts))
 
 
 def payment_shares(star: Star) -> DataFrame:
@@ -81,7 +90,7 @@ def revenue_subtotals(star: Star) -> DataFrame:
     ``depth`` says how many of these four are grouped, from 0 for the grand total.
     """
     by_zone = star.fact.groupBy(*MONTH_KEY, "pu_zone_sk").agg(
-        F.count("*").alias("trips"), decimal_sum("total_amount").alias("revenue_usd")
+        F.count("*").alias("trips"), exact_sum("total_amount").alias("revenue_usd")
     )
     return (
         with_zone_once(by_zone, star.dim_zone, "pu")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.amounts import decimal_sum
+from tripmart.functions.amounts import decimal_sum, exact_sum
 from tripmart.models.fact import BUSINESS_KEY, Star, has_both_zones, has_plausible_duration
 from tripmart.models.zones import with_zone_once
 from tripmart.operators.joins import join_summary
@@ -33,7 +33,7 @@ def borough_flows(star: Star) -> DataFrame:
     minutes = F.when(has_plausible_duration(), F.col("trip_minutes"))
     routes = star.fact.groupBy(F.year("pickup_datetime").alias("pickup_year"), *ROUTE).agg(
         F.count("*").alias("trips"),
-        decimal_sum("total_amount").alias("revenue_usd"),
+        exact_sum("total_amount").alias("revenue_usd"),
         F.sum(minutes).alias("minutes"),
         F.count(minutes).alias("timed_trips"),
     )
