@@ -13,13 +13,16 @@ def random_edges(count: int, vertices: int) -> list[tuple]:
     return [(*pair, chance.randint(1, 6)) for pair in sorted(pairs)]
 
 
-@pytest.mark.parametrize("block_vertices, damping", [(1000, 0.85), (8, 0.3)])
-def test_page_rank_equals_power_iteration(spark, block_vertices, damping):
-    dead_end, never_reached = (3, 100, 2), (101, 3, 1)
-    edges = [*random_edges(60, 20), dead_end, never_reached]
+def test_page_rank_equals_brute_force_without_leaving_the_jvm(spark, monkeypatch):
+    steps, checkpoint = [], graph.checkpoint
+    monkeypatch.setattr(graph, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
+    dead_ends, never_reached = [(3, 100, 2), (7, 102, 9)], (101, 3, 1)
+    edges = [*random_edges(60, 20), *dead_ends, never_reached]
     rows = table(spark, "source bigint, target bigint, weight bigint", *edges)
-    scores = dict(tuples(graph.page_rank(rows, damping, 1e-6, block_vertices)))
-    assert scores == pytest.approx(brute_force.page_rank(edges, damping), abs=1e-6)
+    scores = dict(tuples(graph.page_rank(rows, 0.85, 1e-7)))
+    assert scores == pytest.approx(brute_force.page_rank(edges, 0.85), abs=1e-7)
+    plans = " ".join(step._jdf.queryExecution().executedPlan().toString() for step in steps)
+    assert not any(node in plans for node in ("Python", "Pandas", "Arrow", "NestedLoop"))
 
 
 @pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])

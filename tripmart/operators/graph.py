@@ -7,16 +7,13 @@ should be stored.
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.operators.joins import broadcast_if_small
 from tripmart.storage.scratch import checkpoint
 
-# A block of this many vertices is a matrix of 8 MB.
-BLOCK_VERTICES = 1000
+STEPS_PER_CHECKPOINT = 8
 HOPS_PER_CHECKPOINT = 3
 
 
@@ -33,62 +30,52 @@ def weighted_degrees(edges: DataFrame) -> DataFrame:
     return ends.groupBy("vertex").sum("outgoing", "incoming").toDF(*ends.columns)
 
 
-def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    block_vertices: int = BLOCK_VERTICES,
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """The ``score`` of each ``vertex``, for edges with a positive ``weight``; scores add up to 1.
 
     A vertex passes its score on in proportion to the weights, or to all alike if it has no edges.
-    Up to a factor, the scores solve ``score = 1 + damping * received``. The vertices are hashed
-    into blocks of bounded size, and in each pass a task solves its block exactly, given what the
-    other blocks send it (block Jacobi). That takes far fewer passes than moving one edge at a time.
+    Each step of the power iteration is one join and one sum. The steps end when the scores are
+    within ``tolerance`` of the fixed point in all, and it is an error if they never get there.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    shares = edges.join(totals, "source").selectExpr("source", "target", "weight / total AS share")
-    # A loop without a share keeps the vertices that no edge leads to.
-    loops = vertices(edges).selectExpr("vertex AS source", "vertex AS target", "0D AS share")
-    shares = checkpoint(shares.unionByName(loops))
-    scores = shares.where("share = 0").selectExpr("source", "1D AS score")
-    size, total = scores.count(), 1.0
-    blocks = math.ceil(size / block_vertices)
-    while blocks:
-        sent = shares.join(broadcast_if_small(scores, size), "source")
-        scores = checkpoint(_solve_blocks(sent, blocks, damping))
-        total, change = scores.selectExpr("sum(score)", "sum(abs(score - previous))").first()
-        if blocks == 1 or 2 * change * damping / (1 - damping) <= tolerance * total:
-            break
-    return scores.select(F.col("source").alias("vertex"), (F.col("score") / total).alias("score"))
-
-
-def _solve_blocks(sent: DataFrame, blocks: int, damping: float) -> DataFrame:
-    """Each vertex's new and ``previous`` ``score``, from edges with their source's score."""
-
-    def solve(block: pd.DataFrame) -> pd.DataFrame:
-        members, receivers = np.unique(block["target"], return_inverse=True)
-        system = np.eye(len(members))
-        system[receivers, np.searchsorted(members, block["source"])] -= damping * block["share"]
-        scores = np.linalg.solve(system, 1 + damping * np.bincount(receivers, block["inflow"]))
-        previous = np.bincount(receivers, block["previous"])
-        return pd.DataFrame({"source": members, "score": scores, "previous": previous})
-
-    # What a vertex gets from other blocks is summed into its loop before the shuffle.
-    cells = (
-        sent.selectExpr("*", f"pmod(xxhash64(target), {blocks}) AS block")
-        .selectExpr("*", f"pmod(xxhash64(source), {blocks}) = block AS is_inner")
-        .groupBy("block", "target", F.expr("if(is_inner, source, target) AS source"))
-        .agg(
-            F.expr("sum(if(is_inner, 0, score * share)) AS inflow"),
-            F.expr("sum(if(share = 0, score, 0)) AS previous"),
-            F.expr("sum(if(is_inner, share, 0)) AS share"),
+    members = checkpoint(vertices(edges))
+    size = members.count()
+    scores = members.selectExpr("vertex AS source", f"1D / {max(1, size)} AS score")
+    moves = checkpoint(_surfer_moves(edges, members, size, damping))
+
+    # The distance to the fixed point shrinks by this factor, at least, between two checkpoints.
+    shrinkage = max(damping, 0.5) ** STEPS_PER_CHECKPOINT
+    for _ in range(2 * math.ceil(math.log(tolerance * (1 - shrinkage), shrinkage)) + 2):
+        before = scores.toDF("source", "previous")
+        for _ in range(STEPS_PER_CHECKPOINT):
+            sent = moves.join(broadcast_if_small(scores, size), F.expr("origin <=> source"))
+            scores = sent.groupBy("target").agg(F.expr("sum(score * share)")).toDF("source", "score")
+        scores = checkpoint(scores)
+        both = scores.unionByName(before, allowMissingColumns=True).fillna(0, ["score", "previous"])
+        changes = both.groupBy("source").agg(F.sum("score"), F.expr("abs(sum(score - previous))"))
+        total, change = (
+            changes.toDF("source", "score", "change")
+            .selectExpr("sum(if(source IS NULL, 0, score))", "sum(change)")
+            .first()
         )
-    )
-    vertex_type = dict(sent.dtypes)["source"]
-    return cells.groupBy("block").applyInPandas(
-        solve, f"source {vertex_type}, score double, previous double"
-    )
+        if not size or 2 * change * shrinkage / (1 - shrinkage) <= tolerance * total:
+            ranked = scores.where("source IS NOT NULL")
+            return ranked.select("source", F.col("score") / total).toDF("vertex", "score")
+    raise RuntimeError(f"the scores did not come within {tolerance} of a fixed point")
+
+
+def _surfer_moves(edges: DataFrame, members: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of its score that each ``origin`` passes to each ``target``.
+
+    What goes to all vertices alike passes through a hub, the null vertex, so that a step needs no
+    grand total. The hub holds half of it back, which keeps the scores from swinging.
+    """
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    along = edges.join(totals, "source").selectExpr("source", "target", f"{damping}D * weight / total")
+    leaving = members.join(totals, F.expr("vertex = source"), "left")
+    to_hub = leaving.selectExpr("vertex", "NULL", f"if(total IS NULL, 1, 1 - {damping}D)")
+    from_hub = members.selectExpr("NULL", "vertex", f"0.5D / {max(1, size)}")
+    held = members.limit(1).selectExpr("NULL AS origin", "NULL AS target", "0.5D")
+    return along.union(to_hub).union(from_hub).union(held).toDF("origin", "target", "share")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ Centre = Sequence[float]
 
 # Centres closer than this are the same; sums differ by less with the order of their terms.
 _NOISE = 1e-9
+MAX_STEPS = 1000
 
 
 def k_means(points: DataFrame, vector: str, start: Column, k: int) -> DataFrame:
@@ -22,12 +23,13 @@ def k_means(points: DataFrame, vector: str, start: Column, k: int) -> DataFrame:
     """
     assigned = points.withColumns({"cluster": start, "centre_distance": F.lit(0.0)})
     centres: list[Centre] = []
-    while True:
+    for _ in range(MAX_STEPS):
         moved = _with_outposts(points, vector, _means(assigned, vector), k)
         if len(moved) == len(centres) and all(d < _NOISE for d in map(math.dist, moved, centres)):
             return assigned
         centres = moved
         assigned = _assign(points, vector, centres)
+    raise RuntimeError(f"the clusters did not settle in {MAX_STEPS} steps")
 
 
 def _means(assigned: DataFrame, vector: str) -> list[Centre]:
