@@ -68,7 +68,7 @@ def test_tips_are_learned_from_cards_and_never_from_the_total(spark, tmp_path):
     scored = TIP_MODEL.backtest(fact, str(tmp_path / "model"))
     cheap, dear, unknown = (tip for _, tip in tuples(scored, "trip_distance", "predicted_tip"))
     assert cheap == dear == pytest.approx(2, abs=0.1)
-    assert 0 <= unknown <= TIP_MODEL.ceiling
+    assert 0 <= unknown <= 200
 
 
 def test_training_needs_trips(spark, tmp_path):

@@ -20,17 +20,20 @@ from tripmart.storage.scratch import materialize
 
 TRAINING_END = datetime(2019, 10, 1)
 
-# A longer distance is a meter fault and counts as unknown.
+# By default a longer distance is taken for a meter fault.
 MAX_MILES = 100
 
 
 @dataclass(frozen=True)
 class TripRegression:
-    """What a model learns: from which trips, which columns, and which features of them, in SQL."""
+    """What a model learns: from which trips, which columns, and which features of them, in SQL.
+
+    ``ceiling`` is the greatest target that an eligible trip can have, if there is one.
+    """
 
     target: str
     prediction: str
-    ceiling: float
+    ceiling: float | None
     trips: str
     inputs: tuple[str, ...]
     features: tuple[str, ...]
@@ -47,7 +50,7 @@ class TripRegression:
         features = [f"coalesce(double({feature}), 0)" for feature in self.features]
         examples = trips.select(
             array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
-            F.log1p(F.least(self.target, F.lit(self.ceiling))).alias("label"),
+            F.log1p(self.target).alias("label"),
         )
         fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
 
@@ -55,7 +58,7 @@ class TripRegression:
             f"{weight}D * {x}" for weight, x in zip(fitted.coefficients, features, strict=True)
         )
         estimate = f"expm1({fitted.intercept}D + {' + '.join(terms)})"
-        formula = f"least(greatest({estimate}, 0), {self.ceiling}) AS {self.prediction}"
+        formula = f"least(greatest({estimate}, 0), {self.ceiling or 'NULL'}) AS {self.prediction}"
         SQLTransformer(statement=f"SELECT *, {formula} FROM __THIS__").save(path)
 
     def score(self, fact: DataFrame, path: str) -> DataFrame:
@@ -85,32 +88,42 @@ def _daily_waves(count: int) -> list[str]:
     ]
 
 
-DURATION_MODEL = TripRegression(
-    target="trip_minutes",
-    prediction="predicted_minutes",
-    ceiling=PLAUSIBLE_MINUTES[1],
-    trips="trip_minutes BETWEEN {} AND {} AND trip_distance > 0".format(*PLAUSIBLE_MINUTES),
-    inputs=("trip_distance", "pickup_datetime", "pu_zone_sk", "do_zone_sk", "service_type"),
-    features=(
-        *_curve("trip_distance", MAX_MILES),
-        *_daily_waves(4),
-        "weekday(pickup_datetime) >= 5",
-        "pu_zone_sk = do_zone_sk",
-        "service_type = 'green'",
-    ),
-)
-
-# Only card tips are recorded. The total is no input, as it includes the tip.
-TIP_MODEL = TripRegression(
-    target="tip_amount",
-    prediction="predicted_tip",
-    ceiling=200,
-    trips=f"payment_type_sk = {key_expression(CARD_PAYMENT)} AND tip_amount >= 0",
-    inputs=("trip_distance", "trip_minutes", "ratecode_sk", "service_type"),
-    features=(
-        *_curve("trip_distance", MAX_MILES),
-        *_curve("trip_minutes", PLAUSIBLE_MINUTES[1]),
-        f"ratecode_sk = {key_expression(AIRPORT_RATE)}",
-        "service_type = 'green'",
-    ),
-)
+def duration_model(max_miles: float = MAX_MILES) -> TripRegression:
+    """The minutes of plausible trips. A distance beyond ``max_miles`` counts as unknown."""
+    return TripRegression(
+        target="trip_minutes",
+        prediction="predicted_minutes",
+        ceiling=PLAUSIBLE_MINUTES[1],
+        trips="trip_minutes BETWEEN {} AND {} AND trip_distance > 0".format(*PLAUSIBLE_MINUTES),
+        inputs=("trip_distance", "pickup_datetime", "pu_zone_sk", "do_zone_sk", "service_type"),
+        features=(
+            *_curve("trip_distance", max_miles),
+            *_daily_waves(4),
+            "weekday(pickup_datetime) >= 5",
+            "pu_zone_sk = do_zone_sk",
+            "service_type = 'green'",
+        ),
+    )
+
+
+def tip_model(max_miles: float = MAX_MILES) -> TripRegression:
+    """Card tips, the only ones recorded. A distance beyond ``max_miles`` counts as unknown.
+
+    The total is no input, as it includes the tip.
+    """
+    return TripRegression(
+        target="tip_amount",
+        prediction="predicted_tip",
+        ceiling=None,
+        trips=f"payment_type_sk = {key_expression(CARD_PAYMENT)} AND tip_amount >= 0",
+        inputs=("trip_distance", "trip_minutes", "ratecode_sk", "service_type"),
+        features=(
+            *_curve("trip_distance", max_miles),
+            *_curve("trip_minutes", PLAUSIBLE_MINUTES[1]),
+            f"ratecode_sk = {key_expression(AIRPORT_RATE)}",
+            "service_type = 'green'",
+        ),
+    )
+
+
+DURATION_MODEL, TIP_MODEL = duration_model(), tip_model()
