@@ -7,6 +7,7 @@ from tests import brute_force
 from tests.builders import TWICE_NAMED, bronze, star, trip, tuples
 from tests.compare import expected
 from tripmart.analytics import network, queries, sketches
+from tripmart.ingest.grid import MonthGrid
 from tripmart.models.staging import stage
 from tripmart.schemas import YELLOW
 
@@ -50,13 +51,17 @@ def test_total_percentiles_stay_within_their_error(spark, larger_dir):
             assert brute_force.is_near_percentile(estimate, totals[row[:2]], share)
 
 
-def test_a_reloaded_month_replaces_only_its_own_sketch(spark, warehouse):
-    first = [trip(month=1, total_amount=1.0), trip(month=2, total_amount=2.0)]
-    reload = [trip(month=2, total_amount=30.0), trip(month=2, total_amount=40.0)]
-    for trips in (first, reload):
-        months = sketches.sketch_totals(star(spark, *trips).fact)
-        stored = sketches.store_sketches(warehouse, sketches.TOTAL_SKETCHES, months)
-    assert tuples(sketches.estimate_total_percentiles(stored)) == [("yellow", 2019, 3, 30, 40, 40)]
+def test_a_run_replaces_the_sketches_of_its_months_even_by_none(spark, warehouse):
+    def percentiles(months, *totals):
+        fact = star(spark, *(trip(month=month, total_amount=total) for month, total in totals)).fact
+        grid = months and list(MonthGrid.of(["yellow"], [2019], months))
+        redone = sketches.sketch_totals(fact)
+        stored = sketches.store_sketches(warehouse, sketches.TOTAL_SKETCHES, redone, grid)
+        return [row[2:] for row in tuples(sketches.estimate_total_percentiles(stored))]
+
+    percentiles(None, (1, 1.0), (2, 2.0), (3, 3.0))
+    assert percentiles([2, 3], (1, 99.0), (2, 30.0), (2, 40.0)) == [(3, 30, 40, 40)]
+    assert percentiles(None, (1, 5.0)) == [(1, 5, 5, 5)]
 
 
 def test_frequent_routes_miss_none_and_list_no_rare_one(spark, larger_dir):

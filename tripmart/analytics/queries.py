@@ -1,8 +1,11 @@
 """Ready-made queries for sketches and the zone network."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.analytics import network, sketches
+from tripmart.ingest.grid import FileMonth
 from tripmart.models.fact import derive_star
 from tripmart.models.staging import stage_all
 from tripmart.sources.inputs import Inputs
@@ -10,20 +13,29 @@ from tripmart.storage.warehouse import Warehouse
 
 
 def approx_distinct_trips(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    months: Collection[FileMonth] | None = None,
 ) -> DataFrame:
-    """Store monthly sketches and estimate from them distinct trips per month, year and service."""
-    months = sketches.sketch_rides(stage_all(Inputs(spark, data_dir).bronze()))
-    stored = sketches.store_sketches(Warehouse(spark, target), sketches.RIDE_SKETCHES, months)
+    """Sketch all file months, or redo some, and estimate trips per month, year and service."""
+    warehouse = Warehouse(spark, target)
+    staged = sketches.of_months(stage_all(Inputs(spark, data_dir).bronze()), months)
+    redone = sketches.sketch_rides(staged)
+    stored = sketches.store_sketches(warehouse, sketches.RIDE_SKETCHES, redone, months)
     return sketches.estimate_distinct_rides(stored)
 
 
 def approx_fare_percentiles(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    months: Collection[FileMonth] | None = None,
 ) -> DataFrame:
-    """Store a sketch per month, and estimate yearly percentiles of trip totals from them."""
-    months = sketches.sketch_totals(derive_star(spark, data_dir).fact)
-    stored = sketches.store_sketches(Warehouse(spark, target), sketches.TOTAL_SKETCHES, months)
+    """Sketch all file months, or redo some, and estimate yearly percentiles of trip totals."""
+    warehouse = Warehouse(spark, target)
+    redone = sketches.sketch_totals(sketches.of_months(derive_star(spark, data_dir).fact, months))
+    stored = sketches.store_sketches(warehouse, sketches.TOTAL_SKETCHES, redone, months)
     return sketches.estimate_total_percentiles(stored)
 
 
