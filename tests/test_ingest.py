@@ -1,8 +1,10 @@
 from datetime import datetime
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from tests.builders import bronze, table, trip, tuples, write_monthly_file
 from tests.plan_metrics import scanned_rows
@@ -27,7 +29,7 @@ from tripmart.ingest.summaries import (
 from tripmart.ingest.zones import TAXI_ZONES, load_zones
 from tripmart.quality.contracts import ContractError
 from tripmart.schemas import GREEN, SERVICES, YELLOW
-from tripmart.sources.errors import UnreadableFile
+from tripmart.sources.errors import UnreadableFile, reading
 from tripmart.sources.inputs import PROBE_COLUMNS
 from tripmart.sources.landing import LandingFolder
 from tripmart.sources.literals import literal_table
@@ -177,6 +179,32 @@ def test_resume_skips_finished_months_and_redoes_a_half_written_one(spark, wareh
     ]
 
 
+def test_resume_loads_a_reissued_file(warehouse, tmp_path):
+    write_monthly_file(tmp_path, "2019-03", trip())
+    load(warehouse, tmp_path)
+    write_monthly_file(tmp_path, "2019-03", trip(), trip(), trip())
+    assert [result.rows for result in load(warehouse, tmp_path, resume=True)] == [3]
+
+
+def test_one_load_that_is_interrupted_keeps_its_finished_months(spark, warehouse, tmp_path):
+    for month in ("2019-01", "2019-02", "2019-03"):
+        write_monthly_file(tmp_path, month, trip())
+    landing = LandingFolder(spark, str(tmp_path))
+    scans = iter([landing.scan, Mock(side_effect=InterruptedError)])
+    landing.scan = lambda *arguments: next(scans)(*arguments)
+    with pytest.raises(InterruptedError):
+        BronzeLoader(warehouse, landing, datetime(2025, 10, 1), 2).load(URLS, [YELLOW])
+    outcomes = [result.outcome for result in load(warehouse, tmp_path, resume=True)]
+    assert outcomes == ["skipped", "skipped", "loaded"]
+
+
+def test_an_outage_during_a_read_is_not_blamed_on_the_file(spark):
+    outage = spark._jvm.java.net.SocketTimeoutException("made up for the test")
+    wrapped = spark._jvm.org.apache.spark.SparkException("[FAILED_READ_FILE.NO_HINT]", outage)
+    with pytest.raises(Py4JJavaError), reading("a sound file"):
+        raise Py4JJavaError("the read failed", wrapped)
+
+
 def test_a_reader_of_stray_pickups_skips_most_of_their_file(spark, warehouse, tmp_path):
     trips = ([trip()] * 9999 + [trip("2019-02-28 23:00:00")]) * 8
     write_monthly_file(tmp_path, "2019-03", *trips)

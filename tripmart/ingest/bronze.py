@@ -35,6 +35,7 @@ LOADED, FAILED, SKIPPED = "loaded", "failed", "skipped"
 STRAY_ROWS = 0
 
 # Put into a month's folder after the month was committed, and gone when the folder is replaced.
+# The signature of the file that was loaded completes the name.
 LOADED_MARKER = "_LOADED"
 
 
@@ -144,11 +145,15 @@ class _Delivery:
 
 @dataclass(frozen=True)
 class BronzeLoader:
-    """Loads files from a landing folder, stamping their rows with ``clock``, a UTC time."""
+    """Loads files from a landing folder, stamping their rows with ``clock``, a UTC time.
+
+    Each job commits and marks at most ``months_per_job`` months, so a stop costs no more than that.
+    """
 
     warehouse: Warehouse
     landing: LandingFolder
     clock: datetime
+    months_per_job: int = 12
 
     def load(
         self,
@@ -160,7 +165,8 @@ class BronzeLoader:
 
         A month is replaced only after its file was read in full: an unreadable file is reported
         as failed and keeps the old rows, and a file without rows clears its month. With ``resume``,
-        months that an earlier run finished are skipped, while half-written ones are loaded again.
+        months that an earlier run finished are skipped, while half-written ones and those whose
+        file has been reissued since are loaded again.
         """
         load_service = partial(self._load_service, urls=urls, resume=resume)
         by_service = map_concurrently(self.warehouse.spark, load_service, services)
@@ -177,7 +183,8 @@ class BronzeLoader:
         run_ids = dict(zip(months, sorted(str(uuid4()) for _ in months), strict=True))
 
         def open_file(month: FileMonth) -> _Delivery | LoadResult:
-            marker = f"{location}/file_month={month.number}/{LOADED_MARKER}"
+            signature = self.landing.signature(month.file_name)
+            marker = f"{location}/file_month={month.number}/{LOADED_MARKER}-{signature}"
             if resume and self.warehouse.files.exists(marker):
                 return LoadResult(month, SKIPPED)
             try:
@@ -189,13 +196,14 @@ class BronzeLoader:
         opened = map_concurrently(self.warehouse.spark, open_file, months)
         results = [item for item in opened if isinstance(item, LoadResult)]
         deliveries = [item for item in opened if isinstance(item, _Delivery)]
-        results += self._replace_readable(service, deliveries)
+        for start in range(0, len(deliveries), self.months_per_job):
+            results += self._replace_readable(service, deliveries[start:][: self.months_per_job])
         return sorted(results, key=lambda result: result.month.number)
 
     def _replace_readable(
         self, service: Service, deliveries: Sequence[_Delivery]
     ) -> list[LoadResult]:
-        """Load all files in one job. If one is damaged behind its footer, halve to find it."""
+        """Load the files in one job. If one is damaged behind its footer, halve to find it."""
         try:
             return self._replace(service, deliveries) if deliveries else []
         except UnreadableFile as error:

@@ -17,6 +17,20 @@ _BAD_FILE_CONDITIONS = (
     "PARQUET_TYPE_ILLEGAL",
 )
 
+# Spark wraps an outage in the same conditions, so the root cause decides: the file is to blame if
+# it is missing, ends early or fails its checksum, or if a decoder raised the error.
+_BAD_FILE_CAUSES = ("FileNotFoundException", "EOFException", "ChecksumException")
+_DECODERS = (
+    "org.apache.parquet.",
+    "shaded.parquet.",
+    "org.apache.spark.sql.",
+    "org.xerial.snappy.",
+    "com.github.luben.zstd.",
+    "org.apache.hadoop.io.compress.",
+    "com.univocity.",
+)
+_RUNTIME = ("java.", "jdk.", "sun.", "scala.")
+
 
 class UnreadableFile(OSError):
     """An input is absent, cut off or not in the format that its name promises."""
@@ -30,6 +44,19 @@ def reading(path: str) -> Iterator[None]:
     except (PySparkException, Py4JJavaError) as error:
         message = str(error)
         condition = next((name for name in _BAD_FILE_CONDITIONS if name in message), None)
-        if condition is None:
+        if condition is None or not _is_caused_by_file(error):
             raise
         raise UnreadableFile(f"cannot read {path}: {condition}") from error
+
+
+def _is_caused_by_file(error: Exception) -> bool:
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    if cause is None or cause.getCause() is None:
+        return True
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    kind = cause.getClass().getName()
+    callers = (frame.getClassName() for frame in cause.getStackTrace())
+    raised_by = next((name for name in callers if not name.startswith(_RUNTIME)), "")
+    is_decoding = raised_by.startswith(_DECODERS) and not kind.endswith("Error")
+    return kind.endswith(_BAD_FILE_CAUSES) or is_decoding

@@ -49,6 +49,10 @@ class LandingFolder:
     def size(self, name: str) -> int:
         return self._files.size(f"{self.path}/{name}")
 
+    def signature(self, name: str) -> str:
+        """Changes whenever the file is delivered anew."""
+        return self._files.signature(f"{self.path}/{name}")
+
     def inspect(self, name: str) -> LandedFile:
         """Learn a file's schema from its footer, or raise `UnreadableFile`."""
         path = f"{self.path}/{name}"

@@ -1,7 +1,8 @@
 """The few file operations that the jobs need, on whatever file system Spark reads and writes."""
 
+import hashlib
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -41,19 +42,38 @@ class Files:
         system, location = self._locate(path)
         return system.getContentSummary(location).getLength()
 
-    def count(self, path: str) -> int:
-        """The files at or below a path, not counting the markers directly in it."""
+    def signature(self, path: str) -> str:
+        """A digest of the names, sizes and times of a file or of a folder's parts."""
         system, location = self._locate(path)
-        markers = system.globStatus(self._path(location, "[_.]*")) if self.is_folder(path) else []
-        return system.getContentSummary(location).getFileCount() - len(markers)
+        parts = sorted(
+            (status.getPath().getName(), status.getLen(), status.getModificationTime())
+            for status in system.listStatus(location)
+        )
+        return hashlib.sha1(repr(parts).encode()).hexdigest()[:16]
+
+    def read_text(self, path: str) -> str:
+        system, location = self._locate(path)
+        with closing(system.open(location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a small file at a path that is still free."""
+        system, location = self._locate(path)
+        with closing(system.create(location, False)) as stream:
+            stream.write(text.encode())
 
     def names(self, folder: str) -> list[str]:
         """What a folder holds, sorted, without markers and hidden files; nothing if absent."""
+        return [name for name in self._listing(folder) if not name.startswith(("_", "."))]
+
+    def markers(self, folder: str) -> list[str]:
+        return [name for name in self._listing(folder) if name.startswith("_")]
+
+    def _listing(self, folder: str) -> list[str]:
         system, location = self._locate(folder)
         if not system.exists(location):
             return []
-        found = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in found if not name.startswith(("_", ".")))
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
 
     def ensure_folder(self, path: str) -> None:
         system, location = self._locate(path)

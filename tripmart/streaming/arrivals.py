@@ -17,10 +17,9 @@ _POLL_SECONDS = 0.05
 def read_arrivals(
     spark: SparkSession, folder: str, columns: Columns, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that appear anywhere below ``folder``."""
+    """A stream of the Parquet files that appear in ``folder`` or in its partition folders."""
     # Downloads may keep their publisher's date, and by default Spark ignores files a week old.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(ddl(columns)).options(**options)
+    reader = spark.readStream.schema(ddl(columns)).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

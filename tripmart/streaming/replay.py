@@ -15,6 +15,10 @@ from tripmart.streaming.arrivals import Streams, catch_up, read_arrivals, run_on
 
 Jobs = Callable[[Warehouse, Streams], Iterable[DataStreamWriter]]
 
+# Together these bound the rows of a batch, however large the history is.
+MAX_ROWS_PER_FILE = 2_000_000
+MAX_FILES_PER_BATCH = 2000
+
 _LEAST_FILES_PER_BATCH = 2
 
 
@@ -34,22 +38,20 @@ def replay(
     jobs: Jobs,
     batches: int = 3,
 ) -> None:
-    """Stream all rows to the jobs in about ``batches`` batches.
+    """Stream all rows to the jobs, in ``batches`` batches or as many more as their bound needs.
 
-    The jobs are stopped after their first batch and resumed for the rest, so one that cannot
-    recover from its saved progress fails early. A table is read where it lies; only one with too
-    few files to be divided is first copied into more, under ``name``. Run again, a replay goes on
-    where it was and delivers nothing twice.
+    A stream cannot divide a file, so the columns that the jobs use are first copied into files of
+    bounded size under ``name``, whatever the size and the layout of the table. The jobs are stopped
+    after their first batch and resumed for the rest, so one that cannot recover from its saved
+    progress fails early. Run again, a replay goes on where it was and delivers nothing twice.
     """
-    files, least_files = warehouse.files, batches * _LEAST_FILES_PER_BATCH
 
     def stream(service: Service) -> DataFrame:
         history, copies = histories[service], f"{warehouse.root}/replays/{name}/{service.name}"
-        folder = current_version(files, copies) or history.path
-        if folder == history.path and files.count(folder) < least_files:
-            folder = _split(warehouse, history, copies, least_files)
-        files_per_batch = math.ceil(files.count(folder) / batches)
-        return read_arrivals(warehouse.spark, folder, history.columns, files_per_batch)
+        folder = current_version(warehouse.files, copies)
+        folder = folder or _split(warehouse, history, copies, batches * _LEAST_FILES_PER_BATCH)
+        files = min(math.ceil(len(warehouse.files.names(folder)) / batches), MAX_FILES_PER_BATCH)
+        return read_arrivals(warehouse.spark, folder, history.columns, files)
 
     streams = map_concurrently(warehouse.spark, stream, histories)
     writers = list(jobs(warehouse, dict(zip(histories, streams, strict=True))))
@@ -57,9 +59,9 @@ def replay(
     catch_up(writers)
 
 
-def _split(warehouse: Warehouse, history: History, parent: str, file_count: int) -> str:
+def _split(warehouse: Warehouse, history: History, parent: str, least_files: int) -> str:
     rows = warehouse.spark.read.schema(ddl(history.columns)).parquet(history.path)
-    rows_per_file = math.ceil(rows.count() / file_count)
+    rows_per_file = min(math.ceil(rows.count() / least_files), MAX_ROWS_PER_FILE)
     with next_version(warehouse.files, parent) as folder:
         writer = rows.select(*history.used_columns).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(folder, mode="append")
