@@ -11,8 +11,9 @@ from tripmart.models.fact import Star, build_fact
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import stage
 from tripmart.models.zones import build_dim_zone
-from tripmart.schemas import YELLOW, ZONE_COLUMNS
+from tripmart.schemas import GREEN, YELLOW, ZONE_COLUMNS
 from tripmart.sources.literals import literal_table
+from tripmart.storage.warehouse import Table, Warehouse
 
 ZONES = [
     (1, "North", "Alder", "Core"),
@@ -62,6 +63,19 @@ def bronze(spark: SparkSession, *trips: dict) -> DataFrame:
     return literal_table(spark, columns, [[row.get(name) for name in columns] for row in trips])
 
 
+def green_bronze(spark: SparkSession, *trips: dict) -> DataFrame:
+    """The same trips as if the green service had driven them."""
+    times = {GREEN.pickup: YELLOW.pickup, GREEN.dropoff: YELLOW.dropoff}
+    columns, rows = GREEN.bronze_columns, ({**row, "service_type": "green"} for row in trips)
+    return literal_table(spark, columns, [[r.get(times.get(c, c)) for c in columns] for r in rows])
+
+
+def stored_files(warehouse: Warehouse, stored: Table) -> set[tuple[int, str]]:
+    """The partition and the name of each of a table's files."""
+    paths = map(Path, warehouse.read(stored).inputFiles())
+    return {(int(path.parent.name.partition("=")[2]), path.name) for path in paths}
+
+
 def zones(spark: SparkSession, rows: list[tuple] = ZONES) -> DataFrame:
     return literal_table(spark, ZONE_COLUMNS, rows)
 

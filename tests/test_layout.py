@@ -4,14 +4,15 @@ from itertools import combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import cleaned, star, trip, tuples
+from tests.builders import star, trip, tuples
 from tests.compare import assert_same_rows
 from tests.plan_metrics import scanned_rows
 from tripmart.models import layout
-from tripmart.models.fact import FCT_TRIPS
-from tripmart.models.layout import CLUSTERED_FACT, scan_pickups, write_clustered
-from tripmart.models.queries import layout_report, pickup_range_scan
+from tripmart.models.fact import store_fact
+from tripmart.models.layout import compare_layouts, scan_pickups
+from tripmart.models.queries import both_layouts, pickup_range_scan
 from tripmart.periods import Period
+from tripmart.reports.queries import peak_hours
 from tripmart.storage.warehouse import Warehouse
 
 MARCH = Period.of_month(2019, 3)
@@ -22,9 +23,9 @@ def layouts(spark, data_dir, tmp_path_factory):
     """The layout report, and the two tables that it compares, in several files each."""
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("layouts")))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    report = layout_report(spark, data_dir, warehouse.root).collect()
+    tables = both_layouts(spark, data_dir, warehouse)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    return report, warehouse.read(FCT_TRIPS), warehouse.read(CLUSTERED_FACT)
+    return compare_layouts(tables, {"2019-03": MARCH}).collect(), *tables.values()
 
 
 def file_ranges(stored):
@@ -33,11 +34,6 @@ def file_ranges(stored):
     return tuples(ranges, "a", "b")
 
 
-def test_each_pickup_month_is_listed_once(spark):
-    trips = cleaned(spark, trip(), trip(), trip("2018-12-31 23:59:59"))
-    assert layout.pickup_months(trips, trips) == [201812, 201903]
-
-
 def test_clustered_files_share_at_most_one_day(layouts):
     days = sorted((first.date(), last.date()) for first, last in file_ranges(layouts[2]))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(days))
@@ -51,9 +47,11 @@ def test_a_scan_of_a_month_reads_only_that_month(layouts):
     assert scanned_rows(march) == plain.count()
 
 
-def test_a_ready_made_scan_uses_the_table_that_its_target_holds(spark, warehouse):
-    write_clustered(warehouse, star(spark, trip(), trip("2019-04-01 00:00:00")).fact)
+def test_scans_and_reports_use_the_table_that_their_target_holds(spark, warehouse):
+    star(spark, trip(), trip("2020-04-01 00:00:00")).store(warehouse)
     assert pickup_range_scan(spark, "no inputs needed", warehouse.root, MARCH).count() == 1
+    hours = peak_hours(spark, "no inputs needed", warehouse.root)
+    assert scanned_rows(hours) == 1 and tuples(hours) == [(10, 1)]
 
 
 def test_a_scan_of_a_day_skips_most_of_its_month(spark, warehouse):
@@ -62,12 +60,19 @@ def test_a_scan_of_a_day_skips_most_of_its_month(spark, warehouse):
         "explode(sequence(pickup_datetime, TIMESTAMP_NTZ '2019-03-31', INTERVAL 30 SECONDS))"
         " AS pickup_datetime",
     )
-    clustered = write_clustered(warehouse, half_minutes)
+    clustered = store_fact(warehouse, half_minutes)
     day = scan_pickups(clustered, Period(datetime(2019, 3, 3), datetime(2019, 3, 4)))
     assert day.count() == 2880
     assert scanned_rows(day) < clustered.count() / 3
 
 
+def test_a_scan_of_one_zone_skips_most_of_a_dense_day(spark, warehouse):
+    dense_day = star(spark, trip()).fact.withColumn("n", F.explode(F.expr("sequence(1, 100000)")))
+    clustered = store_fact(warehouse, dense_day.withColumn("pu_zone_sk", F.expr("string(n % 50)")))
+    assert scan_pickups(clustered, MARCH, ["7"]).count() == 2000
+    assert scanned_rows(scan_pickups(clustered, MARCH, ["7"])) < clustered.count() / 2
+
+
 @pytest.mark.parametrize("pushed_keys", [1000, 1])
 def test_zone_keys_select_the_same_trips_as_filter_or_join(layouts, monkeypatch, pushed_keys):
     monkeypatch.setattr(layout, "MAX_PUSHED_KEYS", pushed_keys)

@@ -64,7 +64,7 @@ def test_a_twice_named_zone_multiplies_silver_but_not_the_fact(spark):
 @pytest.mark.parametrize("codes", CODE_SETS)
 def test_trips_get_the_keys_and_labels_that_the_dimension_holds(spark, codes):
     dimension = codes.dimension(codes.lookup(spark))
-    derived = dimension.select(codes.key(), codes.listed_code(), codes.description())
+    derived = dimension.select(codes.key(), codes.listed_code(), codes.key_description())
     assert tuples(derived) == tuples(dimension)
     assert tuples(dimension.select(codes.column, codes.key_description())) == sorted(
         codes.labels.items()

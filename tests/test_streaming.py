@@ -6,21 +6,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze, star, trip, tuples, zones
-from tests.compare import assert_same_rows
+from tests.builders import bronze, cleaned, star, stored_files, trip, tuples, zones
+from tests.compare import assert_same_rows, expected
 from tripmart.audit.loads import LOAD_AUDIT
 from tripmart.ingest.bronze import append_bronze, bronze_table
-from tripmart.models.layout import without_helpers
+from tripmart.models.fact import without_helpers
+from tripmart.models.staging import RIDE_COLUMNS
 from tripmart.schemas import YELLOW
 from tripmart.storage.warehouse import Warehouse
+from tripmart.streaming import queries
 from tripmart.streaming.appends import STREAMED_SILVER, append_silver, ingest_bronze
 from tripmart.streaming.arrivals import catch_up, read_arrivals, run_one_batch, with_progress
 from tripmart.streaming.replay import History, replay
 from tripmart.streaming.upserts import (
     HOURLY_DEMAND,
+    SEEN_RIDES,
     STREAMED_FACT,
     audit_arrivals,
     count_hourly_demand,
+    merge_rides,
+    merge_trips,
     upsert_fact,
 )
 
@@ -94,10 +99,64 @@ def test_the_audit_counts_a_repeated_batch_once(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("files", [1, 6])
-def test_a_replay_comes_in_batches_and_only_once(spark, warehouse, tmp_path, files):
+def test_a_batch_rewrites_only_the_days_in_which_it_wins(spark, warehouse):
+    def merge(number, *trips):
+        before = stored_files(warehouse, STREAMED_FACT)
+        merge_trips(warehouse, cleaned(spark, *trips), star(spark).dim_zone, number)
+        after = stored_files(warehouse, STREAMED_FACT)
+        return [sorted(part for part, _ in files) for files in (before - after, after - before)]
+
+    warehouse.ensure(STREAMED_FACT)
+    merge(0, trip(), trip("2019-03-06 10:00:00"))
+    assert merge(1, trip(), trip(tip_amount=0.0)) == [[], []]
+    removed, added = merge(2, NEWER_COPY, trip("2019-03-06 11:00:00"))
+    assert (removed, added) == ([201903051], [201903051, 201903061])
+
+
+def test_a_streamed_month_that_has_grown_is_split_into_days(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.streaming.upserts.THIN_ROWS_IF_REVISED", 11)
+    batches = [[trip(f"2019-03-{day:02} 10:00:00") for day in range(1, 11)], [NEWER_COPY, trip(minutes=3)]]
+    wanted = star(spark, *batches[0], *batches[1])
+    warehouse.ensure(STREAMED_FACT)
+    for number, batch in enumerate(batches):
+        merge_trips(warehouse, cleaned(spark, *batch), wanted.dim_zone, number)
+    assert len(stored_files(warehouse, STREAMED_FACT)) == 10
+    assert_same_rows(without_helpers(warehouse.read(STREAMED_FACT)), wanted.fact)
+
+
+def test_resent_rides_write_nothing(spark, warehouse):
+    tables = (SEEN_RIDES, HOURLY_DEMAND)
+    rides, files = cleaned(spark, trip(), trip(vendorid=None)).select(*RIDE_COLUMNS), []
+    for stored in tables:
+        warehouse.ensure(stored)
+    for number in range(2):
+        merge_rides(warehouse, rides, number)
+        files.append([stored_files(warehouse, stored) for stored in tables])
+    assert files[0] == files[1]
+
+
+@pytest.mark.parametrize("query", [queries.stream_load_audit, queries.stream_bronze_ingest])
+def test_partitioned_inputs_lose_no_rows(spark, sample_root, tmp_path, query):
+    source = sample_root / "sf0.001"
+    kind, column = ("trips", "year") if query is queries.stream_load_audit else ("landing", "file_name")
+    for name in (f"yellow_{kind}.parquet", f"green_{kind}.parquet"):
+        spark.read.parquet(str(source / name)).write.parquet(str(tmp_path / name), None, column)
+    assert_same_rows(query(spark, str(tmp_path)), expected(source, query.__name__))
+
+
+def test_arrivals_keep_their_partition_columns(spark, warehouse, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    bronze(spark, *SECOND_BATCH).write.parquet(inbox, partitionBy=["year", "month"])
+    arrivals = read_arrivals(spark, inbox, YELLOW.bronze_columns)
+    catch_up(append_silver(warehouse, {YELLOW: arrivals}, zones(spark)))
+    assert tuples(warehouse.read(STREAMED_SILVER), "year") == [(2015,), (2019,), (2019,)]
+
+
+@pytest.mark.parametrize("files, folders", [(1, []), (7, []), (1, ["id"])])
+def test_a_replay_comes_in_batches_and_only_once(spark, warehouse, tmp_path, files, folders):
     history = History(str(tmp_path / "history"), {"id": "bigint"})
-    spark.range(6, numPartitions=files).write.parquet(history.path)
+    rows = spark.range(6, numPartitions=files).withColumn("other", F.lit(0))
+    rows.write.parquet(history.path, partitionBy=folders)
     for age, path in enumerate(Path(history.path).glob("*.parquet")):
         os.utime(path, (0, datetime(2020 - age, 1, 1).timestamp()))
     batches = []
@@ -110,7 +169,6 @@ def test_a_replay_comes_in_batches_and_only_once(spark, warehouse, tmp_path, fil
         replay(warehouse, "numbers", {YELLOW: history}, jobs)
     assert [len(batch) for batch in batches] == [2, 2, 2]
     assert sorted(id for batch in batches for (id,) in batch) == list(range(6))
-    assert warehouse.files.exists(f"{warehouse.root}/replays") == (files == 1)
 
 
 def test_a_job_can_be_run_batch_by_batch(spark, warehouse, tmp_path):

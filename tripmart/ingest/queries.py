@@ -33,9 +33,14 @@ ZONE_LISTS = ("zones_a.csv", "zones_b.csv", "zones_c.csv")
 
 def reload_bronze(inputs: Inputs, warehouse: Warehouse, runs: int = 1) -> list[LoadResult]:
     """Copy the input's bronze trips into the warehouse, then load the landed months over them."""
-    _, landing, urls = run_concurrently(
+    import_bronze(warehouse, inputs.bronze())
+    return load_landed(inputs, warehouse, runs)
+
+
+def load_landed(inputs: Inputs, warehouse: Warehouse, runs: int = 1) -> list[LoadResult]:
+    """Load the input's landed months that the probes call available; a bad file is an error."""
+    landing, urls = run_concurrently(
         inputs.spark,
-        lambda: import_bronze(warehouse, inputs.bronze()),
         inputs.unpack_landing,
         lambda: available_files(build_manifest(inputs.probes())),
     )

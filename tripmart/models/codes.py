@@ -9,15 +9,15 @@ from pyspark.sql import functions as F
 from tripmart.functions.keys import surrogate_key
 from tripmart.operators.joins import union_all
 from tripmart.sources.literals import literal_table
-from tripmart.storage.warehouse import Table
+from tripmart.storage.warehouse import Table, Warehouse
 
 
 @dataclass(frozen=True)
 class CodeSet:
-    """A closed list of codes.
+    """The built-in codes of one column, which hold wherever no lookup or dimension is given.
 
-    The list is a constant, so trips are labelled and keyed by a ``CASE`` instead of a join. A null
-    or unlisted code gives null; it is never taken for the code -1.
+    Being constants, they key trips by a ``CASE`` instead of a join. A null or unlisted code gives
+    null; it is never taken for the code -1.
     """
 
     name: str
@@ -53,10 +53,6 @@ class CodeSet:
         codes = ", ".join(map(str, self.labels))
         return F.expr(f"if({self.column} IN ({codes}), {self.column}, NULL)")
 
-    def description(self) -> Column:
-        """The description of a trip's code."""
-        return _case(self.column, {code: repr(label) for code, label in self.labels.items()})
-
     def key(self) -> Column:
         """The key that the dimension holds for a trip's code."""
         return _case(self.column, {code: key_expression(code) for code in self.labels})
@@ -116,6 +112,12 @@ AIRPORT_RATE = 2
 CODE_SETS = (PAYMENT, RATE)
 
 
+def stored_dimensions(warehouse: Warehouse) -> dict[CodeSet, DataFrame]:
+    """Those of the code dimensions that the warehouse holds."""
+    tables = {codes: codes.dimension_table for codes in CODE_SETS}
+    return {c: warehouse.read(table) for c, table in tables.items() if warehouse.location(table)}
+
+
 def count_code_usage(dimension: DataFrame, staged: DataFrame, codes: CodeSet) -> DataFrame:
     """Add to each code the number of trips that carry it."""
     usage = staged.groupBy(codes.listed_code().alias(codes.column)).count()

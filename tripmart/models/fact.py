@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from tripmart.functions.keys import fingerprint, surrogate_key
 from tripmart.functions.times import minutes_between
-from tripmart.models.codes import CODE_SETS
+from tripmart.models.codes import CODE_SETS, CodeSet
+from tripmart.models.parts import HELPER_COLUMNS, THIN_ROWS, cluster_by_pickup, thin_months
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import TRIP_COLUMNS, stage_all
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.dedup import keep_latest
 from tripmart.operators.joins import as_lookup
 from tripmart.sources.inputs import Inputs
+from tripmart.storage.scratch import workspace
 from tripmart.storage.warehouse import Table, Warehouse
 
 FACT_COLUMNS = {
@@ -35,7 +37,10 @@ FACT_COLUMNS = {
     "year": "int",
     "month": "int",
 }
-FCT_TRIPS = Table("fct_trips", FACT_COLUMNS)
+FCT_TRIPS = Table("fct_trips", {**FACT_COLUMNS, **HELPER_COLUMNS}, partition_by="pickup_part")
+
+# The dimensions that give the keys of codes. For any that is absent, the built-in codes hold.
+CodeDimensions = Mapping[CodeSet, DataFrame] | None
 
 # What identifies a trip in the fact: the staged TRIP_COLUMNS, with keys for ids and codes.
 BUSINESS_KEY = [
@@ -66,55 +71,75 @@ def has_both_zones() -> Column:
     return F.expr("pu_zone_sk IS NOT NULL AND do_zone_sk IS NOT NULL")
 
 
-def build_fact(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
+def build_fact(cleaned: DataFrame, dim_zone: DataFrame, codes: CodeDimensions = None) -> DataFrame:
     """Build the fact from `clean_trips` rows. Silver's labels are not needed, but do no harm."""
-    return surviving_trips(cleaned, dim_zone).selectExpr(*FACT_COLUMNS)
+    return surviving_trips(cleaned, dim_zone, codes).selectExpr(*FACT_COLUMNS)
 
 
-def surviving_trips(cleaned: DataFrame, dim_zone: DataFrame) -> DataFrame:
+def surviving_trips(
+    cleaned: DataFrame, dim_zone: DataFrame, codes: CodeDimensions = None
+) -> DataFrame:
     """The fact's rows, still with their ids and codes and with the lineage by which they won.
 
     Copies are merged on their ids and codes, and the 32-character keys are attached afterwards.
     That gives the same trips as merging on the keys, and keeps the only shuffle narrow.
     """
-    zone_keys = _zone_keys(dim_zone)
     # Spark sorts by the key, and with the pickup first the sort seldom has to look any further.
     key = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
-    trips = keep_latest(_comparable_copies(cleaned, zone_keys), key, SURVIVOR_ORDER)
+    trips = keep_latest(comparable_copies(cleaned, dim_zone, codes), key, SURVIVOR_ORDER)
     derived = {
         "trip_sk": fingerprint(TRIP_COLUMNS),
         "trip_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
-        **{codes.key_column: codes.key() for codes in CODE_SETS},
+        **{built_in.key_column: built_in.key() for built_in in _built_in(codes)},
     }
-    return _join_zone_keys(trips, zone_keys).withColumns(derived)
+    return _join_keys(trips, _key_tables(dim_zone, codes)).withColumns(derived)
 
 
-def _zone_keys(dim_zone: DataFrame) -> dict[str, DataFrame]:
-    """For each id column of a trip, a table with one key per listed id."""
-    keys = as_lookup(dim_zone.groupBy("zone_id").agg(F.min("zone_sk")))
-    return {
-        "pu_location_id": keys.toDF("pu_location_id", "pu_zone_sk"),
-        "do_location_id": keys.toDF("do_location_id", "do_zone_sk"),
+def comparable_copies(
+    cleaned: DataFrame, dim_zone: DataFrame, codes: CodeDimensions = None
+) -> DataFrame:
+    """The rows that the fact merges: cleaned measures, and unlisted ids and codes as null."""
+    tables = _key_tables(dim_zone, codes)
+    comparable = {
+        "trip_distance": F.col("trip_distance_clean"),
+        "total_amount": F.col("total_amount_clean"),
+        **{name: F.expr(f"if({key} IS NULL, NULL, {name})") for name, key in tables},
+        **{built_in.column: built_in.listed_code() for built_in in _built_in(codes)},
     }
+    copies = _join_keys(cleaned, tables).withColumns(comparable)
+    return copies.selectExpr(*TRIP_COLUMNS, *SURVIVOR_ORDER)
+
+
+def _built_in(codes: CodeDimensions) -> list[CodeSet]:
+    return [code_set for code_set in CODE_SETS if code_set not in (codes or {})]
+
 
+def _key_tables(dim_zone: DataFrame, codes: CodeDimensions) -> dict[tuple[str, str], DataFrame]:
+    """By the names of a trip's id and of its key, a table with one key per listed id."""
+    zones = as_lookup(dim_zone.groupBy("zone_id").agg(F.min("zone_sk")))
+    tables = {(f"{end}_location_id", f"{end}_zone_sk"): zones for end in ("pu", "do")}
+    for code_set, dimension in (codes or {}).items():
+        keys = dimension.groupBy(code_set.column).agg(F.min(code_set.key_column))
+        tables[code_set.column, code_set.key_column] = as_lookup(keys)
+    return tables
 
-def _join_zone_keys(trips: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
-    for id_column, keys in zone_keys.items():
-        trips = trips.join(keys, id_column, "left")
+
+def _join_keys(trips: DataFrame, tables: Mapping[tuple[str, str], DataFrame]) -> DataFrame:
+    for (name, key), keys in tables.items():
+        trips = trips.join(keys.toDF(name, key), name, "left")
     return trips
 
 
-def _comparable_copies(cleaned: DataFrame, zone_keys: Mapping[str, DataFrame]) -> DataFrame:
-    """Trips with their cleaned measures, and with unlisted ids and codes as null."""
-    comparable = {
-        "pu_location_id": F.expr("if(pu_zone_sk IS NULL, NULL, pu_location_id)"),
-        "do_location_id": F.expr("if(do_zone_sk IS NULL, NULL, do_location_id)"),
-        "trip_distance": F.col("trip_distance_clean"),
-        "total_amount": F.col("total_amount_clean"),
-        **{codes.column: codes.listed_code() for codes in CODE_SETS},
-    }
-    copies = _join_zone_keys(cleaned, zone_keys).withColumns(comparable)
-    return copies.selectExpr(*TRIP_COLUMNS, *SURVIVOR_ORDER)
+def store_fact(warehouse: Warehouse, fact: DataFrame, thin_rows: int = THIN_ROWS) -> DataFrame:
+    """Replace the stored fact, clustered by pickup, and return it with its helper columns."""
+    with workspace(warehouse.spark) as keep:
+        trips = keep(fact)
+        warehouse.replace(FCT_TRIPS, cluster_by_pickup(trips, thin_months(trips, thin_rows)))
+    return warehouse.read(FCT_TRIPS)
+
+
+def without_helpers(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr(*FACT_COLUMNS)
 
 
 def portable_keys(fact: DataFrame) -> DataFrame:
@@ -132,12 +157,12 @@ class Star:
 
     @classmethod
     def read(cls, warehouse: Warehouse) -> "Star":
-        return cls(warehouse.read(FCT_TRIPS), warehouse.read(DIM_ZONE))
+        return cls(without_helpers(warehouse.read(FCT_TRIPS)), warehouse.read(DIM_ZONE))
 
     def store(self, warehouse: Warehouse) -> "Star":
         """Replace both tables and return the stored star."""
         warehouse.replace(DIM_ZONE, self.dim_zone)
-        warehouse.replace(FCT_TRIPS, self.fact)
+        store_fact(warehouse, self.fact)
         return Star.read(warehouse)
 
 

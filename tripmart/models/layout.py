@@ -1,61 +1,22 @@
-"""The fact table clustered by pickup, scans that profit from it, and a measure of how much.
-
-Spark skips no Parquet data on a ``timestamp_ntz`` filter, so the clustered table carries two helper
-columns: ``pickup_month`` prunes folders, and ``pickup_date`` prunes row groups and pages.
-"""
+"""Scans that profit from the fact's clustering by pickup, and a measure of how much."""
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import month_number, month_number_of, wall_clock
-from tripmart.models.fact import FACT_COLUMNS, Star
+from tripmart.functions.times import month_number_of, wall_clock
+from tripmart.models.fact import FCT_TRIPS, Star, derive_star, without_helpers
+from tripmart.models.parts import PARTS_PER_MONTH
 from tripmart.models.zones import DIM_ZONE
 from tripmart.operators.joins import union_all
 from tripmart.operators.running import running_totals
-from tripmart.periods import Period
-from tripmart.storage.warehouse import Table, Warehouse
-
-HELPER_COLUMNS = {"pickup_date": "date", "pickup_month": "int"}
-CLUSTERED_FACT = Table("fct_trips_clustered", {**FACT_COLUMNS, **HELPER_COLUMNS}, "pickup_month")
-CLUSTER_KEY = ["pickup_month", "pickup_date", "pu_zone_sk", "pickup_datetime", "trip_sk"]
+from tripmart.periods import PLAUSIBLE_PICKUPS, Period
+from tripmart.storage.warehouse import Warehouse
 
 MAX_PUSHED_KEYS = 1000
 
 
-def pickup_months(*cleaned: DataFrame) -> list[int]:
-    """The months in which cleaned trips begin. Plausible pickups span about two hundred."""
-    pickups = union_all(trips.select("pickup_datetime") for trips in cleaned)
-    months = pickups.select(month_number("pickup_datetime")).distinct()
-    return sorted(month for (month,) in months.collect())
-
-
-def cluster_by_pickup(fact: DataFrame) -> DataFrame:
-    """Add the helper columns and arrange the rows by pickup day, then zone, then time.
-
-    Range partitioning gives tasks of even size, and ``trip_sk`` lets it split even the trips of
-    one instant and zone. Two files share at most one pickup day.
-    """
-    dated = fact.withColumns(
-        {
-            "pickup_date": F.to_date("pickup_datetime"),
-            "pickup_month": month_number("pickup_datetime"),
-        }
-    )
-    return dated.repartitionByRange(*CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
-
-
-def write_clustered(warehouse: Warehouse, fact: DataFrame) -> DataFrame:
-    """Replace the clustered table and return it, helper columns included."""
-    warehouse.replace(CLUSTERED_FACT, cluster_by_pickup(fact))
-    return warehouse.read(CLUSTERED_FACT)
-
-
-def without_helpers(clustered: DataFrame) -> DataFrame:
-    return clustered.selectExpr(*FACT_COLUMNS)
-
-
 def scan_pickups(
     clustered: DataFrame, period: Period, zone_keys: Collection[str] | DataFrame | None = None
 ) -> DataFrame:
@@ -64,8 +25,9 @@ def scan_pickups(
     ``zone_keys`` is a collection of keys, or a table whose only column holds them.
     """
     first, last = period.start.date(), period.last_instant.date()
+    months = (month_number_of(first), month_number_of(last) + 1)
     trips = clustered.where(
-        F.col("pickup_month").between(month_number_of(first), month_number_of(last))
+        F.col("pickup_part").between(months[0] * PARTS_PER_MONTH, months[1] * PARTS_PER_MONTH - 1)
         & F.col("pickup_date").between(first.isoformat(), last.isoformat())
         & period.contains()
     )
@@ -74,7 +36,16 @@ def scan_pickups(
 
 def clustered_star(warehouse: Warehouse, period: Period) -> Star:
     """The stored star for reports on one period, which then read no other period's files."""
-    return Star(scan_pickups(warehouse.read(CLUSTERED_FACT), period), warehouse.read(DIM_ZONE))
+    return Star(scan_pickups(warehouse.read(FCT_TRIPS), period), warehouse.read(DIM_ZONE))
+
+
+def open_star(
+    spark: SparkSession, data_dir: str, target: str | None, period: Period = PLAUSIBLE_PICKUPS
+) -> Star:
+    """A period of the star stored under ``target`` or, if there is none, one over the inputs."""
+    if target and (warehouse := Warehouse(spark, target)).location(FCT_TRIPS):
+        return clustered_star(warehouse, period)
+    return derive_star(spark, data_dir)
 
 
 def _from_zones(trips: DataFrame, zone_keys: Collection[str] | DataFrame) -> DataFrame:

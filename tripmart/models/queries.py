@@ -4,20 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.codes import PAYMENT, RATE, CodeSet, count_code_usage
-from tripmart.models.fact import FCT_TRIPS, derive_star, portable_keys
-from tripmart.models.layout import (
-    CLUSTERED_FACT,
-    compare_layouts,
-    scan_pickups,
-    without_helpers,
-    write_clustered,
-)
+from tripmart.models.fact import FCT_TRIPS, Star, derive_star, portable_keys
+from tripmart.models.layout import compare_layouts, scan_pickups
 from tripmart.models.silver import SILVER_VIEW, build_silver
 from tripmart.models.staging import stage, stage_all, staged_view_name
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.joins import union_all
 from tripmart.periods import WHOLE_YEAR, Period
 from tripmart.sources.inputs import Inputs
+from tripmart.storage.scratch import materialize
 from tripmart.storage.warehouse import Warehouse
 
 
@@ -65,9 +60,7 @@ def _code_dimension(inputs: Inputs, warehouse: Warehouse, codes: CodeSet) -> Dat
 
 def fct_trips(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild the stored trip fact; a failed build leaves the old table in place."""
-    warehouse = Warehouse(spark, target)
-    warehouse.replace(FCT_TRIPS, derive_star(spark, data_dir).fact)
-    return warehouse.read(FCT_TRIPS)
+    return derive_star(spark, data_dir).store(Warehouse(spark, target)).fact
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +69,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clustered_write(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store the fact clustered by pickup time and zone, and read it back."""
-    fact = derive_star(spark, data_dir).fact
-    return without_helpers(write_clustered(Warehouse(spark, target), fact))
+    """Store the fact clustered by pickup time and zone, its only layout, and read it back."""
+    return fct_trips(spark, data_dir, target)
 
 
 def pickup_range_scan(
@@ -112,15 +104,21 @@ def monthly_trips_scan(
 def _clustered_fact(spark: SparkSession, data_dir: str, target: str | None) -> DataFrame:
     """The clustered fact under ``target``, which is written first if it is not there yet."""
     warehouse = Warehouse(spark, target)
-    if warehouse.location(CLUSTERED_FACT):
-        return warehouse.read(CLUSTERED_FACT)
-    return write_clustered(warehouse, derive_star(spark, data_dir).fact)
+    if not warehouse.location(FCT_TRIPS):
+        derive_star(spark, data_dir).store(warehouse)
+    return warehouse.read(FCT_TRIPS)
+
+
+def both_layouts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store the fact, and beside it a scratch copy in the order in which it was built."""
+    star = derive_star(spark, data_dir)
+    as_built = materialize(star.fact)
+    Star(as_built, star.dim_zone).store(warehouse)
+    return {"unclustered": as_built, "clustered": warehouse.read(FCT_TRIPS)}
 
 
 def layout_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store the fact as built and clustered, and compare what a year's and a month's scan open."""
-    warehouse = Warehouse(spark, target)
-    fact = fct_trips(spark, data_dir, warehouse.root)
-    tables = {"unclustered": fact, "clustered": write_clustered(warehouse, fact)}
+    tables = both_layouts(spark, data_dir, Warehouse(spark, target))
     periods = {"2019": WHOLE_YEAR, "2019-03": Period.of_month(2019, 3)}
     return compare_layouts(tables, periods).orderBy("pickup_range", F.desc("layout"))

@@ -1,9 +1,11 @@
 """Silver: plausible trips with cleaned measures, durations and readable labels."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
-from tripmart.functions.times import minutes_between
-from tripmart.models.codes import CODE_SETS
+from tripmart.functions.times import minutes_between_sql
+from tripmart.models.codes import CODE_SETS, CodeSet
 from tripmart.models.staging import STAGED_COLUMNS
 from tripmart.operators.joins import as_lookup
 from tripmart.periods import PLAUSIBLE_PICKUPS, Period
@@ -12,6 +14,9 @@ SILVER_VIEW = "silver_trips"
 
 # The least valid value of each measure. Totals may be a little negative, as small refunds are.
 LOWER_BOUNDS = {"trip_distance": 0, "total_amount": -50, "tip_amount": 0}
+_CLEANED = [
+    f"if({name} >= {bound}, {name}, NULL) AS {name}_clean" for name, bound in LOWER_BOUNDS.items()
+]
 
 SILVER_COLUMNS = {
     **STAGED_COLUMNS,
@@ -30,31 +35,34 @@ SILVER_COLUMNS = {
 
 def clean_trips(staged: DataFrame, pickups: Period = PLAUSIBLE_PICKUPS) -> DataFrame:
     """Drop trips with an implausible pickup, and add each measure with invalid values as null."""
-    cleaned = (
-        f"if({name} >= {bound}, {name}, NULL) AS {name}_clean"
-        for name, bound in LOWER_BOUNDS.items()
-    )
-    return staged.where(pickups.contains()).selectExpr("*", *cleaned)
-
-
-def label_codes(trips: DataFrame) -> DataFrame:
-    """Add the descriptions of the payment and rate codes."""
-    return trips.withColumns({f"{codes.subject}_desc": codes.description() for codes in CODE_SETS})
-
-
-def label_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add borough and zone name at both ends. An id listed twice gives the trip twice."""
-    lookup = as_lookup(zones)
-    for end in ("pu", "do"):
-        labels = lookup.selectExpr(
-            f"locationid AS {end}_location_id", f"borough AS {end}_borough", f"zone AS {end}_zone"
-        )
-        trips = trips.join(labels, f"{end}_location_id", "left")
-    return trips
-
-
-def build_silver(staged: DataFrame, zones: DataFrame) -> DataFrame:
-    """Clean and label staged trips, in a table or a stream. Repeats stay."""
-    minutes = minutes_between("pickup_datetime", "dropoff_datetime")
-    timed = clean_trips(staged).withColumn("trip_minutes", minutes)
-    return label_zones(label_codes(timed), zones).selectExpr(*SILVER_COLUMNS)
+    return staged.where(pickups.contains()).selectExpr("*", *_CLEANED)
+
+
+def silver_sql(staged: str) -> str:
+    """The SQL of silver, which reads the zone list and both lookups as ``{name}``.
+
+    A zone id or a code that is listed twice gives the trip twice.
+    """
+    return f"""
+        SELECT trips.*, {", ".join(_CLEANED)},
+            {minutes_between_sql("pickup_datetime", "dropoff_datetime")} AS trip_minutes,
+            payment.description AS payment_type_desc, rate.description AS ratecode_desc,
+            origin.borough AS pu_borough, origin.zone AS pu_zone,
+            destination.borough AS do_borough, destination.zone AS do_zone
+        FROM {staged} AS trips
+        LEFT JOIN {{payment_type_lookup}} AS payment ON trips.payment_type = payment.payment_type
+        LEFT JOIN {{ratecode_lookup}} AS rate ON trips.ratecode_id = rate.ratecode_id
+        LEFT JOIN {{taxi_zones}} AS origin ON pu_location_id = origin.locationid
+        LEFT JOIN {{taxi_zones}} AS destination ON do_location_id = destination.locationid
+        WHERE {PLAUSIBLE_PICKUPS.contains_sql()}
+    """
+
+
+def build_silver(
+    staged: DataFrame, zones: DataFrame, lookups: Mapping[CodeSet, DataFrame] | None = None
+) -> DataFrame:
+    """Clean and label staged trips, in a table or a stream, by the given or built-in lookups."""
+    spark = staged.sparkSession
+    lookups = lookups or {codes: codes.lookup(spark) for codes in CODE_SETS}
+    labels = {codes.lookup_table.name: as_lookup(rows) for codes, rows in lookups.items()}
+    return spark.sql(silver_sql("{staged}"), staged=staged, taxi_zones=as_lookup(zones), **labels)

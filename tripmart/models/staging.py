@@ -2,11 +2,10 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tripmart.functions.amounts import finite
-from tripmart.functions.times import parse_utc
+from tripmart.functions.amounts import finite_sql
+from tripmart.functions.times import parse_utc_sql
 from tripmart.operators.joins import union_all
 from tripmart.schemas import Service
 
@@ -53,6 +52,8 @@ RIDE_COLUMNS = [
 # Trips have no id. Records that agree in these columns are copies of one trip.
 TRIP_COLUMNS = [*RIDE_COLUMNS, "payment_type", "ratecode_id", "trip_distance", "total_amount"]
 
+_HAS_FILE_MONTH = "year IS NOT NULL AND month IS NOT NULL"
+
 
 def bronze_names(service: Service) -> dict[str, str]:
     """For each staged column that the service has, its name in bronze."""
@@ -73,24 +74,32 @@ def rename_bronze(trips: DataFrame, service: Service) -> DataFrame:
     The table decides the service, whatever a row's label says. Columns of the other service are
     null, and so are numbers that are not finite and load times that cannot be read.
     """
+    return trips.selectExpr(*_staged_values(service))
+
+
+def _staged_values(service: Service) -> list[str]:
     sources = bronze_names(service)
 
-    def value(name: str, sql_type: str) -> Column:
+    def value(name: str, sql_type: str) -> str:
         if name == "service_type":
-            return F.lit(service.name)
+            return f"'{service.name}'"
         if name not in sources:
-            return F.expr(f"cast(NULL AS {sql_type})")
+            return f"cast(NULL AS {sql_type})"
         if name == "ingest_ts":
-            return parse_utc(name)
-        return finite(name) if sql_type == "double" else F.expr(sources[name])
+            return parse_utc_sql(name)
+        return finite_sql(name) if sql_type == "double" else sources[name]
 
-    values = (value(name, sql_type) for name, sql_type in STAGED_COLUMNS.items())
-    return trips.select(*values).toDF(*STAGED_COLUMNS)
+    return [f"{value(name, sql_type)} AS {name}" for name, sql_type in STAGED_COLUMNS.items()]
 
 
 def stage(trips: DataFrame, service: Service) -> DataFrame:
     """Stage the bronze rows of one service that name the year and month of their file."""
-    return rename_bronze(trips.where("year IS NOT NULL AND month IS NOT NULL"), service)
+    return rename_bronze(trips.where(_HAS_FILE_MONTH), service)
+
+
+def stage_sql(trips: str, service: Service) -> str:
+    """`stage` as the SQL of a view."""
+    return f"SELECT {', '.join(_staged_values(service))} FROM {trips} WHERE {_HAS_FILE_MONTH}"
 
 
 def stage_all(bronze: Mapping[Service, DataFrame]) -> DataFrame:

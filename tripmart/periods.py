@@ -6,8 +6,6 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmart.functions.times import wall_clock
-
 
 @dataclass(frozen=True)
 class Period:
@@ -31,7 +29,12 @@ class Period:
 
     def contains(self, column: str = "pickup_datetime") -> Column:
         """Whether a time lies in the period; null for a null time."""
-        return F.col(column).between(wall_clock(self.start), wall_clock(self.last_instant))
+        return F.expr(self.contains_sql(column))
+
+    def contains_sql(self, column: str = "pickup_datetime") -> str:
+        """`contains` as SQL."""
+        first, last = self.start.isoformat(), self.last_instant.isoformat()
+        return f"{column} >= TIMESTAMP_NTZ '{first}' AND {column} <= TIMESTAMP_NTZ '{last}'"
 
     def days(self) -> Column:
         """An array of the period's calendar days."""

@@ -2,26 +2,37 @@
 
 from collections.abc import Collection, Iterable
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.amounts import decimal_sum
-from tripmart.ingest.bronze import import_bronze, loaded_months
+from tripmart.ingest.bronze import import_bronze, loaded_months, require_loaded
 from tripmart.ingest.grid import BACKFILL_YEARS, MonthGrid
-from tripmart.ingest.queries import reload_bronze, unpack_zone_lists
+from tripmart.ingest.queries import load_landed, reload_bronze, seed_code_maps, unpack_zone_lists
 from tripmart.ingest.zones import TAXI_ZONES, load_zones
-from tripmart.models.fact import FCT_TRIPS, Star, derive_star
-from tripmart.models.layout import CLUSTERED_FACT, without_helpers, write_clustered
-from tripmart.models.zones import with_zone_once
+from tripmart.models.codes import CODE_SETS, CodeSet, extend_lookups
+from tripmart.models.fact import FCT_TRIPS, Star, derive_star, store_fact, without_helpers
+from tripmart.models.parts import THIN_ROWS_IF_REVISED
+from tripmart.models.silver import SILVER_VIEW
+from tripmart.models.zones import DIM_ZONE, with_zone_once
 from tripmart.operators.joins import union_all
 from tripmart.periods import RUN_CLOCK
-from tripmart.plans.build import MODELS, bronze_sources, build_models, dependents_of, read_models
+from tripmart.plans.build import (
+    MODELS,
+    Relations,
+    build_models,
+    dependents_of,
+    input_sources,
+    read_models,
+)
 from tripmart.plans.incremental import merge_reloaded_months
 from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import MONTH_KEY
 from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
+from tripmart.storage.scratch import materialize, scratch_folder
 from tripmart.storage.warehouse import Warehouse
 
 
@@ -33,7 +44,7 @@ def model_build(
 ) -> DataFrame:
     """Build all models or a selection, then list every model there is with its kind and rows."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
-    sources = bronze_sources(inputs.bronze(), inputs.zones())
+    sources = input_sources(inputs)
     built = build_models(warehouse, selection, sources)
     kinds = {m.name: m.kind for m in MODELS if not m.table or warehouse.location(m.table)}
     models = {**built, **read_models(warehouse, kinds.keys() - built.keys(), sources)}
@@ -51,7 +62,10 @@ def warehouse_refresh(
     services: Iterable[str] = (),
     clock: datetime = RUN_CLOCK,
 ) -> DataFrame:
-    """Refresh a warehouse that starts with the input's bronze trips, and sum up its fact."""
+    """Refresh a warehouse that starts with the input's bronze trips, and sum up its fact.
+
+    It is an error if a month could not be loaded; the other months are refreshed all the same.
+    """
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     grid = MonthGrid.of(services, years)
     _, landing, zone_lists = run_concurrently(
@@ -60,7 +74,8 @@ def warehouse_refresh(
         lambda: inputs.unpack_landing(grid.services),
         lambda: unpack_zone_lists(inputs),
     )
-    refresh_warehouse(warehouse, landing, zone_lists, clock, grid, inputs.probes())
+    report = refresh_warehouse(warehouse, landing, zone_lists, clock, grid, inputs.probes())
+    require_loaded(report.loads)
     return (
         warehouse.read(FCT_TRIPS)
         .groupBy(*MONTH_KEY)
@@ -74,18 +89,22 @@ def warehouse_refresh(
 
 
 def fact_incremental_merge(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    thin_rows: int = THIN_ROWS_IF_REVISED,
 ) -> DataFrame:
-    """Store the fact, reload the landed months into bronze, and update only what they affect."""
+    """Store the fact, reload the landed months into bronze, and rewrite only what that changes."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
     star = derive_star(spark, data_dir)
-    _, results = run_concurrently(
+    *_, results = run_concurrently(
         spark,
-        lambda: write_clustered(warehouse, star.fact),
+        lambda: warehouse.replace(DIM_ZONE, star.dim_zone),
+        lambda: store_fact(warehouse, star.fact, thin_rows),
         lambda: reload_bronze(inputs, warehouse),
     )
-    merge_reloaded_months(warehouse, loaded_months(results), star.dim_zone)
-    return without_helpers(warehouse.read(CLUSTERED_FACT))
+    merge_reloaded_months(warehouse, loaded_months(results), star.dim_zone, thin_rows)
+    return without_helpers(warehouse.read(FCT_TRIPS))
 
 
 def rebuild_after_zone_change(
@@ -94,16 +113,18 @@ def rebuild_after_zone_change(
     """Load a newer zone list, rebuild what depends on it, and compare each zone's pickups."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
 
-    def pickups_with(zones: DataFrame, moment: str) -> DataFrame:
-        sources = bronze_sources(inputs.bronze(), zones)
+    def pickups(moment: str) -> DataFrame:
+        sources = input_sources(inputs, but=[TAXI_ZONES.name])
         build_models(warehouse, dependents_of(TAXI_ZONES.name), sources)
         star = Star.read(warehouse)
         counts = with_zone_once(star.fact.groupBy("pu_zone_sk").count(), star.dim_zone, "pu")
-        return counts.selectExpr("pu_zone_id AS zone_id", f"'{moment}' AS moment", "count")
+        named = counts.selectExpr("pu_zone_id AS zone_id", f"'{moment}' AS moment", "count")
+        return materialize(named)
 
     warehouse.replace(TAXI_ZONES, inputs.zones())
-    before = pickups_with(warehouse.read(TAXI_ZONES), "before")
-    after = pickups_with(load_zones(warehouse, unpack_zone_lists(inputs)), "after")
+    before = pickups("before")
+    load_zones(warehouse, unpack_zone_lists(inputs))
+    after = pickups("after")
     return (
         before.unionByName(after)
         .groupBy("zone_id")
@@ -112,3 +133,72 @@ def rebuild_after_zone_change(
             F.expr("sum(if(moment = 'after', count, 0)) AS trips_after"),
         )
     )
+
+
+def rebuild_after_lookup_change(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Add the code maps to the stored lookups, rebuild their readers, and compare trips by code."""
+    sources, warehouse = input_sources(Inputs(spark, data_dir)), Warehouse(spark, target)
+    keys = [codes.key_column for codes in CODE_SETS]
+    old_fact = build_models(warehouse, sources=sources)[FCT_TRIPS.name]
+    before = materialize(old_fact.groupBy(*keys).count())
+
+    extended = extend_lookups(seed_code_maps(spark, data_dir, warehouse.root))
+    lookups = {
+        codes.lookup_table.name: extended.where(F.col("code_set") == codes.name)
+        .select("code", "description")
+        .toDF(*codes.lookup_table.columns)
+        for codes in CODE_SETS
+    }
+    rebuilt = build_models(warehouse, [*lookups, *dependents_of(*lookups)], {**sources, **lookups})
+    return union_all(_compare_code_usage(codes, before, rebuilt) for codes in CODE_SETS)
+
+
+def _compare_code_usage(codes: CodeSet, before: DataFrame, rebuilt: Relations) -> DataFrame:
+    """A row for each code of the rebuilt dimension, and one for all trips without a listed code."""
+    key = f"{codes.key_column} AS code_sk"
+    listed = rebuilt[codes.dimension_table.name].toDF("code_sk", "code", "description")
+    labelled = rebuilt[SILVER_VIEW].groupBy(F.col(codes.column).alias("code"))
+    labelled = labelled.agg(F.count(f"{codes.subject}_desc").alias("labelled_rows"))
+    facts = [
+        listed.join(labelled, "code", "left"),
+        listed.sparkSession.sql("SELECT string(NULL) AS code_sk"),
+        before.selectExpr(key, "count AS trips_before"),
+        rebuilt[FCT_TRIPS.name].selectExpr(key, "1L AS trips_after"),
+    ]
+    counts = ("trips_before", "trips_after", "labelled_rows")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+        .groupBy("code_sk")
+        .agg(
+            *(F.max(name).alias(name) for name in ("code", "description")),
+            *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
+        )
+        .select(F.lit(codes.name).alias("code_set"), "code", "code_sk", "description", *counts)
+    )
+
+
+def warehouse_reopen(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build two warehouses, reload the bronze of one, and count their models in a new session.
+
+    The views of ``live`` follow its reloaded bronze, while its fact and all of ``archive`` stay.
+    """
+    inputs, parent = Inputs(spark, data_dir), target or scratch_folder(spark, "warehouses")
+    roots = {name: f"{parent}/{name}" for name in ("live", "archive")}
+    for root in roots.values():
+        warehouse = Warehouse(spark, root)
+        import_bronze(warehouse, inputs.bronze())
+        warehouse.replace(TAXI_ZONES, inputs.zones())
+        build_models(warehouse)
+    load_landed(inputs, Warehouse(spark, roots["live"]))
+
+    later = spark.newSession()
+    names = [model.name for model in MODELS if model.sql or model.table == FCT_TRIPS]
+    return union_all(
+        rows.groupBy(*MONTH_KEY)
+        .agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("warehouse"), F.lit(model).alias("model"), "*")
+        for name, root in roots.items()
+        for model, rows in read_models(Warehouse(later, root), names).items()
+    )

@@ -1,99 +1,115 @@
-"""Ready-made reports. Each derives as much of the star schema from bronze as it needs."""
+"""Ready-made reports.
+
+Each reads its period of the star that is stored under ``target``. Without one, it derives as much
+of the star from the input tables as it needs.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.models.fact import derive_star
+from tripmart.models.layout import open_star
+from tripmart.periods import WHOLE_YEAR
 from tripmart.reports import demand, duration, revenue, routes
 from tripmart.reports.export import export_reports
 from tripmart.storage.warehouse import Warehouse
 
 
-def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pickup_zones(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten busiest pickup zones of each month, for the pickups of 2019."""
-    return demand.busiest_zones(derive_star(spark, data_dir), "pu")
+    return demand.busiest_zones(open_star(spark, data_dir, target, WHOLE_YEAR), "pu")
 
 
-def top_dropoff_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_dropoff_zones(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten busiest drop-off zones of each month, for the pickups of 2019."""
-    return demand.busiest_zones(derive_star(spark, data_dir), "do")
+    return demand.busiest_zones(open_star(spark, data_dir, target, WHOLE_YEAR), "do")
 
 
-def trips_by_dow_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def trips_by_dow_hour(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How the trips of 2019 spread over weekdays and hours."""
-    return demand.weekly_rhythm(derive_star(spark, data_dir))
+    return demand.weekly_rhythm(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hours(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten busiest pickup hours of 2019."""
-    return demand.busiest_hours(derive_star(spark, data_dir))
+    return demand.busiest_hours(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def demand_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def demand_year_over_year(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Each zone's monthly pickups against the same month a year earlier."""
-    return demand.year_over_year(derive_star(spark, data_dir))
+    return demand.year_over_year(open_star(spark, data_dir, target))
 
 
-def daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_demand_trend(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A gap-free daily series of each zone's pickups in 2019, smoothed and accumulated."""
-    return demand.daily_trend(derive_star(spark, data_dir))
+    return demand.daily_trend(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def revenue_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_borough(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The revenue of 2019 by pickup borough and month."""
-    return revenue.borough_revenue(derive_star(spark, data_dir))
+    return revenue.borough_revenue(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def tips_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+def tips_by_borough(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Gross revenue, tips, net revenue and tip share of 2019 by pickup borough and month."""
-    return revenue.borough_tips(derive_star(spark, data_dir))
+    return revenue.borough_tips(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """How trips, revenue and tips split over payment types and tariffs each year."""
-    return revenue.payment_shares(derive_star(spark, data_dir))
+    return revenue.payment_shares(open_star(spark, data_dir, target))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store a dashboard table of trips and revenue with subtotals."""
     warehouse = Warehouse(spark, target)
-    subtotals = revenue.revenue_subtotals(derive_star(spark, data_dir))
+    subtotals = revenue.revenue_subtotals(open_star(spark, data_dir, target))
     warehouse.replace(revenue.REVENUE_ROLLUP, subtotals)
     return warehouse.read(revenue.REVENUE_ROLLUP)
 
 
-def speed_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def speed_by_band(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The average speed in 2019 by pickup borough, by day and by night."""
-    return duration.borough_speed(derive_star(spark, data_dir))
+    return duration.borough_speed(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_percentiles(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The standard report of typical and long trip minutes per pickup zone in 2019."""
-    return duration.zone_durations(derive_star(spark, data_dir))
+    return duration.zone_durations(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def duration_percentiles_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+def duration_percentiles_exact(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The exact median and 90th percentile of trip minutes per pickup zone in 2019."""
-    return duration.zone_percentiles(derive_star(spark, data_dir))
+    return duration.zone_percentiles(open_star(spark, data_dir, target, WHOLE_YEAR))
 
 
-def peak_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_trips_under_way(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """For each service and day, the greatest number of trips under way at once."""
-    return duration.daily_peaks(derive_star(spark, data_dir))
+    return duration.daily_peaks(open_star(spark, data_dir, target))
 
 
-def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_routes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The ten busiest zone-to-zone routes of each service and file month."""
-    return routes.busiest_routes(derive_star(spark, data_dir))
+    return routes.busiest_routes(open_star(spark, data_dir, target))
 
 
-def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def borough_flow_matrix(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Yearly trips, revenue and duration between each pair of boroughs."""
-    return routes.borough_flows(derive_star(spark, data_dir))
+    return routes.borough_flows(open_star(spark, data_dir, target))
 
 
-def route_duration_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_duration_outliers(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The trips that took unusually long or short for their route."""
-    return routes.duration_outliers(derive_star(spark, data_dir))
+    return routes.duration_outliers(open_star(spark, data_dir, target))
 
 
 def report_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

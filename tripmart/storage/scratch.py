@@ -4,10 +4,14 @@ Every executor can reach that folder, so what lies there survives the loss of an
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmart.storage.files import Files
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without the setting."""
@@ -38,7 +42,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the files can be read by column and tell Spark their true size.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a `materialize` whose files go when the block ends, for steps that repeat for long."""
+    with Files(spark).staging_folder(f"{shared_folder(spark)}/tripmart") as folder:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
+
+
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

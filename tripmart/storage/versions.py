@@ -28,17 +28,17 @@ def outdated_versions(files: Files, parent: str) -> list[str]:
 
 
 @contextmanager
-def next_version(files: Files, parent: str) -> Iterator[str]:
+def next_version(files: Files, parent: str, keep_all: bool = False) -> Iterator[str]:
     """Yield a new, empty folder, which becomes the current version if the block succeeds.
 
-    A long run that writes version after version, as a stream does, keeps its last two.
+    A run that writes version after version, as a stream does, keeps its last two or all.
     """
     number = max(_numbers(files, parent), default=0) + 1
     folder, outdated = _folder(parent, number), _folder(parent, number - 2)
     files.create_folder(folder)
     yield folder
     files.touch(f"{folder}/{COMPLETE_MARKER}")
-    if files.has_created(f"{outdated}/{COMPLETE_MARKER}"):
+    if not keep_all and files.has_created(f"{outdated}/{COMPLETE_MARKER}"):
         discard_version(files, outdated)
 
 

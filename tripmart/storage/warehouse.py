@@ -1,10 +1,11 @@
-"""Parquet tables in Spark's catalog, kept under one root folder."""
+"""Parquet tables and views in Spark's catalog, kept under one root folder."""
 
 import hashlib
 import json
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass, field
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -21,6 +22,9 @@ from tripmart.storage.versions import (
 
 log = logging.getLogger(__name__)
 
+# Below a table's files, where compactions write new partitions and leave the old ones.
+COMPACTIONS = "_compactions"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -31,8 +35,13 @@ class Table:
     partition_by: str | None = None
 
 
+def relations_in(sql: str) -> tuple[str, ...]:
+    """The tables and views that a statement names as ``{name}``."""
+    return tuple(dict.fromkeys(name for _, name, _, _ in Formatter().parse(sql) if name))
+
+
 class Warehouse:
-    """One catalog database of external tables. A table has one writer at a time.
+    """One catalog database of external tables and views. A table has one writer at a time.
 
     The folders alone hold the state: a session whose catalog does not know a table yet registers
     it on first use, so the jobs work with and without a metastore.
@@ -50,16 +59,30 @@ class Warehouse:
 
     def full_name(self, table: Table) -> str:
         """The name under which SQL finds the table."""
-        return f"{quoted(self.database)}.{quoted(table.name)}"
+        return self._qualified(table.name)
 
     def location(self, table: Table) -> str | None:
         """The folder with the table's current files, or None if it was never stored."""
         return current_version(self.files, f"{self.root}/{table.name}")
 
+    def holds(self, name: str) -> bool:
+        """Whether a table or view of this name was ever stored."""
+        return current_version(self.files, f"{self.root}/{name}") is not None
+
+    def partitions(self, table: Table) -> set[int]:
+        """The partitions that have a folder; a cleared one keeps it."""
+        names = self.files.names(self.location(table))
+        return {int(name.removeprefix(f"{table.partition_by}=")) for name in names}
+
     def outdated_locations(self) -> list[str]:
-        """The folders of all tables' earlier versions, which new readers no longer use."""
-        tables = (f"{self.root}/{name}" for name in self.files.names(self.root))
-        return [folder for table in tables for folder in outdated_versions(self.files, table)]
+        """The folders of earlier versions and of compacted files, which new readers do not use."""
+        folders = []
+        for table in (f"{self.root}/{name}" for name in self.files.names(self.root)):
+            folders += outdated_versions(self.files, table)
+            if location := current_version(self.files, table):
+                runs = self.files.names(f"{location}/{COMPACTIONS}")
+                folders += [f"{location}/{COMPACTIONS}/{run}/old" for run in runs]
+        return folders
 
     def export_path(self, name: str) -> str:
         return f"{self.root}/exports/{name}"
@@ -72,6 +95,24 @@ class Warehouse:
         self._register(table, location)
         return self.spark.table(self.full_name(table)).selectExpr(*map(quoted, table.columns))
 
+    def define_view(self, name: str, sql: str) -> DataFrame:
+        """Keep a view with the warehouse. The SQL names the warehouse's relations as ``{name}``."""
+        view = self._register_view(name, sql)
+        with next_version(self.files, f"{self.root}/{name}") as location:
+            self.files.write_text(f"{location}/view.sql", sql)
+        return view
+
+    def view_sql(self, name: str) -> str:
+        """A stored view's definition."""
+        location = current_version(self.files, f"{self.root}/{name}")
+        if location is None:
+            raise FileNotFoundError(f"{self.root} holds no view {name}")
+        return self.files.read_text(f"{location}/view.sql")
+
+    def read_view(self, name: str) -> DataFrame:
+        """A stored view, over relations that this session has read before."""
+        return self._register_view(name, self.view_sql(name))
+
     def ensure(self, table: Table) -> None:
         """Create the table if it is absent and add the columns it lacks; no row is rewritten."""
         location = self.location(table)
@@ -104,14 +145,23 @@ class Warehouse:
         Spark swaps partitions one by one, and a stop in between could lose rows that exist nowhere
         else. So they are set aside first; a retry of the same ``change`` finishes from that copy.
         """
-        aside = f"{self.root}/{table.name}/_changes/{change}"
-        folder = interrupted = current_version(self.files, aside)
-        if not interrupted:
-            with next_version(self.files, aside) as folder:
+        if not self.resume_rewrite(table, change):
+            with next_version(self.files, self._aside(table, change)) as folder:
                 _typed(rows, table.columns).write.parquet(folder, "append")
-        self.replace_partitions(table, self.spark.read.schema(ddl(table.columns)).parquet(folder))
-        if not interrupted:
-            discard_version(self.files, folder)
+            self.resume_rewrite(table, change)
+
+    def resume_rewrite(self, table: Table, change: str) -> bool:
+        """Finish a `rewrite_partitions` that has set its rows aside; say if there was one."""
+        folder = current_version(self.files, self._aside(table, change))
+        if folder:
+            rows = self.spark.read.schema(ddl(table.columns)).parquet(folder)
+            self.replace_partitions(table, rows)
+            if self.files.has_created(folder):
+                discard_version(self.files, folder)
+        return folder is not None
+
+    def _aside(self, table: Table, change: str) -> str:
+        return f"{self.root}/{table.name}/_changes/{change}"
 
     def clear_partitions(self, table: Table, values: Iterable[int]) -> None:
         """Replace partitions by no rows, which `replace_partitions` cannot express."""
@@ -127,23 +177,31 @@ class Warehouse:
         """A writer that appends a stream exactly once. From then on only it may add rows."""
         self.ensure(table)
         location = self.location(table)
-        if self.files.names(location) and not self._is_fed_by_stream(table):
+        if self.files.names(location) and not self.is_fed_by_stream(table):
             raise ValueError(f"{table.name} holds batch rows, which a stream's file log would hide")
         writer = _typed(rows, table.columns).writeStream.format("parquet").option("path", location)
         return writer.partitionBy(table.partition_by) if table.partition_by else writer
 
-    def _is_fed_by_stream(self, table: Table) -> bool:
+    def is_fed_by_stream(self, table: Table) -> bool:
         return self.files.exists(f"{self.location(table)}/_spark_metadata")
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         self.ensure(table)
-        if self._is_fed_by_stream(table):
+        if self.is_fed_by_stream(table):
             raise ValueError(f"{table.name} is fed by a stream; readers would not see other rows")
         name = self.full_name(table)
         stored = self.spark.table(name).columns
         values = (quoted(column) if column in table.columns else "NULL" for column in stored)
         rows.selectExpr(*values).write.insertInto(name, overwrite=overwrite)
 
+    def _qualified(self, name: str) -> str:
+        return f"{quoted(self.database)}.{quoted(name)}"
+
+    def _register_view(self, name: str, sql: str) -> DataFrame:
+        query = sql.format_map({read: self._qualified(read) for read in relations_in(sql)})
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._qualified(name)} AS {query}")
+        return self.spark.table(self._qualified(name))
+
     def _register(self, table: Table, location: str) -> None:
         """Make the catalog's entry point at ``location`` and know all declared columns."""
         name = self.full_name(table)

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmart.audit.loads import LOAD_AUDIT
 from tripmart.ingest.bronze import read_bronze
 from tripmart.ingest.summaries import summarize_months
-from tripmart.models.fact import SURVIVOR_ORDER
-from tripmart.models.layout import without_helpers
+from tripmart.models.fact import SURVIVOR_ORDER, without_helpers
 from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, TRIP_COLUMNS, bronze_names
 from tripmart.models.zones import build_dim_zone
 from tripmart.periods import RUN_CLOCK

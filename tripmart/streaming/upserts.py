@@ -1,33 +1,43 @@
 """Streaming jobs that revise stored rows.
 
 A copy of a trip may come years late, and a wrong meter clock may lie decades ahead, so no watermark
-could bound a state store of trips. What was seen is kept in tables instead, partitioned by pickup
-month, and a batch reads and rewrites only the months that it has pickups in.
+could bound a state store of trips. What was seen is kept in tables instead, partitioned by pickup.
+A batch reads only the partitions that it has pickups in, and rewrites only those that it changes.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_loads
 from tripmart.functions.times import hour_start, month_number
 from tripmart.ingest.grid import BACKFILL, MonthGrid, in_file_months
+from tripmart.models.codes import stored_dimensions
 from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, surviving_trips
-from tripmart.models.layout import CLUSTER_KEY, HELPER_COLUMNS, cluster_by_pickup, pickup_months
+from tripmart.models.parts import (
+    HELPER_COLUMNS,
+    THIN_ROWS_IF_REVISED,
+    cluster_by_pickup,
+    in_parts,
+    parts_for,
+    service_day,
+    split_months,
+    thin_months,
+)
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, stage_all
-from tripmart.operators.dedup import keep_latest
 from tripmart.operators.joins import union_all
 from tripmart.schemas import SERVICES
 from tripmart.sources.literals import literal_table
+from tripmart.storage.scratch import workspace
 from tripmart.storage.warehouse import Table, Warehouse
 from tripmart.streaming.arrivals import Streams, with_progress
 
 # A stored trip keeps the lineage by which it competes with later copies.
 _RANKED_COLUMNS = {**FACT_COLUMNS, "ingest_ts": "timestamp", "run_id": "string"}
-STREAMED_FACT = Table("fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_month")
+STREAMED_FACT = Table("fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_part")
 SEEN_RIDES = Table(
     "seen_rides",
     {
@@ -37,15 +47,16 @@ SEEN_RIDES = Table(
     },
     partition_by="pickup_month",
 )
+_SERVICE_COUNTS = {f"{service.name}_count": "bigint" for service in SERVICES}
 HOURLY_DEMAND = Table(
     "hourly_zone_demand",
     {
         "hour_start": "timestamp_ntz",
         "pu_location_id": "bigint",
-        **{f"{service.name}_count": "bigint" for service in SERVICES},
-        "pickup_year": "int",
+        **_SERVICE_COUNTS,
+        "pickup_month": "int",
     },
-    partition_by="pickup_year",
+    partition_by="pickup_month",
 )
 
 
@@ -63,13 +74,41 @@ def upsert_fact(
 def merge_trips(
     warehouse: Warehouse, cleaned: DataFrame, dim_zone: DataFrame, batch_id: int
 ) -> None:
-    """Merge one batch into the streamed fact. Doing so again changes nothing."""
-    in_months = F.col("pickup_month").isin(pickup_months(cleaned))
-    sides = warehouse.read(STREAMED_FACT).where(in_months), surviving_trips(cleaned, dim_zone)
-    copies = cluster_by_pickup(union_all(side.selectExpr(*_RANKED_COLUMNS) for side in sides))
-    # A trip is now there at most twice, side by side, so this needs no further shuffle.
-    merged = keep_latest(copies, CLUSTER_KEY, SURVIVOR_ORDER)
-    warehouse.rewrite_partitions(STREAMED_FACT, merged, change=f"batch-{batch_id}")
+    """Merge one batch into the streamed fact. Doing so again changes nothing.
+
+    New trips are appended and losing copies dropped. A partition is rewritten only if one of its
+    trips has lost to a copy in the batch.
+    """
+    change = f"batch-{batch_id}"
+    warehouse.resume_rewrite(STREAMED_FACT, change)
+    _clear_split_months(warehouse)
+    with workspace(warehouse.spark) as keep:
+        survivors = surviving_trips(cleaned, dim_zone, stored_dimensions(warehouse))
+        arrived = keep(survivors.selectExpr(*_RANKED_COLUMNS))
+        parts = parts_for(warehouse, STREAMED_FACT, arrived, THIN_ROWS_IF_REVISED)
+        stored = warehouse.read(STREAMED_FACT).where(F.col("pickup_part").isin(parts))
+        rank = F.struct(*SURVIVOR_ORDER)
+        contests = arrived.join(stored.select("trip_sk", rank.alias("rival")), "trip_sk", "left")
+        winners = keep(contests.where(F.isnull("rival") | (rank > F.col("rival"))))
+
+        revised = parts_for(warehouse, STREAMED_FACT, winners.where(F.isnotnull("rival")))
+        is_revised = in_parts(revised, service_day())
+        if revised:
+            kept = stored.where(F.col("pickup_part").isin(revised)).join(winners, "trip_sk", "anti")
+            sides = kept, winners.where(is_revised)
+            rows = keep(union_all(side.selectExpr(*_RANKED_COLUMNS) for side in sides))
+            whole = thin_months(rows, THIN_ROWS_IF_REVISED).intersection(revised)
+            warehouse.rewrite_partitions(STREAMED_FACT, cluster_by_pickup(rows, whole), change)
+            _clear_split_months(warehouse)
+        warehouse.append(STREAMED_FACT, cluster_by_pickup(winners.where(~is_revised), parts))
+
+
+def _clear_split_months(warehouse: Warehouse) -> None:
+    """Empty the partitions of whole months that have grown and were rewritten by day."""
+    parts, location = warehouse.partitions(STREAMED_FACT), warehouse.location(STREAMED_FACT)
+    for month in split_months(parts) & parts:
+        if warehouse.files.names(f"{location}/pickup_part={month}"):
+            warehouse.clear_partitions(STREAMED_FACT, [month])
 
 
 def count_hourly_demand(warehouse: Warehouse, bronze: Streams) -> list[DataStreamWriter]:
@@ -82,34 +121,45 @@ def count_hourly_demand(warehouse: Warehouse, bronze: Streams) -> list[DataStrea
 
 
 def merge_rides(warehouse: Warehouse, rides: DataFrame, batch_id: int) -> None:
-    """Remember a batch's rides, and count the distinct rides of the hours that it touches anew.
+    """Remember a batch's new rides, recount their hours, and rewrite the months that then differ.
 
-    A ride that is remembered twice still counts once, so a batch can be run again after any stop.
+    Each step compares with what is stored, so a batch can be run again after any stop.
     """
-    months = pickup_months(rides)
-    arrived = rides.distinct().withColumns(
-        {
-            "hour_start": hour_start("pickup_datetime"),
-            "pickup_month": month_number("pickup_datetime"),
-        }
-    )
-    warehouse.append(SEEN_RIDES, arrived.repartitionByRange("pickup_month", *RIDE_COLUMNS))
-
-    # Plausible pickups span fewer than 150,000 hours.
-    hours = F.broadcast(arrived.select("hour_start").distinct())
-    recounted = (
-        warehouse.read(SEEN_RIDES)
-        .where(F.col("pickup_month").isin(months))
-        .join(hours, "hour_start", "left_semi")
-        .distinct()
-        .groupBy("hour_start", "pu_location_id")
-        .agg(*(F.expr(f"count_if(service_type = '{s.name}') AS {s.name}_count") for s in SERVICES))
-        .withColumn("pickup_year", F.year("hour_start"))
-    )
-    in_years = F.col("pickup_year").isin(list({month // 100 for month in months}))
-    kept = warehouse.read(HOURLY_DEMAND).where(in_years).join(hours, "hour_start", "left_anti")
-    counts = kept.unionByName(recounted).hint("rebalance", "pickup_year")
-    warehouse.rewrite_partitions(HOURLY_DEMAND, counts, change=f"batch-{batch_id}")
+    helpers = {
+        "hour_start": hour_start("pickup_datetime"),
+        "pickup_month": month_number("pickup_datetime"),
+    }
+    change = f"batch-{batch_id}"
+    if warehouse.resume_rewrite(HOURLY_DEMAND, change):
+        return
+    with workspace(warehouse.spark) as keep:
+        arrived = keep(rides.withColumns(helpers))
+        in_months = _in_months_of(arrived)
+        unseen = keep(arrived.distinct().subtract(warehouse.read(SEEN_RIDES).where(in_months)))
+        warehouse.append(SEEN_RIDES, unseen.repartitionByRange("pickup_month", *RIDE_COLUMNS))
+
+        # Plausible pickups span fewer than 150,000 hours.
+        hours = F.broadcast(arrived.select("hour_start").distinct())
+        recounted = (
+            warehouse.read(SEEN_RIDES)
+            .where(in_months)
+            .join(hours, "hour_start", "left_semi")
+            .groupBy("hour_start", "pu_location_id", "pickup_month")
+            .agg(*(F.count_if(F.col("service_type") == service.name) for service in SERVICES))
+            .toDF("hour_start", "pu_location_id", "pickup_month", *_SERVICE_COUNTS)
+        )
+        recounted = keep(recounted.select(*HOURLY_DEMAND.columns))
+        stored = warehouse.read(HOURLY_DEMAND).where(in_months)
+        is_revised = _in_months_of(recounted.subtract(stored))
+        counts = stored.join(hours, "hour_start", "left_anti").unionByName(recounted)
+        revised = counts.where(is_revised).hint("rebalance", "pickup_month")
+        warehouse.rewrite_partitions(HOURLY_DEMAND, revised, change)
+
+
+def _in_months_of(rows: DataFrame) -> Column:
+    """A filter for the pickup months of the rows. Plausible pickups span about two hundred."""
+    months = rows.select("pickup_month").distinct().collect()
+    return F.col("pickup_month").isin([month for (month,) in months])
 
 
 def audit_arrivals(
