@@ -15,8 +15,8 @@ def test_commands_go_from_files_to_reports(spark, tmp_path, monkeypatch, capsys)
     def run(*arguments):
         return cli.main(["--warehouse", str(root), *map(str, arguments)])
 
-    def peak_hours(*arguments):
-        assert run("report", "--year", 2021, *arguments) == 0
+    def peak_hours():
+        assert run("report", "--year", 2021) == 0
         return (root / "exports" / "reports" / "peak_hours.csv").read_text()
 
     assert run("refresh", "--landing", landing, "--zones", zones, "--years", 2021) == 1
@@ -31,10 +31,11 @@ def test_commands_go_from_files_to_reports(spark, tmp_path, monkeypatch, capsys)
     listed = capsys.readouterr().out
     assert "fct_trips/v000001" in listed and "fct_trips/v000002" not in listed
 
-    assert run("cluster") == 0
     write_monthly_file(landing, "2021-04", trip("2021-04-01 09:00:00"))
     assert run("update", "--landing", landing, "--years", 2021, "--months", 4) == 0
-    assert peak_hours("--clustered") == "hh,trips\n7,1\n9,1\n"
+    assert peak_hours() == "hh,trips\n7,1\n9,1\n"
+    assert run("rebuild") == run("compact") == 0
+    assert "rewrote 0 partitions" in capsys.readouterr().out
 
     probe = {"probe_id": 1, "service_type": "yellow", "year": 2021, "month": 4, "checked_at": "T"}
     answer = {"http_status": 200, "content_length": "9", "error_type": ""}

@@ -17,12 +17,11 @@ from tripmart.audit.loads import count_bronze
 from tripmart.ingest.bronze import bronze_table, read_bronze
 from tripmart.ingest.grid import ALL_MONTHS, BACKFILL_YEARS, MonthGrid
 from tripmart.ingest.manifest import build_manifest
-from tripmart.models.fact import Star
 from tripmart.models.layout import clustered_star
 from tripmart.models.zones import DIM_ZONE
 from tripmart.periods import WHOLE_YEAR, Period
 from tripmart.plans.build import MODELS, build_models
-from tripmart.plans.incremental import all_pickup_months, rebuild_months
+from tripmart.plans.incremental import PARTS_PER_JOB, all_parts, rebuild_parts
 from tripmart.plans.refresh import (
     RefreshReport,
     check_warehouse,
@@ -33,6 +32,7 @@ from tripmart.reports.export import export_reports
 from tripmart.schemas import SERVICES
 from tripmart.session import build_session, size_shuffles
 from tripmart.sources.landing import LandingFolder
+from tripmart.storage import compaction
 from tripmart.storage.warehouse import Warehouse
 
 Command = Callable[[Warehouse, argparse.Namespace], bool]
@@ -48,7 +48,7 @@ def refresh(warehouse: Warehouse, options: argparse.Namespace) -> bool:
 
 
 def update(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Reload some months and merge them into the clustered fact. Fails on a bad file."""
+    """Reload some months and merge them into the fact. Fails on a bad file."""
     landing, probes = LandingFolder(warehouse.spark, options.landing), _probes(warehouse, options)
     return _print_outcome(update_warehouse(warehouse, landing, _now(), _grid(options), probes))
 
@@ -76,21 +76,26 @@ def check(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     return all(result.status != "error" for result in results)
 
 
-def cluster(warehouse: Warehouse, options: argparse.Namespace) -> bool:
-    """Build the fact clustered by pickup from bronze, for range scans and for updates."""
-    months = [] if options.resume else all_pickup_months(warehouse)
-    rebuilt = rebuild_months(warehouse, months, warehouse.read(DIM_ZONE), options.months_per_job)
-    print("rebuilt", len(rebuilt), "pickup months")
+def rebuild(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Rebuild the fact of a long history in slices, rewriting the partitions that differ."""
+    parts = [] if options.resume else all_parts(warehouse)
+    changed = rebuild_parts(warehouse, parts, warehouse.read(DIM_ZONE), options.parts_per_job)
+    print("rewrote", len(changed), "partitions")
+    return True
+
+
+def compact(warehouse: Warehouse, options: argparse.Namespace) -> bool:
+    """Merge the small files of the bronze months that have several."""
+    for table in map(bronze_table, SERVICES):
+        months = compaction.compact(warehouse, table, options.small_mib << 20, ["pickup_month"])
+        print("compacted", len(months), "months of", table.name)
     return True
 
 
 def report(warehouse: Warehouse, options: argparse.Namespace) -> bool:
     """Export the standard reports from the stored star schema as CSV files."""
     period = Period.of_year(options.year) if options.year else None
-    if options.clustered:
-        star = clustered_star(warehouse, period or WHOLE_YEAR)
-    else:
-        star = Star.read(warehouse)
+    star = clustered_star(warehouse, period or WHOLE_YEAR)
     folder = options.output or warehouse.export_path("reports")
     export_reports(star, folder, period).drop("header").show(truncate=False)
     return True
@@ -140,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--database", help="their database in the catalog")
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in (refresh, update, coverage, build, check, cluster, report, outdated):
+    for command in (refresh, update, coverage, build, check, rebuild, compact, report, outdated):
         commands[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
         commands[command].set_defaults(command=command)
 
@@ -156,11 +161,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--probes", refresh, update, help="load only what this log of requests calls available")
     option("--probes", coverage, required=True, help="log of availability requests, as Parquet")
     option("--zones", refresh, required=True, nargs="+", help="zone lists to try, in order")
-    option("--resume", refresh, cluster, action="store_true", help="skip the finished months")
-    option("--months-per-job", cluster, type=int, default=12, help="pickup months per shuffle")
+    option("--resume", refresh, rebuild, action="store_true", help="skip what is finished")
+    option("--parts-per-job", rebuild, type=int, default=PARTS_PER_JOB, help="days per shuffle")
+    option("--small-mib", compact, type=int, default=64, help="size under which a file is small")
     option("--select", build, check, nargs="+", choices=[model.name for model in MODELS])
     option("--year", report, type=int, help="pickup year to report on, instead of 2019")
-    option("--clustered", report, action="store_true", help="read the year from the clustered fact")
     option("--output", report, help="folder for the CSV files")
     return parser
 
