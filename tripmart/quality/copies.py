@@ -3,42 +3,37 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.functions.amounts import decimal_sum
-from tripmart.functions.keys import row_hash
+from tripmart.functions.amounts import decimal_difference, decimal_sum
 from tripmart.models.staging import TRIP_COLUMNS
 
 
 def repeated_trips(staged: DataFrame) -> DataFrame:
     """Each raw trip with ``n`` of at least two rows, and how many ``runs`` and ``files`` they span.
 
-    Counting two kinds of distinct values triples its input, and few trips need it. So a narrow
-    pass finds the hashes that repeat, and only their rows go on to the exact count.
+    The sets merge before the only shuffle, and the number of loads bounds them.
     """
-    trip_hash = row_hash(TRIP_COLUMNS).alias("trip_hash")
-    repeated = staged.groupBy(trip_hash).count().where("count > 1").select("trip_hash")
-    sources = staged.groupBy(*TRIP_COLUMNS, "run_id", "year", "month").count()
     return (
-        sources.select("*", trip_hash)
-        .join(repeated, "trip_hash", "left_semi")
-        .groupBy(*TRIP_COLUMNS)
+        staged.groupBy(*TRIP_COLUMNS)
         .agg(
-            F.sum("count").alias("n"),
-            F.count_distinct("run_id").alias("runs"),
-            F.count_distinct("year", "month").alias("files"),
+            F.count("*").alias("n"),
+            F.expr("bigint(size(collect_set(run_id))) AS runs"),
+            F.expr("bigint(size(collect_set(struct(year, month)))) AS files"),
         )
         .where("n > 1")
     )
 
 
-def conflicting_copies(staged: DataFrame) -> DataFrame:
-    """Per service and pickup year, the repeated trips whose copies disagree in tip or passengers.
+def conflicting_copies(copies: DataFrame) -> DataFrame:
+    """Per service and pickup year, the fact's trips whose copies disagree in tip or passengers.
 
-    Only for these does it matter which copy survives, and ``tip_spread_usd`` is the most by which
-    another choice could move the tips. A missing tip counts as zero, a missing count as unknown.
+    ``copies`` are the rows of `comparable_copies`, which the fact merges. Only for these trips does
+    it matter which copy survives, and ``tip_spread_usd`` is the most by which another choice could
+    move the tips. A missing tip counts as zero, a missing count as unknown.
     """
-    trips = staged.groupBy(*TRIP_COLUMNS).agg(
+    tips = ("max(zeroifnull(tip_amount))", "min(zeroifnull(tip_amount))")
+    trips = copies.groupBy(*TRIP_COLUMNS).agg(
         F.count("*").alias("copies"),
-        F.expr("max(zeroifnull(tip_amount)) - min(zeroifnull(tip_amount)) AS tip_spread"),
+        decimal_difference(*tips).alias("tip_spread"),
         F.expr("max(passenger_count) <> min(passenger_count) AS passengers_differ"),
     )
     return (

@@ -5,9 +5,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.models.fact import FACT_COLUMNS
-from tripmart.models.silver import build_silver
+from tripmart.models.fact import FACT_COLUMNS, comparable_copies
+from tripmart.models.silver import build_silver, clean_trips
 from tripmart.models.staging import stage_all
+from tripmart.models.zones import build_dim_zone
 from tripmart.operators.impute import impute_medians
 from tripmart.operators.joins import union_all
 from tripmart.plans.build import derive_models
@@ -107,7 +108,8 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the copies of a trip disagree, and how many tip dollars hang on the survivor."""
-    return conflicting_copies(_staged(spark, data_dir))
+    dim_zone = build_dim_zone(Inputs(spark, data_dir).zones())
+    return conflicting_copies(comparable_copies(clean_trips(_staged(spark, data_dir)), dim_zone))
 
 
 def check_contract(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
--- uses: staged_trips
+-- uses: silver_trips
 WITH repeated AS (
     SELECT service_type, pickup_datetime,
            list(DISTINCT coalesce(tip_amount, 0)::DECIMAL(28, 8)) AS tips,
            count(DISTINCT passenger_count) AS passenger_counts
-    FROM staged_trips
-    GROUP BY service_type, vendor_id, pickup_datetime, dropoff_datetime, pu_location_id,
-             do_location_id, payment_type, ratecode_id, trip_distance, total_amount
+    FROM silver_trips
+    LEFT JOIN (SELECT DISTINCT locationid AS origin FROM taxi_zones) ON pu_location_id = origin
+    LEFT JOIN (SELECT DISTINCT locationid AS goal FROM taxi_zones) ON do_location_id = goal
+    GROUP BY service_type, vendor_id, pickup_datetime, dropoff_datetime, origin, goal,
+             payment_type_desc, ratecode_desc, trip_distance_clean, total_amount_clean
     HAVING count(*) > 1
 )
 SELECT service_type, year(pickup_datetime)::INTEGER AS pickup_year,
