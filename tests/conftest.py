@@ -53,6 +53,8 @@ def bounded_collects(monkeypatch):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 2)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -37,7 +37,7 @@ from tripmart.models.fact import derive_star
 from tripmart.models.staging import stage_all
 from tripmart.operators.upsert import new_keys
 from tripmart.periods import RUN_CLOCK
-from tripmart.schemas import MONTH_KEY
+from tripmart.schemas import MONTH_KEY, YELLOW
 from tripmart.session import run_concurrently
 from tripmart.sources.csv_files import read_export
 from tripmart.sources.inputs import Inputs
@@ -150,6 +150,12 @@ def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_completeness(stage_all(Inputs(spark, data_dir).bronze()))
 
 
+def catchup_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The empty and thin days of a catch-up load of yellow months, before it is accepted."""
+    caught_up = Inputs(spark, data_dir).table("yellow_catchup", YELLOW.bronze_columns)
+    return measure_completeness(stage_all({YELLOW: caught_up}))
+
+
 def late_trips_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the pickups in each file lie from the month that it is named for."""
     return measure_lateness(stage_all(Inputs(spark, data_dir).bronze()))
