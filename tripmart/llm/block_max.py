@@ -4,9 +4,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tripmart.llm.arrays import expand_ranges, owners_of
+from tripmart.llm.arrays import balanced_runs, expand_ranges, owners_of
 
 BLOCK_ROWS = 128
+# A step reads up to a block of postings for each query term, so passes are bounded by their terms.
+TERMS_PER_PASS = 8192
+LEAST_TERMS_PER_QUERY = 16
 
 
 class SparseRows(NamedTuple):
@@ -20,9 +23,6 @@ class SparseRows(NamedTuple):
 class BlockMaxIndex:
     """The postings of each term, cut into blocks of rows that each know their highest weight."""
 
-    # The bounds of so many queries are held at a time.
-    QUERIES_PER_PASS = 512
-
     def __init__(self, vectors: SparseRows, terms: int, block_rows: int = BLOCK_ROWS):
         self.block_rows = block_rows
         self.blocks = (len(vectors.offsets) - 1) // block_rows + 1
@@ -41,9 +41,10 @@ class BlockMaxIndex:
         """
         count = len(queries.offsets) - 1
         rows, scores = np.full((count, k), -1), np.zeros((count, k))
-        asking = np.flatnonzero(np.diff(queries.offsets))
-        for start in range(0, len(asking), self.QUERIES_PER_PASS):
-            self._search(queries, asking[start : start + self.QUERIES_PER_PASS], rows, scores)
+        sizes = np.diff(queries.offsets)
+        asking = np.flatnonzero(sizes)
+        for run in balanced_runs(sizes[asking].clip(LEAST_TERMS_PER_QUERY), TERMS_PER_PASS):
+            self._search(queries, asking[run], rows, scores)
         return rows, scores
 
     def _search(
