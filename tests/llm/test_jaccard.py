@@ -25,7 +25,7 @@ def least_reachable(count, edges):
 
 
 def drifting_corpus():
-    """Chains and crowds of edited copies around the thresholds, noise of few words, and odd rows."""
+    """Chains and crowds of edited copies around the thresholds, noise, and odd rows."""
     rng = random.Random(5)
     texts = [None, "", " \n", "One", "one", "one\ttwo", "ONE two", "Ä b", "ä b", "a a a a a a a"]
     for length, copies, is_chain in [(120, 90, False), (60, 40, True), (12, 30, False)]:
@@ -43,7 +43,9 @@ def drifting_corpus():
     return texts
 
 
-@pytest.mark.parametrize("size, threshold, block", [(3, "0.9", 4000), (5, "0.8", 10**5), (1, "0.5", 2000)])
+@pytest.mark.parametrize(
+    "size, threshold, block", [(3, "0.9", 4000), (5, "0.8", 10**5), (1, "0.5", 2000)]
+)
 def test_equals_brute_force(spark, size, threshold, block):
     texts = drifting_corpus()
     sets = [shingles(text, size) for text in texts]
@@ -55,7 +57,8 @@ def test_equals_brute_force(spark, size, threshold, block):
     roots = least_reachable(len(texts), links)
     degrees = [sum(doc_id in link for link in links) for doc_id in range(len(texts))]
 
-    join = jaccard_join(texts_table(spark, texts), size, float(threshold), block, batch_bytes=20_000)
+    docs = texts_table(spark, texts)
+    join = jaccard_join(docs, size, float(threshold), block, batch_bytes=20_000)
     found = in_order(join.classes(), "n_shingles", "component_id", "n_links")
     assert found == list(zip(map(len, sets), roots, degrees, strict=True))
 

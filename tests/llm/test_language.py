@@ -32,8 +32,8 @@ def test_the_kernel_counts_shared_distinct_ngrams():
 
     landmarks, texts = ["Banana band", "añob", "x"], ["bANANA", "a", "año 😀", "", None] * 9
     wanted = [
-        [len(one & other) / max(1, len(one) * len(other)) ** 0.5 for other in map(spectrum, landmarks)]
-        for one in map(spectrum, texts)
+        [len(a & b) / max(1, len(a) * len(b)) ** 0.5 for b in map(spectrum, landmarks)]
+        for a in map(spectrum, texts)
     ]
     np.testing.assert_allclose(SpectrumKernel(pa.array(landmarks))(pa.array(texts)), wanted)
 

@@ -19,7 +19,10 @@ def by_source(planned):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.integers(1, 40), st.integers(0, 5), min_size=1, max_size=4), st.floats(0, 300))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(0, 5), min_size=1, max_size=4),
+    st.floats(0, 300),
+)
 def test_the_knapsack_finds_the_nearest_sum(stock, goal):
     lengths, counts = np.array(list(stock.items())).T
     best = min(abs(lengths @ choice - goal) for choice in product(*(range(n + 1) for n in counts)))

@@ -1,6 +1,7 @@
 """What every operator does with an empty table, and with odd rows beside clashing columns."""
 
 import os
+import re
 from pathlib import Path
 
 import pytest
@@ -25,7 +26,11 @@ ODD_ROWS = [
     (2, "", "en", "b"),
     (None, None, None, None),
 ]
-WORKING_NAMES = "row _fields _cell _lot _plan _document _lines batch salt count draw toxic id".split()
+WORKING_NAMES = "row _fields _cell _lot _plan _document _lines batch salt draw toxic id".split()
+
+
+def language(docs):
+    return identify_language(docs, train_language_model(docs))
 
 
 def tokens(docs):
@@ -40,7 +45,7 @@ def toxicity(docs):
 # Each operator with the columns that it computes.
 OPERATORS = {
     "pseudonyms": (lambda docs: pseudonymize(docs, "made up"), "n_replaced spans"),
-    "language": (lambda docs: identify_language(docs, train_language_model(docs)), "lang_pred score"),
+    "language": (language, "lang_pred score"),
     "jaccard": (lambda docs: jaccard_join(docs).classes(), "n_shingles component_id n_links"),
     "tokens": (tokens, "n_bytes n_tokens"),
     "contamination": (
@@ -55,7 +60,7 @@ OPERATORS = {
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_odd_rows_clashing_columns_and_no_rows(spark, name):
+def test_odd_rows_clashing_columns_no_words_and_no_rows(spark, name):
     operator, results = OPERATORS[name][0], OPERATORS[name][1].split()
     extras = [*WORKING_NAMES, "a.b", *(result.upper() for result in results)]
     docs = documents_table(spark, ODD_ROWS).coalesce(2)
@@ -69,6 +74,7 @@ def test_odd_rows_clashing_columns_and_no_rows(spark, name):
         assert found.num_columns == len(docs.columns)
         assert all(set(found[extra].to_pylist()) == {"own"} for extra in [*WORKING_NAMES, "a.b"])
 
+    assert operator(docs.where("doc_id = 2")).toArrow().num_rows == 1
     empty = operator(docs.limit(0)).toArrow()
     assert (empty.num_rows, empty.column_names) == (0, found.column_names)
 
@@ -80,4 +86,4 @@ def test_no_step_leaves_the_jvm(spark, monkeypatch, operator):
     result = operator(documents_table(spark, ODD_ROWS))
     for step in [*steps, result]:
         plan = step._jdf.queryExecution().executedPlan().toString()
-        assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
+        assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)

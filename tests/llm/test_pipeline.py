@@ -21,7 +21,8 @@ def folder(spark, tmp_path) -> str:
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, folder):
     rng = random.Random(14)
-    clean = [(n, prose(rng, 150, lang), lang, "ab"[n % 2]) for n, lang in enumerate(["north", "east"] * 10)]
+    langs = ["north", "east"] * 10
+    clean = [(n, prose(rng, 150, lang), lang, "ab"[n % 2]) for n, lang in enumerate(langs)]
     planted = {
         20: None,
         21: "404 - 500",

@@ -21,7 +21,7 @@ VALID = [
     ("date", "31.12.1999"),
     ("email", "Kim.Doe7@example.org"),
 ]
-INVALID = ["4111 1111 1111 1112", "GB83WEST12345698765432", "666-45-6789", "1.2.3.256", "2021-02-29"]
+INVALID = ["4111111111111112", "GB83WEST12345698765432", "666-45-6789", "1.2.3.256", "2021-02-29"]
 
 
 def layout(value: str) -> str:

@@ -10,7 +10,7 @@ MAX_PASSES = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For undirected ``edges`` of two id columns, each ``child`` with its least reachable ``parent``.
+    """For undirected edges of two id columns, each ``child`` and its least reachable ``parent``.
 
     The least id of a component appears only as a parent. Every pass is stored, and no step gathers
     the neighbours of a vertex.

@@ -41,8 +41,8 @@ def find_contamination(
     each shard is one Wu-Manber pass over the corpus; spans from different shards may overlap.
 
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. An item
-    without an id hits words but is not listed, and a repeated id is listed once. Texts of any length
-    are read whole, and repeated documents are each searched.
+    without an id hits words but is not listed, and a repeated id is listed once. Texts of any
+    length are read whole, and repeated documents are each searched.
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")

@@ -53,7 +53,7 @@ class SpectrumKernel:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``weights`` have a row for each of the sorted ``grams`` and a column for each language."""
+    """The ``weights`` have a row for each of the sorted ``grams`` and a column per language."""
 
     languages: Sequence[str]
     grams: np.ndarray

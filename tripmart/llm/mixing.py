@@ -142,11 +142,11 @@ def _cell_plans(cells: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
 def _fit_source(sizes: pa.Table, seed: int) -> pa.Table:
     sizes = sizes.sort_by("size")
     lengths, counts = sizes["size"].to_numpy(), sizes["count"].to_numpy()
-    source_size, target, salt = (sizes[name][0].as_py() for name in ("source_size", "target", "salt"))
+    source_size, target = sizes["source_size"][0].as_py(), sizes["target"][0].as_py()
     epochs, quotas = np.zeros((2, len(sizes)), np.int64)
     if source_size:
         has_tokens = lengths > 0
-        random = np.random.default_rng([seed, salt % 2**64])
+        random = np.random.default_rng([seed, sizes["salt"][0].as_py() % 2**64])
         epochs[has_tokens], rest = divmod(target, source_size)
         quotas[has_tokens] = fit_budget(lengths[has_tokens], counts[has_tokens], rest, random)
     kept = sizes.select(["source", "size", "source_size", "target"])

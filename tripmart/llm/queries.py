@@ -123,9 +123,11 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("bigint").alias(f"n_{value}")
 
+    def span(finding: Column) -> Column:
+        return F.concat_ws(":", finding["kind"], finding["start"], finding["end"])
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
-        return F.array_join(spans, ",")
+        return F.array_join(F.transform(findings, span), ",")
 
     return scanned.select(
         "doc_id",

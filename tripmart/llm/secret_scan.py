@@ -15,7 +15,7 @@ from tripmart.llm.frames import let, store, with_group_totals
 
 @dataclass(frozen=True)
 class Rule:
-    """Matches of a pattern whose ``group``, the secret itself, has at least ``least`` characters."""
+    """Matches of a pattern whose ``group``, the secret, has at least ``least`` characters."""
 
     kind: str
     pattern: str
@@ -33,7 +33,7 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{14,}", least=18),
     Rule("hex", "[0-9a-f]{16,}", least=16),
 )
-# Long runs with digits and letters of both cases. Too weak a sign by itself, it counts only if live.
+# Long runs with digits and letters of both cases. A weak sign, it counts only if live.
 OPAQUE = Rule(
     "opaque",
     r"(?<![\w+-])(?=[\w+-]{24})(?=[\w+-]*\d)(?=[\w+-]*[a-z])(?=[\w+-]*[A-Z])[\w+-]+",
@@ -67,7 +67,6 @@ def scan_secrets(
     other. Null and empty texts have no findings, and texts of any length are read whole. Repeated
     rows are each reported but raise no count. No other column is passed on.
     """
-    owner, repository = (F.col(name) if isinstance(name, str) else name for name in (owner, repository))
     # The rows are numbered once, into a stored table, so the numbers survive a lost executor.
     scanned = store(
         docs.select(
@@ -131,7 +130,8 @@ def _matches(number: int, rule: Rule) -> Column:
 def _locate(scanned: DataFrame) -> DataFrame:
     """One row for each candidate, with the ``start`` and ``end`` that the gaps add up to."""
     matches = scanned.select("row", "owner", "repository", F.posexplode("found"))
-    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("row", "rule").orderBy("pos"))
+    of_rule = Window.partitionBy("row", "rule").orderBy("pos")
+    end = F.sum(F.col("gap") + F.col("length")).over(of_rule)
     candidates = (
         matches.select("row", "owner", "repository", "pos", "col.*")
         .repartition("row")
@@ -144,5 +144,5 @@ def _locate(scanned: DataFrame) -> DataFrame:
     reach_before = F.max(F.when(is_base, F.col("end"))).over(in_text.orderBy("start"))
     start_after = F.min(F.when(is_base, F.col("start"))).over(in_text.orderBy(F.desc("start")))
     overlaps = (reach_before > F.col("start")) | (start_after < F.col("end"))
-    kept = candidates.withColumn("overlaps", overlaps).where(is_base | F.expr("overlaps IS NOT TRUE"))
-    return kept.select("row", "owner", "repository", "rule", "start", "end", "digest", "looks_random")
+    judged = candidates.withColumn("is_kept", is_base | ~overlaps.eqNullSafe(True))
+    return judged.where("is_kept").drop("pos", "gap", "length", "is_long", "is_kept")

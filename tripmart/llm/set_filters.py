@@ -63,4 +63,5 @@ class SetBlock:
 
     def _count_from(self, sets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
         """How many elements of each set have at least the given rank."""
-        return self.ends[sets] - np.searchsorted(self.sorted_entries, sets * len(self.holds) + ranks)
+        entries = sets * len(self.holds) + ranks
+        return self.ends[sets] - np.searchsorted(self.sorted_entries, entries)

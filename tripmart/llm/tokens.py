@@ -95,7 +95,8 @@ class _ByteLevel(_WholeTexts):
             and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
             and sum(len(token) == 1 for token in model["vocab"]) == 256
             and all(
-                re.fullmatch("[!-~]+", added["content"]) and not (added["lstrip"] or added["rstrip"])
+                re.fullmatch("[!-~]+", added["content"])
+                and not (added["lstrip"] or added["rstrip"])
                 for added in definition["added_tokens"]
             )
         )
@@ -114,7 +115,7 @@ class _ByteLevel(_WholeTexts):
 
 
 class _SentencePiece:
-    """A `sentencepiece` model, which may be cut at blanks unless a token has one after its start."""
+    """A `sentencepiece` model, which may be cut at blanks unless a token has one inside."""
 
     def __init__(self, model: bytes):
         self.processor = SentencePieceProcessor(model_proto=model)

@@ -75,7 +75,7 @@ def top_k(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    typed = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
+    typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     is_usable = F.col("vec_id").isNotNull() & (F.col("squared_length") < MAX_SQUARED_LENGTH)
     return typed.withColumn("squared_length", square).where(is_usable)
