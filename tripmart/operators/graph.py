@@ -41,14 +41,15 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     size = members.count()
     scores = members.selectExpr("vertex AS source", f"1D / {max(1, size)} AS score")
     moves = checkpoint(_surfer_moves(edges, members, size, damping))
+    moves = broadcast_if_small(moves, moves.count())
 
     # The distance to the fixed point shrinks by this factor, at least, between two checkpoints.
     shrinkage = max(damping, 0.5) ** STEPS_PER_CHECKPOINT
     for _ in range(2 * math.ceil(math.log(tolerance * (1 - shrinkage), shrinkage)) + 2):
         before = scores.toDF("source", "previous")
         for _ in range(STEPS_PER_CHECKPOINT):
-            sent = moves.join(broadcast_if_small(scores, size), F.expr("origin <=> source"))
-            scores = sent.groupBy("target").agg(F.expr("sum(score * share)")).toDF("source", "score")
+            sent = scores.join(moves, F.expr("origin <=> source")).groupBy("target")
+            scores = sent.agg(F.expr("sum(score * share)")).toDF("source", "score")
         scores = checkpoint(scores)
         both = scores.unionByName(before, allowMissingColumns=True).fillna(0, ["score", "previous"])
         changes = both.groupBy("source").agg(F.sum("score"), F.expr("abs(sum(score - previous))"))
@@ -70,7 +71,8 @@ def _surfer_moves(edges: DataFrame, members: DataFrame, size: int, damping: floa
     grand total. The hub holds half of it back, which keeps the scores from swinging.
     """
     totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
-    along = edges.join(totals, "source").selectExpr("source", "target", f"{damping}D * weight / total")
+    share = F.col("weight") / F.col("total") * damping
+    along = edges.join(totals, "source").select("source", "target", share)
     leaving = members.join(totals, F.expr("vertex = source"), "left")
     to_hub = leaving.selectExpr("vertex", "NULL", f"if(total IS NULL, 1, 1 - {damping}D)")
     from_hub = members.selectExpr("NULL", "vertex", f"0.5D / {max(1, size)}")
