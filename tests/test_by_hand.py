@@ -120,7 +120,7 @@ def test_layer_reconciliation(run):
 def test_load_run_lineage(run):
     later = trip(run_id="run-0", ingest_ts="2025-09-02 00:00:00", source_url="a")
     runs = run(audit.load_run_lineage, trip(), trip(ingest_ts="2025-09-03 00:00:5Z"), later)
-    columns = ("run_id", "row_count", "bad_ingest_rows", "source_urls", "runs_in_month", "is_latest")
+    columns = "run_id row_count bad_ingest_rows source_urls runs_in_month is_latest".split()
     assert tuples(runs, *columns) == [("run-0", 1, 0, 1, 2, True), ("run-1", 2, 1, 0, 2, False)]
 
 
@@ -166,9 +166,10 @@ def test_fare_total_check_sees_a_cent_beside_a_huge_total(run):
 
 
 def test_tips_by_borough_adds_huge_amounts_exactly_across_zones(run):
-    tips = [(1, 1e15), (1, 0.03), (2, -1e15)]
-    trips = [trip(minutes=n, pulocationid=zone, tip_amount=tip) for n, (zone, tip) in enumerate(tips)]
-    assert tuples(run(reports.tips_by_borough, *trips)) == [("North", 2019, 3, 30, 0.03, 29.97, 0.1)]
+    tips = [(5, 1, 1e15), (6, 1, 0.03), (7, 2, -1e15)]
+    trips = [trip(minutes=length, pulocationid=zone, tip_amount=tip) for length, zone, tip in tips]
+    report = run(reports.tips_by_borough, *trips)
+    assert tuples(report) == [("North", 2019, 3, 30, 0.03, 29.97, 0.1)]
 
 
 def test_refund_matching(run):

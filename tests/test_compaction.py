@@ -19,7 +19,7 @@ def in_batches(spark, warehouse) -> set:
     return stored_files(warehouse, NUMBERS)
 
 
-def test_only_partitions_with_several_small_files_are_rewritten_and_only_once(warehouse, in_batches):
+def test_only_partitions_with_several_small_files_are_rewritten_once(warehouse, in_batches):
     marker = f"{warehouse.location(NUMBERS)}/p=1/_LOADED"
     warehouse.files.touch(marker)
     assert compact(warehouse, NUMBERS, small_bytes=10) == []
@@ -44,7 +44,7 @@ def test_a_stop_in_the_middle_of_a_swap_loses_and_doubles_nothing(spark, warehou
 
 def test_new_files_that_lack_rows_replace_nothing(warehouse, in_batches, monkeypatch):
     write, too_few = DataFrameWriter.parquet, warehouse.read(NUMBERS).distinct().write
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda _, *to, **how: write(too_few, *to, **how))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda _, to, **how: write(too_few, to, **how))
     with pytest.raises(OSError, match="do not hold all"):
         compact(warehouse, NUMBERS)
     assert stored_files(warehouse, NUMBERS) == in_batches

@@ -115,7 +115,8 @@ def test_a_batch_rewrites_only_the_days_in_which_it_wins(spark, warehouse):
 
 def test_a_streamed_month_that_has_grown_is_split_into_days(spark, warehouse, monkeypatch):
     monkeypatch.setattr("tripmart.streaming.upserts.THIN_ROWS_IF_REVISED", 11)
-    batches = [[trip(f"2019-03-{day:02} 10:00:00") for day in range(1, 11)], [NEWER_COPY, trip(minutes=3)]]
+    ten_days = [trip(f"2019-03-{day:02} 10:00:00") for day in range(1, 11)]
+    batches = [ten_days, [NEWER_COPY, trip(minutes=3)]]
     wanted = star(spark, *batches[0], *batches[1])
     warehouse.ensure(STREAMED_FACT)
     for number, batch in enumerate(batches):
@@ -135,10 +136,15 @@ def test_resent_rides_write_nothing(spark, warehouse):
     assert files[0] == files[1]
 
 
-@pytest.mark.parametrize("query", [queries.stream_load_audit, queries.stream_bronze_ingest])
-def test_partitioned_inputs_lose_no_rows(spark, sample_root, tmp_path, query):
+@pytest.mark.parametrize(
+    "query, kind, column",
+    [
+        (queries.stream_load_audit, "trips", "year"),
+        (queries.stream_bronze_ingest, "landing", "file_name"),
+    ],
+)
+def test_partitioned_inputs_lose_no_rows(spark, sample_root, tmp_path, query, kind, column):
     source = sample_root / "sf0.001"
-    kind, column = ("trips", "year") if query is queries.stream_load_audit else ("landing", "file_name")
     for name in (f"yellow_{kind}.parquet", f"green_{kind}.parquet"):
         spark.read.parquet(str(source / name)).write.parquet(str(tmp_path / name), None, column)
     assert_same_rows(query(spark, str(tmp_path)), expected(source, query.__name__))

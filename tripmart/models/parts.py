@@ -2,8 +2,8 @@
 
 A partition is one service's pickups of one day, numbered like 201903051 for yellow on 5 March 2019.
 A month too thin to be worth so many files is kept whole, as 201903000. Either way two files share
-at most one day. Spark skips no Parquet data on a ``timestamp_ntz`` filter, so ``pickup_part`` prunes
-folders and ``pickup_date`` prunes row groups and pages.
+at most one day. Spark skips no Parquet data on a ``timestamp_ntz`` filter, so ``pickup_part``
+prunes folders and ``pickup_date`` prunes row groups and pages.
 """
 
 from collections.abc import Collection

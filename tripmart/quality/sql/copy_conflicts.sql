@@ -1,13 +1,17 @@
--- uses: silver_trips
+-- uses: staged_trips, payment_codes, rate_codes
 WITH repeated AS (
     SELECT service_type, pickup_datetime,
            list(DISTINCT coalesce(tip_amount, 0)::DECIMAL(28, 8)) AS tips,
            count(DISTINCT passenger_count) AS passenger_counts
-    FROM silver_trips
+    FROM staged_trips
+    LEFT JOIN payment_codes USING (payment_type)
+    LEFT JOIN rate_codes USING (ratecode_id)
     LEFT JOIN (SELECT DISTINCT locationid AS origin FROM taxi_zones) ON pu_location_id = origin
     LEFT JOIN (SELECT DISTINCT locationid AS goal FROM taxi_zones) ON do_location_id = goal
+    WHERE pickup_datetime BETWEEN TIMESTAMP '2009-01-01' AND TIMESTAMP '2025-12-31'
     GROUP BY service_type, vendor_id, pickup_datetime, dropoff_datetime, origin, goal,
-             payment_type_desc, ratecode_desc, trip_distance_clean, total_amount_clean
+             payment_type_sk, ratecode_sk, if(trip_distance >= 0, trip_distance, NULL),
+             if(total_amount >= -50, total_amount, NULL)
     HAVING count(*) > 1
 )
 SELECT service_type, year(pickup_datetime)::INTEGER AS pickup_year,
