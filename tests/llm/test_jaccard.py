@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from tests.llm.corpus import TEXT_COLUMNS, in_order, prose, texts_table, words
+from tripmart.llm import tiles
 from tripmart.llm.components import connected_components
 from tripmart.llm.jaccard import drop_near_duplicates, jaccard_join
 from tripmart.sources.literals import literal_table
@@ -59,8 +60,9 @@ def test_equals_brute_force(spark, size, threshold, block):
 
     docs = texts_table(spark, texts)
     join = jaccard_join(docs, size, float(threshold), block, batch_bytes=20_000)
-    found = in_order(join.classes(), "n_shingles", "component_id", "n_links")
-    assert found == list(zip(map(len, sets), roots, degrees, strict=True))
+    found = in_order(join.classes(), "n_shingles", "component_id")
+    assert found == list(zip(map(len, sets), roots, strict=True))
+    assert in_order(join.link_counts(), "n_links") == degrees
 
     firsts = [sets.index(each) if each else doc_id for doc_id, each in enumerate(sets)]
     assert in_order(join.membership(), "representative_id") == firsts
@@ -72,7 +74,19 @@ def test_a_tie_with_the_threshold_links_and_long_texts_are_read_to_their_end(spa
     numbers = [str(number) for number in range(100_000)]
     texts = [numbers, numbers[:90_000], numbers[10_001:]]
     join = jaccard_join(texts_table(spark, map(" ".join, texts)), words=1, threshold=0.9)
-    assert in_order(join.classes(), "component_id", "n_links") == [(0, 1), (0, 1), (2, 0)]
+    assert in_order(join.classes(), "component_id") == [0, 0, 2]
+    assert in_order(join.link_counts(), "n_links") == [1, 1, 0]
+
+
+def test_the_classes_of_many_near_copies_take_few_tiles(spark, monkeypatch):
+    base = [f"word{number}" for number in range(200)]
+    texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]]) for n in range(1000)]
+    shipped, span = spark.sparkContext.accumulator(0), tiles.span
+    monkeypatch.setattr(tiles, "span", lambda *tile: shipped.add(len(tile[0])) or span(*tile))
+    join = jaccard_join(texts_table(spark, texts), words=3, threshold=0.9, block_shingles=2560)
+    assert set(in_order(join.classes(), "component_id")) == {0}
+    # Meeting each of the hundred blocks would ship every set a hundred times.
+    assert shipped.value < 15 * len(texts)
 
 
 def test_one_row_of_each_class_stays(spark):

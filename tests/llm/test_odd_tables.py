@@ -46,7 +46,7 @@ def toxicity(docs):
 OPERATORS = {
     "pseudonyms": (lambda docs: pseudonymize(docs, "made up"), "n_replaced spans"),
     "language": (language, "lang_pred score"),
-    "jaccard": (lambda docs: jaccard_join(docs).classes(), "n_shingles component_id n_links"),
+    "jaccard": (lambda docs: jaccard_join(docs).classes(), "n_shingles component_id"),
     "tokens": (tokens, "n_bytes n_tokens"),
     "contamination": (
         lambda docs: find_contamination(docs, docs.withColumn("item_id", docs.doc_id)),

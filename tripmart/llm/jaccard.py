@@ -7,21 +7,20 @@ the filters run pair by pair and the survivors are verified. Two sets meet in on
 pair is verified once, and a large group of near copies spreads over many tiles.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmart.llm import tiles
 from tripmart.llm.components import connected_components
 from tripmart.llm.frames import store, with_group_totals
-from tripmart.llm.set_filters import SetBlock
 from tripmart.llm.shingles import BATCH_BYTES, rare_first_sets
 
-BLOCK_SHINGLES = 1 << 17
+BLOCK_SHINGLES = 1 << 15
 # A set weighs at least this much, which bounds the number of sets in a block too.
 LEAST_WEIGHT = 256
 
@@ -33,40 +32,47 @@ class JaccardJoin:
     sets: DataFrame
     representatives: DataFrame
     threshold: Fraction
+    block_shingles: int
 
     def classes(self) -> DataFrame:
-        """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+        """Per document: ``doc_id``, ``n_shingles`` and the least ``component_id`` it can reach.
 
-        The component is named by the least id that links reach. Links are counted inside the tiles
-        and never listed, so the rows moved do not grow with the number of similar pairs.
+        A link within a component changes nothing, so not all are sought. Every set first meets the
+        lead blocks, which connects most of a large group of near copies. The other sets then meet
+        each other only across the components found so far.
         """
-        threshold = self.threshold
-        found = store(
-            self._tiles().applyInArrow(
-                lambda tile: _summarize(tile, threshold), "first bigint, root bigint, links bigint"
-            )
-        )
-        stars = connected_components(found.select("first", "root"))
-        linked = (
-            found.unionByName(stars.selectExpr("child AS first", "parent AS root", "0L AS links"))
-            .groupBy("first")
-            .agg(F.min("root").alias("root"), F.sum("links").alias("links"))
-        )
-        labels = self._firsts().join(linked, "first", "left")
+        dealt = self.representatives
+        near_leads = _postings(dealt).withColumn("is_open", F.col("is_lead"))
+        stars = self._connect(dealt, near_leads)
+
+        others = dealt.where("NOT is_lead")
+        if not others.isEmpty():
+            rooted = others.join(stars.toDF("first", "root"), "first", "left")
+            # Sets without a link so far share blocks, so that they draw the others to few tiles.
+            apart = rooted.withColumn("home", F.xxhash64("home", F.isnull("root")))
+            dealt = store(_deal(apart, self.block_shingles))
+            main = F.min("root").alias("main")
+            postings = with_group_totals(_postings(dealt), ["shingle"], "first", main)
+            across = postings.withColumn("is_open", F.expr("(root = main) IS NOT TRUE"))
+            stars = self._connect(dealt, store(across), known=stars)
+
+        labels = self._firsts().join(stars.toDF("first", "root"), "first", "left")
         return self.sets.join(labels, "fingerprint", "left").selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(root, first, doc_id) AS component_id",
-            "zeroifnull(links) + zeroifnull(copies - 1) AS n_links",
+            "doc_id", "size AS n_shingles", "coalesce(root, first, doc_id) AS component_id"
         )
 
+    def link_counts(self) -> DataFrame:
+        """Each ``doc_id`` with its ``n_links``. They are counted in the tiles and never listed."""
+        found = self._in_all_tiles(tiles.count_links, "first bigint, links bigint")
+        linked = self._firsts().join(found, "first", "left").groupBy("fingerprint")
+        counts = linked.agg(F.expr("zeroifnull(sum(links)) + max(copies) - 1 AS n_links"))
+        members = self.sets.join(store(counts), "fingerprint", "left")
+        return members.selectExpr("doc_id", "zeroifnull(n_links) AS n_links")
+
     def pairs(self) -> DataFrame:
         """Every link between two representatives: ``left_id``, ``right_id`` and ``similarity``."""
-        threshold = self.threshold
-        return self._tiles().applyInArrow(
-            lambda tile: _list_pairs(tile, threshold),
-            "left_id bigint, right_id bigint, similarity double",
-        )
+        columns = "left_id bigint, right_id bigint, similarity double"
+        return self._in_all_tiles(tiles.list_pairs, columns)
 
     def membership(self) -> DataFrame:
         """Each ``doc_id`` with the least ``representative_id`` that has the same set."""
@@ -76,35 +82,29 @@ class JaccardJoin:
     def _firsts(self) -> DataFrame:
         return self.representatives.select("fingerprint", "first", "copies")
 
-    def _tiles(self) -> GroupedData:
-        part, whole = self.threshold.as_integer_ratio()
-        postings = self.representatives.selectExpr(
-            "first", "block", "size", "n_shared", "posexplode(prefix) AS (position, shingle)"
-        ).selectExpr(
-            "*",
-            # The largest partner for which enough is left if this is the first common shingle.
-            f"(n_shared - position) * {part + whole} DIV {part} - size AS reach",
-        )
-        index = postings.groupBy("shingle", F.col("block").alias("partner")).agg(
-            F.count("*").alias("holders"),
-            F.min("size").alias("smallest"),
-            F.max("size").alias("largest"),
-            F.max("reach").alias("best_reach"),
-        )
-        routes = (
-            postings.join(index, "shingle")
-            .where("partner <> block OR holders > 1")
-            .where(f"smallest * {part} <= size * {whole} AND size * {part} <= largest * {whole}")
-            .where("smallest <= reach AND size <= best_reach")
-            .select("first", "block", "partner")
-            .distinct()
-        )
-        routed = self.representatives.join(routes, ["first", "block"]).selectExpr(
+    def _connect(
+        self, dealt: DataFrame, postings: DataFrame, known: DataFrame | None = None
+    ) -> DataFrame:
+        edges = store(self._in_tiles(dealt, postings, tiles.span, "child bigint, parent bigint"))
+        if known is None:
+            return connected_components(edges)
+        return known if edges.isEmpty() else connected_components(edges.unionByName(known))
+
+    def _in_all_tiles(self, work: Callable[..., pa.Table], columns: str) -> DataFrame:
+        postings = _postings(self.representatives).withColumn("is_open", F.lit(True))
+        return self._in_tiles(self.representatives, postings, work, columns)
+
+    def _in_tiles(
+        self, dealt: DataFrame, postings: DataFrame, work: Callable[..., pa.Table], columns: str
+    ) -> DataFrame:
+        threshold = self.threshold
+        routed = dealt.join(_routes(postings, threshold), ["first", "block"]).selectExpr(
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
             *("block", "first", "copies", "size", "shared"),
         )
-        return routed.groupBy("low", "high")
+        by_tile = routed.groupBy("low", "high")
+        return by_tile.applyInArrow(lambda tile: work(tile, threshold), columns)
 
 
 def jaccard_join(
@@ -122,7 +122,8 @@ def jaccard_join(
 
     A null text, or one without words, has an empty set and links with nothing. Texts of any length
     are read whole. Repeated rows are copies and link with each other, and rows that share an id are
-    in one class as far as that id represents them. Rows without an id are left out.
+    in one class as far as that id represents them. Rows without an id are left out, and other
+    columns are ignored. An empty table gives empty results.
     """
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingles need a word, and the threshold must be above 0 and at most 1")
@@ -132,15 +133,10 @@ def jaccard_join(
         sets.where("shared IS NOT NULL")
         .groupBy("fingerprint", "size", "home", "prefix", "shared")
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+        .withColumn("n_shared", F.expr("octet_length(shared) DIV 8"))
     )
-    blocks = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / block_shingles)
-    dealt = with_group_totals(merged, ["home"], "fingerprint", blocks.alias("blocks")).withColumns(
-        {
-            "block": F.xxhash64("home", F.pmod(F.xxhash64("fingerprint"), "blocks")),
-            "n_shared": F.expr("octet_length(shared) DIV 8"),
-        }
-    )
-    return JaccardJoin(sets.select("doc_id", "size", "fingerprint"), store(dealt), ratio)
+    dealt = store(_deal(merged, block_shingles))
+    return JaccardJoin(sets.select("doc_id", "size", "fingerprint"), dealt, ratio, block_shingles)
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -156,42 +152,51 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
     return kept.withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
-def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each row of the tile's high block with the rows it is similar to, and their overlaps."""
-    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
-    shared = [np.frombuffer(packed, np.int64) for packed in tile["shared"].to_pylist()]
-    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
-    indexed = np.flatnonzero(blocks == low)
-    if not len(indexed):
-        return
-    block = SetBlock(sizes[indexed], [shared[row] for row in indexed], threshold)
-    for turn, row in enumerate(np.flatnonzero(blocks == high)):
-        among = turn if low == high else len(indexed)
-        others, overlaps = block.matches(int(sizes[row]), shared[row], among)
-        if len(others):
-            yield row, indexed[others], overlaps
-
-
-def _summarize(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """For each linked set: the least id that it reaches in the tile, and the documents it links."""
-    firsts, copies = tile["first"].to_numpy(), tile["copies"].to_numpy()
-    roots, links = firsts.copy(), np.zeros(len(firsts), np.int64)
-    for row, others, _ in _links(tile, threshold):
-        links[row] += copies[others].sum()
-        links[others] += copies[row]
-        merged = np.append(roots[others], roots[row])
-        roots[np.isin(roots, merged)] = merged.min()
-    return pa.table({"first": firsts, "root": roots, "links": links}).filter(links > 0)
-
-
-def _list_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    firsts, sizes = tile["first"].to_numpy(), tile["size"].to_numpy()
-    found = [np.broadcast_arrays(*link) for link in _links(tile, threshold)]
-    rows, others, overlaps = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
-    return pa.table(
-        {
-            "left_id": np.minimum(firsts[rows], firsts[others]),
-            "right_id": np.maximum(firsts[rows], firsts[others]),
-            "similarity": overlaps / (sizes[rows] + sizes[others] - overlaps),
-        }
+def _deal(sets: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each set a ``block`` of its home, and say whether that ``is_lead``, the first of them.
+
+    The set with the fewest shingles of its own is likely the original, and is put in the lead.
+    """
+    blocks = F.ceil(F.sum(F.greatest("size", F.lit(LEAST_WEIGHT))) / block_shingles)
+    oddness = F.expr("struct(size - n_shared, -copies, fingerprint)")
+    totals = blocks.alias("blocks"), F.min(oddness).alias("original")
+    drawn = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    number = F.when(oddness == F.col("original"), 0).otherwise(drawn)
+    return (
+        with_group_totals(sets, ["home"], "fingerprint", *totals)
+        .withColumns({"block": F.xxhash64("home", number), "is_lead": number == 0})
+        .drop("blocks", "original")
+    )
+
+
+def _postings(dealt: DataFrame) -> DataFrame:
+    """A row for each prefix ``shingle``, with the ``rest`` of its set from there on."""
+    postings = dealt.selectExpr("*", "posexplode(prefix) AS (position, shingle)")
+    rest = F.col("n_shared") - F.col("position")
+    return postings.withColumn("rest", rest).drop("fingerprint", "home", "prefix", "shared")
+
+
+def _routes(postings: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each set, the ``partner`` blocks with a candidate. Of two postings, one ``is_open``."""
+    part, whole = threshold.as_integer_ratio()
+    # The largest partner for which the rest is enough, if this is the first common shingle.
+    postings = postings.withColumn("reach", F.expr(f"rest * {part + whole} DIV {part} - size"))
+    index = (
+        postings.withColumnsRenamed({"block": "partner", "is_open": "kind"})
+        .groupBy("shingle", "kind", "partner")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min("size").alias("smallest"),
+            F.max("size").alias("largest"),
+            F.max("reach").alias("best_reach"),
+        )
+    )
+    return (
+        postings.withColumn("kind", F.expr("explode(if(is_open, array(true, false), array(true)))"))
+        .join(index, ["shingle", "kind"])
+        .where("partner <> block OR kind <> is_open OR holders > 1")
+        .where(f"smallest * {part} <= size * {whole} AND size * {part} <= largest * {whole}")
+        .where("smallest <= reach AND size <= best_reach")
+        .select("first", "block", "partner")
+        .distinct()
     )

@@ -32,6 +32,5 @@ reached AS (
     SELECT reached.doc_id, partner FROM reached JOIN links ON member = links.doc_id
 )
 SELECT doc_id, size AS n_shingles,
-       (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(member) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

@@ -1,8 +1,10 @@
-"""The filters of a Jaccard join, between one set and a bounded block of sets in a task."""
+"""What a task does with a tile of the Jaccard join: filter and verify the pairs of two blocks."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 
 from tripmart.llm.arrays import offsets_of, owners_of
 from tripmart.llm.shingles import prefix_length
@@ -10,7 +12,54 @@ from tripmart.llm.shingles import prefix_length
 SUFFIX_PARTS = 8
 
 
-class SetBlock:
+def span(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """As few edges as connect the same sets as all links of the tile do."""
+    firsts = tile["first"].to_numpy()
+    roots = firsts.copy()
+    for row, others, _ in _links(tile, threshold):
+        merged = np.append(roots[others], roots[row])
+        roots[np.isin(roots, merged)] = merged.min()
+    return pa.table({"child": firsts, "parent": roots}).filter(firsts != roots)
+
+
+def count_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set, how many documents the sets that it links with stand for."""
+    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    for row, others, _ in _links(tile, threshold):
+        links[row] += copies[others].sum()
+        links[others] += copies[row]
+    return pa.table({"first": tile["first"], "links": links}).filter(links > 0)
+
+
+def list_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each link with its similarity, the smaller id on the left."""
+    firsts, sizes = tile["first"].to_numpy(), tile["size"].to_numpy()
+    found = [np.broadcast_arrays(*link) for link in _links(tile, threshold)]
+    rows, others, overlaps = np.concatenate([np.zeros((3, 0), np.int64), *found], axis=1)
+    return pa.table(
+        {
+            "left_id": np.minimum(firsts[rows], firsts[others]),
+            "right_id": np.maximum(firsts[rows], firsts[others]),
+            "similarity": overlaps / (sizes[rows] + sizes[others] - overlaps),
+        }
+    )
+
+
+def _links(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row of the tile's smaller side with the rows it is similar to, and their overlaps."""
+    sizes, blocks = tile["size"].to_numpy(), tile["block"].to_numpy()
+    shared = [np.frombuffer(packed, np.int64) for packed in tile["shared"].to_pylist()]
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    probing, indexed = sorted((np.flatnonzero(blocks == side) for side in (low, high)), key=len)
+    block = _SetBlock(sizes[indexed], [shared[row] for row in indexed], threshold)
+    for turn, row in enumerate(probing):
+        among = turn if low == high else len(indexed)
+        others, overlaps = block.matches(int(sizes[row]), shared[row], among)
+        if len(others):
+            yield row, indexed[others], overlaps
+
+
+class _SetBlock:
     """Sets, each given by its size and its ``shared`` elements in rare-first order.
 
     The elements that are not given match nothing and come first in the order.
