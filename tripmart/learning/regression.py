@@ -48,6 +48,9 @@ class TripRegression:
         if trips.isEmpty():
             raise ValueError(f"there are no trips to learn {self.target} from")
         features = [f"coalesce(double({feature}), 0)" for feature in self.features]
+        # The solver would take the rounding noise of a constant feature for a signal.
+        varies = trips.selectExpr(*(f"min({x}) < max({x})" for x in features)).first()
+        features = [x if is_used else "0D" for x, is_used in zip(features, varies, strict=True)]
         examples = trips.select(
             array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
             F.log1p(self.target).alias("label"),
