@@ -22,7 +22,10 @@ def brute_force(queries, candidates, k):
 
 
 def search(spark, queries, candidates, k, **options):
-    queries, candidates = (literal_table(spark, COLUMNS, rows) for rows in (queries, candidates))
+    clashing = dict.fromkeys(["score", "rank", "query", "squared_length"], F.lit("own"))
+    queries, candidates = (
+        literal_table(spark, COLUMNS, rows).withColumns(clashing) for rows in (queries, candidates)
+    )
     return sorted(map(tuple, top_k(queries, candidates, k, **options).collect()))
 
 

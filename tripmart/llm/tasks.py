@@ -2,7 +2,7 @@
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
-from typing import TypeVar
+from typing import Generic, Self, TypeVar
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,13 +22,24 @@ MAX_SHARED_BYTES = 256 << 20
 BATCH_BYTES = 2 << 20
 
 
-def share(spark: SparkSession, value: Value) -> Callable[[], Value]:
-    """Broadcast a value after checking its size; a task calls the result to get its own copy."""
-    packed = cloudpickle.dumps(value)
-    if len(packed) > MAX_SHARED_BYTES:
-        raise ValueError(f"cannot broadcast {len(packed):,} bytes; choose a smaller model or block")
-    broadcast = spark.sparkContext.broadcast(packed)
-    return lambda: pickle.loads(broadcast.value)
+class Shared(Generic[Value]):
+    """A value that is broadcast after a check of its size. As a context, it is freed at the end."""
+
+    def __init__(self, spark: SparkSession, value: Value):
+        packed = cloudpickle.dumps(value)
+        if len(packed) > MAX_SHARED_BYTES:
+            raise ValueError(f"{len(packed):,} bytes are too many; choose a smaller model or block")
+        self._broadcast = spark.sparkContext.broadcast(packed)
+
+    def load(self) -> Value:
+        """A task's own copy."""
+        return pickle.loads(self._broadcast.value)
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._broadcast.destroy()
 
 
 def describe_texts(
@@ -44,11 +55,11 @@ def describe_texts(
     """
     schema = StructType.fromDDL(fields)
     arrow_fields = list(to_arrow_schema(schema))
-    load = share(spark, describe)
+    shared = Shared(spark, describe)
 
     @F.arrow_udf(schema)
     def described(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = load()
+        function = shared.load()
         for texts in batches:
             sizes = pc.binary_length(texts).fill_null(0).to_numpy()
             for run in balanced_runs(sizes, batch_bytes):

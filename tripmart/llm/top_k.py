@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tripmart.llm.arrays import expand_ranges
 from tripmart.llm.frames import store
-from tripmart.llm.tasks import share
+from tripmart.llm.tasks import Shared
 from tripmart.storage.scratch import scratch_folder
 
 BIN_BITS = 9
@@ -53,7 +53,7 @@ def top_k(
     Rows take no part if their id or vector is null, if the vector holds a null, or if its length
     is 2 ** 30 or more. A shorter vector counts as padded with zeros. With fewer than ``k``
     candidates a query gets them all. A repeated candidate takes a rank each time, and a repeated
-    query is answered once.
+    query is answered once. Other columns are ignored, and an empty side gives an empty result.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -69,8 +69,10 @@ def top_k(
         rows = queries.where(F.pmod(F.xxhash64("vec_id", "vector"), blocks) == number)
         block = _Block.of(rows.distinct().toArrow(), width, score_bits, k)
         while block.open_bits:
-            block = _narrow(block, candidates)
-        _select(block, candidates).write.parquet(f"{folder}/block={number}")
+            with Shared(spark, block) as shared:
+                block = block.narrowed(_kth_bins(shared, candidates, k).toArrow())
+        with Shared(spark, block) as shared:
+            _select(shared, candidates, k).write.parquet(f"{folder}/block={number}")
     return spark.read.schema(_RESULT).option("recursiveFileLookup", True).parquet(folder)
 
 
@@ -102,6 +104,12 @@ class _Block:
     def bin_width_bits(self) -> int:
         return max(0, self.open_bits - BIN_BITS)
 
+    def narrowed(self, chosen: pa.Table) -> "_Block":
+        """The block with the range of each ``query`` shrunk to its chosen ``bin``."""
+        floors = self.floors.copy()
+        floors[chosen["query"].to_numpy()] += chosen["bin"].to_numpy() << self.bin_width_bits
+        return replace(self, floors=floors, open_bits=self.bin_width_bits)
+
     def tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         """The first query, the sorted candidate ids, and how far each score is above its floor."""
         for batch in batches:
@@ -148,35 +156,29 @@ class _Block:
             )
 
 
-def _narrow(block: _Block, candidates: DataFrame) -> _Block:
-    """Shrink each query's range to the bin that holds its k-th best score, or else its worst."""
-    load = share(candidates.sparkSession, block)
+def _kth_bins(block: Shared[_Block], candidates: DataFrame, k: int) -> DataFrame:
+    """For each ``query``, the ``bin`` that holds its k-th best score, or else its worst."""
     counts = candidates.mapInArrow(
-        lambda batches: load().histograms(batches), "query bigint, bin bigint, scores bigint"
+        lambda batches: block.load().histograms(batches), "query bigint, bin bigint, scores bigint"
     )
     from_top = Window.partitionBy("query").orderBy(F.desc("bin"))
-    chosen = (
+    return (
         counts.groupBy("query", "bin")
         .agg(F.sum("scores").alias("scores"))
         .withColumn("above", F.sum("scores").over(from_top) - F.col("scores"))
-        .where(F.col("above") < block.k)
+        .where(F.col("above") < k)
         .groupBy("query")
         .agg(F.min("bin").alias("bin"))
-        .toArrow()
     )
-    floors = block.floors.copy()
-    floors[chosen["query"].to_numpy()] += chosen["bin"].to_numpy() << block.bin_width_bits
-    return replace(block, floors=floors, open_bits=block.bin_width_bits)
 
 
-def _select(block: _Block, candidates: DataFrame) -> DataFrame:
-    load = share(candidates.sparkSession, block)
+def _select(block: Shared[_Block], candidates: DataFrame, k: int) -> DataFrame:
     finalists = candidates.mapInArrow(
-        lambda batches: load().finalists(batches),
+        lambda batches: block.load().finalists(batches),
         "query bigint, query_id bigint, vec_id bigint, score bigint",
     )
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
-    ranked = finalists.withColumn("rank", rank).where(F.col("rank") <= block.k)
+    ranked = finalists.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
