@@ -43,6 +43,7 @@ def find_contamination(
     Null and empty texts have no words, on either side, and an empty benchmark hits nothing. An item
     without an id hits words but is not listed, and a repeated id is listed once. Texts of any
     length are read whole, and repeated documents are each searched.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     if window < 1:
         raise ValueError("the window must hold at least one word")

@@ -111,6 +111,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text if the model
     knows no language. Repeated rows are each scored.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     fields = "lang_pred string, score double"
     return with_fields(docs, describe_texts(docs.sparkSession, fields, model.predict))

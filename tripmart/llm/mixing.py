@@ -57,6 +57,7 @@ def plan_mix(
 
     A null or empty text has size 0 and no copies. The null source is a source like any other.
     Repeated rows each count and are each drawn. Reruns agree, however the rows are partitioned.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     if share < 0 or max_repeats < 1 or seed < 0:
         raise ValueError("share and seed cannot be negative, and max_repeats must be at least 1")

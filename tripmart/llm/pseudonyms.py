@@ -46,6 +46,7 @@ def pseudonymize(docs: DataFrame, secret: str, day_first: bool = False) -> DataF
 
     A null or empty text stays as it is, with no spans. Texts of any length are read whole, and each
     row, repeated or not, is rewritten by itself.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     return _rewrite(docs, secret, day_first, step=1)
 

@@ -65,7 +65,8 @@ def scan_secrets(
     Matches of the `BASE_RULES` are always reported, and `OPAQUE` ones only if they are live and
     overlap no other. A repository belongs to its owner, and null is an owner or repository like any
     other. Null and empty texts have no findings, and texts of any length are read whole. Repeated
-    rows are each reported but raise no count. No other column is passed on.
+    rows are each reported but raise no count. No other column is passed on, and an empty table
+    gives an empty result.
     """
     # The rows are numbered once, into a stored table, so the numbers survive a lost executor.
     scanned = store(

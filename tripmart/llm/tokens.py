@@ -46,6 +46,7 @@ def count_tokens(
     thus depends on the longest piece and not on the longest text. Other tokenizers get whole texts.
 
     A null text counts as empty, with no bytes and no tokens. Repeated rows are each counted.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     count = partial(_count, _load(Path(tokenizer_file)))
     fields = "n_bytes bigint, n_tokens bigint"

@@ -154,6 +154,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     The evidence is the nearest examples, best first, with their id, cosine and label. Equally near
     examples come in the fixed order of the index. A null or empty text, like any without a term of
     the model, has no evidence and scores as such examples did. Repeated rows are each scored.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     fields = f"score double, evidence {_EVIDENCE}"
     return with_fields(docs, describe_texts(docs.sparkSession, fields, model.predict))
