@@ -15,6 +15,7 @@ from tripmart.models.staging import TRIP_COLUMNS, stage_all
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.dedup import keep_latest
 from tripmart.operators.joins import as_lookup
+from tripmart.session import run_concurrently
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.scratch import workspace
 from tripmart.storage.warehouse import Table, Warehouse
@@ -161,8 +162,11 @@ class Star:
 
     def store(self, warehouse: Warehouse) -> "Star":
         """Replace both tables and return the stored star."""
-        warehouse.replace(DIM_ZONE, self.dim_zone)
-        store_fact(warehouse, self.fact)
+        run_concurrently(
+            warehouse.spark,
+            lambda: warehouse.replace(DIM_ZONE, self.dim_zone),
+            lambda: store_fact(warehouse, self.fact),
+        )
         return Star.read(warehouse)
 
 
