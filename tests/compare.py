@@ -27,9 +27,9 @@ statements = cache(crosscheck_sql)
 
 
 def run_sql(data_dir: str | Path, sql: str, **replaced: pa.Table) -> pa.Table:
-    """Run SQL in DuckDB over the input tables, of which some may be replaced."""
+    """Run SQL in DuckDB over the input tables, of which some may be replaced or added."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
+        for name in {*INPUT_TABLES, *replaced}:
             if name in replaced:
                 connection.register(name, replaced[name])
             else:
