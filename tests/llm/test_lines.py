@@ -4,13 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXT_COLUMNS, in_order, prose, texts_table
-from tripmart.llm.edit_distance import (
-    bigram_parities,
-    index_keys,
-    is_within,
-    may_be_within,
-    probe_keys,
-)
+from tripmart.llm.edit_distance import bigram_parities, is_within, may_be_within, with_segment_keys
 from tripmart.llm.lines import dedup_lines
 from tripmart.sources.literals import literal_table
 
@@ -36,11 +30,16 @@ def edited(rng: random.Random, text: str, edits: int) -> str:
 def test_the_verifier_is_exact_and_the_filters_lose_nothing(spark, edits):
     rng = random.Random(edits)
     texts = ["".join(rng.choices("ab😀", k=rng.randint(0, 70))) for _ in range(1200)]
-    pairs = [sorted((text, edited(rng, text, rng.randint(0, edits + 3))), key=len) for text in texts]
+    pairs = [sorted((one, edited(rng, one, rng.randint(0, edits + 3))), key=len) for one in texts]
     short, long = F.col("short"), F.col("long")
-    keys = index_keys(short, F.length(short), edits), probe_keys(long, F.length(long), edits)
-    found = literal_table(spark, {"short": "string", "long": "string"}, pairs).select(
-        "*",
+    rows = literal_table(spark, {"short": "string", "long": "string"}, pairs)
+    for side in rows.columns:
+        lines = rows.withColumns({"line": F.col(side), "length": F.length(side)})
+        rows = with_segment_keys(lines, edits).withColumnRenamed("keys", f"{side}_keys")
+    keys = F.slice("short_keys", 1, edits + 1), "long_keys"
+    found = rows.select(
+        short,
+        long,
         is_within(short, long, edits),
         is_within(long, short, edits),
         may_be_within(bigram_parities(short), bigram_parities(long), edits),
@@ -56,8 +55,8 @@ def test_equals_brute_force(spark, edits, tile_lines):
     rng = random.Random(edits)
     bases = [prose(rng, 30)[:length] for length in (8, 17, 29, 31, 48, 54, 96, 96, 96)]
     texts = [
-        "\n".join(edited(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(rng.randint(1, 8)))
-        for _ in range(90)
+        "\n".join(edited(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(count))
+        for count in rng.choices(range(1, 9), k=90)
     ]
     seen, wanted = [], []
     for text in texts:

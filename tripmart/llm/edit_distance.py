@@ -6,32 +6,40 @@ An edit inserts, deletes or replaces one code point. Everything here runs inside
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.frames import let
 
-# Lengths within a factor of 2 ** (1 / 8) of each other tend to share a segment width.
-WIDTHS_PER_DOUBLING = 8
+# Widths are rounded down to so many binary digits, so that near lengths seldom need two of them.
+WIDTH_DIGITS = 4
 
 
-def index_keys(text: Column, length: Column, edits: int) -> Column:
-    """The keys of a text's ``edits + 1`` segments, of which so many edits leave one intact."""
-    return _segment_keys(text, length, edits, shifted=False)
+def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
+    """Add the ``keys`` of each ``line`` of a known ``length``, which must exceed ``edits``.
 
+    The first ``edits + 1`` are the line's own segments, to be indexed; so many edits leave one of
+    them intact. All keys together meet such a segment of every line within the distance that is no
+    longer. For some intact segment has no more edits before it than segments, which bounds how far
+    it can have moved, and if that is the last segment, it still ends the line.
+    """
+    line, length = F.col("line"), F.col("length")
+    own = [(number, 0) for number in range(edits + 1)]
+    moved = [(number, shift) for number in range(edits) for shift in range(-number, number + 1)]
 
-def probe_keys(text: Column, length: Column, edits: int) -> Column:
-    """Keys that meet an `index_keys` entry of every text within the distance that is no longer.
+    def keys(width: Column) -> Column:
+        def key(number: int, shift: int) -> Column:
+            start = width * number + shift if number < edits else length - width
+            return F.xxhash64(F.lit(number), F.substr(line, start + 1, width))
 
-    Some intact segment has no more edits before it than it has segments before it, which bounds
-    how far it can have moved; the last one, if it is that segment, still ends the text.
-    """
-    keys = [_segment_keys(text, length, edits, shifted=True)]
-    for less in range(1, edits + 1):
-        is_new = _width(length - less, edits) != _width(length - less + 1, edits)
-        shorter = _segment_keys(text, length - less, edits, shifted=True)
-        keys.append(F.when(is_new, shorter).otherwise(F.array()))
-    return F.concat(*keys)
+        return F.array(*(key(*place) for place in dict.fromkeys(own + moved)))
+
+    width, narrower = F.col("width"), F.col("narrower")
+    sized = lines.withColumns(
+        {"width": _width(length, edits), "narrower": _width(length - edits, edits)}
+    )
+    for_shorter = F.when(narrower < width, keys(narrower)).otherwise(F.array())
+    return sized.withColumn("keys", F.concat(keys(width), for_shorter)).drop("width", "narrower")
 
 
 def bigram_parities(text: Column) -> Column:
@@ -59,7 +67,7 @@ def is_within(one: Column, other: Column, edits: int) -> Column:
 
     The vertical differences of ``2 * edits + 1`` cells of a column are two bit vectors, and the
     band slides down one row with each column (Hyyrö). The distance is followed along the diagonal
-    that ends in the last cell. It never falls there, so a pair is given up as soon as it is too far.
+    that ends in the last cell. It never falls there, so a pair is given up once it is too far.
     """
     if not 0 <= edits <= 30:
         raise ValueError("the band must fit in 62 bits")
@@ -110,22 +118,11 @@ def is_within(one: Column, other: Column, edits: int) -> Column:
     return let(pair, distance) <= edits
 
 
-def _segment_keys(text: Column, length: Column, edits: int, shifted: bool) -> Column:
-    """Hashes of the segments as a text of this ``length`` has them, with their number."""
-    width = _width(length, edits)
-    keys = [
-        F.xxhash64(F.lit(number), F.substr(text, width * number + (1 + shift), width))
-        for number in range(edits)
-        for shift in (range(-number, number + 1) if shifted else [0])
-    ]
-    return F.array(*keys, F.xxhash64(F.lit(edits), F.right(text, width)))
-
-
 def _width(length: Column, edits: int) -> Column:
-    """The segment width, rounded down so that a probe seldom needs a second one."""
+    """How wide the segments of a line of this length are."""
     exact = F.greatest((length / (edits + 1)).cast("int"), F.lit(1))
-    spare_bits = F.greatest(F.length(F.bin(exact)) - WIDTHS_PER_DOUBLING.bit_length(), F.lit(0))
-    return exact - exact % F.call_function("shiftleft", F.lit(1), spare_bits)
+    spare_digits = F.greatest(F.log2(exact + 0.5).cast("int") + 1 - WIDTH_DIGITS, F.lit(0))
+    return exact - exact % F.call_function("shiftleft", F.lit(1), spare_digits)
 
 
 def _characters(text: Column) -> Column:

@@ -5,21 +5,19 @@ are merged by their digest, and a line's text is fetched only if another line ha
 segments.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.llm.edit_distance import (
-    bigram_parities,
-    index_keys,
-    is_within,
-    may_be_within,
-    probe_keys,
-)
+from tripmart.llm.edit_distance import bigram_parities, is_within, may_be_within, with_segment_keys
 from tripmart.llm.frames import free_name, shuffle_partitions, store
 
 # The lines that share a segment are compared in tiles of about this many on each side.
 TILE_LINES = 512
 
+_BLANKS = " \t\v\f\r"
 _PLACE = ("id", "version", "line_no")
 _DIGEST = ("digest", "second_digest")
 
@@ -43,6 +41,7 @@ def dedup_lines(
     empty. Lines of any length are compared whole. Rows that repeat both id and text are one
     document and all get its result. A null id counts as the last, and texts under one id are
     ordered by their hash.
+    An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
     if edits < 0 or min_length < 1 or near_length <= edits:
         raise ValueError("lines must be longer than the number of edits, which cannot be negative")
@@ -69,7 +68,9 @@ def _place(side: str = "") -> Column:
 
 
 def _stripped(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    # Trimming walks the whole line, so it is tried only where there is something to trim.
+    is_padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(is_padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -82,10 +83,9 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _distinct_lines(lines: DataFrame, edits: int, near_length: int) -> DataFrame:
     """Each distinct line's first place, its ``copies`` and its ``keys``, the indexed ones first."""
-    line, length = F.col("line"), F.col("length")
-    keys = F.array_union(index_keys(line, length, edits), probe_keys(line, length, edits))
     return (
-        lines.groupBy(*_DIGEST, F.when(length >= near_length, keys).alias("keys"))
+        with_segment_keys(lines, edits)
+        .groupBy(*_DIGEST, F.when(F.col("length") >= near_length, F.col("keys")).alias("keys"))
         .agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
         .select(*_DIGEST, "first.*", "copies", "keys")
     )
