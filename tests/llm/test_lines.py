@@ -94,3 +94,9 @@ def test_odd_rows(spark):
         (f"{long}123", 1, 0),
         ("new", 2, 1),
     ]
+
+
+def test_a_long_document_whose_every_line_is_a_near_repeat(spark):
+    lines = [random.Random(number).randbytes(24).hex() for number in range(20_000)]
+    found = dedup_lines(texts_table(spark, ["\n".join(lines), "!\n".join(lines)]))
+    assert in_order(found, "n_lines", "n_removed") == [(20_000, 0), (20_000, 20_000)]

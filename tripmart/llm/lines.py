@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.llm.edit_distance import bigram_parities, is_within, may_be_within, with_segment_keys
-from tripmart.llm.frames import free_name, shuffle_partitions, store
+from tripmart.llm.frames import free_name, let, shuffle_partitions, store
 
 # The lines that share a segment are compared in tiles of about this many on each side.
 TILE_LINES = 512
@@ -112,11 +112,14 @@ def _suspects(docs: DataFrame, distinct: DataFrame, edits: int, tile_lines: int)
         F.collect_list(F.struct("line_no", "postings")).alias("wishes")
     )
     texts = docs.select(_document().alias("document"), "text").join(wishes, "document")
-    return (
-        texts.select("document.*", F.split("text", "\n").alias("lines"), "wishes")
-        .select("id", "version", "lines", F.inline("wishes"))
-        .select(*_PLACE, "postings", _stripped(F.get("lines", "line_no")).alias("line"))
-        .withColumns({"length": F.length("line"), "parities": bigram_parities(F.col("line"))})
+
+    def fetch(lines: Column) -> Column:
+        return F.transform("wishes", lambda it: it.withField("line", F.get(lines, it["line_no"])))
+
+    # Picked before the rows are multiplied, or each of them would carry its whole document.
+    fetched = texts.select("document.*", F.inline(let(F.split("text", "\n"), fetch)))
+    return fetched.withColumn("line", _stripped(F.col("line"))).withColumns(
+        {"length": F.length("line"), "parities": bigram_parities(F.col("line"))}
     )
 
 
