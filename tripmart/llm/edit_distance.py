@@ -3,6 +3,7 @@
 An edit inserts, deletes or replaces one code point. Everything here runs inside Spark's JVM.
 """
 
+from collections.abc import Callable
 from functools import reduce
 from operator import add
 
@@ -68,6 +69,7 @@ def is_within(one: Column, other: Column, edits: int) -> Column:
     The vertical differences of ``2 * edits + 1`` cells of a column are two bit vectors, and the
     band slides down one row with each column (Hyyrö). The distance is followed along the diagonal
     that ends in the last cell. It never falls there, so a pair is given up once it is too far.
+    A common start and end change no distance and are skipped.
     """
     if not 0 <= edits <= 30:
         raise ValueError("the band must fit in 62 bits")
@@ -81,7 +83,7 @@ def is_within(one: Column, other: Column, edits: int) -> Column:
         return bits.bitwiseOR(other_bits).bitwiseXOR(mask)
 
     def distance(pair: Column) -> Column:
-        rows, columns = pair["rows"], pair["columns"]
+        rows, columns = pair[0], pair[1]
         diagonal = F.size(rows) - F.size(columns)
 
         def step(before: Column, column: Column) -> Column:
@@ -114,8 +116,25 @@ def is_within(one: Column, other: Column, edits: int) -> Column:
         numbers = F.transform(columns, lambda _, number: number)
         return F.aggregate(numbers, start, step)["distance"]
 
-    pair = F.struct(_characters(one).alias("rows"), _characters(other).alias("columns"))
-    return let(pair, distance) <= edits
+    cores = _without_common(_without_common(F.array(one, other), F.left, F.right), F.right, F.left)
+    return let(F.transform(cores, _characters), distance) <= edits
+
+
+def _without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
+    """Two texts without what they share at one end, which is found by bisection."""
+
+    def trim(texts: Column) -> Column:
+        def extend(known: Column, digit: Column) -> Column:
+            tried = known + F.call_function("shiftleft", F.lit(1), digit)
+            return F.when(end(texts[0], tried) == end(texts[1], tried), tried).otherwise(known)
+
+        def rests(common: Column) -> Column:
+            return F.transform(texts, lambda text: other_end(text, F.length(text) - common))
+
+        digits = F.sequence(F.log2(F.octet_length(texts[0]) + 1).cast("int"), F.lit(0))
+        return let(F.aggregate(digits, F.lit(0), extend), rests)
+
+    return let(pair, trim)
 
 
 def _width(length: Column, edits: int) -> Column:
