@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents_table, in_order
+from tests.plan_metrics import executed_operators
 from tripmart.llm.knapsack import bounded_subset_sum, fit_budget
 from tripmart.llm.mixing import named_weights, plan_mix, repeat_copies
 from tripmart.llm.queries import standard_mix
@@ -69,3 +70,11 @@ def test_named_weights_own_sizes_and_seeds(spark):
     one, other = (plan_mix(docs, weights, 0.4, 1, seed, F.col("n_chars")) for seed in (1, 2))
     assert by_source(one) == {"a": (300, 270, 270), "b": (300, 90, 90), "c": (300, 0, 0)}
     assert in_order(one, "copies") != in_order(other, "copies")
+
+
+def test_the_texts_are_shuffled_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    planned = plan_mix(documents_table(session, [(1, "a b", None, "a")]), named_weights({"a": 1}))
+    shuffles = [node for node in executed_operators(planned) if node.nodeName() == "Exchange"]
+    assert sum("text#" in node.output().toString() for node in shuffles) == 1

@@ -14,6 +14,9 @@ from tripmart.operators.running import running_totals
 # Adds a ``weight`` to a table that has one row for each ``source``.
 Weights = Callable[[DataFrame], DataFrame]
 
+# With exactly the type that it has when stored, the join and the ranking share one shuffle.
+_CELL = "struct<source: string, size: bigint, stratum: bigint>"
+
 
 def named_weights(weights: Mapping[str, float], others: float = 0) -> Weights:
     """Weigh sources by their name; unnamed ones, and the null source, weigh ``others``."""
@@ -66,12 +69,7 @@ def plan_mix(
     # The first bits of the lot split the documents of one size, so that no task ranks them all.
     stratum = F.shiftright(lot, 64 - (4 * shuffle_partitions(docs)).bit_length())
     placed = docs.withColumn(lot, F.xxhash64(F.lit(seed), "doc_id", "text")).withColumn(
-        cell,
-        F.struct(
-            F.col("source").cast("string").alias("source"),
-            F.greatest(size.cast("bigint"), F.lit(0)).alias("size"),
-            stratum.alias("stratum"),
-        ),
+        cell, F.struct("source", F.greatest(size, F.lit(0)), stratum).cast(_CELL)
     )
     cells = store(placed.groupBy(cell).count().select(f"{cell}.*", "count"))
     plans = store(_cell_plans(cells, _targets(cells, weights, share, max_repeats), seed))
