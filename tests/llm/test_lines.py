@@ -1,10 +1,18 @@
 import random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import TEXT_COLUMNS, in_order, prose, texts_table
-from tripmart.llm.edit_distance import bigram_parities, is_within, may_be_within, with_segment_keys
+from tripmart.llm import lines as line_dedup
+from tripmart.llm.edit_distance import (
+    bigram_parities,
+    is_within,
+    keys_at_cuts,
+    may_be_within,
+    with_segment_keys,
+)
 from tripmart.llm.lines import dedup_lines
 from tripmart.sources.literals import literal_table
 
@@ -50,8 +58,23 @@ def test_the_verifier_is_exact_and_the_filters_lose_nothing(spark, edits):
         assert all(filters) or not forward, (one, other)
 
 
-@pytest.mark.parametrize("edits, tile_lines", [(1, 512), (2, 8)])
-def test_equals_brute_force(spark, edits, tile_lines):
+@pytest.mark.parametrize("edits", [0, 1, 2, 4])
+def test_near_lines_meet_wherever_they_are_cut(spark, edits):
+    rng = random.Random(edits)
+    texts = ["".join(rng.choices("abcdefg😀", k=rng.randint(0, 40))) for _ in range(1500)]
+    pairs = [sorted((one, edited(rng, one, edits)), key=len) for one in texts]
+    rows = literal_table(spark, {"short": "string", "long": "string"}, pairs)
+    offsets = [F.pmod(F.hash("short", F.lit(number)), 45) for number in range(edits)]
+    cuts = [F.sort_array(F.array(*offsets))[number] for number in range(edits)]
+    indexed = F.slice(keys_at_cuts(F.col("short"), cuts), 1, edits + 1)
+    meet = F.arrays_overlap(indexed, keys_at_cuts(F.col("long"), cuts))
+    assert rows.where(meet).count() == len(pairs)
+
+
+@pytest.mark.parametrize(
+    "edits, tile_lines, crowd_lines", [(1, 512, 4096), (2, 8, 4096), (2, 8, 5), (0, 8, 1)]
+)
+def test_equals_brute_force(spark, edits, tile_lines, crowd_lines):
     rng = random.Random(edits)
     bases = [prose(rng, 30)[:length] for length in (8, 17, 29, 31, 48, 54, 96, 96, 96)]
     texts = [
@@ -68,11 +91,31 @@ def test_equals_brute_force(spark, edits, tile_lines):
                 kept.append(raw)
             seen.append(line)
         wanted.append(("\n".join(kept), text.count("\n") + 1 - len(kept)))
-    found = dedup_lines(texts_table(spark, texts), edits, tile_lines=tile_lines)
+    docs = texts_table(spark, texts)
+    found = dedup_lines(docs, edits, tile_lines=tile_lines, crowd_lines=crowd_lines)
     assert in_order(found, "text", "n_removed") == wanted
 
 
-def test_odd_rows(spark):
+def test_lines_from_a_template_meet_in_small_groups(spark, monkeypatch):
+    rng = random.Random(5)
+    templates = [
+        "Thank you for writing to us; your request has the number {}{} and will be read soon.",
+        "{} was sent to the address that you gave us when you signed up, under the code {}",
+    ]
+    fields = [(rng.randbytes(6).hex(), rng.randbytes(6).hex()) for _ in range(5000)]
+    filled = [template.format(*values) for values in fields for template in templates]
+    near = [edited(rng, line, 2) for line in rng.sample(filled, 500)]
+    compare = Mock(wraps=line_dedup._near_repeats)
+    monkeypatch.setattr(line_dedup, "_near_repeats", compare)
+
+    found = dedup_lines(texts_table(spark, ["\n".join(filled), "\n".join(near)]))
+    assert in_order(found, "n_removed") == [0, len(near)]
+    postings = compare.call_args.args[0].select(F.inline("postings"))
+    assert postings.groupBy("key").count().agg(F.max("count")).first()[0] < len(fields) / 20
+
+
+@pytest.mark.parametrize("crowd_lines", [4096, 1])
+def test_odd_rows(spark, crowd_lines):
     line, long = "a line that is long enough to be matched", prose(random.Random(3), 5000)
     rows = [
         (1, f"{line}\n\nshort\n{long}"),
@@ -84,7 +127,7 @@ def test_odd_rows(spark):
         (6, f"{long}123"),
         (None, f"{line}s\nnew"),
     ]
-    found = dedup_lines(literal_table(spark, TEXT_COLUMNS, rows))
+    found = dedup_lines(literal_table(spark, TEXT_COLUMNS, rows), crowd_lines=crowd_lines)
     assert in_order(found, "text", "n_lines", "n_removed") == [
         *[(rows[0][1], 4, 0)] * 2,
         ("\nshort", 4, 2),

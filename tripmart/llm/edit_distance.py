@@ -3,7 +3,7 @@
 An edit inserts, deletes or replaces one code point. Everything here runs inside Spark's JVM.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -25,15 +25,13 @@ def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     it can have moved, and if that is the last segment, it still ends the line.
     """
     line, length = F.col("line"), F.col("length")
-    own = [(number, 0) for number in range(edits + 1)]
-    moved = [(number, shift) for number in range(edits) for shift in range(-number, number + 1)]
 
     def keys(width: Column) -> Column:
         def key(number: int, shift: int) -> Column:
             start = width * number + shift if number < edits else length - width
             return F.xxhash64(F.lit(number), F.substr(line, start + 1, width))
 
-        return F.array(*(key(*place) for place in dict.fromkeys(own + moved)))
+        return F.array(*(key(*place) for place in _probes(edits)))
 
     width, narrower = F.col("width"), F.col("narrower")
     sized = lines.withColumns(
@@ -43,6 +41,23 @@ def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
     return sized.withColumn("keys", F.concat(keys(width), for_shorter)).drop("width", "narrower")
 
 
+def keys_at_cuts(line: Column, cuts: Sequence[Column]) -> Column:
+    """Keys like those of `with_segment_keys`, for one cut at a given offset for each edit.
+
+    Any offsets in ascending order will do, as long as the lines to be compared are cut alike.
+    """
+    edits, starts = len(cuts), [F.lit(0), *cuts]
+    # The same ending on all lines changes no distance, and takes each of them past the last cut.
+    padded = F.concat(line, F.repeat(F.lit("\n"), starts[-1]))
+
+    def key(number: int, shift: int) -> Column:
+        width = cuts[number] - starts[number] if number < edits else None
+        return F.xxhash64(F.lit(number), F.substr(padded, starts[number] + shift + 1, width))
+
+    ends_of_shorter = [(edits, shift + 1) for shift in range(edits)]
+    return F.array(*(key(*place) for place in _probes(edits) + ends_of_shorter))
+
+
 def bigram_parities(text: Column) -> Column:
     """64 bits, of which each pair of neighbouring characters flips one."""
 
@@ -137,6 +152,13 @@ def _without_common(pair: Column, end: Callable, other_end: Callable) -> Column:
     return let(pair, trim)
 
 
+def _probes(edits: int) -> list[tuple[int, int]]:
+    """Each segment's number with the shifts at which it is sought; the unshifted come first."""
+    own = [(number, 0) for number in range(edits + 1)]
+    moved = [(number, shift) for number in range(edits) for shift in range(-number, number + 1)]
+    return list(dict.fromkeys(own + moved))
+
+
 def _width(length: Column, edits: int) -> Column:
     """How wide the segments of a line of this length are."""
     exact = F.greatest((length / (edits + 1)).cast("int"), F.lit(1))

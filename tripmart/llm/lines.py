@@ -2,20 +2,32 @@
 
 Only DataFrame functions are used. Hashes travel instead of lines wherever they can: equal lines
 are merged by their digest, and a line's text is fetched only if another line has one of its
-segments.
+segments. Lines that were filled in from one template crowd its segments, and are cut again where
+they differ.
 """
 
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.llm.edit_distance import bigram_parities, is_within, may_be_within, with_segment_keys
+from tripmart.llm.edit_distance import (
+    bigram_parities,
+    is_within,
+    keys_at_cuts,
+    may_be_within,
+    with_segment_keys,
+)
 from tripmart.llm.frames import free_name, let, shuffle_partitions, store
+from tripmart.operators.joins import join_summary
 
 # The lines that share a segment are compared in tiles of about this many on each side.
 TILE_LINES = 512
+# With more lines on one segment, cutting them again is cheaper than testing all their pairs.
+CROWD_LINES = 4096
+# About so many lines of a crowd show where it varies: at trigrams that few of them have.
+GUIDE_LINES, FEW_HOLDERS = 64, 8
 
 _BLANKS = " \t\v\f\r"
 _PLACE = ("id", "version", "line_no")
@@ -28,6 +40,7 @@ def dedup_lines(
     min_length: int = 16,
     near_length: int = 30,
     tile_lines: int = TILE_LINES,
+    crowd_lines: int = CROWD_LINES,
 ) -> DataFrame:
     """Rewrite ``text`` without its repeated lines, and add ``n_lines`` and ``n_removed``.
 
@@ -35,7 +48,7 @@ def dedup_lines(
     insertions, deletions and replacements away, whether or not that line stays. Lines end at line
     feeds and are compared without the white space around them. Short lines agree by chance, so
     those under ``min_length`` characters always stay, and those under ``near_length`` match only
-    equal ones.
+    equal ones. ``tile_lines`` and ``crowd_lines`` divide the work and never change the result.
 
     A null or empty text stays as it is and has no lines; a text that loses all its lines becomes
     empty. Lines of any length are compared whole. Rows that repeat both id and text are one
@@ -47,12 +60,12 @@ def dedup_lines(
         raise ValueError("lines must be longer than the number of edits, which cannot be negative")
     lines = _lines(docs).where(F.col("length") >= min_length)
     distinct = store(_distinct_lines(lines, edits, near_length))
-    suspects = store(_suspects(docs, distinct, edits, tile_lines))
+    suspects = _without_crowds(store(_suspects(docs, distinct, edits)), edits, crowd_lines)
 
     repeated = distinct.where("copies > 1").select(*_DIGEST, _place().alias("first"))
     copies = lines.select(*_DIGEST, *_PLACE).join(repeated, list(_DIGEST))
     removed = copies.where(_place() != F.col("first")).select(*_PLACE)
-    removed = removed.unionByName(_near_repeats(suspects, edits))
+    removed = removed.unionByName(_near_repeats(suspects, edits, tile_lines))
     by_document = removed.groupBy(F.struct("id", "version").alias("document"))
     return _without(docs, store(by_document.agg(F.collect_set("line_no").alias("line_nos"))))
 
@@ -91,24 +104,26 @@ def _distinct_lines(lines: DataFrame, edits: int, near_length: int) -> DataFrame
     )
 
 
-def _suspects(docs: DataFrame, distinct: DataFrame, edits: int, tile_lines: int) -> DataFrame:
-    """The lines that meet another in the segment index, with their text and those ``postings``."""
-    postings = distinct.select(*_PLACE, F.posexplode("keys").alias("number", "key"))
-    postings = postings.select(*_PLACE, "key", (F.col("number") <= edits).alias("is_indexed"))
-    # More tiles than a few for each task would only copy the lines more often.
-    most_parts = 2 * round(shuffle_partitions(docs) ** 0.5)
+def _meeting(postings: DataFrame) -> DataFrame:
+    """By place, the ``postings`` that meet another, each with the number of ``lines`` on its key."""
     met = store(
         postings.groupBy("key")
         .agg(F.count("*").alias("lines"), F.bool_or("is_indexed").alias("is_indexed"))
         .where("lines > 1 AND is_indexed")
-        .selectExpr("key", f"int(least(ceil(lines / {tile_lines}), {most_parts})) AS parts")
+        .select("key", "lines")
     )
-    wanted = store(
+    return store(
         postings.join(met, "key")
-        .groupBy(F.struct("id", "version").alias("document"), "line_no")
-        .agg(F.collect_list(F.struct("key", "is_indexed", "parts")).alias("postings"))
+        .groupBy(*_PLACE)
+        .agg(F.collect_list(F.struct("key", "is_indexed", "lines")).alias("postings"))
     )
-    wishes = wanted.groupBy("document").agg(
+
+
+def _suspects(docs: DataFrame, distinct: DataFrame, edits: int) -> DataFrame:
+    """The lines that meet another in the segment index, with their text and those ``postings``."""
+    keys = distinct.select(*_PLACE, F.posexplode("keys").alias("number", "key"))
+    wanted = _meeting(keys.selectExpr(*_PLACE, "key", f"number <= {edits} AS is_indexed"))
+    wishes = wanted.groupBy(F.struct("id", "version").alias("document")).agg(
         F.collect_list(F.struct("line_no", "postings")).alias("wishes")
     )
     texts = docs.select(_document().alias("document"), "text").join(wishes, "document")
@@ -123,15 +138,55 @@ def _suspects(docs: DataFrame, distinct: DataFrame, edits: int, tile_lines: int)
     )
 
 
-def _near_repeats(suspects: DataFrame, edits: int) -> DataFrame:
+def _without_crowds(suspects: DataFrame, edits: int, crowd_lines: int) -> DataFrame:
+    """Replace each crowded key by finer ones, on which its lines within the distance still meet."""
+    crowded = suspects.where(F.array_max("postings.lines") > crowd_lines)
+    if crowded.isEmpty():
+        return suspects
+    postings = crowded.select(*_PLACE, "line", F.inline("postings")).where(f"lines > {crowd_lines}")
+    crowds = store(_even_starts(postings, edits))
+    cuts = [F.zeroifnull(F.get("starts", number + 1)) for number in range(edits)]
+    finer = join_summary(postings, crowds, ["key"], crowds.count()).select(
+        "*", F.posexplode(keys_at_cuts(F.col("line"), cuts)).alias("number", "segment")
+    )
+    finer = finer.selectExpr(
+        *_PLACE, "xxhash64(key, segment) AS key", f"is_indexed AND number <= {edits} AS is_indexed"
+    )
+    recut = store(crowded.drop("postings").join(_meeting(finer), list(_PLACE)))
+    uncrowded = F.filter("postings", lambda posting: posting["lines"] <= crowd_lines)
+    return suspects.withColumn("postings", uncrowded).unionByName(recut)
+
+
+def _even_starts(postings: DataFrame, edits: int) -> DataFrame:
+    """For each ``key``, the ``starts`` of segments that share out what varies among its lines.
+
+    They are null if nothing is seen to vary. Poor ones cost time, but lose no pair.
+    """
+    guides = postings.where(F.pmod(F.xxhash64(*_PLACE), "lines") < GUIDE_LINES)
+    trigrams = F.regexp_extract_all("line", F.lit("(?s)(?=(...))."))
+    shares = [number / (edits + 1) for number in range(edits + 1)]
+    starts = (
+        guides.select("key", F.posexplode(trigrams).alias("position", "trigram"))
+        .withColumn("holders", F.count("*").over(Window.partitionBy("key", "trigram")))
+        .where(F.col("holders") <= FEW_HOLDERS)
+        .groupBy("key")
+        .agg(F.percentile_approx(F.col("position") + 1, shares).alias("starts"))
+    )
+    return postings.select("key").distinct().join(starts, "key", "left")
+
+
+def _near_repeats(suspects: DataFrame, edits: int, tile_lines: int) -> DataFrame:
     """The places of the lines that are within the distance of an earlier one.
 
     A semi-join stops at a line's first match and lists no pairs. A segment that many lines have is
     cut into a grid of tiles, with a line in one row as the later and one column as the earlier.
     """
     postings = suspects.select(*_PLACE, "line", "length", "parities", F.inline("postings"))
-    own_part = F.pmod(F.hash(*_PLACE), "parts")
-    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    # More tiles than a few for each task would only copy the lines more often.
+    most_parts = 2 * round(shuffle_partitions(suspects) ** 0.5)
+    parts = F.expr(f"int(least(ceil(lines / {tile_lines}), {most_parts}))")
+    own_part = F.pmod(F.hash(*_PLACE), parts)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1))
     tiled = postings.select("*", own_part.alias("own"), every_part.alias("every"))
     earlier = tiled.toDF(*(f"earlier_{name}" for name in tiled.columns))
 
