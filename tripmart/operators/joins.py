@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import row_hash
+from tripmart.session import estimated_bytes
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_LOOKUP_BYTES = 8 << 20
@@ -29,8 +30,7 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     This keeps trips from being shuffled by zone even where automatic broadcasts are switched off.
     A larger table, or one of unknown size, is left to Spark's shuffled join.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if size <= MAX_LOOKUP_BYTES else rows
+    return F.broadcast(rows) if estimated_bytes(rows) <= MAX_LOOKUP_BYTES else rows
 
 
 def join_summary(

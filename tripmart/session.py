@@ -1,12 +1,15 @@
 """A Spark session suited to the jobs, and a way to run independent Spark actions side by side."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+log = logging.getLogger(__name__)
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -15,6 +18,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 # A trip takes about ten times its Parquet size in memory, so a task sorts some 600 MB.
 PARQUET_BYTES_PER_PARTITION = 64 << 20
+# Spark tracks a block for each pair of writing and reading task, which limits their number.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
 # No result depends on these settings, so the jobs may as well run in a session made elsewhere.
@@ -37,12 +41,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate, made without a job. For a table as it is read, the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def size_shuffles(spark: SparkSession, parquet_bytes: int) -> None:
-    """Raise the number of shuffle partitions to suit trips of this size; never lower it.
+    """Raise the number of shuffle partitions to suit an input of this size; never lower it.
 
     Adaptive execution merges partitions that turn out small, but it splits none of an aggregate.
     """
-    needed = min(parquet_bytes // PARQUET_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    needed = parquet_bytes // PARQUET_BYTES_PER_PARTITION
+    if needed > MAX_SHUFFLE_PARTITIONS:
+        log.warning("a shuffle of all %d GiB will spill; prefer slices", parquet_bytes >> 30)
+        needed = MAX_SHUFFLE_PARTITIONS
     if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
         spark.conf.set("spark.sql.shuffle.partitions", needed)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmart.schemas import MONTH_COLUMNS, SERVICES, ZONE_COLUMNS, Columns, Service, ddl
-from tripmart.session import map_concurrently
+from tripmart.session import estimated_bytes, map_concurrently, size_shuffles
 from tripmart.sources.bundles import unpack_parquet, unpack_text
 from tripmart.sources.errors import UnreadableFile, reading
 from tripmart.sources.landing import LandingFolder
@@ -56,7 +56,10 @@ class Inputs:
         return self.table(f"{service.name}_trips", service.bronze_columns)
 
     def bronze(self) -> dict[Service, DataFrame]:
-        return {service: self.trips(service) for service in SERVICES}
+        """The trips of every service. The session's shuffles are widened to suit their size."""
+        tables = {service: self.trips(service) for service in SERVICES}
+        size_shuffles(self.spark, sum(map(estimated_bytes, tables.values())))
+        return tables
 
     def zones(self) -> DataFrame:
         return self.table("taxi_zones", ZONE_COLUMNS)
