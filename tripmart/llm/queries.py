@@ -17,6 +17,7 @@ from tripmart.llm.secret_scan import BASE_RULES, scan_secrets
 from tripmart.llm.tokens import count_tokens
 from tripmart.llm.top_k import quantized, top_k
 from tripmart.llm.toxicity import score_toxicity, train_toxicity_model
+from tripmart.session import estimated_bytes, size_shuffles
 from tripmart.sources.inputs import Inputs
 
 log = logging.getLogger(__name__)
@@ -27,7 +28,10 @@ TRIAL_SECRET = "for trials only"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Inputs(spark, data_dir).table("documents")
+    """The corpus. The session's shuffles are widened to suit its size."""
+    docs = Inputs(spark, data_dir).table("documents")
+    size_shuffles(spark, estimated_bytes(docs))
+    return docs
 
 
 def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
