@@ -1,5 +1,5 @@
 import re
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -67,3 +67,19 @@ def test_equal_values_stay_linked_across_layouts_but_not_across_secrets(spark):
     assert card == dashed.replace("-", "") == long[-16:]
     assert (slashed, dotted) == (f"{month}/{day}/{year}", f"{day}.{month}.{year}")
     assert in_order(pseudonymize(docs, "another"), "text")[0] != card
+
+
+@pytest.mark.parametrize("form", ["%B %d, %Y", "%b %d %Y", "%d %B %Y", "%d-%b-%Y"])
+def test_dates_with_month_names_stay_linked_with_their_numeric_form(spark, form):
+    days = [date(1980 + month, month, 2 * month) for month in range(1, 13) if month != 5]
+    rewritten = pseudonymize(texts_table(spark, [f"{day}; {day:{form}}" for day in days]), SECRET)
+    for day, text in zip(days, in_order(rewritten, "text"), strict=True):
+        numeric, named = text.split("; ")
+        assert datetime.strptime(named, form).date() == date.fromisoformat(numeric) != day
+
+
+def test_dates_with_month_names_are_validated_and_restored(spark):
+    valid, others = ["May 14, 1990", "29 February 2000"], ["30 February 2001", "in May 2001"]
+    rewritten = pseudonymize(texts_table(spark, valid + others), SECRET)
+    assert in_order(rewritten, "n_replaced") == [1, 1, 0, 0]
+    assert in_order(restore(rewritten, SECRET), "text") == valid + others

@@ -15,6 +15,13 @@ from tripmart.llm.feistel import Feistel
 from tripmart.llm.frames import with_fields
 from tripmart.llm.tasks import describe_texts
 
+# The English month names, which may also be written with their first three letters.
+MONTHS = (
+    "January February March April May June July August September October November December"
+).split()
+_SHORT_MONTHS = [name[:3] for name in MONTHS]
+_MONTH = f"(?:{'|'.join(MONTHS + _SHORT_MONTHS)})"
+
 # What each kind of value looks like. The first to match at a place is then validated.
 SHAPES = {
     "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}",
@@ -23,7 +30,10 @@ SHAPES = {
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+[1-9](?:[ -]?\d){7,14}",
     "ipv4": r"(?<!\d\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)",
-    "date": r"\d{4}[-/]\d{2}[-/]\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}",
+    "date": (
+        r"\d{4}[-/]\d{2}[-/]\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{1,2}/\d{1,2}/\d{4}"
+        rf"|{_MONTH} \d\d?,? \d{{4}}|\d\d?[ -]{_MONTH}[ -]\d{{4}}"
+    ),
 }
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
@@ -52,7 +62,11 @@ def pseudonymize(docs: DataFrame, secret: str, day_first: bool = False) -> DataF
 
 
 def restore(docs: DataFrame, secret: str, day_first: bool = False) -> DataFrame:
-    """Undo `pseudonymize`. Only a day or month of one digit may come back with a leading zero."""
+    """Undo `pseudonymize`.
+
+    Only the spelling of a date can differ: a day or month of one digit may come back with a leading
+    zero, and a shortened month comes back in full if its pseudonym was May.
+    """
     return _rewrite(docs, secret, day_first, step=-1)
 
 
@@ -140,24 +154,26 @@ class _Rewriter:
         return ".".join(map(str, self.cipher.symbols(octets, alphabets, "ipv4")))
 
     def date(self, value: str) -> str | None:
-        separator = value.strip(digits)[0]
-        parts = value.split(separator)
-        if len(parts[0]) == 4:
+        parts = re.findall(r"\w+", value)
+        if parts[0].isalpha():
+            order = ("month", "day", "year")
+        elif len(parts[0]) == 4:
             order = ("year", "month", "day")
-        elif separator == "." or self.day_first:
+        elif parts[1].isalpha() or "." in value or self.day_first:
             order = ("day", "month", "year")
         else:
             order = ("month", "day", "year")
         written = dict(zip(order, parts, strict=True))
         try:
-            day = date(**{name: int(part) for name, part in written.items()})
+            day = date(**{name: _date_number(part) for name, part in written.items()})
         except ValueError:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
         days = range(FIRST_DAY.toordinal(), LAST_DAY.toordinal() + 1)
         day = date.fromordinal(*self.cipher.symbols([day.toordinal()], [days], "date"))
-        return separator.join(str(getattr(day, name)).zfill(len(written[name])) for name in order)
+        numbers = (getattr(day, name) for name in order)
+        return re.sub(r"\w+", lambda part: _date_part(next(numbers), like=part[0]), value)
 
     def _permute(self, symbols: str, tweak: str) -> str:
         """Another string with digits and letters in the same places."""
@@ -181,6 +197,17 @@ def _overwrite(value: str, symbols: str) -> str:
     )
 
 
+def _date_number(part: str) -> int:
+    return int(part) if part.isdigit() else _SHORT_MONTHS.index(part[:3]) + 1
+
+
+def _date_part(number: int, like: str) -> str:
+    """A day, month or year, written as another one was."""
+    if like.isdigit():
+        return str(number).zfill(len(like))
+    return (MONTHS if like in MONTHS else _SHORT_MONTHS)[number - 1]
+
+
 def _luhn_digit(body: str) -> str:
     doubled = sum(sum(divmod(2 * int(digit), 10)) for digit in body[::-2])
     return str(-(doubled + sum(map(int, body[-2::-2]))) % 10)
