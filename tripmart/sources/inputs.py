@@ -52,11 +52,13 @@ class Inputs:
             return literal_table(self.spark, columns)
 
     def trips(self, service: Service) -> DataFrame:
-        """A service's bronze trips."""
-        return self.table(f"{service.name}_trips", service.bronze_columns)
+        """A service's bronze trips. The session's shuffles are widened to suit their size."""
+        trips = self.table(f"{service.name}_trips", service.bronze_columns)
+        size_shuffles(self.spark, estimated_bytes(trips))
+        return trips
 
     def bronze(self) -> dict[Service, DataFrame]:
-        """The trips of every service. The session's shuffles are widened to suit their size."""
+        """The trips of every service, with the shuffles widened for all of them together."""
         tables = {service: self.trips(service) for service in SERVICES}
         size_shuffles(self.spark, sum(map(estimated_bytes, tables.values())))
         return tables
