@@ -87,7 +87,7 @@ def test_equals_brute_force(spark, edits, tile_lines, crowd_lines):
         for raw in text.split("\n"):
             line = raw.strip(" ")
             allowed = ((old, edits if min(len(old), len(line)) >= 30 else 0) for old in seen)
-            if len(line) < 16 or not any(within(line, old, most) for old, most in allowed):
+            if not line or not any(within(line, old, most) for old, most in allowed):
                 kept.append(raw)
             seen.append(line)
         wanted.append(("\n".join(kept), text.count("\n") + 1 - len(kept)))
@@ -96,6 +96,15 @@ def test_equals_brute_force(spark, edits, tile_lines, crowd_lines):
     assert in_order(found, "text", "n_removed") == wanted
 
 
+def test_short_lines_stay_once_and_blank_lines_always(spark):
+    texts = ["Menu\n\n*\n \nMenu", "\n".join(["Back to top"] * 500), " Menu\t\n\n \n*"]
+    assert in_order(dedup_lines(texts_table(spark, texts)), "text", "n_removed") == [
+        ("Menu\n\n*\n ", 1),
+        ("Back to top", 499),
+        ("\n ", 2),
+    ]
+
+
 def test_lines_from_a_template_meet_in_small_groups(spark, monkeypatch):
     rng = random.Random(5)
     templates = [
@@ -130,7 +139,7 @@ def test_odd_rows(spark, crowd_lines):
     found = dedup_lines(literal_table(spark, TEXT_COLUMNS, rows), crowd_lines=crowd_lines)
     assert in_order(found, "text", "n_lines", "n_removed") == [
         *[(rows[0][1], 4, 0)] * 2,
-        ("\nshort", 4, 2),
+        ("", 4, 3),
         ("", 1, 1),
         ("", 0, 0),
         (None, 0, 0),

@@ -29,6 +29,8 @@ CROWD_LINES = 4096
 # About so many lines of a crowd show where it varies: at trigrams that few of them have.
 GUIDE_LINES, FEW_HOLDERS = 64, 8
 
+# The copies of a line spread over so many tasks: one for each bit of a long.
+_SALTS = 64
 _BLANKS = " \t\v\f\r"
 _PLACE = ("id", "version", "line_no")
 _DIGEST = ("digest", "second_digest")
@@ -37,7 +39,6 @@ _DIGEST = ("digest", "second_digest")
 def dedup_lines(
     docs: DataFrame,
     edits: int = 2,
-    min_length: int = 16,
     near_length: int = 30,
     tile_lines: int = TILE_LINES,
     crowd_lines: int = CROWD_LINES,
@@ -46,9 +47,9 @@ def dedup_lines(
 
     A line goes if an earlier line, by ``doc_id`` and position, is equal to it or at most ``edits``
     insertions, deletions and replacements away, whether or not that line stays. Lines end at line
-    feeds and are compared without the white space around them. Short lines agree by chance, so
-    those under ``min_length`` characters always stay, and those under ``near_length`` match only
-    equal ones. ``tile_lines`` and ``crowd_lines`` divide the work and never change the result.
+    feeds and are compared without the white space around them. Blank lines always stay.
+    Those under ``near_length`` characters match only equal ones.
+    ``tile_lines`` and ``crowd_lines`` divide the work and never change the result.
 
     A null or empty text stays as it is and has no lines; a text that loses all its lines becomes
     empty. Lines of any length are compared whole. Rows that repeat both id and text are one
@@ -56,14 +57,17 @@ def dedup_lines(
     ordered by their hash.
     An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
-    if edits < 0 or min_length < 1 or near_length <= edits:
+    if edits < 0 or near_length <= edits:
         raise ValueError("lines must be longer than the number of edits, which cannot be negative")
-    lines = _lines(docs).where(F.col("length") >= min_length)
+    lines = _lines(docs).where("length > 0").withColumn("salt", F.pmod(F.hash(*_PLACE), _SALTS))
     distinct = store(_distinct_lines(lines, edits, near_length))
     suspects = _without_crowds(store(_suspects(docs, distinct, edits)), edits, crowd_lines)
 
-    repeated = distinct.where("copies > 1").select(*_DIGEST, _place().alias("first"))
-    copies = lines.select(*_DIGEST, *_PLACE).join(repeated, list(_DIGEST))
+    salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)")
+    repeated = distinct.where("copies > 1").select(
+        *_DIGEST, _place().alias("first"), F.explode(salts).alias("salt")
+    )
+    copies = lines.select(*_DIGEST, "salt", *_PLACE).join(repeated, [*_DIGEST, "salt"])
     removed = copies.where(_place() != F.col("first")).select(*_PLACE)
     removed = removed.unionByName(_near_repeats(suspects, edits, tile_lines))
     by_document = removed.groupBy(F.struct("id", "version").alias("document"))
@@ -95,12 +99,16 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _distinct_lines(lines: DataFrame, edits: int, near_length: int) -> DataFrame:
-    """Each distinct line's first place, its ``copies`` and its ``keys``, the indexed ones first."""
+    """Each distinct line's first place, its ``copies`` and its ``keys``, the indexed ones first.
+
+    ``salts`` has a bit for each salt among the copies, so that a rare line is sent to few tasks.
+    """
+    salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
     return (
         with_segment_keys(lines, edits)
         .groupBy(*_DIGEST, F.when(F.col("length") >= near_length, F.col("keys")).alias("keys"))
-        .agg(F.min(_place()).alias("first"), F.count("*").alias("copies"))
-        .select(*_DIGEST, "first.*", "copies", "keys")
+        .agg(F.min(_place()).alias("first"), F.count("*").alias("copies"), salts)
+        .select(*_DIGEST, "first.*", "copies", "salts", "keys")
     )
 
 
