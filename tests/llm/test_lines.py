@@ -51,7 +51,7 @@ def test_the_verifier_is_exact_and_the_filters_lose_nothing(spark, edits):
         is_within(short, long, edits),
         is_within(long, short, edits),
         may_be_within(bigram_parities(short), bigram_parities(long), edits),
-        F.arrays_overlap(*keys) | (F.length(short) <= edits),
+        F.arrays_overlap(*keys),
     )
     for one, other, forward, backward, *filters in found.collect():
         assert forward == backward == within(one, other, edits), (one, other)
@@ -76,7 +76,7 @@ def test_near_lines_meet_wherever_they_are_cut(spark, edits):
 )
 def test_equals_brute_force(spark, edits, tile_lines, crowd_lines):
     rng = random.Random(edits)
-    bases = [prose(rng, 30)[:length] for length in (8, 17, 29, 31, 48, 54, 96, 96, 96)]
+    bases = [prose(rng, 30)[:length] for length in (1, 4, 8, 17, 29, 31, 48, 54, 96, 96, 96)]
     texts = [
         "\n".join(edited(rng, rng.choice(bases), rng.randint(0, 4)) for _ in range(count))
         for count in rng.choices(range(1, 9), k=90)
@@ -86,8 +86,7 @@ def test_equals_brute_force(spark, edits, tile_lines, crowd_lines):
         kept = []
         for raw in text.split("\n"):
             line = raw.strip(" ")
-            allowed = ((old, edits if min(len(old), len(line)) >= 30 else 0) for old in seen)
-            if not line or not any(within(line, old, most) for old, most in allowed):
+            if not line or not any(within(line, old, edits) for old in seen if old):
                 kept.append(raw)
             seen.append(line)
         wanted.append(("\n".join(kept), text.count("\n") + 1 - len(kept)))
@@ -105,6 +104,14 @@ def test_short_lines_stay_once_and_blank_lines_always(spark):
     ]
 
 
+def test_short_lines_get_all_edits(spark):
+    first = ["All rights reserved.", "Subscribe to our weekly digest", "Page 10", "OK"]
+    near = ["All rights reserved", "Subscribe to our weekly diges", "Page 27", "(OK)", "*"]
+    far = ["Some rights reserved", "Page 345", "Yes"]
+    docs = texts_table(spark, map("\n".join, (first, near, far)))
+    assert in_order(dedup_lines(docs), "n_removed") == [0, len(near), 0]
+
+
 def test_lines_from_a_template_meet_in_small_groups(spark, monkeypatch):
     rng = random.Random(5)
     templates = [

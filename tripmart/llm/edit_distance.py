@@ -17,12 +17,13 @@ WIDTH_DIGITS = 4
 
 
 def with_segment_keys(lines: DataFrame, edits: int) -> DataFrame:
-    """Add the ``keys`` of each ``line`` of a known ``length``, which must exceed ``edits``.
+    """Add the ``keys`` of each ``line`` of a known ``length``.
 
     The first ``edits + 1`` are the line's own segments, to be indexed; so many edits leave one of
     them intact. All keys together meet such a segment of every line within the distance that is no
     longer. For some intact segment has no more edits before it than segments, which bounds how far
     it can have moved, and if that is the last segment, it still ends the line.
+    A line of at most ``edits`` characters can be rewritten entirely, so its segments are empty.
     """
     line, length = F.col("line"), F.col("length")
 
@@ -161,7 +162,7 @@ def _probes(edits: int) -> list[tuple[int, int]]:
 
 def _width(length: Column, edits: int) -> Column:
     """How wide the segments of a line of this length are."""
-    exact = F.greatest((length / (edits + 1)).cast("int"), F.lit(1))
+    exact = F.greatest((length / (edits + 1)).cast("int"), F.lit(0))
     spare_digits = F.greatest(F.log2(exact + 0.5).cast("int") + 1 - WIDTH_DIGITS, F.lit(0))
     return exact - exact % F.call_function("shiftleft", F.lit(1), spare_digits)
 

@@ -39,7 +39,6 @@ _DIGEST = ("digest", "second_digest")
 def dedup_lines(
     docs: DataFrame,
     edits: int = 2,
-    near_length: int = 30,
     tile_lines: int = TILE_LINES,
     crowd_lines: int = CROWD_LINES,
 ) -> DataFrame:
@@ -47,8 +46,8 @@ def dedup_lines(
 
     A line goes if an earlier line, by ``doc_id`` and position, is equal to it or at most ``edits``
     insertions, deletions and replacements away, whether or not that line stays. Lines end at line
-    feeds and are compared without the white space around them. Blank lines always stay.
-    Those under ``near_length`` characters match only equal ones.
+    feeds and are compared without the white space around them. Blank lines always stay and match
+    nothing. All others get the same ``edits``, so any two lines of at most that length match.
     ``tile_lines`` and ``crowd_lines`` divide the work and never change the result.
 
     A null or empty text stays as it is and has no lines; a text that loses all its lines becomes
@@ -57,10 +56,10 @@ def dedup_lines(
     ordered by their hash.
     An empty table stays empty. Other columns are kept, unless a result takes their name.
     """
-    if edits < 0 or near_length <= edits:
-        raise ValueError("lines must be longer than the number of edits, which cannot be negative")
+    if edits < 0:
+        raise ValueError("the number of edits cannot be negative")
     lines = _lines(docs).where("length > 0").withColumn("salt", F.pmod(F.hash(*_PLACE), _SALTS))
-    distinct = store(_distinct_lines(lines, edits, near_length))
+    distinct = store(_distinct_lines(lines, edits))
     suspects = _without_crowds(store(_suspects(docs, distinct, edits)), edits, crowd_lines)
 
     salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(salts, salt) = 1)")
@@ -98,7 +97,7 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_lines(lines: DataFrame, edits: int, near_length: int) -> DataFrame:
+def _distinct_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Each distinct line's first place, its ``copies`` and its ``keys``, the indexed ones first.
 
     ``salts`` has a bit for each salt among the copies, so that a rare line is sent to few tasks.
@@ -106,7 +105,7 @@ def _distinct_lines(lines: DataFrame, edits: int, near_length: int) -> DataFrame
     salts = F.expr("bit_or(shiftleft(1L, salt)) AS salts")
     return (
         with_segment_keys(lines, edits)
-        .groupBy(*_DIGEST, F.when(F.col("length") >= near_length, F.col("keys")).alias("keys"))
+        .groupBy(*_DIGEST, "keys")
         .agg(F.min(_place()).alias("first"), F.count("*").alias("copies"), salts)
         .select(*_DIGEST, "first.*", "copies", "salts", "keys")
     )
