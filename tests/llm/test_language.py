@@ -57,6 +57,23 @@ def test_texts_without_letters_or_in_an_unknown_script_are_rejected(spark, model
     assert in_order(keep_identified(docs, model), "doc_id") == [4]
 
 
+def test_unlearned_languages_in_a_known_script_are_rejected(spark, larger_dir):
+    # The sentences and the code are made up for the test.
+    unlearned = [
+        "Il treno parte ogni mattina dalla stazione centrale e attraversa le colline prima di "
+        "arrivare al mare. Molti viaggiatori leggono il giornale o parlano del tempo.",
+        "Juna lähtee joka aamu päärautatieasemalta ja kulkee metsien halki ennen kuin se saapuu "
+        "merelle. Monet matkustajat lukevat sanomalehteä.",
+        "Tren her sabah merkez istasyonundan kalkar ve denize varmadan önce tepelerden geçer. "
+        "Birçok yolcu gazete okurken diğerleri pencereden dışarı bakar.",
+        "int main(int argc, char **argv) { for (int i = 0; i < argc; i++) puts(argv[i]); }",
+    ]
+    learned = ["Die tz.", "The train leaves the station in the morning and reaches the sea."]
+    model = train_language_model(read_documents(spark, larger_dir))
+    docs = texts_table(spark, unlearned + learned)
+    assert in_order(keep_identified(docs, model), "text") == learned
+
+
 def test_without_labels_nothing_is_identified_and_only_letterless_texts_go(spark):
     docs = documents_table(spark, [(1, "some words", None, None), (2, "12", "north", None)])
     model = train_language_model(docs)

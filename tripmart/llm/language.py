@@ -23,6 +23,10 @@ UNDETERMINED = "und"
 TEXTS_PER_PRODUCT = 32
 # Texts of this many bytes are preferred as landmarks: they have many n-grams, but not too many.
 LANDMARK_BYTES = (500, 4000)
+# This quantile of the held-out scores stands for a weak text in a learned language.
+WEAK_QUANTILE = 0.01
+# With fewer bytes, even a clean text has too few n-grams to reach its language's usual score.
+SHORT_BYTES = 100
 
 # An n-gram is four bytes, the last of them filled with 0xFF, which UTF-8 never uses.
 _FILLERS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF], np.uint32)
@@ -53,11 +57,15 @@ class SpectrumKernel:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``weights`` have a row for each of the sorted ``grams`` and a column per language."""
+    """The ``weights`` have a row for each of the sorted ``grams`` and a column per language.
+
+    ``weak_lead`` is how far a weak held-out text of these languages scores above a blind guess.
+    """
 
     languages: Sequence[str]
     grams: np.ndarray
     weights: np.ndarray
+    weak_lead: float = 0.0
 
     def predict(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The language and the score of each text."""
@@ -100,7 +108,13 @@ def train_language_model(
 
     system = similarities.T @ similarities + ridge * kernel(landmark_texts)
     coefficients = np.linalg.lstsq(system, similarities.T @ targets, rcond=None)[0]
-    return LanguageModel(languages.tolist(), kernel.grams, kernel.gram_weights(coefficients))
+    weights = kernel.gram_weights(coefficients)
+
+    # An example's leverage gives its outputs as if the regression had been fitted without it.
+    leverages = (similarities @ np.linalg.pinv(system) * similarities).sum(axis=1, keepdims=True)
+    held_out = (similarities @ coefficients - leverages * targets) / (1 - leverages)
+    weak_lead = float(np.quantile(held_out.max(axis=1), WEAK_QUANTILE))
+    return LanguageModel(languages.tolist(), kernel.grams, weights, weak_lead)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -118,13 +132,19 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_lead: float = 0.05) -> DataFrame:
-    """The rows, unchanged, whose score is at least ``min_lead`` above that of a blind guess.
+    """The rows, unchanged, that score nearer to a weak text of a learned language than to chance.
+
+    The lead over a blind guess that this takes falls with the root of the length under
+    `SHORT_BYTES`, as the kernel does, but never below ``min_lead``. A close relative of a learned
+    language can still pass, and so can a few words of any.
 
     Null texts and those without a letter always go. A model without languages rejects no others.
     """
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least = min(1, 1 / len(model.languages) + min_lead)
+    fullness = F.sqrt(F.least(F.octet_length("text") / SHORT_BYTES, F.lit(1.0)))
+    lead = F.greatest(fullness * model.weak_lead / 2, F.lit(min_lead))
+    least = F.least(lead + 1 / len(model.languages), F.lit(1.0))
     packed = docs.select(F.struct("*").alias("row"), "text")
     return identify_language(packed, model).where(F.col("score") >= least).select("row.*")
 
