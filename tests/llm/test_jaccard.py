@@ -9,6 +9,7 @@ from tests.llm.corpus import TEXT_COLUMNS, in_order, prose, texts_table, words
 from tripmart.llm import tiles
 from tripmart.llm.components import connected_components
 from tripmart.llm.jaccard import drop_near_duplicates, jaccard_join
+from tripmart.llm.queries import similar_documents
 from tripmart.sources.literals import literal_table
 
 
@@ -63,6 +64,8 @@ def test_equals_brute_force(spark, size, threshold, block):
     found = in_order(join.classes(), "n_shingles", "component_id")
     assert found == list(zip(map(len, sets), roots, strict=True))
     assert in_order(join.link_counts(), "n_links") == degrees
+    counted = in_order(join.classes_with_link_counts(), "component_id", "n_links")
+    assert counted == list(zip(roots, degrees, strict=True))
 
     firsts = [sets.index(each) if each else doc_id for doc_id, each in enumerate(sets)]
     assert in_order(join.membership(), "representative_id") == firsts
@@ -78,6 +81,14 @@ def test_a_tie_with_the_threshold_links_and_long_texts_are_read_to_their_end(spa
     assert in_order(join.link_counts(), "n_links") == [1, 1, 0]
 
 
+def test_the_query_gives_each_row_its_number_of_links(spark, tmp_path):
+    text = prose(random.Random(9), 80)
+    rows = [(1, text), (1, text), (2, text), (3, f"{text} more"), (4, "alone"), (5, None)]
+    literal_table(spark, TEXT_COLUMNS, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(similar_documents(spark, str(tmp_path)), "component_id", "n_links")
+    assert found == [*[(1, 3)] * 4, (4, 0), (5, 0)]
+
+
 def test_the_classes_of_many_near_copies_take_few_tiles(spark, monkeypatch):
     base = [f"word{number}" for number in range(200)]
     texts = [" ".join([*base[: n % 200], f"own{n}", *base[n % 200 :]]) for n in range(1000)]

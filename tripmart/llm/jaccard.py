@@ -61,6 +61,20 @@ class JaccardJoin:
             "doc_id", "size AS n_shingles", "coalesce(root, first, doc_id) AS component_id"
         )
 
+    def classes_with_link_counts(self) -> DataFrame:
+        """The columns of `classes` and ``n_links``, from one pass that verifies every pair."""
+        columns = "first bigint, root bigint, links bigint"
+        found = store(self._in_all_tiles(tiles.span_and_count, columns))
+        stars = connected_components(found.select("first", "root")).toDF("first", "root")
+        counts = found.groupBy("first").agg(F.sum("links").alias("links"))
+        labels = self._firsts().join(stars, "first", "left").join(counts, "first", "left")
+        return self.sets.join(labels, "fingerprint", "left").selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "coalesce(root, first, doc_id) AS component_id",
+            "zeroifnull(links) + zeroifnull(copies - 1) AS n_links",
+        )
+
     def link_counts(self) -> DataFrame:
         """Each ``doc_id`` with its ``n_links``. They are counted in the tiles and never listed."""
         found = self._in_all_tiles(tiles.count_links, "first bigint, links bigint")

@@ -58,8 +58,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class of every document, linking those that share 90% of their three-word shingles."""
-    return jaccard_join(read_documents(spark, data_dir), words=3, threshold=0.9).classes()
+    """Each document's class and number of links to those sharing 90% of its three-word shingles."""
+    join = jaccard_join(read_documents(spark, data_dir), words=3, threshold=0.9)
+    return join.classes_with_link_counts()
 
 
 def token_counts(

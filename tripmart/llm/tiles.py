@@ -14,21 +14,26 @@ SUFFIX_PARTS = 8
 
 def span(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """As few edges as connect the same sets as all links of the tile do."""
-    firsts = tile["first"].to_numpy()
-    roots = firsts.copy()
-    for row, others, _ in _links(tile, threshold):
-        merged = np.append(roots[others], roots[row])
-        roots[np.isin(roots, merged)] = merged.min()
+    found = span_and_count(tile, threshold)
+    firsts, roots = found["first"].to_numpy(), found["root"].to_numpy()
     return pa.table({"child": firsts, "parent": roots}).filter(firsts != roots)
 
 
 def count_links(tile: pa.Table, threshold: Fraction) -> pa.Table:
     """For each set, how many documents the sets that it links with stand for."""
-    copies, links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
+    return span_and_count(tile, threshold).drop_columns("root")
+
+
+def span_and_count(tile: pa.Table, threshold: Fraction) -> pa.Table:
+    """Each linked set with the least ``root`` that it reaches in the tile, and its ``links``."""
+    firsts, copies = tile["first"].to_numpy(), tile["copies"].to_numpy()
+    roots, links = firsts.copy(), np.zeros(len(tile), np.int64)
     for row, others, _ in _links(tile, threshold):
+        merged = np.append(roots[others], roots[row])
+        roots[np.isin(roots, merged)] = merged.min()
         links[row] += copies[others].sum()
         links[others] += copies[row]
-    return pa.table({"first": tile["first"], "links": links}).filter(links > 0)
+    return pa.table({"first": firsts, "root": roots, "links": links}).filter(links > 0)
 
 
 def list_pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:
