@@ -1,8 +1,48 @@
 """Read what Spark really did from the plan of a finished query."""
 
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Write:
+    """The columns of a write, the rows of each task, and the columns and rows of each shuffle."""
+
+    columns: list[str]
+    task_rows: list[int]
+    shuffles: list[tuple[list[str], int]]
+
+
+def record_writes(monkeypatch, column: str) -> list[Write]:
+    """From now on, measure each write of rows that have the column by running its plan first."""
+    writes = []
+
+    def recording(write):
+        def record(writer, *arguments, **options):
+            if column in writer._df.columns:
+                writes.append(_measure(writer._df))
+            write(writer, *arguments, **options)
+
+        return record
+
+    for name in ("parquet", "insertInto", "save"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return writes
+
+
+def _measure(rows: DataFrame) -> Write:
+    placed = rows.withColumn("_task", F.spark_partition_id())
+    shuffles = [
+        (list(node.schema().fieldNames()), metric(node, "shuffleRecordsWritten"))
+        for node in executed_operators(placed)
+        if node.nodeName() == "Exchange"
+    ]
+    tasks = Counter(row["_task"] for row in placed.collect())
+    return Write(rows.columns, list(tasks.values()), shuffles)
 
 
 def executed_operators(rows: DataFrame) -> list:
