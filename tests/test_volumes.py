@@ -9,9 +9,12 @@ from tests.compare import assert_same_rows
 from tests.plan_metrics import record_writes
 from tripmart.ingest.bronze import import_bronze, read_bronze
 from tripmart.ingest.zones import TAXI_ZONES
+from tripmart.models.fact import without_helpers
 from tripmart.plans.build import build_models
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
+from tripmart.storage.warehouse import Warehouse
+from tripmart.streaming.upserts import STREAMED_FACT, merge_trips
 
 TRIPS = [trip(f"2019-03-0{day} 1{hour}:00:00") for day in (5, 6) for hour in range(5)]
 
@@ -63,3 +66,38 @@ def test_overlapping_small_scans_restore_the_settings_of_the_session(spark):
         assert session.conf.get(setting) == str(16 << 20)
     assert session.conf.get(setting) == "1g"
     assert session.conf.get("spark.sql.files.openCostInBytes", None) is None
+
+
+def test_an_upsert_shuffles_no_stored_trip_of_a_large_day(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.models.parts.LARGE_DAY_ROWS", 2)
+    batch = [{**TRIPS[0], "tip_amount": 2.0}, {**TRIPS[1], "ingest_ts": None}]
+    batch += [trip(minutes=3), trip(minutes=4)]
+    wanted = builders.star(spark, *TRIPS, *batch)
+    warehouse.ensure(STREAMED_FACT)
+    merge_trips(warehouse, builders.cleaned(spark, *TRIPS), wanted.dim_zone, 0)
+    writes = record_writes(monkeypatch, "total_amount")
+    merge_trips(warehouse, builders.cleaned(spark, *batch), wanted.dim_zone, 1)
+    assert shuffled(writes, "total_amount") == len(batch)
+    assert_same_rows(without_helpers(warehouse.read(STREAMED_FACT)), wanted.fact)
+
+
+def test_an_upsert_in_slices_survives_a_stop_and_equal_hashes(spark, warehouse, monkeypatch):
+    def lose_a_day_and_stop(*_):
+        warehouse.clear_partitions(STREAMED_FACT, [201903051])
+        raise InterruptedError
+
+    equal_hash = F.length("trip_sk").alias("trip_hash")
+    monkeypatch.setattr("tripmart.streaming.upserts._trip_hash", lambda: equal_hash)
+    monkeypatch.setattr("tripmart.streaming.upserts.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("tripmart.operators.joins.MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr("tripmart.models.parts.LARGE_DAY_ROWS", 2)
+    batch = [{**TRIPS[0], "tip_amount": 2.0}, {**TRIPS[9], "tip_amount": 2.0}, trip(minutes=3)]
+    wanted = builders.star(spark, *TRIPS, *batch)
+    warehouse.ensure(STREAMED_FACT)
+    merge_trips(warehouse, builders.cleaned(spark, *TRIPS), wanted.dim_zone, 0)
+    monkeypatch.setattr(warehouse, "replace_partitions", lose_a_day_and_stop)
+    with pytest.raises(InterruptedError):
+        merge_trips(warehouse, builders.cleaned(spark, *batch), wanted.dim_zone, 1)
+    restarted = Warehouse(spark, warehouse.root, f"{warehouse.database}_restarted")
+    merge_trips(restarted, builders.cleaned(spark, *batch), wanted.dim_zone, 1)
+    assert_same_rows(without_helpers(restarted.read(STREAMED_FACT)), wanted.fact)

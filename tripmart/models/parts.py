@@ -23,6 +23,8 @@ PARTS_PER_MONTH = 1000
 THIN_ROWS, THIN_ROWS_IF_REVISED = 50_000, 2500
 # So few files are no burden, however small they are.
 FEW_DAYS = 8
+# A service day with so many trips is worth several files.
+LARGE_DAY_ROWS = 1000
 
 
 def service_day() -> Column:
@@ -48,11 +50,22 @@ def in_parts(parts: Collection[int], day: Column) -> Column:
     return _is_in(part_among(parts, day), parts)
 
 
+def stored_in(parts: Collection[int]) -> Column:
+    """Whether a row's ``pickup_part`` is one of the ``parts``, which may be thousands."""
+    return F.expr(f"pickup_part IN ({', '.join(map(str, parts))})" if parts else "false")
+
+
 def thin_months(trips: DataFrame, thin_rows: int = THIN_ROWS) -> set[int]:
     """The months of these trips that are better kept whole."""
     return {month.part for month in _months(trips, thin_rows) if month.is_thin}
 
 
+def large_days(trips: DataFrame) -> list[int]:
+    """The partitions of single days in which many of these trips lie."""
+    days = trips.where(f"pickup_part % {PARTS_PER_MONTH} > 0").groupBy("pickup_part").count()
+    return days.where(f"count >= {LARGE_DAY_ROWS}").agg(F.collect_list("pickup_part")).first()[0]
+
+
 def parts_for(
     warehouse: Warehouse, table: Table, trips: DataFrame, thin_rows: int = THIN_ROWS
 ) -> list[int]:
@@ -89,6 +102,17 @@ def cluster_by_pickup(trips: DataFrame, whole_months: Collection[int]) -> DataFr
     return placed.repartitionByRange(*CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
 
 
+def recluster(trips: DataFrame, whole_months: Collection[int]) -> DataFrame:
+    """`cluster_by_pickup` for rows, with helper columns, from files that lie by range of pickup.
+
+    Large days stay in the tasks that read them. Only whole months and small days are shuffled, so
+    that their few rows share a file.
+    """
+    stays = stored_in(large_days(trips))
+    gathered = cluster_by_pickup(trips.where(~stays), whole_months)
+    return trips.where(stays).unionByName(gathered).sortWithinPartitions(*CLUSTER_KEY)
+
+
 def _months(trips: DataFrame, thin_rows: int) -> list[Row]:
     """Each pickup month with its service ``days``. Plausible pickups span about two hundred."""
     days = trips.groupBy(service_day().alias("day")).count()

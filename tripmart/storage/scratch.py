@@ -46,12 +46,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Yield a `materialize` whose files go when the block ends, for steps that repeat for long."""
     with Files(spark).staging_folder(f"{shared_folder(spark)}/tripmart") as folder:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid4().hex}")
 
+        def keep(rows: DataFrame, compression: str | None = None) -> DataFrame:
+            return _write_and_read(rows, f"{folder}/{uuid4().hex}", compression)
 
-def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+        yield keep
+
+
+def _write_and_read(rows: DataFrame, folder: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(folder, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -168,6 +168,12 @@ class Warehouse:
                 discard_version(self.files, folder)
         return folder is not None
 
+    def resume_steps(self, table: Table, change: str) -> None:
+        """`resume_rewrite` for a change and for its steps, which are named ``<change>/<step>``."""
+        self.resume_rewrite(table, change)
+        for step in self.files.names(self._aside(table, change)):
+            self.resume_rewrite(table, f"{change}/{step}")
+
     def _aside(self, table: Table, change: str) -> str:
         return f"{self.root}/{table.name}/_changes/{change}"
 

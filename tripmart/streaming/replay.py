@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmart.schemas import Columns, Service, ddl
 from tripmart.session import map_concurrently
 from tripmart.storage.versions import current_version, next_version
-from tripmart.storage.warehouse import Warehouse
+from tripmart.storage.warehouse import DENSE_COMPRESSION, Warehouse
 from tripmart.streaming.arrivals import Streams, catch_up, read_arrivals, run_one_batch
 
 Jobs = Callable[[Warehouse, Streams], Iterable[DataStreamWriter]]
@@ -64,5 +64,5 @@ def _split(warehouse: Warehouse, history: History, parent: str, least_files: int
     rows_per_file = min(math.ceil(rows.count() / least_files), MAX_ROWS_PER_FILE)
     with next_version(warehouse.files, parent) as folder:
         writer = rows.select(*history.used_columns).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(folder, mode="append")
+        writer.parquet(folder, mode="append", compression=DENSE_COMPRESSION)
     return folder

@@ -5,6 +5,7 @@ could bound a state store of trips. What was seen is kept in tables instead, par
 A batch reads only the partitions that it has pickups in, and rewrites only those that it changes.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,29 +16,33 @@ from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_lo
 from tripmart.functions.times import hour_start, month_number
 from tripmart.ingest.grid import BACKFILL, MonthGrid, in_file_months
 from tripmart.models.codes import stored_dimensions
-from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, surviving_trips
+from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, FactSources
 from tripmart.models.parts import (
     HELPER_COLUMNS,
     THIN_ROWS_IF_REVISED,
-    cluster_by_pickup,
-    in_parts,
+    large_days,
     parts_for,
-    service_day,
+    recluster,
     split_months,
+    stored_in,
     thin_months,
+    whole_month,
 )
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import RIDE_COLUMNS, STAGED_COLUMNS, stage_all
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, union_all
 from tripmart.schemas import SERVICES
+from tripmart.session import small_scans
 from tripmart.sources.literals import literal_table
 from tripmart.storage.scratch import workspace
-from tripmart.storage.warehouse import Table, Warehouse
+from tripmart.storage.warehouse import DENSE_COMPRESSION, Table, Warehouse
 from tripmart.streaming.arrivals import Streams, with_progress
 
 # A stored trip keeps the lineage by which it competes with later copies.
 _RANKED_COLUMNS = {**FACT_COLUMNS, "ingest_ts": "timestamp", "run_id": "string"}
-STREAMED_FACT = Table("fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_part")
+STREAMED_FACT = Table(
+    "fct_trips_streamed", {**_RANKED_COLUMNS, **HELPER_COLUMNS}, "pickup_part", DENSE_COMPRESSION
+)
 SEEN_RIDES = Table(
     "seen_rides",
     {
@@ -77,30 +82,93 @@ def merge_trips(
     """Merge one batch into the streamed fact. Doing so again changes nothing.
 
     New trips are appended and losing copies dropped. A partition is rewritten only if one of its
-    trips has lost to a copy in the batch.
+    trips has lost to a copy in the batch. To find the trips that are stored already, only a hash
+    of each is shuffled; those found are then compared exactly, a bounded number at a time.
     """
-    change = f"batch-{batch_id}"
-    warehouse.resume_rewrite(STREAMED_FACT, change)
+    change, spark = f"batch-{batch_id}", warehouse.spark
+    warehouse.resume_steps(STREAMED_FACT, change)
     _clear_split_months(warehouse)
+    sources = FactSources(cleaned, dim_zone, stored_dimensions(warehouse))
+    parts = parts_for(warehouse, STREAMED_FACT, cleaned, THIN_ROWS_IF_REVISED)
+    # A stream hands over its batches in a session of its own.
+    with workspace(spark) as keep, small_scans(spark), small_scans(cleaned.sparkSession):
+        survivors = keep(sources.merged(parts), DENSE_COMPRESSION)
+        arrived = sources.with_keys(survivors).select(*STREAMED_FACT.columns)
+        in_both = stored_in(warehouse.partitions(STREAMED_FACT).intersection(parts))
+        stored = warehouse.read(STREAMED_FACT).where(in_both).select(_trip_hash())
+        hashes = arrived.where(in_both).select("pickup_part", _trip_hash())
+        known = keep(hashes.join(stored.hint("merge"), "trip_hash", "left_semi"))
+        for some, count in _slices(parts, known):
+            rows = (side.where(stored_in(some)) for side in (arrived, known))
+            _merge_slice(warehouse, some, *rows, count, change)
+
+
+def _trip_hash() -> Column:
+    return F.xxhash64("trip_sk").alias("trip_hash")
+
+
+def _slices(parts: list[int], known: DataFrame) -> Iterator[tuple[list[int], int]]:
+    """Runs of partitions and their number of known trips. Only a run of one exceeds a broadcast."""
+    by_part = known.groupBy("pickup_part").count()
+    counts = dict(by_part.selectExpr("collect_list(struct(pickup_part, count))").first()[0])
+    run, total = [], 0
+    for part in parts:
+        count = counts.get(part, 0)
+        if run and total + count > MAX_BROADCAST_ROWS:
+            yield run, total
+            run, total = [], 0
+        run.append(part)
+        total += count
+    if run:
+        yield run, total
+
+
+def _merge_slice(
+    warehouse: Warehouse,
+    parts: list[int],
+    arrived: DataFrame,
+    known: DataFrame,
+    known_count: int,
+    change: str,
+) -> None:
+    """Merge the trips of some partitions, given the hashes of those that may be stored already."""
+    if not known_count:
+        warehouse.append(STREAMED_FACT, recluster(arrived, parts))
+        return
+    stored = warehouse.read(STREAMED_FACT)
+    hashes = broadcast_if_small(known.select("trip_hash"), known_count)
+
+    def contestants(trips: DataFrame, rank: str) -> DataFrame:
+        found = trips.select("*", _trip_hash()).join(hashes, "trip_hash", "left_semi")
+        return found.select("pickup_part", "trip_sk", F.struct(*SURVIVOR_ORDER).alias(rank))
+
+    def matched(trips: DataFrame, contests: DataFrame, how: str) -> DataFrame:
+        keys = broadcast_if_small(contests.select("trip_sk"), known_count)
+        return trips.join(keys, "trip_sk", how)
+
     with workspace(warehouse.spark) as keep:
-        survivors = surviving_trips(cleaned, dim_zone, stored_dimensions(warehouse))
-        arrived = keep(survivors.selectExpr(*_RANKED_COLUMNS))
-        parts = parts_for(warehouse, STREAMED_FACT, arrived, THIN_ROWS_IF_REVISED)
-        stored = warehouse.read(STREAMED_FACT).where(F.col("pickup_part").isin(parts))
-        rank = F.struct(*SURVIVOR_ORDER)
-        contests = arrived.join(stored.select("trip_sk", rank.alias("rival")), "trip_sk", "left")
-        winners = keep(contests.where(F.isnull("rival") | (rank > F.col("rival"))))
-
-        revised = parts_for(warehouse, STREAMED_FACT, winners.where(F.isnotnull("rival")))
-        is_revised = in_parts(revised, service_day())
+        rivals = contestants(stored.where(stored_in(parts)), "rival").drop("pickup_part")
+        pairs = contestants(arrived, "copy").join(rivals.hint("merge"), "trip_sk")
+        contests = keep(pairs.selectExpr("pickup_part", "trip_sk", "copy > rival AS wins"))
+        won, lost = contests.where("wins"), contests.where("NOT wins")
+
+        (revised,) = won.agg(F.collect_set("pickup_part")).first()
         if revised:
-            kept = stored.where(F.col("pickup_part").isin(revised)).join(winners, "trip_sk", "anti")
-            sides = kept, winners.where(is_revised)
-            rows = keep(union_all(side.selectExpr(*_RANKED_COLUMNS) for side in sides))
-            whole = thin_months(rows, THIN_ROWS_IF_REVISED).intersection(revised)
-            warehouse.rewrite_partitions(STREAMED_FACT, cluster_by_pickup(rows, whole), change)
+            # New trips join the rewrite of a small partition, to share its file.
+            large = large_days(arrived.where(stored_in(revised)))
+            is_small = stored_in(set(revised).difference(large))
+            sides = [
+                matched(stored.where(stored_in(revised)), won, "anti"),
+                matched(arrived.where(stored_in(large)), won, "semi"),
+                matched(arrived.where(is_small), lost, "anti"),
+            ]
+            rows, arrived = union_all(sides), arrived.where(~is_small)
+            months = rows.where(stored_in([part for part in revised if part == whole_month(part)]))
+            rows = recluster(rows, thin_months(months, THIN_ROWS_IF_REVISED))
+            # Rewritten partitions hold their winners, so no retry gives this name to other rows.
+            warehouse.rewrite_partitions(STREAMED_FACT, rows, f"{change}/{min(revised)}")
             _clear_split_months(warehouse)
-        warehouse.append(STREAMED_FACT, cluster_by_pickup(winners.where(~is_revised), parts))
+        warehouse.append(STREAMED_FACT, recluster(matched(arrived, contests, "anti"), parts))
 
 
 def _clear_split_months(warehouse: Warehouse) -> None:
