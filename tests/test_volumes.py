@@ -9,8 +9,9 @@ from tests.compare import assert_same_rows
 from tests.plan_metrics import record_writes
 from tripmart.ingest.bronze import import_bronze, read_bronze
 from tripmart.ingest.zones import TAXI_ZONES
-from tripmart.models.fact import without_helpers
+from tripmart.models.fact import FCT_TRIPS, without_helpers
 from tripmart.plans.build import build_models
+from tripmart.plans.incremental import all_parts, rebuild_parts
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
 from tripmart.storage.warehouse import Warehouse
@@ -101,3 +102,13 @@ def test_an_upsert_in_slices_survives_a_stop_and_equal_hashes(spark, warehouse,
     restarted = Warehouse(spark, warehouse.root, f"{warehouse.database}_restarted")
     merge_trips(restarted, builders.cleaned(spark, *batch), wanted.dim_zone, 1)
     assert_same_rows(without_helpers(restarted.read(STREAMED_FACT)), wanted.fact)
+
+
+def test_large_days_are_rebuilt_with_one_shuffle(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.models.parts.LARGE_DAY_ROWS", 2)
+    fill_bronze(warehouse)
+    wanted = builders.star(spark, *TRIPS)
+    writes = record_writes(monkeypatch, "total_amount")
+    rebuild_parts(warehouse, all_parts(warehouse), wanted.dim_zone)
+    assert (shuffled(writes, "total_amount"), shuffled(writes, "trip_sk")) == (10, 0)
+    assert_same_rows(without_helpers(warehouse.read(FCT_TRIPS)), wanted.fact)
