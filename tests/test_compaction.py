@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.builders import stored_files, table, tuples
+from tests.plan_metrics import record_writes
 from tripmart.storage.compaction import compact
 from tripmart.storage.warehouse import Table, Warehouse
 
@@ -48,3 +49,12 @@ def test_new_files_that_lack_rows_replace_nothing(warehouse, in_batches, monkeyp
     with pytest.raises(OSError, match="do not hold all"):
         compact(warehouse, NUMBERS)
     assert stored_files(warehouse, NUMBERS) == in_batches
+
+
+def test_no_task_merges_more_than_one_file(spark, warehouse, monkeypatch):
+    for batch in range(2):
+        rows = table(spark, "v int, p int", *((batch, part) for part in range(12)))
+        warehouse.append(NUMBERS, rows.coalesce(1))
+    writes = record_writes(monkeypatch, "v")
+    compact(warehouse, NUMBERS)
+    assert [write.task_rows for write in writes] == [[2] * 12]

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +66,18 @@ def _rewrite(
     spark, files, column = warehouse.spark, warehouse.files, table.partition_by
     location = warehouse.location(table)
     old = spark.table(warehouse.full_name(table)).where(F.col(column).isin(list(file_counts)))
-    counts = literal_table(spark, {column: "bigint", "_files": "bigint"}, file_counts.items())
+    # Each new file has a task of its own, so the size limit bounds what a task reads.
+    *first_tasks, tasks = accumulate(file_counts.values(), initial=0)
+    counts = literal_table(
+        spark,
+        {column: "bigint", "_files": "bigint", "_first_task": "bigint"},
+        zip(file_counts, file_counts.values(), first_tasks, strict=True),
+    )
     # Dealt by their place in the old files, copies spread evenly and a retry deals them alike.
     dealt = (
         old.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         .join(as_lookup(counts), column)
-        .repartition(sum(file_counts.values()), column, F.pmod("_place", "_files"))
+        .repartitionById(tasks, F.expr("int(_first_task + pmod(_place, _files))"))
         .select(*old.columns)
         .sortWithinPartitions(column, *sort_by)
     )
