@@ -1,5 +1,6 @@
 """The jobs that store trips move each as seldom as they can, in tasks of bounded size."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,13 +8,16 @@ from tests import builders
 from tests.builders import trip
 from tests.compare import assert_same_rows
 from tests.plan_metrics import record_writes
-from tripmart.ingest.bronze import import_bronze, read_bronze
+from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
+from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, without_helpers
+from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models
 from tripmart.plans.incremental import all_parts, rebuild_parts
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
+from tripmart.sources.landing import LandingFolder
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.upserts import STREAMED_FACT, merge_trips
 
@@ -112,3 +116,13 @@ def test_large_days_are_rebuilt_with_one_shuffle(spark, warehouse, monkeypatch):
     rebuild_parts(warehouse, all_parts(warehouse), wanted.dim_zone)
     assert (shuffled(writes, "total_amount"), shuffled(writes, "trip_sk")) == (10, 0)
     assert_same_rows(without_helpers(warehouse.read(FCT_TRIPS)), wanted.fact)
+
+
+def test_a_load_divides_a_large_file_among_tasks(spark, warehouse, tmp_path, monkeypatch):
+    file = builders.write_monthly_file(tmp_path, "2019-03", *TRIPS)
+    pq.write_table(pq.read_table(file), file, row_group_size=1)
+    monkeypatch.setattr("tripmart.session.SMALL_SCAN_BYTES", file.stat().st_size // 20)
+    writes = record_writes(monkeypatch, "total_amount")
+    loader = BronzeLoader(warehouse, LandingFolder(spark, str(tmp_path)), RUN_CLOCK)
+    loader.load({FileMonth(YELLOW, 2019, 3): "https://trips.example"}, [YELLOW])
+    assert written(writes) == [10] and max(writes[0].task_rows) <= 3
