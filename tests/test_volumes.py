@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders
-from tests.builders import trip
+from tests.builders import trip, tuples
 from tests.compare import assert_same_rows
 from tests.plan_metrics import record_writes
 from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
@@ -17,6 +17,7 @@ from tripmart.plans.build import build_models
 from tripmart.plans.incremental import all_parts, rebuild_parts
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
+from tripmart.sources.bundles import unpack_parquet
 from tripmart.sources.landing import LandingFolder
 from tripmart.storage.warehouse import Warehouse
 from tripmart.streaming.upserts import STREAMED_FACT, merge_trips
@@ -126,3 +127,12 @@ def test_a_load_divides_a_large_file_among_tasks(spark, warehouse, tmp_path, mon
     loader = BronzeLoader(warehouse, LandingFolder(spark, str(tmp_path)), RUN_CLOCK)
     loader.load({FileMonth(YELLOW, 2019, 3): "https://trips.example"}, [YELLOW])
     assert written(writes) == [10] and max(writes[0].task_rows) <= 3
+
+
+def test_a_bundle_is_unpacked_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 100)
+    writes = record_writes(monkeypatch, "file_name")
+    bundle = spark.range(0, 2000, 1, 1).withColumn("file_name", F.lit("trips.parquet"))
+    unpack_parquet(bundle, "trips.parquet", str(tmp_path))
+    assert max(writes[0].task_rows) < 200
+    assert tuples(spark.read.parquet(str(tmp_path / "trips.parquet"))) == tuples(bundle, "id")
