@@ -136,3 +136,11 @@ def test_a_bundle_is_unpacked_in_tasks_of_bounded_size(spark, tmp_path, monkeypa
     unpack_parquet(bundle, "trips.parquet", str(tmp_path))
     assert max(writes[0].task_rows) < 200
     assert tuples(spark.read.parquet(str(tmp_path / "trips.parquet"))) == tuples(bundle, "id")
+
+
+def test_an_import_divides_a_file_of_many_rows_among_tasks(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 100)
+    builders.bronze(spark, *[trip()] * 2000).coalesce(1).write.parquet(str(tmp_path / "trips"))
+    writes = record_writes(monkeypatch, "total_amount")
+    import_bronze(warehouse, {YELLOW: spark.read.parquet(str(tmp_path / "trips"))})
+    assert written(writes) == [2000] and max(writes[0].task_rows) < 200
