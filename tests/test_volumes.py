@@ -1,5 +1,7 @@
 """The jobs that store trips move each as seldom as they can, in tasks of bounded size."""
 
+from itertools import pairwise
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +13,8 @@ from tests.plan_metrics import record_writes
 from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
 from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
-from tripmart.models.fact import FCT_TRIPS, without_helpers
+from tripmart.models.fact import FCT_TRIPS, derive_star, without_helpers
+from tripmart.models.queries import clustered_write
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models
 from tripmart.plans.incremental import all_parts, rebuild_parts
@@ -144,3 +147,16 @@ def test_an_import_divides_a_file_of_many_rows_among_tasks(spark, warehouse, tmp
     writes = record_writes(monkeypatch, "total_amount")
     import_bronze(warehouse, {YELLOW: spark.read.parquet(str(tmp_path / "trips"))})
     assert written(writes) == [2000] and max(writes[0].task_rows) < 200
+
+
+@pytest.mark.parametrize("lookup_bytes", [8 << 20, 100])
+def test_many_tasks_cluster_in_one_write(spark, data_dir, warehouse, monkeypatch, lookup_bytes):
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 200)
+    monkeypatch.setattr("tripmart.operators.joins.MAX_LOOKUP_BYTES", lookup_bytes)
+    writes = record_writes(monkeypatch, "total_amount")
+    stored = clustered_write(spark, data_dir, warehouse.root)
+    assert written(writes) == [stored.count()]
+    assert_same_rows(stored, derive_star(spark, data_dir).fact)
+    files = warehouse.read(FCT_TRIPS).groupBy("_metadata.file_path")
+    days = tuples(files.agg(F.min("pickup_date"), F.max("pickup_date")).drop("file_path"))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(days))
