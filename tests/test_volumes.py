@@ -13,8 +13,8 @@ from tests.plan_metrics import record_writes
 from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
 from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
-from tripmart.models.fact import FCT_TRIPS, derive_star, without_helpers
-from tripmart.models.queries import clustered_write
+from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
+from tripmart.models.queries import clustered_write, fct_trips
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models
 from tripmart.plans.incremental import all_parts, rebuild_parts
@@ -160,3 +160,20 @@ def test_many_tasks_cluster_in_one_write(spark, data_dir, warehouse, monkeypatch
     files = warehouse.read(FCT_TRIPS).groupBy("_metadata.file_path")
     days = tuples(files.agg(F.min("pickup_date"), F.max("pickup_date")).drop("file_path"))
     assert all(earlier[1] <= later[0] for earlier, later in pairwise(days))
+
+
+def test_the_stored_fact_shuffles_no_keys(spark, data_dir, monkeypatch):
+    writes = record_writes(monkeypatch, "total_amount")
+    stored = fct_trips(spark, data_dir)
+    assert (shuffled(writes, "trip_sk"), written(writes)) == (0, [stored.count()])
+
+
+def test_a_crowd_of_copies_merges_before_it_is_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.models.fact.ROWS_PER_TASK", 100)
+    trips = [*TRIPS, *(trip(tip_amount=float(tip)) for tip in range(1000))]
+    trips += [trip("2019-04-01 08:00:00", trip_distance=miles) for miles in (0.0, -0.0, None)]
+    wanted = builders.star(spark, *trips)
+    writes = record_writes(monkeypatch, "total_amount")
+    stored = store_fact(warehouse, FactSources(builders.cleaned(spark, *trips), wanted.dim_zone))
+    assert shuffled(writes, "total_amount") < 30 + spark.sparkContext.defaultParallelism
+    assert_same_rows(without_helpers(stored), wanted.fact)
