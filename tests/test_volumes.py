@@ -16,7 +16,7 @@ from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
 from tripmart.models.queries import clustered_write, fct_trips
 from tripmart.periods import RUN_CLOCK
-from tripmart.plans.build import build_models
+from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
@@ -122,6 +122,15 @@ def test_large_days_are_rebuilt_with_one_shuffle(spark, warehouse, monkeypatch):
     assert_same_rows(without_helpers(warehouse.read(FCT_TRIPS)), wanted.fact)
 
 
+def test_a_rebuild_for_new_zones_moves_each_trip_once(spark, warehouse, monkeypatch):
+    fill_bronze(warehouse)
+    warehouse.replace(TAXI_ZONES, builders.zones(spark, builders.ZONES[1:]))
+    writes = record_writes(monkeypatch, "total_amount")
+    fact = build_models(warehouse, dependents_of(TAXI_ZONES.name))[FCT_TRIPS.name]
+    assert (shuffled(writes, "total_amount"), written(writes)) == (10, [10])
+    assert tuples(fact, "pu_zone_sk") == [(None,)] * 10
+
+
 def test_a_load_divides_a_large_file_among_tasks(spark, warehouse, tmp_path, monkeypatch):
     file = builders.write_monthly_file(tmp_path, "2019-03", *TRIPS)
     pq.write_table(pq.read_table(file), file, row_group_size=1)
