@@ -131,6 +131,16 @@ def test_a_rebuild_for_new_zones_moves_each_trip_once(spark, warehouse, monkeypa
     assert tuples(fact, "pu_zone_sk") == [(None,)] * 10
 
 
+def test_a_rebuild_for_new_codes_moves_each_trip_once(spark, warehouse, monkeypatch):
+    fill_bronze(warehouse)
+    name = "payment_type_lookup"
+    lookup = builders.table(spark, "payment_type int, description string", (7, "Voucher"))
+    writes = record_writes(monkeypatch, "total_amount")
+    built = build_models(warehouse, ["dim_zone", name, *dependents_of(name)], {name: lookup})
+    assert (shuffled(writes, "total_amount"), written(writes)) == (10, [10])
+    assert tuples(built[FCT_TRIPS.name], "payment_type_sk") == [(None,)] * 10
+
+
 def test_a_load_divides_a_large_file_among_tasks(spark, warehouse, tmp_path, monkeypatch):
     file = builders.write_monthly_file(tmp_path, "2019-03", *TRIPS)
     pq.write_table(pq.read_table(file), file, row_group_size=1)
