@@ -18,6 +18,7 @@ from tripmart.models.queries import clustered_write, fct_trips
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
+from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
 from tripmart.sources.bundles import unpack_parquet
@@ -141,6 +142,15 @@ def test_a_rebuild_for_new_codes_moves_each_trip_once(spark, warehouse, monkeypa
     assert tuples(built[FCT_TRIPS.name], "payment_type_sk") == [(None,)] * 10
 
 
+def test_a_refresh_writes_trips_to_bronze_and_the_fact_only(warehouse, tmp_path, monkeypatch):
+    builders.write_monthly_file(tmp_path, "2019-03", *TRIPS)
+    (tmp_path / "zones.csv").write_text("locationid\n1\n")
+    landing = LandingFolder(warehouse.spark, str(tmp_path))
+    writes = record_writes(monkeypatch, "total_amount")
+    refresh_warehouse(warehouse, landing, [str(tmp_path / "zones.csv")], RUN_CLOCK)
+    assert (shuffled(writes, "total_amount"), written(writes)) == (10, [10, 10])
+
+
 def test_a_load_divides_a_large_file_among_tasks(spark, warehouse, tmp_path, monkeypatch):
     file = builders.write_monthly_file(tmp_path, "2019-03", *TRIPS)
     pq.write_table(pq.read_table(file), file, row_group_size=1)
