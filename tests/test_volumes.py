@@ -14,7 +14,7 @@ from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
 from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
-from tripmart.models.queries import clustered_write, fct_trips
+from tripmart.models.queries import both_layouts, clustered_write, fct_trips
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
@@ -178,6 +178,13 @@ def test_an_import_divides_a_file_of_many_rows_among_tasks(spark, warehouse, tmp
     assert written(writes) == [2000] and max(writes[0].task_rows) < 200
 
 
+def test_each_compared_layout_is_written_once(spark, data_dir, warehouse, monkeypatch):
+    writes = record_writes(monkeypatch, "total_amount")
+    plain, clustered = both_layouts(spark, data_dir, warehouse).values()
+    assert (shuffled(writes, "trip_sk"), written(writes)) == (0, [plain.count()] * 2)
+    assert all(".zstd." in path for path in plain.inputFiles() + clustered.inputFiles())
+
+
 @pytest.mark.parametrize("lookup_bytes", [8 << 20, 100])
 def test_many_tasks_cluster_in_one_write(spark, data_dir, warehouse, monkeypatch, lookup_bytes):
     monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 200)

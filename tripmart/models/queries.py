@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.models.codes import PAYMENT, RATE, CodeSet, count_code_usage
-from tripmart.models.fact import FCT_TRIPS, Star, derive_star, portable_keys
+from tripmart.models.fact import FCT_TRIPS, derive_star, portable_keys
 from tripmart.models.layout import compare_layouts, scan_pickups
 from tripmart.models.silver import SILVER_VIEW, build_silver
 from tripmart.models.staging import stage, stage_all, staged_view_name
@@ -112,8 +112,8 @@ def _clustered_fact(spark: SparkSession, data_dir: str, target: str | None) -> D
 def both_layouts(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> dict[str, DataFrame]:
     """Store the fact, and beside it a scratch copy in the order in which it was built."""
     star = derive_star(spark, data_dir)
-    as_built = materialize(star.fact)
-    Star(as_built, star.dim_zone).store(warehouse)
+    as_built = materialize(star.fact, FCT_TRIPS.compression)
+    star.store(warehouse)
     return {"unclustered": as_built, "clustered": warehouse.read(FCT_TRIPS)}
 
 

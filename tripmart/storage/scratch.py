@@ -37,12 +37,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute rows once, into scratch Parquet files, for a job that reads them several times.
 
     Unlike a checkpoint, the files can be read by column and tell Spark their true size.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, "rows"), compression)
 
 
 @contextmanager
