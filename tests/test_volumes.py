@@ -15,6 +15,7 @@ from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
 from tripmart.models.queries import both_layouts, clustered_write, fct_trips
+from tripmart.operators.spread import spread_by
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
@@ -66,6 +67,11 @@ def test_an_import_shuffles_only_mixed_months(spark, warehouse, tmp_path, monkey
     assert_same_rows(read_bronze(warehouse, [YELLOW])[YELLOW], trips)
 
 
+def test_tasks_with_many_rows_of_each_of_many_months_are_not_shuffled(spark):
+    rows = spark.range(0, 800_000, 1, 2).selectExpr("id % 20 AS month")
+    assert spread_by(rows, "month") is rows
+
+
 def test_overlapping_small_scans_restore_the_settings_of_the_session(spark):
     session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
     session.conf.set(setting, "1g")
