@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Write:
-    """The columns of a write, the rows of each task, and the columns and rows of each shuffle."""
+    """A write's columns and rows by task, each shuffle's columns and rows, each sort's columns."""
 
     columns: list[str]
     task_rows: list[int]
     shuffles: list[tuple[list[str], int]]
+    sorts: list[list[str]]
 
 
 def record_writes(monkeypatch, column: str) -> list[Write]:
@@ -36,13 +37,15 @@ def record_writes(monkeypatch, column: str) -> list[Write]:
 
 def _measure(rows: DataFrame) -> Write:
     placed = rows.withColumn("_task", F.spark_partition_id())
+    operators = executed_operators(placed)
+    sorts = [list(node.schema().fieldNames()) for node in operators if node.nodeName() == "Sort"]
     shuffles = [
         (list(node.schema().fieldNames()), metric(node, "shuffleRecordsWritten"))
-        for node in executed_operators(placed)
+        for node in operators
         if node.nodeName() == "Exchange"
     ]
     tasks = Counter(row["_task"] for row in placed.collect())
-    return Write(rows.columns, list(tasks.values()), shuffles)
+    return Write(rows.columns, list(tasks.values()), shuffles, sorts)
 
 
 def executed_operators(rows: DataFrame) -> list:

@@ -1,6 +1,6 @@
 """The jobs that store trips move each as seldom as they can, in tasks of bounded size."""
 
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,6 +15,7 @@ from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
 from tripmart.models.queries import both_layouts, clustered_write, fct_trips
+from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
 from tripmart.operators.spread import spread_by
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
@@ -219,3 +220,25 @@ def test_a_crowd_of_copies_merges_before_it_is_shuffled(spark, warehouse, monkey
     stored = store_fact(warehouse, FactSources(builders.cleaned(spark, *trips), wanted.dim_zone))
     assert shuffled(writes, "total_amount") < 30 + spark.sparkContext.defaultParallelism
     assert_same_rows(without_helpers(stored), wanted.fact)
+
+
+def test_a_rebuild_sorts_trips_once_and_with_one_key_only(warehouse, monkeypatch):
+    fill_bronze(warehouse)
+    writes = record_writes(monkeypatch, "total_amount")
+    build_models(warehouse, dependents_of(TAXI_ZONES.name))
+    sorts = [names for write in writes for names in write.sorts if "total_amount" in names]
+    assert [[name for name in names if name.endswith("_sk")] for names in sorts] == [["pu_zone_sk"]]
+
+
+@pytest.mark.parametrize("hashes_collide", [False, True])
+def test_one_sort_keeps_the_same_copies_as_the_aggregate(spark, monkeypatch, hashes_collide):
+    if hashes_collide:
+        monkeypatch.setattr("tripmart.operators.dedup.row_hash", lambda _: F.isnull("k"))
+    numbers = [None, 0.0, -0.0, 1.5, float("nan")]
+    values = [*product([None, 1], numbers, numbers, [None, 1, 2], [None, "a", "b"])]
+    values += [(2, -0.0, None, None, None)]
+    rows = spark.createDataFrame(values, "k int, x double, y double, version int, note string")
+    keys = ["x", "k", "y"]
+    placed = rows.repartitionByRange(3, *placement(rows, keys))
+    found, wanted = (keep(placed, keys, ["version"]) for keep in (keep_latest_sorted, keep_latest))
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))

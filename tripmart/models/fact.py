@@ -11,6 +11,7 @@ from tripmart.functions.times import minutes_between
 from tripmart.models.codes import CODE_SETS, CodeSet
 from tripmart.models.parts import (
     CLUSTER_KEY,
+    CLUSTER_ORDER,
     HELPER_COLUMNS,
     THIN_ROWS,
     cluster_by_pickup,
@@ -21,7 +22,7 @@ from tripmart.models.parts import (
 from tripmart.models.silver import clean_trips
 from tripmart.models.staging import TRIP_COLUMNS, stage_all
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
-from tripmart.operators.dedup import keep_latest
+from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
 from tripmart.operators.joins import as_lookup, is_lookup
 from tripmart.operators.spread import ROWS_PER_TASK, tasks_for
 from tripmart.session import run_concurrently
@@ -71,8 +72,10 @@ SURVIVOR_ORDER = ["ingest_ts", "run_id", "year", "month", "tip_amount", "passeng
 
 # Spark sorts by the key, and with the pickup first the sort seldom has to look any further.
 _MERGE_KEY = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
-# The order of the stored fact, in columns that all copies of a trip share.
+# How the stored fact is divided among tasks, in columns that all copies of a trip share.
 _PLACE_KEY = list(dict.fromkeys(["pickup_part", "pickup_date", "pu_location_id", *_MERGE_KEY]))
+# Its order within a task, in which the copies of a trip are neighbours.
+_STORED_KEY = list(dict.fromkeys([*CLUSTER_ORDER, *_MERGE_KEY]))
 
 # A trip outside these minutes was cancelled at once or its meter was left running.
 PLAUSIBLE_MINUTES = (1, 239)
@@ -109,7 +112,9 @@ def _with_keys(trips: DataFrame, dim_zone: DataFrame, codes: CodeDimensions) ->
         "trip_minutes": minutes_between("pickup_datetime", "dropoff_datetime"),
         **{built_in.key_column: built_in.key() for built_in in _built_in(codes)},
     }
-    return _join_keys(trips, _key_tables(dim_zone, codes)).withColumns(derived)
+    tables = _key_tables(dim_zone, codes).items()
+    lacking = {(name, key): keys for (name, key), keys in tables if key not in trips.columns}
+    return _join_keys(trips, lacking).withColumns(derived)
 
 
 def comparable_copies(
@@ -151,7 +156,7 @@ def _join_keys(trips: DataFrame, tables: Mapping[tuple[str, str], DataFrame]) ->
 class FactSources:
     """The arguments of `build_fact`, for a fact that is to be stored.
 
-    Copies share their pickup, so one shuffle of narrow rows both merges and clusters them.
+    Copies share their pickup, so one shuffle and one sort of narrow rows merge and cluster them.
     """
 
     cleaned: DataFrame
@@ -160,6 +165,25 @@ class FactSources:
 
     def merged(self, whole_months: Collection[int]) -> DataFrame:
         """Each trip's surviving copy with the helper columns, in tasks by range of pickup."""
+        keys = [*_MERGE_KEY, *HELPER_COLUMNS]
+        return keep_latest_sorted(self._placed(whole_months), keys, SURVIVOR_ORDER)
+
+    def clustered(self, whole_months: Collection[int]) -> DataFrame:
+        """The rows of the stored fact, in its order.
+
+        Only the pickup zone's key is attached before the sort, as that order depends on it.
+        """
+        tables = _key_tables(self.dim_zone, self.codes)
+        if all(map(is_lookup, tables.values())):
+            pickup = ("pu_location_id", "pu_zone_sk")
+            copies = _join_keys(self._placed(whole_months), {pickup: tables[pickup]})
+            merged = keep_latest_sorted(copies, _STORED_KEY, SURVIVOR_ORDER)
+        else:
+            merged = self.merged(whole_months)
+        # Spark skips this sort unless the join of a large dimension has undone the order.
+        return self.with_keys(merged).sortWithinPartitions(*CLUSTER_ORDER)
+
+    def _placed(self, whole_months: Collection[int]) -> DataFrame:
         copies = comparable_copies(self.cleaned, self.dim_zone, self.codes)
         rows, crowded_days = _count_copies(copies)
         if crowded_days:
@@ -168,8 +192,8 @@ class FactSources:
             fewer = keep_latest(copies.where(is_crowded), _MERGE_KEY, SURVIVOR_ORDER)
             copies = copies.where(~is_crowded).unionByName(fewer)
         tasks = tasks_for(copies.sparkSession, rows)
-        placed = with_helpers(copies, whole_months).repartitionByRange(tasks, *_PLACE_KEY)
-        return keep_latest(placed, [*_MERGE_KEY, *HELPER_COLUMNS], SURVIVOR_ORDER)
+        copies = with_helpers(copies, whole_months)
+        return copies.repartitionByRange(tasks, *placement(copies, _PLACE_KEY))
 
     def with_keys(self, merged: DataFrame) -> DataFrame:
         """Give `merged` trips the fact's other columns. Close pickups still share a task."""
@@ -197,8 +221,7 @@ def store_fact(
     Finished rows cost a scratch copy and a shuffle of all their columns.
     """
     if isinstance(fact, FactSources):
-        trips = fact.with_keys(fact.merged(thin_months(fact.cleaned, thin_rows)))
-        warehouse.replace(FCT_TRIPS, trips.sortWithinPartitions(*CLUSTER_KEY))
+        warehouse.replace(FCT_TRIPS, fact.clustered(thin_months(fact.cleaned, thin_rows)))
     else:
         with workspace(warehouse.spark) as keep:
             trips = keep(fact)

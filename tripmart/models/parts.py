@@ -16,7 +16,8 @@ from tripmart.schemas import SERVICES
 from tripmart.storage.warehouse import Table, Warehouse
 
 HELPER_COLUMNS = {"pickup_date": "date", "pickup_part": "int"}
-CLUSTER_KEY = ["pickup_part", "pickup_date", "pu_zone_sk", "pickup_datetime", "trip_sk"]
+CLUSTER_ORDER = ["pickup_part", "pickup_date", "pu_zone_sk", "pickup_datetime"]
+CLUSTER_KEY = [*CLUSTER_ORDER, "trip_sk"]
 PARTS_PER_MONTH = 1000
 
 # A month with fewer trips is thin. The lower limit suits a table that is revised more than scanned.

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmart.schemas import quoted
+from tripmart.functions.keys import row_hash
+from tripmart.schemas import quoted, type_kind
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -21,3 +22,38 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return winners.selectExpr(
         *(quoted(name) if name in keys else f"_latest.{quoted(name)}" for name in rows.columns)
     )
+
+
+def placement(rows: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """What to partition by for `keep_latest_sorted`: the keys, the floating ones as a last hash.
+
+    Spark would shuffle again for a window that is partitioned by a floating number itself.
+    """
+    floating = _floating(rows, keys)
+    plain = [F.col(quoted(name)) for name in keys if name not in floating]
+    return [*plain, row_hash(floating)] if floating else plain
+
+
+def keep_latest_sorted(placed: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`keep_latest` for rows that are partitioned by their `placement` already.
+
+    It sorts once where the aggregate sorts twice, and leaves each task in the order of that
+    placement. Floating keys are compared by value, so equal hashes merge nothing.
+    """
+    floating = _floating(placed, keys)
+    others = [name for name in placed.columns if name not in (*keys, *order)]
+    numbers = {name: F.col(quoted(name)) for name in floating}
+    contest = (F.desc_nulls_last(quoted(name)) for name in (*order, *others))
+    window = Window.partitionBy(*placement(placed, keys)).orderBy(*numbers.values(), *contest)
+    is_latest = F.row_number().over(window) == 1
+    for number in numbers.values():
+        is_latest |= ~F.lag(number).over(window).eqNullSafe(number)
+    latest = placed.withColumn("_is_latest", is_latest).where("_is_latest").drop("_is_latest")
+    # Adding zero makes 0.0 of -0.0, as grouping does.
+    zero = F.lit(0).cast("float")
+    return latest.withColumns({name: number + zero for name, number in numbers.items()})
+
+
+def _floating(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    types = dict(rows.dtypes)
+    return [name for name in keys if type_kind(types[name]) == "floating"]
