@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import builders
 from tests.builders import trip, tuples
 from tests.compare import assert_same_rows
-from tests.plan_metrics import record_writes
+from tests.plan_metrics import executed_operators, record_writes
 from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
 from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
@@ -20,6 +20,7 @@ from tripmart.operators.spread import spread_by
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
+from tripmart.plans.queries import rebuild_after_lookup_change
 from tripmart.plans.refresh import refresh_warehouse
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
@@ -242,3 +243,10 @@ def test_one_sort_keeps_the_same_copies_as_the_aggregate(spark, monkeypatch, has
     placed = rows.repartitionByRange(3, *placement(rows, keys))
     found, wanted = (keep(placed, keys, ["version"]) for keep in (keep_latest_sorted, keep_latest))
     assert sorted(map(repr, found.collect())) == sorted(map(repr, wanted.collect()))
+
+
+def test_trips_are_counted_by_code_before_they_meet_the_descriptions(spark, data_dir):
+    compared = rebuild_after_lookup_change(spark, data_dir)
+    nodes = [node for node in executed_operators(compared) if node.nodeName() == "Exchange"]
+    shuffles = [list(node.schema().fieldNames()) for node in nodes]
+    assert ["payment_type_sk", "count"] in shuffles and ["ratecode_sk", "count"] in shuffles

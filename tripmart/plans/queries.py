@@ -161,11 +161,13 @@ def _compare_code_usage(codes: CodeSet, before: DataFrame, rebuilt: Relations) -
     listed = rebuilt[codes.dimension_table.name].toDF("code_sk", "code", "description")
     labelled = rebuilt[SILVER_VIEW].groupBy(F.col(codes.column).alias("code"))
     labelled = labelled.agg(F.count(f"{codes.subject}_desc").alias("labelled_rows"))
+    # Counted first, as the greatest of a text below is found by sorting all rows.
+    after = rebuilt[FCT_TRIPS.name].groupBy(codes.key_column).count()
     facts = [
         listed.join(labelled, "code", "left"),
         listed.sparkSession.sql("SELECT string(NULL) AS code_sk"),
         before.selectExpr(key, "count AS trips_before"),
-        rebuilt[FCT_TRIPS.name].selectExpr(key, "1L AS trips_after"),
+        after.selectExpr(key, "count AS trips_after"),
     ]
     counts = ("trips_before", "trips_after", "labelled_rows")
     return (
