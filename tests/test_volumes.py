@@ -15,13 +15,14 @@ from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
 from tripmart.models.queries import both_layouts, clustered_write, fct_trips
+from tripmart.models.zones import DIM_ZONE
 from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
 from tripmart.operators.spread import spread_by
 from tripmart.periods import RUN_CLOCK
 from tripmart.plans.build import build_models, dependents_of
 from tripmart.plans.incremental import all_parts, rebuild_parts
 from tripmart.plans.queries import rebuild_after_lookup_change
-from tripmart.plans.refresh import refresh_warehouse
+from tripmart.plans.refresh import check_warehouse, refresh_warehouse
 from tripmart.schemas import GREEN, YELLOW
 from tripmart.session import small_scans
 from tripmart.sources.bundles import unpack_parquet
@@ -250,3 +251,26 @@ def test_trips_are_counted_by_code_before_they_meet_the_descriptions(spark, data
     nodes = [node for node in executed_operators(compared) if node.nodeName() == "Exchange"]
     shuffles = [list(node.schema().fieldNames()) for node in nodes]
     assert ["payment_type_sk", "count"] in shuffles and ["ratecode_sk", "count"] in shuffles
+
+
+def test_the_tests_of_a_large_fact_run_in_more_tasks(spark, warehouse, monkeypatch):
+    def settings() -> list[str]:
+        names = "shuffle.partitions adaptive.advisoryPartitionSizeInBytes files.maxPartitionBytes"
+        return [spark.conf.get(f"spark.sql.{name}", None) for name in names.split()]
+
+    def replace(table, rows):
+        during.append(settings())
+        Warehouse.replace(warehouse, table, rows)
+
+    star = builders.star(spark, *TRIPS)
+    warehouse.replace(DIM_ZONE, star.dim_zone)
+    store_fact(warehouse, star.fact.unionByName(star.fact))
+    piece = warehouse.files.size(warehouse.location(FCT_TRIPS)) // 100
+    monkeypatch.setattr("tripmart.session.SMALL_SCAN_BYTES", piece)
+    monkeypatch.setattr(warehouse, "replace", replace)
+    before, during = settings(), []
+    results = check_warehouse(warehouse, [FCT_TRIPS.name])
+    ((partitions, *pieces),) = during
+    assert int(partitions) >= 100 and pieces == [str(piece)] * 2
+    assert settings() == before
+    assert [row.failures for row in results if row.check_name == "unique"] == [10]
