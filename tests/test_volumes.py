@@ -274,3 +274,21 @@ def test_the_tests_of_a_large_fact_run_in_more_tasks(spark, warehouse, monkeypat
     assert int(partitions) >= 100 and pieces == [str(piece)] * 2
     assert settings() == before
     assert [row.failures for row in results if row.check_name == "unique"] == [10]
+
+
+@pytest.mark.parametrize("is_landed", [False, True])
+def test_a_large_row_group_is_divided_unshuffled(warehouse, tmp_path, monkeypatch, is_landed):
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr("tripmart.ingest.bronze.ROWS_PER_TASK", 1000, raising=False)
+    spark, trips = warehouse.spark, [trip(vendorid=number // 2) for number in range(3100)]
+    builders.bronze(spark, *trips).coalesce(1).write.parquet(str(tmp_path / "trips"))
+    builders.write_monthly_file(tmp_path, "2019-03", *trips)
+    writes = record_writes(monkeypatch, "total_amount")
+    if is_landed:
+        loader = BronzeLoader(warehouse, LandingFolder(spark, str(tmp_path)), RUN_CLOCK)
+        loader.load({FileMonth(YELLOW, 2019, 3): "https://trips.example"}, [YELLOW])
+    else:
+        import_bronze(warehouse, {YELLOW: spark.read.parquet(str(tmp_path / "trips"))})
+    assert shuffled(writes, "total_amount") == 0 and max(writes[0].task_rows) <= 1000
+    stored = read_bronze(warehouse, [YELLOW])[YELLOW]
+    assert tuples(stored, "vendorid") == [(row["vendorid"],) for row in trips]

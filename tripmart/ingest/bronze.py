@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripmart.functions.times import month_number
 from tripmart.ingest.grid import FileMonth
 from tripmart.operators.joins import as_lookup
-from tripmart.operators.spread import spread_by
+from tripmart.operators.spread import ROWS_PER_TASK, spread_by
 from tripmart.schemas import LINEAGE_COLUMNS, MONTH_KEY, SERVICES, Service
 from tripmart.session import map_concurrently, small_scans
 from tripmart.sources.errors import UnreadableFile, reading
@@ -218,10 +218,12 @@ class BronzeLoader:
     def _replace(self, service: Service, deliveries: Sequence[_Delivery]) -> list[LoadResult]:
         table = bronze_table(service)
         trips = self.landing.scan(service, [delivery.file for delivery in deliveries])
-        stamped = trips.join(as_lookup(self._lineage(deliveries)), "file_name")
         with reading(self.landing.path), small_scans(self.warehouse.spark):
             sizes = dict(trips.groupBy("file_name").count().collect())
-            # The files already are the months, so the trips need no shuffle.
+            # The files already are the months, but one row group may be too much for a task.
+            if sum(sizes.values()) > ROWS_PER_TASK:
+                trips = spread_by(trips, "file_name")
+            stamped = trips.join(as_lookup(self._lineage(deliveries)), "file_name")
             stored = sort_for_storage(with_helper_columns(stamped, service))
             self.warehouse.replace_partitions(table, stored)
 

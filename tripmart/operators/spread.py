@@ -1,16 +1,20 @@
 """Distribute rows for a partitioned write."""
 
 import math
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.functions.keys import row_hash
+from tripmart.operators.joins import union_all
+
 # So many trips, with all their columns, are sorted in some 200 MB.
 ROWS_PER_TASK = 500_000
 # Fewer rows are not worth a task and a file of their own.
 LEAST_ROWS_PER_TASK = 10_000
-# To save a shuffle, tasks may be so many times too large.
-_OVERSIZE = 4
+# To save a shuffle, files may be read so many times.
+_MAX_PASSES = 4
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -22,26 +26,40 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 def spread_by(scanned: DataFrame, column: str, least_tasks: int = 1) -> DataFrame:
     """Give each task a bounded number of rows, and few values of ``column``.
 
-    A large scan whose tasks are like that already is left as it is. Any other is shuffled evenly:
-    rare values share a task, and a common one is split even if its rows are all copies. The split
-    goes by position, so the rows must come from files, where a retried task finds the same order.
+    A large scan whose tasks are like that already is left as it is, and one whose tasks are only a
+    few times too large is read in as many passes. Any other is shuffled evenly: rare values share
+    a task, and a common one is split even if its rows are all copies. That split goes by position,
+    so the rows must come from files, where a retried task finds the same order.
     """
-    rows, is_spread = _measure_tasks(scanned, column)
-    if rows > ROWS_PER_TASK and is_spread:
-        return scanned
+    rows, task_rows, is_spread = _measure_tasks(scanned, column)
+    passes = math.ceil(task_rows / ROWS_PER_TASK)
+    if rows > ROWS_PER_TASK and is_spread and passes <= _MAX_PASSES:
+        return _in_passes(scanned, passes)
     # With a fixed number, Spark does not merge the tasks of copies because they compress well.
     tasks = max(scanned.rdd.getNumPartitions(), least_tasks, math.ceil(rows / ROWS_PER_TASK))
     numbered = scanned.withColumn("_position", F.monotonically_increasing_id())
     return numbered.repartitionByRange(tasks, column, "_position").drop("_position")
 
 
-def _measure_tasks(scanned: DataFrame, column: str) -> tuple[int, bool]:
-    """The number of rows, and whether the tasks that read them are fit to write them too."""
+def _in_passes(scanned: DataFrame, passes: int) -> DataFrame:
+    """Divide each task without a shuffle, which a smaller split cannot do within a row group.
+
+    A row's values choose its pass, so it is kept exactly once however each pass splits the files.
+    """
+    if passes == 1:
+        return scanned
+    hashable = [name for name, kind in scanned.dtypes if not re.search("map<|variant", kind)]
+    share = F.pmod(row_hash(hashable), passes)
+    return union_all(scanned.where(share == number) for number in range(passes))
+
+
+def _measure_tasks(scanned: DataFrame, column: str) -> tuple[int, int, bool]:
+    """The rows in all and in the largest task, and whether the tasks would write few files."""
     placed = scanned.select(F.spark_partition_id().alias("task"), F.col(column).alias("value"))
     files = placed.groupBy("task", "value").count()
     files = files.selectExpr("*", "sum(count) OVER (PARTITION BY task) AS task_rows")
     return files.selectExpr(
         "zeroifnull(sum(count))",
-        f"max(task_rows) <= {_OVERSIZE * ROWS_PER_TASK}"
-        f" AND count(*) <= count(DISTINCT value) + sum(count) DIV {LEAST_ROWS_PER_TASK}",
+        "zeroifnull(max(task_rows))",
+        f"count(*) <= count(DISTINCT value) + sum(count) DIV {LEAST_ROWS_PER_TASK}",
     ).first()
