@@ -292,3 +292,18 @@ def test_a_large_row_group_is_divided_unshuffled(warehouse, tmp_path, monkeypatc
     assert shuffled(writes, "total_amount") == 0 and max(writes[0].task_rows) <= 1000
     stored = read_bronze(warehouse, [YELLOW])[YELLOW]
     assert tuples(stored, "vendorid") == [(row["vendorid"],) for row in trips]
+
+
+def test_a_build_reads_bronze_in_small_pieces(spark, warehouse, tmp_path, monkeypatch):
+    def replace(table, rows):
+        scans = (node for node in executed_operators(rows) if "Scan parquet" in node.nodeName())
+        pieces.extend(scan.inputRDD().getNumPartitions() for scan in scans)
+        Warehouse.replace(warehouse, table, rows)
+
+    folder, pieces, wanted = str(tmp_path / "trips"), [], builders.star(spark, *TRIPS)
+    builders.cleaned(spark, *TRIPS).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr("tripmart.session.SMALL_SCAN_BYTES", warehouse.files.size(folder) // 5)
+    monkeypatch.setattr(warehouse, "replace", replace)
+    stored = store_fact(warehouse, FactSources(spark.read.parquet(folder), wanted.dim_zone))
+    assert min(pieces) >= 5
+    assert_same_rows(without_helpers(stored), wanted.fact)

@@ -25,7 +25,7 @@ from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
 from tripmart.operators.joins import as_lookup, is_lookup
 from tripmart.operators.spread import ROWS_PER_TASK, tasks_for
-from tripmart.session import run_concurrently
+from tripmart.session import run_concurrently, small_scans
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.scratch import workspace
 from tripmart.storage.warehouse import DENSE_COMPRESSION, Table, Warehouse
@@ -221,7 +221,9 @@ def store_fact(
     Finished rows cost a scratch copy and a shuffle of all their columns.
     """
     if isinstance(fact, FactSources):
-        warehouse.replace(FCT_TRIPS, fact.clustered(thin_months(fact.cleaned, thin_rows)))
+        # A task that feeds a wide shuffle holds all the rows that it has read.
+        with small_scans(fact.cleaned.sparkSession):
+            warehouse.replace(FCT_TRIPS, fact.clustered(thin_months(fact.cleaned, thin_rows)))
     else:
         with workspace(warehouse.spark) as keep:
             trips = keep(fact)
