@@ -14,6 +14,7 @@ from tripmart.ingest.bronze import BronzeLoader, import_bronze, read_bronze
 from tripmart.ingest.grid import FileMonth
 from tripmart.ingest.zones import TAXI_ZONES
 from tripmart.models.fact import FCT_TRIPS, FactSources, derive_star, store_fact, without_helpers
+from tripmart.models.parts import CLUSTER_ORDER
 from tripmart.models.queries import both_layouts, clustered_write, fct_trips
 from tripmart.models.zones import DIM_ZONE
 from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
@@ -307,3 +308,13 @@ def test_a_build_reads_bronze_in_small_pieces(spark, warehouse, tmp_path, monkey
     stored = store_fact(warehouse, FactSources(spark.read.parquet(folder), wanted.dim_zone))
     assert min(pieces) >= 5
     assert_same_rows(without_helpers(stored), wanted.fact)
+
+
+def test_one_sort_leaves_each_file_in_cluster_order(spark, data_dir, warehouse, monkeypatch):
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 1000)
+    writes = record_writes(monkeypatch, "total_amount")
+    clustered_write(spark, data_dir, warehouse.root)
+    assert sum("total_amount" in names for names in writes[0].sorts) == 1
+    columns = ["_metadata.file_path", "_metadata.row_index", *CLUSTER_ORDER]
+    rows = tuples(warehouse.read(FCT_TRIPS).select(*columns).fillna("", "pu_zone_sk"))
+    assert all(a[2:] <= b[2:] for a, b in pairwise(rows) if a[0] == b[0])
