@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -66,6 +67,16 @@ def scanned_rows(rows: DataFrame) -> int:
     return sum(metric(scan, "numOutputRows") for scan in scans)
 
 
+def counting(rows: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, of which each adds one to ``reads`` whenever a job computes it."""
+
+    def count() -> bool:
+        reads.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()())
+
+
 def _walk(node) -> Iterator:
     yield node
     name = node.nodeName()

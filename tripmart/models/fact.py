stream_fact_upsert: plan each batch from one count of its days

Symptom: Each batch was counted twice and sampled before its shuffle, and its surviving trips were counted, sampled and partly shuffled again for every write.
Evidence: On 3.9 million trips the query read 53.3 million rows in 113 scans and 149 stages, shuffled 454 MB and used 434 s of executor CPU; the largest task held 143 MB.
Fix: Count a batch once by service day and take its partitions, large days and task ranges from those counts. Survivors then need no second shuffle to be appended, a batch of new partitions is written directly, and trips that enter a rewrite are picked once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3404 -> 2510 s, shuffle 2.91 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 7.36 GB, longest task 22 -> 41 s, peak JVM execution memory of a task 504 -> 438 MB; at 6 GB of input CPU 11086 -> 8941 s, shuffle 20.91 -> 21.76 GB, spill 0.00 -> 0.00 GB, read 59.19 -> 39.31 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 573 -> 503 MB; with hot keys, at 1 GB of input CPU 3361 -> 2589 s, shuffle 3.03 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 6.98 GB, longest task 23 -> 38 s, peak JVM execution memory of a task 470 -> 437 MB.

@@ -1,6 +1,6 @@
 """The trip fact: each trip once, from its latest load, with the keys of its dimensions."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +14,7 @@ from tripmart.models.parts import (
     CLUSTER_ORDER,
     HELPER_COLUMNS,
     THIN_ROWS,
+    DayCounts,
     cluster_by_pickup,
     service_day,
     thin_months,
@@ -24,7 +25,7 @@ from tripmart.models.staging import TRIP_COLUMNS, stage_all
 from tripmart.models.zones import DIM_ZONE, build_dim_zone
 from tripmart.operators.dedup import keep_latest, keep_latest_sorted, placement
 from tripmart.operators.joins import as_lookup, is_lookup
-from tripmart.operators.spread import ROWS_PER_TASK, tasks_for
+from tripmart.operators.spread import ROWS_PER_TASK, TASK_COLUMN, spread_counted, tasks_for
 from tripmart.session import run_concurrently, small_scans
 from tripmart.sources.inputs import Inputs
 from tripmart.storage.scratch import workspace
@@ -76,6 +77,14 @@ _MERGE_KEY = sorted(TRIP_COLUMNS, key=lambda name: name != "pickup_datetime")
 _PLACE_KEY = list(dict.fromkeys(["pickup_part", "pickup_date", "pu_location_id", *_MERGE_KEY]))
 # Its order within a task, in which the copies of a trip are neighbours.
 _STORED_KEY = list(dict.fromkeys([*CLUSTER_ORDER, *_MERGE_KEY]))
+# What the `clean_trips` copies of a trip share, whichever ids and codes the dimensions list.
+_UNKEYED_COLUMNS = [
+    "vendor_id",
+    "pickup_datetime",
+    "dropoff_datetime",
+    "trip_distance_clean",
+    "total_amount_clean",
+]
 
 # A trip outside these minutes was cancelled at once or its meter was left running.
 PLAUSIBLE_MINUTES = (1, 239)
@@ -152,21 +161,39 @@ def _join_keys(trips: DataFrame, tables: Mapping[tuple[str, str], DataFrame]) ->
     return trips
 
 
+@dataclass(frozen=True)
+class Census:
+    """The ``copies`` of each service day, and the estimated trips of each ``crowded`` one.
+
+    A day is crowded if its repeats alone might fill a task.
+    """
+
+    copies: DayCounts
+    crowded: DayCounts
+
+
+def take_census(cleaned: DataFrame) -> Census:
+    """Count `clean_trips` rows in one pass. The result holds for any dimensions."""
+    return _count_copies(cleaned, _UNKEYED_COLUMNS)
+
+
 @dataclass(frozen=True)
 class FactSources:
     """The arguments of `build_fact`, for a fact that is to be stored.
 
     Copies share their pickup, so one shuffle and one sort of narrow rows merge and cluster them.
+    With a ``census`` of the cleaned rows, they are read only for that shuffle. Without one, they
+    are counted and sampled first.
     """
 
     cleaned: DataFrame
     dim_zone: DataFrame
     codes: CodeDimensions = None
+    census: Census | None = None
 
     def merged(self, whole_months: Collection[int]) -> DataFrame:
         """Each trip's surviving copy with the helper columns, in tasks by range of pickup."""
-        keys = [*_MERGE_KEY, *HELPER_COLUMNS]
-        return keep_latest_sorted(self._placed(whole_months), keys, SURVIVOR_ORDER)
+        return self._survivors(self._placed(whole_months), [*_MERGE_KEY, *HELPER_COLUMNS])
 
     def clustered(self, whole_months: Collection[int]) -> DataFrame:
         """The rows of the stored fact, in its order.
@@ -177,7 +204,7 @@ class FactSources:
         if all(map(is_lookup, tables.values())):
             pickup = ("pu_location_id", "pu_zone_sk")
             copies = _join_keys(self._placed(whole_months), {pickup: tables[pickup]})
-            merged = keep_latest_sorted(copies, _STORED_KEY, SURVIVOR_ORDER)
+            merged = self._survivors(copies, _STORED_KEY)
         else:
             merged = self.merged(whole_months)
         # Spark skips this sort unless the join of a large dimension has undone the order.
@@ -185,16 +212,24 @@ class FactSources:
 
     def _placed(self, whole_months: Collection[int]) -> DataFrame:
         copies = comparable_copies(self.cleaned, self.dim_zone, self.codes)
-        rows, crowded_days = _count_copies(copies)
-        if crowded_days:
+        census = self.census or _count_copies(copies, TRIP_COLUMNS)
+        if census.crowded:
             # A range cannot divide the copies of a trip, so these merge where they are read.
-            is_crowded = service_day().isin(crowded_days)
+            is_crowded = service_day().isin(list(census.crowded))
             fewer = keep_latest(copies.where(is_crowded), _MERGE_KEY, SURVIVOR_ORDER)
             copies = copies.where(~is_crowded).unionByName(fewer)
-        tasks = tasks_for(copies.sparkSession, rows)
+        tasks = tasks_for(copies.sparkSession, sum(census.copies.values()))
+        if self.census:
+            remaining = {**census.copies, **census.crowded}
+            placed = spread_counted(copies, tasks, service_day(), remaining, TRIP_COLUMNS)
+            return with_helpers(placed, whole_months)
         copies = with_helpers(copies, whole_months)
         return copies.repartitionByRange(tasks, *placement(copies, _PLACE_KEY))
 
+    def _survivors(self, placed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        keys = [*keys, TASK_COLUMN] if self.census else keys
+        return keep_latest_sorted(placed, keys, SURVIVOR_ORDER).drop(TASK_COLUMN)
+
     def with_keys(self, merged: DataFrame) -> DataFrame:
         """Give `merged` trips the fact's other columns. Close pickups still share a task."""
         trips = _with_keys(merged, self.dim_zone, self.codes)
@@ -203,13 +238,18 @@ class FactSources:
         return trips.repartitionByRange(*CLUSTER_KEY)
 
 
-def _count_copies(copies: DataFrame) -> tuple[int, list[int]]:
-    """The number of rows, and the service days whose repeats alone might fill a task."""
-    trips = F.approx_count_distinct(row_hash(TRIP_COLUMNS)).alias("trips")
-    days = copies.groupBy(service_day().alias("day")).agg(F.count("*").alias("copies"), trips)
-    return days.selectExpr(
-        "zeroifnull(sum(copies))", f"collect_list(if(copies - trips > {ROWS_PER_TASK}, day, NULL))"
+def _count_copies(copies: DataFrame, shared: Sequence[str]) -> Census:
+    """The census of rows that may be copies of one trip if they agree in the ``shared`` columns."""
+    days = copies.groupBy(service_day().alias("day")).agg(
+        F.count("*").alias("copies"),
+        F.approx_count_distinct(row_hash(shared)).alias("fewest_trips"),
+        F.approx_count_distinct(row_hash(TRIP_COLUMNS)).alias("most_trips"),
+    )
+    lists = days.selectExpr(
+        "collect_list(struct(day, copies))",
+        f"collect_list(if(copies - fewest_trips > {ROWS_PER_TASK}, struct(day, most_trips), NULL))",
     ).first()
+    return Census(*({day: count for day, count in pairs if day is not None} for pairs in lists))
 
 
 def store_fact(

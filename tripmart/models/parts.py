@@ -6,9 +6,10 @@ at most one day. Spark skips no Parquet data on a ``timestamp_ntz`` filter, so `
 prunes folders and ``pickup_date`` prunes row groups and pages.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions.times import month_number
@@ -27,6 +28,9 @@ FEW_DAYS = 8
 # A service day with so many trips is worth several files.
 LARGE_DAY_ROWS = 1000
 
+# Numbers of trips by `service_day`. Plausible pickups span some twelve thousand such days.
+DayCounts = Mapping[int, int]
+
 
 def service_day() -> Column:
     """The number of a trip's service and pickup day."""
@@ -56,27 +60,36 @@ def stored_in(parts: Collection[int]) -> Column:
     return F.expr(f"pickup_part IN ({', '.join(map(str, parts))})" if parts else "false")
 
 
-def thin_months(trips: DataFrame, thin_rows: int = THIN_ROWS) -> set[int]:
+def count_days(trips: DataFrame) -> DayCounts:
+    """Count trips once, for all the functions below that take either them or their counts."""
+    days = trips.groupBy(service_day().alias("day")).count()
+    months = days.groupBy(whole_month(F.col("day"))).agg(F.collect_list(F.struct("day", "count")))
+    return {day: count for _, month in months.collect() for day, count in month if day is not None}
+
+
+def thin_months(trips: DataFrame | DayCounts, thin_rows: int = THIN_ROWS) -> set[int]:
     """The months of these trips that are better kept whole."""
-    return {month.part for month in _months(trips, thin_rows) if month.is_thin}
+    return {month for month, days in _months(trips).items() if _is_thin(days, thin_rows)}
 
 
-def large_days(trips: DataFrame) -> list[int]:
-    """The partitions of single days in which many of these trips lie."""
+def large_days(trips: DataFrame | DayCounts) -> list[int]:
+    """The partitions of single days in which many of these trips lie, or would lie."""
+    if isinstance(trips, Mapping):
+        return [day for day, count in trips.items() if count >= LARGE_DAY_ROWS]
     days = trips.where(f"pickup_part % {PARTS_PER_MONTH} > 0").groupBy("pickup_part").count()
     return days.where(f"count >= {LARGE_DAY_ROWS}").agg(F.collect_list("pickup_part")).first()[0]
 
 
 def parts_for(
-    warehouse: Warehouse, table: Table, trips: DataFrame, thin_rows: int = THIN_ROWS
+    warehouse: Warehouse, table: Table, trips: DataFrame | DayCounts, thin_rows: int = THIN_ROWS
 ) -> list[int]:
     """The partitions in which a table has these trips' days, or would put them."""
     stored = warehouse.partitions(table)
     split = split_months(stored)
     parts = []
-    for month in _months(trips, thin_rows):
-        is_whole = month.part not in split and (month.part in stored or month.is_thin)
-        parts += [month.part] if is_whole else month.days
+    for month, days in _months(trips).items():
+        is_whole = month not in split and (month in stored or _is_thin(days, thin_rows))
+        parts += [month] if is_whole else days
     return sorted(parts)
 
 
@@ -103,25 +116,30 @@ def cluster_by_pickup(trips: DataFrame, whole_months: Collection[int]) -> DataFr
     return placed.repartitionByRange(*CLUSTER_KEY).sortWithinPartitions(*CLUSTER_KEY)
 
 
-def recluster(trips: DataFrame, whole_months: Collection[int]) -> DataFrame:
+def recluster(
+    trips: DataFrame, whole_months: Collection[int], scattered: Collection[int] | None = None
+) -> DataFrame:
     """`cluster_by_pickup` for rows, with helper columns, from files that lie by range of pickup.
 
-    Large days stay in the tasks that read them. Only whole months and small days are shuffled, so
-    that their few rows share a file.
+    Only the ``scattered`` partitions are shuffled, so that their few rows share a file; the others
+    stay in the tasks that read them. By default the trips are counted, and all but large days move.
     """
-    stays = stored_in(large_days(trips))
+    stays = stored_in(large_days(trips)) if scattered is None else ~stored_in(scattered)
     gathered = cluster_by_pickup(trips.where(~stays), whole_months)
     return trips.where(stays).unionByName(gathered).sortWithinPartitions(*CLUSTER_KEY)
 
 
-def _months(trips: DataFrame, thin_rows: int) -> list[Row]:
-    """Each pickup month with its service ``days``. Plausible pickups span about two hundred."""
-    days = trips.groupBy(service_day().alias("day")).count()
-    months = days.groupBy(whole_month(F.col("day")).alias("part")).agg(
-        F.collect_list("day").alias("days"),
-        F.expr(f"sum(count) < {thin_rows} AND count(*) > {FEW_DAYS} AS is_thin"),
-    )
-    return months.collect()
+def _months(trips: DataFrame | DayCounts) -> dict[int, DayCounts]:
+    """Each pickup month with the counts of its service days."""
+    counts = trips if isinstance(trips, Mapping) else count_days(trips)
+    months = defaultdict(dict)
+    for day, count in counts.items():
+        months[whole_month(day)][day] = count
+    return months
+
+
+def _is_thin(days: DayCounts, thin_rows: int) -> bool:
+    return sum(days.values()) < thin_rows and len(days) > FEW_DAYS
 
 
 def _is_in(value: Column, numbers: Collection[int]) -> Column:

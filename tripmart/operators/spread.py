@@ -2,12 +2,15 @@
 
 import math
 import re
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions.keys import row_hash
-from tripmart.operators.joins import union_all
+from tripmart.operators.joins import as_lookup, union_all
+from tripmart.sources.literals import literal_table
 
 # So many trips, with all their columns, are sorted in some 200 MB.
 ROWS_PER_TASK = 500_000
@@ -15,6 +18,8 @@ ROWS_PER_TASK = 500_000
 LEAST_ROWS_PER_TASK = 10_000
 # To save a shuffle, files may be read so many times.
 _MAX_PASSES = 4
+# The column by which `spread_counted` partitions. A window that names it needs no other shuffle.
+TASK_COLUMN = "_range"
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
@@ -23,6 +28,32 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(math.ceil(rows / ROWS_PER_TASK), busy_cores, 1)
 
 
+def spread_counted(
+    rows: DataFrame, tasks: int, value: Column, counts: Mapping[int, int], keys: Sequence[str]
+) -> DataFrame:
+    """Shuffle rows into even ranges of an integer ``value``, given how many rows have each.
+
+    `repartitionByRange` would read all rows once more, for its sample. A value on the border of two
+    tasks, or too common for one, is divided by a hash of the ``keys``, so equal keys stay together.
+    A value that was not counted is spread over all tasks.
+    """
+    values = sorted(counts)
+    sizes = [counts[known] for known in values]
+    *starts, total = accumulate(sizes, initial=0)
+    columns = dict.fromkeys(["_value", "_start", "_size"], "bigint")
+    ranges = literal_table(rows.sparkSession, columns, zip(values, starts, sizes, strict=True))
+
+    task_rows = max(math.ceil(total / tasks), 1)
+    offset = F.pmod(row_hash(keys), F.coalesce("_size", F.lit(tasks * task_rows)))
+    task = F.floor((F.zeroifnull("_start") + offset) / task_rows).cast("int")
+    return (
+        rows.join(as_lookup(ranges), value == F.col("_value"), "left")
+        .withColumn(TASK_COLUMN, task)
+        .drop(*columns)
+        .repartitionById(tasks, TASK_COLUMN)
+    )
+
+
 def spread_by(scanned: DataFrame, column: str, least_tasks: int = 1) -> DataFrame:
     """Give each task a bounded number of rows, and few values of ``column``.
 

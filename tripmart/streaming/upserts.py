@@ -5,7 +5,7 @@ could bound a state store of trips. What was seen is kept in tables instead, par
 A batch reads only the partitions that it has pickups in, and rewrites only those that it changes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -16,10 +16,11 @@ from tripmart.audit.loads import LOAD_AUDIT, audit_grid, bronze_labels, count_lo
 from tripmart.functions.times import hour_start, month_number
 from tripmart.ingest.grid import BACKFILL, MonthGrid, in_file_months
 from tripmart.models.codes import stored_dimensions
-from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, FactSources
+from tripmart.models.fact import FACT_COLUMNS, SURVIVOR_ORDER, FactSources, take_census
 from tripmart.models.parts import (
     HELPER_COLUMNS,
     THIN_ROWS_IF_REVISED,
+    count_days,
     large_days,
     parts_for,
     recluster,
@@ -88,52 +89,66 @@ def merge_trips(
     change, spark = f"batch-{batch_id}", warehouse.spark
     warehouse.resume_steps(STREAMED_FACT, change)
     _clear_split_months(warehouse)
-    sources = FactSources(cleaned, dim_zone, stored_dimensions(warehouse))
-    parts = parts_for(warehouse, STREAMED_FACT, cleaned, THIN_ROWS_IF_REVISED)
     # A stream hands over its batches in a session of its own.
     with workspace(spark) as keep, small_scans(spark), small_scans(cleaned.sparkSession):
+        census = take_census(cleaned)
+        sources = FactSources(cleaned, dim_zone, stored_dimensions(warehouse), census)
+        parts = parts_for(warehouse, STREAMED_FACT, census.copies, THIN_ROWS_IF_REVISED)
+        stored_parts = warehouse.partitions(STREAMED_FACT).intersection(parts)
+        if not stored_parts:
+            warehouse.append(STREAMED_FACT, sources.clustered(parts))
+            return
         survivors = keep(sources.merged(parts), DENSE_COMPRESSION)
         arrived = sources.with_keys(survivors).select(*STREAMED_FACT.columns)
-        in_both = stored_in(warehouse.partitions(STREAMED_FACT).intersection(parts))
+        in_both, large = stored_in(stored_parts), large_days(census.copies)
         stored = warehouse.read(STREAMED_FACT).where(in_both).select(_trip_hash())
         hashes = arrived.where(in_both).select("pickup_part", _trip_hash())
         known = keep(hashes.join(stored.hint("merge"), "trip_hash", "left_semi"))
-        for some, count in _slices(parts, known):
+        for some in _slices(parts, known):
             rows = (side.where(stored_in(some)) for side in (arrived, known))
-            _merge_slice(warehouse, some, *rows, count, change)
+            _merge_slice(warehouse, some, *rows, large, change)
 
 
 def _trip_hash() -> Column:
     return F.xxhash64("trip_sk").alias("trip_hash")
 
 
-def _slices(parts: list[int], known: DataFrame) -> Iterator[tuple[list[int], int]]:
-    """Runs of partitions and their number of known trips. Only a run of one exceeds a broadcast."""
+def _slices(parts: list[int], known: DataFrame) -> Iterator[dict[int, int]]:
+    """Runs of partitions with the known trips of each. Only a run of one exceeds a broadcast."""
     by_part = known.groupBy("pickup_part").count()
     counts = dict(by_part.selectExpr("collect_list(struct(pickup_part, count))").first()[0])
-    run, total = [], 0
+    run, total = {}, 0
     for part in parts:
         count = counts.get(part, 0)
         if run and total + count > MAX_BROADCAST_ROWS:
-            yield run, total
-            run, total = [], 0
-        run.append(part)
+            yield run
+            run, total = {}, 0
+        run[part] = count
         total += count
     if run:
-        yield run, total
+        yield run
 
 
 def _merge_slice(
     warehouse: Warehouse,
-    parts: list[int],
+    parts: Mapping[int, int],
     arrived: DataFrame,
     known: DataFrame,
-    known_count: int,
+    large: Collection[int],
     change: str,
 ) -> None:
-    """Merge the trips of some partitions, given the hashes of those that may be stored already."""
+    """Merge the trips of one of the `_slices`, given the hashes of those that may be stored.
+
+    ``large`` are the days for which many trips have arrived.
+    """
+
+    def append(trips: DataFrame) -> None:
+        # The merging of copies has gathered each partition's trips already.
+        warehouse.append(STREAMED_FACT, recluster(trips, parts, scattered=()))
+
+    known_count = sum(parts.values())
     if not known_count:
-        warehouse.append(STREAMED_FACT, recluster(arrived, parts))
+        append(arrived)
         return
     stored = warehouse.read(STREAMED_FACT)
     hashes = broadcast_if_small(known.select("trip_hash"), known_count)
@@ -147,28 +162,32 @@ def _merge_slice(
         return trips.join(keys, "trip_sk", how)
 
     with workspace(warehouse.spark) as keep:
-        rivals = contestants(stored.where(stored_in(parts)), "rival").drop("pickup_part")
-        pairs = contestants(arrived, "copy").join(rivals.hint("merge"), "trip_sk")
+        is_contested = stored_in([part for part, count in parts.items() if count])
+        rivals = contestants(stored.where(is_contested), "rival").drop("pickup_part")
+        copies = contestants(arrived.where(is_contested), "copy")
+        pairs = copies.join(rivals.hint("merge"), "trip_sk")
         contests = keep(pairs.selectExpr("pickup_part", "trip_sk", "copy > rival AS wins"))
-        won, lost = contests.where("wins"), contests.where("NOT wins")
+        won = contests.where("wins")
 
         (revised,) = won.agg(F.collect_set("pickup_part")).first()
         if revised:
             # New trips join the rewrite of a small partition, to share its file.
-            large = large_days(arrived.where(stored_in(revised)))
-            is_small = stored_in(set(revised).difference(large))
-            sides = [
-                matched(stored.where(stored_in(revised)), won, "anti"),
-                matched(arrived.where(stored_in(large)), won, "semi"),
-                matched(arrived.where(is_small), lost, "anti"),
-            ]
-            rows, arrived = union_all(sides), arrived.where(~is_small)
-            months = rows.where(stored_in([part for part in revised if part == whole_month(part)]))
-            rows = recluster(rows, thin_months(months, THIN_ROWS_IF_REVISED))
+            small = set(revised).difference(large)
+            is_revised, is_small = stored_in(revised), stored_in(small)
+            outcomes = broadcast_if_small(contests.select("trip_sk", "wins"), known_count)
+            judged = arrived.where(is_revised).join(outcomes, "trip_sk", "left")
+            entering = judged.where(F.coalesce("wins", is_small)).drop("wins")
+            remaining = matched(stored.where(is_revised), won, "anti")
+            rows = union_all([remaining, keep(entering, DENSE_COMPRESSION)])
+            arrived = arrived.where(~is_small)
+
+            days = count_days(rows.where(is_small))
+            whole = thin_months(days, THIN_ROWS_IF_REVISED).intersection(revised)
+            rows = recluster(rows, whole, scattered=small.difference(large_days(days)))
             # Rewritten partitions hold their winners, so no retry gives this name to other rows.
             warehouse.rewrite_partitions(STREAMED_FACT, rows, f"{change}/{min(revised)}")
             _clear_split_months(warehouse)
-        warehouse.append(STREAMED_FACT, recluster(matched(arrived, contests, "anti"), parts))
+        append(matched(arrived, contests, "anti"))
 
 
 def _clear_split_months(warehouse: Warehouse) -> None:
