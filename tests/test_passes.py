@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from tests import builders
 from tests.builders import trip, tuples
-from tests.compare import assert_same_rows
-from tests.plan_metrics import counting, record_writes
-from tests.test_volumes import TRIPS, shuffled, written
-from tripmart.models.fact import FactSources, take_census, without_helpers
+from tests.compare import assert_same_rows, expected
+from tests.plan_metrics import counting, executed_operators, record_writes
+from tests.test_volumes import TRIPS, fill_bronze, shuffled, written
+from tripmart.models.fact import FCT_TRIPS, FactSources, take_census, without_helpers
+from tripmart.models.silver import clean_trips
+from tripmart.models.staging import stage_all
 from tripmart.operators.spread import spread_counted
+from tripmart.plans.build import build_models, census_for
+from tripmart.plans.queries import rebuild_after_lookup_change
+from tripmart.schemas import YELLOW
+from tripmart.sources.inputs import Inputs
 from tripmart.streaming.upserts import STREAMED_FACT, merge_trips
 
 # Made up for the tests: repeats, nulls, signed zeros, and ids that merge because none is listed.
@@ -70,3 +76,35 @@ def test_a_census_finds_a_crowd_that_differs_only_in_unlisted_ids(spark, monkeyp
     assert (census.copies, list(census.crowded)) == ({201903051: 305, 201903061: 5}, [201903051])
     fact = FactSources(cleaned, wanted.dim_zone, census=census).clustered([])
     assert_same_rows(without_helpers(fact), wanted.fact)
+
+
+@pytest.fixture
+def passes(spark, data_dir, monkeypatch):
+    """Tells how many times the builds of a test have read the input's trips for the fact."""
+    trips = clean_trips(stage_all(Inputs(spark, data_dir).bronze())).count()
+    reads = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(
+        "tripmart.plans.build.clean_trips", lambda staged: counting(clean_trips(staged), reads)
+    )
+    return lambda: reads.value / trips
+
+
+def test_a_change_of_codes_counts_trips_and_labels_once(spark, data_dir, passes):
+    compared = rebuild_after_lookup_change(spark, data_dir)
+    assert passes() == 3
+    scans = [node for node in executed_operators(compared) if "Scan parquet" in node.nodeName()]
+    assert not any(YELLOW.pickup in scan.schema().fieldNames() for scan in scans)
+    assert_same_rows(compared, expected(data_dir, "rebuild_after_lookup_change"))
+
+
+@pytest.mark.parametrize("trips", [[], ODD_TRIPS], ids=["empty", "odd"])
+def test_a_counted_build_merges_trips_with_one_sort(spark, warehouse, monkeypatch, trips):
+    fill_bronze(warehouse)
+    monkeypatch.setattr("tripmart.operators.spread.ROWS_PER_TASK", 4)
+    arguments = ["dim_zone", "fct_trips"], {"yellow_trips": builders.bronze(spark, *trips)}
+    writes = record_writes(monkeypatch, "total_amount")
+    built = build_models(warehouse, *arguments, census_for(warehouse, *arguments))
+    assert sum("total_amount" in names for names in writes[0].sorts) <= 1
+    assert shuffled(writes, "total_amount") == builders.cleaned(spark, *trips).count()
+    assert_same_rows(built[FCT_TRIPS.name], builders.star(spark, *trips).fact)

rebuild_after_lookup_change: count bronze once for both builds

Symptom: Each of the two fact builds read bronze four times, for thin months, repeats, a range sample and the shuffle, and silver was computed once for each code set.
Evidence: On 3.9 million trips the query read 50.0 million rows in 58 scans and 119 stages, shuffled 371 MB and used 279 s of executor CPU; the largest task held 168 MB.
Fix: build_models takes a count of the trips by service day, made once with census_for and valid for any lookups, so each build reads bronze only for its shuffle. The labels of both code sets are counted in one pass over silver.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2297 -> 1991 s, shuffle 3.65 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 7.04 -> 3.83 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 9031 -> 7388 s, shuffle 21.91 -> 21.66 GB, spill 0.00 -> 0.00 GB, read 37.05 -> 17.78 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2550 -> 1943 s, shuffle 3.62 -> 3.58 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 3.81 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -261,9 +261,10 @@ def store_fact(
     Finished rows cost a scratch copy and a shuffle of all their columns.
     """
     if isinstance(fact, FactSources):
+        trips = fact.census.copies if fact.census else fact.cleaned
         # A task that feeds a wide shuffle holds all the rows that it has read.
         with small_scans(fact.cleaned.sparkSession):
-            warehouse.replace(FCT_TRIPS, fact.clustered(thin_months(fact.cleaned, thin_rows)))
+            warehouse.replace(FCT_TRIPS, fact.clustered(thin_months(trips, thin_rows)))
     else:
         with workspace(warehouse.spark) as keep:
             trips = keep(fact)

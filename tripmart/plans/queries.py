@@ -23,6 +23,7 @@ from tripmart.plans.build import (
     MODELS,
     Relations,
     build_models,
+    census_for,
     dependents_of,
     input_sources,
     read_models,
@@ -141,7 +142,8 @@ def rebuild_after_lookup_change(
     """Add the code maps to the stored lookups, rebuild their readers, and compare trips by code."""
     sources, warehouse = input_sources(Inputs(spark, data_dir)), Warehouse(spark, target)
     keys = [codes.key_column for codes in CODE_SETS]
-    old_fact = build_models(warehouse, sources=sources)[FCT_TRIPS.name]
+    census = census_for(warehouse, sources=sources)
+    old_fact = build_models(warehouse, sources=sources, census=census)[FCT_TRIPS.name]
     before = materialize(old_fact.groupBy(*keys).count())
 
     extended = extend_lookups(seed_code_maps(spark, data_dir, warehouse.root))
@@ -151,16 +153,27 @@ def rebuild_after_lookup_change(
         .toDF(*codes.lookup_table.columns)
         for codes in CODE_SETS
     }
-    rebuilt = build_models(warehouse, [*lookups, *dependents_of(*lookups)], {**sources, **lookups})
-    return union_all(_compare_code_usage(codes, before, rebuilt) for codes in CODE_SETS)
+    changed = [*lookups, *dependents_of(*lookups)]
+    rebuilt = build_models(warehouse, changed, {**sources, **lookups}, census)
+    labels = materialize(_count_labels(rebuilt[SILVER_VIEW]))
+    return union_all(_compare_code_usage(codes, before, labels, rebuilt) for codes in CODE_SETS)
 
 
-def _compare_code_usage(codes: CodeSet, before: DataFrame, rebuilt: Relations) -> DataFrame:
+def _count_labels(silver: DataFrame) -> DataFrame:
+    """For each combination of codes, the labelled rows of each code set under that set's name."""
+    return silver.groupBy(*(codes.column for codes in CODE_SETS)).agg(
+        *(F.count(f"{codes.subject}_desc").alias(codes.name) for codes in CODE_SETS)
+    )
+
+
+def _compare_code_usage(
+    codes: CodeSet, before: DataFrame, labels: DataFrame, rebuilt: Relations
+) -> DataFrame:
     """A row for each code of the rebuilt dimension, and one for all trips without a listed code."""
     key = f"{codes.key_column} AS code_sk"
     listed = rebuilt[codes.dimension_table.name].toDF("code_sk", "code", "description")
-    labelled = rebuilt[SILVER_VIEW].groupBy(F.col(codes.column).alias("code"))
-    labelled = labelled.agg(F.count(f"{codes.subject}_desc").alias("labelled_rows"))
+    labelled = labels.groupBy(F.col(codes.column).alias("code"))
+    labelled = labelled.agg(F.sum(codes.name).alias("labelled_rows"))
     # Counted first, as the greatest of a text below is found by sorting all rows.
     after = rebuilt[FCT_TRIPS.name].groupBy(codes.key_column).count()
     facts = [
