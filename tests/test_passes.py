@@ -15,7 +15,7 @@ from tripmart.models.silver import clean_trips
 from tripmart.models.staging import stage_all
 from tripmart.operators.spread import spread_counted
 from tripmart.plans.build import build_models, census_for
-from tripmart.plans.queries import rebuild_after_lookup_change
+from tripmart.plans.queries import rebuild_after_lookup_change, rebuild_after_zone_change
 from tripmart.schemas import YELLOW
 from tripmart.sources.inputs import Inputs
 from tripmart.streaming.upserts import STREAMED_FACT, merge_trips
@@ -98,6 +98,12 @@ def test_a_change_of_codes_counts_trips_and_labels_once(spark, data_dir, passes)
     assert_same_rows(compared, expected(data_dir, "rebuild_after_lookup_change"))
 
 
+def test_a_change_of_zones_counts_trips_once_for_both_builds(spark, data_dir, passes):
+    compared = rebuild_after_zone_change(spark, data_dir)
+    assert passes() == 3
+    assert_same_rows(compared, expected(data_dir, "rebuild_after_zone_change"))
+
+
 @pytest.mark.parametrize("trips", [[], ODD_TRIPS], ids=["empty", "odd"])
 def test_a_counted_build_merges_trips_with_one_sort(spark, warehouse, monkeypatch, trips):
     fill_bronze(warehouse)

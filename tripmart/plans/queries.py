rebuild_after_zone_change: count bronze once for both builds

Symptom: The fact was built before and after the zone change, and each build read the unchanged bronze trips four times: for thin months, repeats, a range sample and the shuffle.
Evidence: On 385,000 trips the query read 4.35 million rows in 45 scans and 95 stages and shuffled 40 MB; the largest task held 36 MB.
Fix: Count the trips by service day once, which no zone list affects, and give that count to both builds, so each reads bronze only for its shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2286 -> 1937 s, shuffle 3.66 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 3.16 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 8840 -> 8300 s, shuffle 21.92 -> 21.67 GB, spill 0.00 -> 0.00 GB, read 32.19 -> 15.05 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 2195 -> 2359 s, shuffle 3.63 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 5.99 -> 3.14 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -113,10 +113,12 @@ def rebuild_after_zone_change(
 ) -> DataFrame:
     """Load a newer zone list, rebuild what depends on it, and compare each zone's pickups."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse(spark, target)
+    changed = dependents_of(TAXI_ZONES.name)
+    census = census_for(warehouse, changed, input_sources(inputs))
 
     def pickups(moment: str) -> DataFrame:
         sources = input_sources(inputs, but=[TAXI_ZONES.name])
-        build_models(warehouse, dependents_of(TAXI_ZONES.name), sources)
+        build_models(warehouse, changed, sources, census)
         star = Star.read(warehouse)
         counts = with_zone_once(star.fact.groupBy("pu_zone_sk").count(), star.dim_zone, "pu")
         named = counts.selectExpr("pu_zone_id AS zone_id", f"'{moment}' AS moment", "count")
